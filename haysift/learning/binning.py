@@ -1,0 +1,76 @@
+"""Reduce each feature to at most 255 quantile bins, so that trees can be grown from histograms."""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from haysift.learning.blocks import Block, Blocks, Sample
+
+MAX_BINS = 255
+
+_SUMMARY_POINTS = 2048
+# Blocks are random samples of their split, so this many of them place the edges as well as all would.
+_SUMMARY_BLOCKS = 16
+
+
+@dataclass(frozen=True)
+class BinnedBlocks:
+    """Blocks with ``bins`` in place of ``features``. ``edges`` has, per split, one padded row of edges per feature."""
+
+    blocks: Blocks
+    edges: dict[int, np.ndarray]
+
+    def most_cells(self, split_no: int, n_tried: int) -> int:
+        """The most histogram cells that ``n_tried`` features of a split can have together."""
+        n_bins = np.isfinite(self.edges[split_no]).sum(axis=1) + 1
+        return int(np.sort(n_bins)[-n_tried:].sum())
+
+
+class _SummaryRequest(NamedTuple):
+    sample: Sample
+    from_blocks: range
+
+
+def bin_blocks(blocks: Blocks, n_features: int) -> BinnedBlocks:
+    """Learn each split's edges from its training rows, and bin those rows."""
+    requests = {
+        split_no: _SummaryRequest(Sample(split_no, 0, 0, (0, 0)), numbers[:_SUMMARY_BLOCKS])
+        for split_no, numbers in blocks.numbers.items()
+    }
+    summary_bytes = len(requests) * n_features * _SUMMARY_POINTS * _SUMMARY_BLOCKS * 8
+    edges = blocks.total(requests, _summarise, lambda parts: sum(parts, []), _edges, measurement_bytes=summary_bytes)
+
+    def with_bins(split_no: int, block: Block) -> Block:
+        block["bins"] = to_bins(block.pop("features"), edges[split_no])
+        return block
+
+    return BinnedBlocks(blocks.mapped(with_bins), edges)
+
+
+def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The bin of each value, that is, the number of edges below it. Both arrays have one row per feature."""
+    return np.stack([np.searchsorted(own, values).astype(np.uint8) for values, own in zip(features, edges)])
+
+
+def _summarise(block: Block, request: _SummaryRequest) -> list[tuple[np.ndarray, float]]:
+    """Evenly spaced order statistics of each feature, and the number of rows that each stands for."""
+    if block["block_no"] not in request.from_blocks:
+        return []
+    n_rows = len(block["labels"])
+    ranks = np.linspace(0, n_rows - 1, min(n_rows, _SUMMARY_POINTS)).round().astype(int)
+    return [(np.sort(block["features"], axis=1)[:, ranks], n_rows / len(ranks))]
+
+
+def _edges(summaries: list[tuple[np.ndarray, float]], request: _SummaryRequest) -> np.ndarray:
+    values = np.hstack([points for points, _ in summaries])
+    weights = np.concatenate([np.full(points.shape[1], weight) for points, weight in summaries])
+    edges = np.full((len(values), MAX_BINS - 1), np.inf)
+    for own, points in zip(edges, values):
+        distinct, inverse = np.unique(points, return_inverse=True)
+        after = np.arange(len(distinct) - 1)
+        if len(distinct) > MAX_BINS:
+            shares = np.bincount(inverse, weights).cumsum() / weights.sum()
+            after = np.unique(np.searchsorted(shares, np.arange(1, MAX_BINS) / MAX_BINS).clip(max=after[-1]))
+        own[: len(after)] = distinct[after] / 2 + distinct[after + 1] / 2
+    return edges

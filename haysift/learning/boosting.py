@@ -1,0 +1,357 @@
+"""Gradient-boosted trees (Friedman 2001), grown from histograms that Spark adds up across the blocks.
+
+A scan deepens a tree by one level. To keep the number of scans near the number of trees, up to ``overlap`` trees grow
+at once, each a level behind the one before. A split may thus be chosen from gradients that are a few trees old, but
+leaf values always come from the current ones. ``overlap=1`` is the textbook algorithm.
+
+The rows' margins are stored in the blocks and checkpointed every few trees; newer trees travel with each scan.
+"""
+
+import heapq
+import math
+import random
+from abc import abstractmethod
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+
+from haysift.learning import histograms
+from haysift.learning.base import Classifier, CompactModel, sigmoid, softplus
+from haysift.learning.binning import to_bins
+from haysift.learning.blocks import Block, Blocks, Sample
+from haysift.learning.training import TrainingData
+
+TREES_PER_CHECKPOINT = 20
+
+# Early stopping: above this many rows, every tenth is set aside until so many trees in a row fail to lower its loss.
+_EARLY_STOPPING_ROWS, _SET_ASIDE, _PATIENCE, _MIN_IMPROVEMENT = 10_000, slice(None, None, 10), 10, 1e-7
+
+# A tree is a list of cuts (leaf, feature, bin) and a list of leaf values. All rows start in leaf 0, and the n-th cut
+# moves those of its leaf that lie above its bin to a new leaf n.
+Cut = tuple[int, int, int]
+Tree = tuple[list[Cut], list[float]]
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedTrees(CompactModel):
+    """All trees' ``cuts`` and leaf ``values`` end to end. The probability is the sigmoid of ``scale * margin``."""
+
+    edges: np.ndarray
+    n_cuts: np.ndarray
+    cuts: np.ndarray
+    values: np.ndarray
+    prior: float
+    scale: float
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        cuts = (own.tolist() for own in np.split(self.cuts, self.n_cuts.cumsum()[:-1]))
+        trees = zip(cuts, np.split(self.values, (self.n_cuts + 1).cumsum()[:-1]))
+        margins = _add_trees(np.full(len(features), self.prior), to_bins(features.T, self.edges), trees)
+        return sigmoid(self.scale * margins)
+
+    @property
+    def n_bytes(self) -> int:
+        return self.edges.nbytes + self.cuts.nbytes + self.values.nbytes
+
+
+class _Rules(NamedTuple):
+    """Everything but the number of trees, so that models which differ only in that are grown once."""
+
+    loss: str
+    learning_rate: float
+    criterion: str
+    n_tried: int
+    max_depth: float
+    max_leaves: float
+    min_leaf_rows: int
+    stops_early: bool
+    overlap: int
+
+
+class BoostingClassifier(Classifier):
+    """Common ground of the boosted classifiers."""
+
+    n_trees: int
+
+    @abstractmethod
+    def _rules(self, n_rows: int, n_features: int) -> _Rules: ...
+
+    @staticmethod
+    def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "BoostingClassifier"]]) -> list[BoostedTrees]:
+        binned = data.binned()
+        wanted = [((sample, own._rules(sum(sample.class_rows), data.n_features)), own.n_trees) for sample, own in jobs]
+        longest = dict(sorted(wanted, key=lambda job: job[1]))
+        boosters = {run: _Booster(*run, n_trees, data.n_features, data.seed) for run, n_trees in longest.items()}
+        node_bytes = max(binned.most_cells(sample.split_no, rules.n_tried) for sample, rules in boosters)
+        _boost(binned.blocks, list(boosters.values()), node_bytes * histograms.PACKED_CELL_BYTES)
+        return [boosters[run].model(n_trees, binned.edges[run[0].split_no]) for run, n_trees in wanted]
+
+
+@dataclass(frozen=True)
+class GradientBoosting(BoostingClassifier):
+    """Trees of limited depth, fitted to the gradients by least squares, with a Newton step in each leaf.
+
+    The two criteria rank the splits of a node identically, so they give the same trees.
+    """
+
+    n_trees: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 3
+    loss: str = "log_loss"
+    criterion: str = "friedman_mse"
+    split_features: str = "all"
+    overlap: int = 3
+
+    def __post_init__(self):
+        self._require(
+            loss=("log_loss", "exponential"),
+            criterion=("friedman_mse", "squared_error"),
+            split_features=("all", "sqrt", "log2"),
+        )
+        self._require_positive("n_trees", "learning_rate", "max_depth", "overlap")
+
+    def _rules(self, n_rows: int, n_features: int) -> _Rules:
+        n_tried = histograms.features_per_split(self.split_features, n_features)
+        shape = {"max_depth": self.max_depth, "max_leaves": math.inf, "min_leaf_rows": 1, "overlap": self.overlap}
+        return _Rules(self.loss, self.learning_rate, "squared_error", n_tried, stops_early=False, **shape)
+
+
+@dataclass(frozen=True)
+class HistogramBoosting(BoostingClassifier):
+    """Log-loss trees that spend a budget of leaves on the splits with the highest second-order gain.
+
+    Unless ``early_stopping`` says otherwise, a tenth of more than 10,000 rows is set aside to decide when to stop.
+    """
+
+    n_trees: int = 100
+    learning_rate: float = 0.1
+    max_leaves: int = 31
+    max_depth: int | None = None
+    min_leaf_rows: int = 20
+    early_stopping: bool | None = None
+    overlap: int = 8
+
+    def __post_init__(self):
+        self._require_positive("n_trees", "learning_rate", "max_leaves", "max_depth", "min_leaf_rows", "overlap")
+
+    def _rules(self, n_rows: int, n_features: int) -> _Rules:
+        stops_early = n_rows > _EARLY_STOPPING_ROWS if self.early_stopping is None else self.early_stopping
+        shape = self.max_depth or math.inf, self.max_leaves, self.min_leaf_rows
+        return _Rules("log_loss", self.learning_rate, "newton", n_features, *shape, stops_early, self.overlap)
+
+
+@dataclass(slots=True)
+class _Node:
+    depth: int
+    is_open: bool
+    gradient: float = 0.0
+    curvature: float = 0.0
+    gain: float = 0.0
+    feature: int = 0
+    cut: int = 0
+    children: list["_Node"] = field(default_factory=list)
+
+
+class _GrowingTree:
+    """Grows level by level, yet ends up with the splits that best-first growth would choose.
+
+    After each level the budget of leaves is dealt afresh among the splits known so far. Newly found splits can only
+    displace others, so a node that misses out now will never be needed, and only the others' children are measured.
+    """
+
+    def __init__(self, rules: _Rules, draws: random.Random):
+        self.rules, self.draws, self.root = rules, draws, _Node(0, True)
+        self._lay_out()
+
+    def set_leaf_sums(self, sums: np.ndarray) -> None:
+        for leaf, (gradient, curvature) in zip(self.leaves, sums.T.tolist()):
+            leaf.gradient, leaf.curvature = gradient, curvature
+        for node in reversed(self.inner):
+            left, right = node.children
+            node.gradient, node.curvature = left.gradient + right.gradient, left.curvature + right.curvature
+
+    def split_open_leaves(self, splits: Iterable[tuple]) -> None:
+        for leaf_no, (feature, cut, gain, *sides) in zip(self.open, splits):
+            node = self.leaves[leaf_no]
+            node.is_open, node.feature, node.cut, node.gain = False, feature, cut, gain
+            if gain > 0:
+                node.children = [self._child(node.depth + 1, *sums) for sums in sides]
+        self._lay_out()
+
+    def finished(self) -> Tree:
+        return self.cuts, [self.rules.learning_rate * leaf.gradient / max(leaf.curvature, 1e-9) for leaf in self.leaves]
+
+    def _child(self, depth: int, negatives: float, positives: float, gradient: float, curvature: float) -> _Node:
+        is_mixed, is_large = min(negatives, positives) > 0, negatives + positives >= 2 * self.rules.min_leaf_rows
+        return _Node(depth, is_mixed and is_large and depth < self.rules.max_depth, gradient, curvature)
+
+    def _lay_out(self) -> None:
+        self.leaves, self.inner, self.cuts = [self.root], [], []
+        waiting = [(0.0, 0)] if self.root.children else []
+        while waiting and len(self.leaves) < self.rules.max_leaves:
+            _, leaf_no = heapq.heappop(waiting)
+            node = self.leaves[leaf_no]
+            self.inner.append(node)
+            self.cuts.append((leaf_no, node.feature, node.cut))
+            self.leaves[leaf_no] = node.children[0]
+            self.leaves.append(node.children[1])
+            for child_no in (leaf_no, len(self.cuts)):
+                if self.leaves[child_no].children:
+                    heapq.heappush(waiting, (-self.leaves[child_no].gain, child_no))
+        self.open = [leaf_no for leaf_no, leaf in enumerate(self.leaves) if leaf.is_open]
+
+
+class _Request(NamedTuple):
+    sample: Sample
+    rules: _Rules
+    key: int
+    prior: float
+    new_trees: list[Tree]
+    growing: list[tuple[list[Cut], list[int]]]
+    tried: np.ndarray
+
+
+class _Booster:
+    """The state of one fit between scans."""
+
+    def __init__(self, sample: Sample, rules: _Rules, n_trees: int, n_features: int, seed: int):
+        self.sample, self.rules, self.n_trees, self.n_features, self.seed = sample, rules, n_trees, n_features, seed
+        self.scale = 2.0 if rules.loss == "exponential" else 1.0
+        self.prior = math.log(sample.class_rows[1] / sample.class_rows[0]) / self.scale
+        self.trees: list[Tree] = []
+        self.growing: list[_GrowingTree] = []
+        self.n_stored = 0
+        self.losses: list[float] = []
+        self._plant()
+
+    def request(self, key: int) -> _Request:
+        features, n_tried = range(self.n_features), self.rules.n_tried
+        drawn = [tree.draws for tree in self.growing for _ in tree.open]
+        tried = [draws.sample(features, n_tried) if n_tried < self.n_features else features for draws in drawn]
+        growing = [(tree.cuts, tree.open) for tree in self.growing]
+        return self.margin_request(key)._replace(growing=growing, tried=np.array(tried, np.int16).reshape(-1, n_tried))
+
+    def margin_request(self, key: int) -> _Request:
+        return _Request(self.sample, self.rules, key, self.prior, self.trees[self.n_stored :], [], np.empty(0))
+
+    def update(self, splits: list[tuple], leaf_sums: np.ndarray, set_aside_loss: float) -> None:
+        if self.rules.stops_early and self._has_stalled(set_aside_loss):
+            self.growing = []
+            return
+        oldest, remaining = self.growing[0], iter(splits)
+        oldest.set_leaf_sums(leaf_sums)
+        for tree in self.growing:
+            tree.split_open_leaves(remaining)
+        if not oldest.open:
+            self.trees.append(self.growing.pop(0).finished())
+        self._plant()
+
+    def model(self, n_trees: int, edges: np.ndarray) -> BoostedTrees:
+        cuts, values = zip(*self.trees[:n_trees])
+        all_cuts = np.array([cut for own in cuts for cut in own], np.int32).reshape(-1, 3)
+        n_cuts = np.array([len(own) for own in cuts])
+        return BoostedTrees(edges, n_cuts, all_cuts, np.concatenate(values), self.prior, self.scale)
+
+    def _plant(self) -> None:
+        tree_no = len(self.trees) + len(self.growing)
+        if tree_no < self.n_trees and len(self.growing) < self.rules.overlap:
+            self.growing.append(_GrowingTree(self.rules, random.Random(f"{self.seed}:{tree_no}")))
+
+    def _has_stalled(self, loss: float) -> bool:
+        self.losses[len(self.trees) :] = [loss]
+        recent = self.losses[-_PATIENCE:]
+        return len(self.losses) > _PATIENCE and min(recent) > self.losses[-_PATIENCE - 1] - _MIN_IMPROVEMENT
+
+
+def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> None:
+    blocks = binned
+    try:
+        while running := {key: booster for key, booster in enumerate(boosters) if booster.growing}:
+            if max(len(booster.trees) - booster.n_stored for booster in running.values()) >= TREES_PER_CHECKPOINT:
+                older, blocks = blocks, _with_stored_margins(blocks, running)
+                if older is not binned:
+                    older.release()
+            requests = {key: booster.request(key) for key, booster in running.items()}
+            size = node_bytes * sum(len(request.tried) + 1 for request in requests.values())
+            for key, found in blocks.total(requests, _measure, _add, _find_splits, measurement_bytes=size).items():
+                running[key].update(*found)
+    finally:
+        if blocks is not binned:
+            blocks.release()
+
+
+def _with_stored_margins(blocks: Blocks, boosters: dict[int, _Booster]) -> Blocks:
+    requests = [booster.margin_request(key) for key, booster in boosters.items()]
+
+    def store(split_no: int, block: Block) -> Block:
+        own = [request for request in requests if request.sample.split_no == split_no]
+        return block | {"margins": {it.key: _margins(block, it, it.sample.take(block, "bins")) for it in own}}
+
+    stored = blocks.mapped(store)
+    for booster in boosters.values():
+        booster.n_stored = len(booster.trees)
+    return stored
+
+
+def _leaves(bins: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
+    leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(cuts) + 1))
+    from_leaves, features, thresholds = np.array(cuts, np.intp).reshape(-1, 3).T
+    is_above = bins[features] > thresholds.astype(np.uint8)[:, None]
+    to_leaves = is_above.view(np.uint8) * np.arange(1, len(cuts) + 1, dtype=leaves.dtype)[:, None]
+    for from_leaf, to_leaf in zip(from_leaves.astype(leaves.dtype), to_leaves):
+        to_leaf *= (leaves == from_leaf).view(np.uint8)
+        np.maximum(leaves, to_leaf, out=leaves)
+    return leaves
+
+
+def _add_trees(margins: np.ndarray, bins: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
+    for cuts, values in trees:
+        margins += np.asarray(values).take(_leaves(bins, cuts))
+    return margins
+
+
+def _margins(block: Block, request: _Request, bins: np.ndarray) -> np.ndarray:
+    stored = block["margins"][request.key].copy() if "margins" in block else np.full(bins.shape[1], request.prior)
+    return _add_trees(stored, bins, request.new_trees)
+
+
+def _measure(block: Block, request: _Request) -> tuple[histograms.Packed, np.ndarray, np.ndarray]:
+    """The histogram of all open leaves, the sums in the oldest growing tree's leaves, and the set-aside rows' loss."""
+    bins, labels = request.sample.take(block, "bins"), request.sample.take(block, "labels")
+    margins, signs = _margins(block, request, bins), 2.0 * labels - 1
+    if request.rules.loss == "exponential":
+        curvature = np.exp(-signs * margins)
+        gradient = signs * curvature
+    else:
+        probability = sigmoid(margins)
+        gradient, curvature = labels - probability, probability * (1 - probability)
+
+    set_aside = _SET_ASIDE if request.rules.stops_early else slice(0)
+    rows, nodes, leaf_sums, n_open = [], [], None, 0
+    for cuts, open_leaves in request.growing:
+        leaves, no_leaf = _leaves(bins, cuts).astype(np.intp), len(cuts) + 1
+        leaves[set_aside] = no_leaf
+        if leaf_sums is None:
+            leaf_sums = np.stack([np.bincount(leaves, own, no_leaf)[:no_leaf] for own in (gradient, curvature)])
+        node_of_leaf = np.full(no_leaf + 1, -1)
+        node_of_leaf[open_leaves] = range(n_open, n_open := n_open + len(open_leaves))
+        node_of_row = node_of_leaf.take(leaves)
+        rows.append(np.flatnonzero(node_of_row >= 0))
+        nodes.append(node_of_row.take(rows[-1]))
+    rows, nodes = np.concatenate(rows), np.concatenate(nodes)
+    pieces = histograms.measure(bins, labels, rows, nodes, request.tried, gradient.take(rows), curvature.take(rows))
+    losses = softplus(-signs[set_aside] * margins[set_aside])
+    return histograms.packed(histograms.joined(pieces), request.tried), leaf_sums, np.array([losses.sum(), len(losses)])
+
+
+def _add(parts: list[tuple]) -> tuple:
+    measured, leaf_sums, losses = zip(*parts)
+    return histograms.add(measured), sum(leaf_sums), sum(losses)
+
+
+def _find_splits(total: tuple, request: _Request) -> tuple[list[tuple], np.ndarray, float]:
+    (histogram, leaf_sums, (loss, n_set_aside)), rules = total, request.rules
+    splits = histograms.best_splits(histograms.unpacked(histogram), request.tried, rules.criterion, rules.min_leaf_rows)
+    return list(zip(*(column.T.tolist() for column in splits))), leaf_sums, loss / max(n_set_aside, 1)

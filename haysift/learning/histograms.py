@@ -1,0 +1,169 @@
+"""Histograms of tree nodes: measured per block, added up across the cluster, and searched for the best splits.
+
+A histogram is a pair of arrays: the occupied *cells* in ascending order, and four sums for each. A cell stands for a
+place in the nodes' lists of features to try, a node, and a bin. The sums are the rows of class 0, the rows of class 1,
+and two amounts that the learner supplies per row: class weights for a forest, gradient and curvature for boosting.
+
+Between tasks a histogram travels *packed*: as a bitmap of its cells, narrow counts and single-precision amounts.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+PACKED_CELL_BYTES = 12
+
+Histogram = tuple[np.ndarray, np.ndarray]
+Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_BINS = 256
+_POSITION_BITS = 28
+_CELLS_AT_ONCE = 8192
+_MIN_CURVATURE = 1e-3
+_TINY = 1e-300
+
+
+class Splits(NamedTuple):
+    """Per node: the best split, with gain -inf if there is none, and the four sums on its left and right."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def features_per_split(rule: str, n_features: int) -> int:
+    """How many features a node tries under the rule "sqrt", "log2" or "all"."""
+    return max({"sqrt": math.isqrt(n_features), "log2": n_features.bit_length() - 1, "all": n_features}[rule], 1)
+
+
+def measure(
+    bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, nodes: np.ndarray, tried: np.ndarray, *amounts: np.ndarray
+) -> Iterator[Histogram]:
+    """The histogram of a block's ``rows``, each lying in one of ``nodes`` with two ``amounts``, in pieces.
+
+    ``tried`` has one row of feature numbers for each node.
+    """
+    if not len(rows):
+        return
+    lowest, highest = nodes.min(), nodes.max()
+    size, own = (highest + 1 - lowest) * _BINS, tried[lowest : highest + 1].astype(np.intp)
+    nodes, flat, is_positive = nodes - lowest, bins.ravel(), labels.take(rows).astype(np.intp)
+    first_bin, all_try_the_same, class_shift = nodes * _BINS, (own == own[0]).all(), is_positive * size
+    for place, features in enumerate(own.T):
+        if all_try_the_same:
+            keys = first_bin + bins[features[0]].take(rows)
+        else:
+            keys = first_bin + flat.take((features * bins.shape[1]).take(nodes) + rows)
+        if size <= 4 * len(rows):
+            counts = np.bincount(keys + class_shift, minlength=2 * size)
+            cells = (counts[:size] + counts[size:] > 0).nonzero()[0]
+            sums = [counts[:size], counts[size:], *(np.bincount(keys, values, size) for values in amounts)]
+            sums = [values.take(cells) for values in sums]
+        else:
+            cells, keys = _distinct(keys)
+            sums = [np.bincount(keys, values) for values in (1 - is_positive, is_positive, *amounts)]
+        yield cells + (place * len(tried) + lowest) * _BINS, np.array(sums)
+
+
+def joined(pieces: Iterable[Histogram]) -> Histogram:
+    """One histogram from pieces that cover separate ranges of cells."""
+    cells, sums = zip((np.zeros(0, np.intp), np.zeros((4, 0))), *sorted(pieces, key=lambda piece: piece[0][0]))
+    return np.concatenate(cells), np.concatenate(sums, axis=1)
+
+
+def packed(histogram: Histogram, tried: np.ndarray) -> Packed:
+    """The histogram in the form in which it travels."""
+    cells, sums = histogram
+    is_occupied = np.zeros(tried.size * _BINS, bool)
+    is_occupied[cells] = True
+    return np.packbits(is_occupied), _narrowed(sums[:2]), sums[2:].astype(np.float32)
+
+
+def unpacked(histogram: Packed) -> Histogram:
+    """The inverse of ``packed``."""
+    bitmap, counts, amounts = histogram
+    return np.unpackbits(bitmap).view(bool).nonzero()[0], np.concatenate([counts, amounts], dtype=np.float64)
+
+
+def add(parts: Sequence[Packed]) -> Packed:
+    """The sum of histograms of the same nodes."""
+    if len(parts) == 1:
+        return parts[0]
+    union = np.bitwise_or.reduce([bitmap for bitmap, _, _ in parts])
+    cells = np.unpackbits(union).view(bool).nonzero()[0]
+    counts, amounts = np.zeros((2, len(cells)), np.uint64), np.zeros((2, len(cells)))
+    for bitmap, own_counts, own_amounts in parts:
+        places = np.unpackbits(bitmap).view(bool).take(cells).nonzero()[0]
+        for total, values in zip((*counts, *amounts), (*own_counts, *own_amounts)):
+            np.add.at(total, places, values.astype(total.dtype))
+    return union, _narrowed(counts), amounts.astype(np.float32)
+
+
+def best_splits(histogram: Histogram, tried: np.ndarray, criterion: str, min_leaf_rows: int) -> Splits:
+    """For each node, the split with the highest gain that leaves ``min_leaf_rows`` on both sides."""
+    cells, sums = histogram
+    gain, cut, sides = np.full(tried.size, -np.inf), np.zeros(tried.size, np.uint8), np.zeros((2, 4, tried.size))
+    bounds = np.searchsorted(cells, cells[::_CELLS_AT_ONCE] // _BINS * _BINS)
+    for start, stop in pairwise([*bounds, len(cells)]):
+        found, *best = _best_cuts(cells[start:stop], sums[:, start:stop], criterion, min_leaf_rows)
+        gain[found], cut[found], sides[0][:, found], sides[1][:, found] = best
+    nodes, place = np.arange(len(tried)), gain.reshape(tried.T.shape).argmax(axis=0)
+    chosen = place * len(tried) + nodes
+    return Splits(tried[nodes, place], cut[chosen], gain[chosen], *sides[:, :, chosen])
+
+
+def _best_cuts(cells: np.ndarray, sums: np.ndarray, criterion: str, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
+    """For each (place, node) among the cells: its number, and the gain, bin and two sides of its best cut."""
+    starts, lengths = _runs(cells // _BINS)
+    ends = starts + lengths - 1
+    left = sums.cumsum(axis=1)
+    right = left[:, ends].repeat(lengths, axis=1) - left
+    left -= (left[:, starts] - sums[:, starts]).repeat(lengths, axis=1)
+    allowed = np.minimum(left[0] + left[1], right[0] + right[1]) >= min_leaf_rows
+    if criterion == "newton":
+        allowed &= np.minimum(left[3], right[3]) >= _MIN_CURVATURE
+    merits = np.where(allowed, _merit(left, criterion) + _merit(right, criterion), -np.inf)
+    highest = np.maximum.reduceat(merits, starts)
+    winners = (merits == highest.repeat(lengths)).nonzero()[0]
+    winners = winners[np.searchsorted(winners, starts)]
+    # Bins that no training row fell into are shared evenly between the two sides.
+    cut = (cells[winners] + cells[np.minimum(winners + 1, ends)] - 1) // 2 % _BINS
+    return cells[starts] // _BINS, highest - _merit(left[:, ends], criterion), cut, left[:, winners], right[:, winners]
+
+
+def _merit(sums: np.ndarray, criterion: str) -> np.ndarray:
+    """How good a set of rows is as a leaf. A split gains the merit of its two sides less that of the whole."""
+    negatives, positives, first, second = sums
+    if criterion == "squared_error":
+        return first**2 / np.maximum(negatives + positives, 1)
+    if criterion == "newton":
+        return first**2 / np.maximum(second, _MIN_CURVATURE)
+    if criterion == "gini":
+        return (first**2 + second**2) / np.maximum(np.abs(first) + np.abs(second), _TINY)
+    first, second = np.maximum(first, _TINY), np.maximum(second, _TINY)
+    return first * np.log(first) + second * np.log(second) - (first + second) * np.log(first + second)
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and how long it is."""
+    bounds = np.concatenate([[True], keys[1:] != keys[:-1], [True]]).nonzero()[0]
+    return bounds[:-1], bounds[1:] - bounds[:-1]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with the inverse. Sorting key and position as one integer is twice as fast."""
+    in_order = np.sort(keys << _POSITION_BITS | np.arange(len(keys)))
+    keys, positions = in_order >> _POSITION_BITS, in_order & (1 << _POSITION_BITS) - 1
+    starts, lengths = _runs(keys)
+    inverse = np.empty(len(keys), np.intp)
+    inverse[positions] = np.arange(len(starts)).repeat(lengths)
+    return keys[starts], inverse
