@@ -5,8 +5,10 @@ all its time reading the same rows. Here one scan serves them all: each model se
 the nodes it wants to split), every task measures its blocks for every request, and Spark adds the measurements up.
 """
 
+import gc
 import math
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
@@ -67,7 +69,7 @@ class Blocks:
 
     @classmethod
     def pack(cls, rows: DataFrame, sizes: Mapping[int, int], n_features: int, block_values: int) -> "Blocks":
-        """Pack rows (``split_no``, ``smote_k``, ``row_id``, ``label``, ``features``), ``sizes[split_no]`` of each split.
+        """Pack rows with ``split_no``, ``smote_k``, ``row_id``, ``label`` and ``features``; ``sizes`` counts them.
 
         The splits are laid end to end, each in random order, and cut into equal stretches. So all tasks have the same
         load, every block is a fair sample of its split, and a task reports on as few splits as possible.
@@ -177,10 +179,19 @@ def _pack_block(rows: pa.Table) -> pa.Table:
 
 def _packed(entries: Iterable[tuple[int, int, Any]]) -> pa.RecordBatch:
     rows = [{"key": key, "source": source, "content": pickle.dumps(content, 5)} for key, source, content in entries]
-    return pa.RecordBatch.from_pylist(rows, pa.schema({"key": pa.int64(), "source": pa.int64(), "content": pa.binary()}))
+    schema = pa.schema({"key": pa.int64(), "source": pa.int64(), "content": pa.binary()})
+    return pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _spare_imports_from_collection() -> None:
+    """A worker collects garbage after every task, and walking all imported modules takes longer than a short scan."""
+    if not hasattr(sys, "_imports_are_frozen"):
+        sys._imports_are_frozen = True
+        gc.freeze()
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Any]]:
+    _spare_imports_from_collection()
     for batch in batches:
         for key, source, content in zip(batch["key"].to_pylist(), batch["source"].to_pylist(), batch["content"]):
             yield key, source, pickle.loads(content.as_buffer())

@@ -182,5 +182,5 @@ def _center_and_spread(parts: Sequence[Row]) -> tuple[float, float]:
         return lowest, 1.0
     n_values = sum(part.n_values for part in parts)
     mean = sum(part.n_values / n_values * part.mean_value for part in parts)
-    shares = (math.sqrt(part.n_values / n_values) * math.hypot(part.std_value, part.mean_value - mean) for part in parts)
-    return mean, math.hypot(*shares) or 1.0
+    shares = (math.sqrt(part.n_values) * math.hypot(part.std_value, part.mean_value - mean) for part in parts)
+    return mean, math.hypot(*shares) / math.sqrt(n_values) or 1.0

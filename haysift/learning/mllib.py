@@ -42,11 +42,10 @@ class Mllib(Classifier):
 
     @staticmethod
     def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "Mllib"]]) -> list[MllibModel]:
-        tables = {
-            sample: materialize(data.rows_of({0: sample}).select("label", array_to_vector("features").alias("features")))
-            for sample in dict.fromkeys(sample for sample, _ in jobs)
-        }
-        return [
-            MllibModel(Pipeline(stages=[own.estimator]).fit(tables[sample]), not own.estimator.hasParam("probabilityCol"))
-            for sample, own in jobs
-        ]
+        columns = "label", array_to_vector("features").alias("features")
+        samples = dict.fromkeys(sample for sample, _ in jobs)
+        tables = {sample: materialize(data.rows_of({0: sample}).select(*columns)) for sample in samples}
+        return [classifier._fit(tables[sample]) for sample, classifier in jobs]
+
+    def _fit(self, rows: DataFrame) -> MllibModel:
+        return MllibModel(Pipeline(stages=[self.estimator]).fit(rows), not self.estimator.hasParam("probabilityCol"))

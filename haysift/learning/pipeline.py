@@ -100,8 +100,8 @@ class Experiment(TrainingData):
         rows = self.held_out()
         parts = side_by_side(self.spark, *(partial(_score_in_batches, rows, own) for own in kinds.values()))
         is_margin = F.expr(f"{array_of(str(model.is_margin) for model in models)}[model_no]")
-        scored = reduce(DataFrame.unionByName, parts).withColumn("prediction", default_prediction(F.col("score"), is_margin))
-        return scored.withColumnRenamed("model_no", "trial_no")
+        scored = reduce(DataFrame.unionByName, parts).withColumnRenamed("model_no", "trial_no")
+        return scored.withColumn("prediction", default_prediction(F.col("score"), is_margin))
 
     def pipeline(self, trial: Trial) -> TrainedPipeline:
         """A trial's model with the encoder and scaler that go with it."""

@@ -116,7 +116,8 @@ class TrainingData:
 
     def held_out(self) -> DataFrame:
         """Each split's held-out rows, scaled for it: ``split_no``, ``row_id``, ``label`` and ``features``."""
-        return self._scaled({no: [split.held_out] for no, split in enumerate(self.splits) if split.held_out is not None})
+        parts = {no: [split.held_out] for no, split in enumerate(self.splits) if split.held_out is not None}
+        return self._scaled(parts)
 
     def blocks(self) -> Blocks:
         """The training rows packed for learners that scan them many times."""
@@ -143,7 +144,8 @@ class TrainingData:
 
     def _scaled(self, parts: Mapping[int, Sequence[int]]) -> DataFrame:
         splits = array_of(
-            self.scalers[no].sql(f"{no} AS split_no", f"{array_of(map(str, own))} AS _parts") for no, own in parts.items()
+            self.scalers[no].sql(f"{no} AS split_no", f"{array_of(map(str, own))} AS _parts")
+            for no, own in parts.items()
         )
         copies = self._examples.selectExpr("*", f"inline({splits})").where(f"array_contains(_parts, {PART})")
         return scale_features(copies, self.n_features).select("split_no", "row_id", "label", "features")
@@ -164,5 +166,5 @@ class TrainingData:
             .selectExpr("split_no AS space", "row_id AS id", "features")
         )
         added = interpolate(minority, self.n_features, sizes, dict(sorted(self._orders.items())), self.seed)
-        columns = ("space AS split_no", "draw_no AS row_id", f"{rare_label}[space] AS label", "features", "k AS smote_k")
+        columns = "space AS split_no", "draw_no AS row_id", f"{rare_label}[space] AS label", "features", "k AS smote_k"
         return rows.unionByName(added.selectExpr(*columns))

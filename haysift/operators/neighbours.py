@@ -113,7 +113,8 @@ class NeighbourIndex:
     def _widen(self, state: DataFrame, budget: int, n_queries: int) -> DataFrame:
         """Let each query visit up to ``budget`` further cells within its radius, and merge in what it finds."""
         routed = state.withColumn("_route", _nearby_cells(self._cells, budget))
-        visits = routed.selectExpr("space", "id", "features", "_reach", "_radius", "explode_outer(_route.cells) AS cell")
+        cell = F.explode_outer("_route.cells").alias("cell")
+        visits = routed.select("space", "id", "features", "_reach", "_radius", cell)
         answers = self._ask(visits.where("cell IS NOT NULL"), state.select("space", "id").schema, n_queries)
         place = "row_number() OVER (PARTITION BY space, id ORDER BY found.distance, found.id) AS place"
         best = (

@@ -82,7 +82,8 @@ def interpolate(
     band = F.col("space") * n_bands + Draws(["id"], seed).integer("parent", 0, n_bands)
     numbered = materialize(with_row_numbers(minority.withColumn(BAND, band), ["id"], "parent_no"))
     parents = nearest_others(numbered.withColumn("point", F.col("features")), most_neighbours, recall, n_parents)
-    parents = broadcast_if_small(materialize(parents.drop("space")), n_parents, 8 * (n_features + 8) * (most_neighbours + 1))
+    parent_bytes = 8 * (n_features + 8) * (most_neighbours + 1)
+    parents = broadcast_if_small(materialize(parents.drop("space")), n_parents, parent_bytes)
 
     first_parent = dict(zip(sorted(sizes), accumulate((sizes[space] for space in sorted(sizes)), initial=0)))
     order_list = array_of(
@@ -104,11 +105,9 @@ def interpolate(
         )
     )
     between = array_of(f"point[{n}] + gap * (other.point[{n}] - point[{n}])" for n in range(n_features))
-    return (
-        picks.join(parents, "parent_no")
-        .withColumn("other", F.expr("neighbours[pick]"))
-        .selectExpr("space", "k", "draw_no", f"{between} AS features", "id AS base_id", "other.id AS neighbour_id", "gap")
-    )
+    pairs = picks.join(parents, "parent_no").withColumn("other", F.expr("neighbours[pick]"))
+    origin = "id AS base_id", "other.id AS neighbour_id", "gap"
+    return pairs.selectExpr("space", "k", "draw_no", f"{between} AS features", *origin)
 
 
 def synthetic_rows(

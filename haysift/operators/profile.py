@@ -19,8 +19,8 @@ def head(df: DataFrame, key: Sequence[str], n_rows: int = 5) -> DataFrame:
 
 def shape_and_types(df: DataFrame) -> DataFrame:
     """One row per column: its name, number from 1 and type, with the table's ``n_rows`` and ``n_columns``."""
-    types = F.lit([column_type for _, column_type in df.dtypes])
-    columns = df.selectExpr("count(*) AS n_rows").select("n_rows", F.posexplode(types).alias("column_no", "column_type"))
+    types = F.posexplode(F.lit([column_type for _, column_type in df.dtypes])).alias("column_no", "column_type")
+    columns = df.selectExpr("count(*) AS n_rows").select("n_rows", types)
     return columns.select(
         column_name(df.columns).alias("column_name"),
         F.expr("column_no + 1 AS column_no"),

@@ -189,7 +189,9 @@ def fold_sizes(class_sizes: Mapping[Any, int], n_folds: int) -> dict[Any, list[i
     return sizes
 
 
-def stratified_fold(df: DataFrame, key: Sequence[str], label: str, n_folds: int = 5, seed: int = DEFAULT_SEED) -> Column:
+def stratified_fold(
+    df: DataFrame, key: Sequence[str], label: str, n_folds: int = 5, seed: int = DEFAULT_SEED
+) -> Column:
     """The shuffled fold, from 0, of each row of ``df``. Sizes differ by at most one, per class and in total."""
     if n_folds < 2:
         raise ValueError(f"n_folds must be at least 2, not {n_folds}")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haysift.cluster import materialize, small_table
+from haysift.cluster import materialize
 from haysift.functions.values import array_of, double, finite_or_null, quoted
 from haysift.operators.ordering import running_totals, value_cuts
 
@@ -69,10 +69,7 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     The deviation is that of a sample, and quartiles are interpolated linearly at position ``p * (n - 1)``. Without
     groups, even an empty table has a row for each column.
     """
-    values = column_values(df, columns, by)
-    if not by:
-        blanks = [(column_no, None, False) for column_no in range(len(columns))]
-        values = values.union(small_table(df.sparkSession, blanks, "column_no int, value double, is_missing boolean"))
+    values = column_values(df, columns, by) if by else _values_of_every_column(df, columns)
     values = values.select(F.struct(*by, "column_no").alias("series"), "value", "is_missing")
     edges = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
     brackets = F.expr(f"percentile_approx(value, {array_of(map(double, edges))}, {_SKETCH_ACCURACY}) AS brackets")
@@ -91,7 +88,7 @@ def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float
     """Per ``feature``, in one scan: exact count and range, and quartiles within ``rank_error * n`` ranks."""
     sketch = f"percentile_approx(value, {array_of(map(double, QUARTILES.values()))}, {round(2 / rank_error)})"
     summary = (
-        column_values(df, columns)
+        _values_of_every_column(df, columns)
         .groupBy("column_no")
         .agg(*moments("stddev_samp"), F.expr(f"{sketch} AS quartiles"))
         .withColumn("feature", column_name(columns))
@@ -100,6 +97,12 @@ def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float
     return summary.selectExpr("feature", "n_values", "min_value", *quartiles, "max_value")
 
 
+def _values_of_every_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_values`` plus a blank per column that counts as nothing, so that an empty table is reported, too."""
+    blanks = df.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "double(NULL)", "false")
+    return column_values(df, columns).union(blanks)
+
+
 def _coarsened(values: DataFrame, summary: DataFrame) -> DataFrame:
     """In the longest series, move each value outside the brackets to a bracket's edge. No quartile changes by that.
 

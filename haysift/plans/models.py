@@ -94,7 +94,8 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate each stored linear model on the labelled test payments, ranking them by margin."""
     payments, models = (read_table(spark, data_dir, name) for name in ("payments_test", "stored_models"))
     scored = score_with_models(PAYMENTS.trainable(payments), PAYMENTS, models)
-    metrics = evaluate(scored.selectExpr("model_id", f"{LABEL} AS label", "margin AS score", "prediction"), ["model_id"])
+    margins = scored.selectExpr("model_id", f"{LABEL} AS label", "margin AS score", "prediction")
+    metrics = evaluate(margins, ["model_id"])
     zero_without_rows = [*CONFUSION_CELLS, "f1", "hard_ap", "avg_precision"]
     every_model = models.select("model_id").join(metrics, "model_id", "left").fillna(0, zero_without_rows)
     return every_model.select("model_id", *zero_without_rows, "roc_auc")

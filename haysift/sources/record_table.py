@@ -1,6 +1,5 @@
 """An append-only Parquet table in which every record occurs once."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +7,9 @@ from pyspark.sql.types import StructType
 from haysift.cluster import BROADCAST_BYTES, materialize, small_table
 from haysift.functions.values import quoted
 from haysift.operators.duplicates import canonical_records
+from haysift.sources.tables import read_if_written
+
+_MARKER_SCHEMA = "done boolean"
 
 
 class RecordTable:
@@ -20,7 +22,7 @@ class RecordTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
         # Spark does not take a name that starts with an underscore for part of the table.
-        self._filled_marker = f"{path}/_filled"
+        self._filled_marker = f"{path}/_filled/done"
 
     def read(self) -> DataFrame:
         """The records stored now."""
@@ -28,34 +30,25 @@ class RecordTable:
 
     def create_if_absent(self, initial: DataFrame) -> None:
         """Fill the table with the distinct records of ``initial``, unless that has been completed before."""
-        if not self._exists(f"{self._filled_marker}/done"):
+        if read_if_written(self.spark, self._filled_marker, _MARKER_SCHEMA) is None:
             self.insert_unseen(initial.withColumn("_origin", F.lit(0)), "_origin")
-            small_table(self.spark, [], "done boolean").write.mode("append").parquet(f"{self._filled_marker}/done")
+            small_table(self.spark, [], _MARKER_SCHEMA).write.parquet(self._filled_marker)
 
     def insert_unseen(self, rows: DataFrame, origin: str) -> DataFrame:
         """Append the records that the table lacks, and return them with the lowest ``origin`` each came from."""
         names = self.schema.names
         offered = canonical_records(rows, names, [origin]).groupBy(*names).agg(F.min(origin).alias(origin))
         unseen = materialize(offered)
-        if self._exists(self.path):
-            unseen = materialize(self._without_stored(unseen))
+        if (stored := read_if_written(self.spark, self.path, self.schema)) is not None:
+            unseen = materialize(self._lacking(unseen, stored))
         unseen.select(*names).write.mode("append").parquet(self.path)
         return unseen
 
-    def _without_stored(self, offered: DataFrame) -> DataFrame:
+    def _lacking(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
         columns = ", ".join(map(quoted, self.schema.names))
         keys = (f"xxhash64({columns}) AS _digest", f"struct({columns}) AS _record")
-        stored = self.read().selectExpr(*keys)
+        stored = stored.selectExpr(*keys)
         # For a small delivery, its digests weed out nearly all stored records before anything is shuffled.
         if 16 * offered.count() <= BROADCAST_BYTES:
             stored = stored.join(F.broadcast(offered.selectExpr(keys[0])), "_digest", "left_semi")
         return offered.selectExpr("*", *keys).join(stored, ["_digest", "_record"], "left_anti").select(*offered.columns)
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.schema(self.schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-        return True

@@ -17,7 +17,7 @@ from haysift.streaming.sinks import append_batches, append_rows, keep_current, s
 
 
 def stream_load_payment_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each arriving payment file once, into ``payments`` and ``quarantine``, and return the files' ``accounts``."""
+    """Load each arriving payment file once, into ``payments`` and ``quarantine``, and return the ``accounts``."""
     folder = output_folder(spark, "stream_load_payment_files", output_dir)
 
     def tables_of(lines: DataFrame) -> dict[str, DataFrame]:
@@ -28,8 +28,8 @@ def stream_load_payment_files(spark: SparkSession, data_dir: str, output_dir: st
             "accounts": delivery_accounts(lines, "file_id", n_fraud),
         }
 
-    append_batches(payment_lines(stream_table(spark, data_dir, "payment_files")), folder, "payment_files", tables_of)
-    return spark.read.parquet(f"{folder}/accounts").drop("batch_no")
+    arriving = payment_lines(stream_table(spark, data_dir, "payment_files"))
+    return append_batches(arriving, folder, "payment_files", tables_of)["accounts"]
 
 
 def stream_dedupe_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from haysift.sources.tables import write_table
+from haysift.sources.tables import read_if_written, write_table
 
 # No watermark ever drops a late row here, so the state of a deduplication grows with the data and belongs on disk.
 _STATE_ON_DISK = {
@@ -22,7 +22,7 @@ def append_rows(stream: DataFrame, folder: str, name: str) -> DataFrame:
     """Append the stream's rows to the table ``name``, and return that table. Spark's file log hides partial writes."""
     path = f"{folder}/{name}"
     _catch_up(stream.writeStream.format("parquet").option("path", path), folder, name)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    return _stored(stream, path)
 
 
 def keep_current(aggregate: DataFrame, folder: str, name: str) -> DataFrame:
@@ -36,13 +36,13 @@ def keep_current(aggregate: DataFrame, folder: str, name: str) -> DataFrame:
         write_table(current, path)
 
     _catch_up(aggregate.writeStream.outputMode("complete").foreachBatch(publish), folder, name)
-    return aggregate.sparkSession.read.schema(aggregate.schema).parquet(path)
+    return _stored(aggregate, path)
 
 
 def append_batches(
     stream: DataFrame, folder: str, name: str, tables_of: Callable[[DataFrame], dict[str, DataFrame]]
-) -> None:
-    """Append to several tables from one stream. ``name`` identifies the stream's progress.
+) -> dict[str, DataFrame]:
+    """Append to several tables from one stream, and return them. ``name`` identifies the stream's progress.
 
     A batch goes to the partition ``batch_no`` of each table, so replaying it replaces its own rows and no others.
     """
@@ -56,6 +56,7 @@ def append_batches(
             batch.unpersist()
 
     _catch_up(stream.writeStream.foreachBatch(publish), folder, name)
+    return {table: _stored(rows, f"{folder}/{table}") for table, rows in tables_of(stream).items()}
 
 
 @contextmanager
@@ -71,6 +72,12 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _stored(stream: DataFrame, path: str) -> DataFrame:
+    """The rows that a stream has put at ``path``; none if it has had no input yet."""
+    table = read_if_written(stream.sparkSession, path, stream.schema)
+    return stream.sparkSession.createDataFrame([], stream.schema) if table is None else table.select(*stream.columns)
+
+
 def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
     query = writer.option("checkpointLocation", f"{folder}/progress/{name}").trigger(availableNow=True).start()
     try:
