@@ -99,7 +99,7 @@ class Experiment(TrainingData):
             kinds.setdefault(model.score_all, {})[trial_no] = trial.split_no, model
         rows = self.held_out()
         parts = side_by_side(self.spark, *(partial(_score_in_batches, rows, own) for own in kinds.values()))
-        is_margin = F.expr(f"{array_of(str(model.is_margin) for model in models)}[model_no]")
+        is_margin = F.expr(f"{array_of(str(model.is_margin) for model in models)}[trial_no]")
         scored = reduce(DataFrame.unionByName, parts).withColumnRenamed("model_no", "trial_no")
         return scored.withColumn("prediction", default_prediction(F.col("score"), is_margin))
 
