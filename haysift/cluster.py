@@ -1,5 +1,6 @@
 """The habits that keep jobs safe on a cluster: durable checkpoints, and size checks before anything is gathered."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -44,10 +45,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_spread(df: DataFrame, key: str) -> DataFrame:
-    """``materialize`` ahead of heavy work per row: a table too small to occupy every core is spread by ``key``."""
-    stored, n_cores = materialize(df), core_count(df.sparkSession)
-    return stored if stored.rdd.getNumPartitions() >= n_cores else materialize(stored.repartition(n_cores, key))
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Ahead of heavy work per row, spread a stored table by ``key`` if it is too small to occupy every core."""
+    n_cores = core_count(df.sparkSession)
+    return df if df.rdd.getNumPartitions() >= n_cores else df.repartition(n_cores, key)
 
 
 def core_count(spark: SparkSession) -> int:
@@ -55,6 +56,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, work: float, most_per_task: float) -> int:
+    """The fewest tasks that can share the work while keeping every core busy to the end."""
+    return core_count(spark) * max(math.ceil(work / most_per_task / core_count(spark)), 1)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle of a whole table is spread over."""
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -46,8 +46,8 @@ def is_missing(field: StructField) -> str:
 
 
 def is_finite(*names: str) -> str:
-    """True when no column is null, NaN or infinite. Spark sorts NaN above infinity, so two comparisons suffice."""
-    checks = (f"{quoted(name)} > double('-inf') AND {quoted(name)} < double('inf')" for name in names)
+    """True when no column is null, NaN or infinite. Spark sorts NaN above infinity, so one comparison suffices."""
+    checks = (f"abs(double({quoted(name)})) < double('inf')" for name in names)
     return f"({' AND '.join(checks) or 'true'})"
 
 

@@ -9,37 +9,36 @@ import gc
 import math
 import pickle
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, replace
-from itertools import accumulate, groupby
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
 
-import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from haysift.cluster import core_count, materialize
-from haysift.functions.draws import Draws
-from haysift.operators.arrays import to_matrix
+from haysift.cluster import materialize
 
-BLOCK_VALUES = 2_000_000
 COLLECT_BYTES = 24 << 20
 FAN_IN = 64
 
-_MIN_BLOCKS_PER_TASK = 8
-_MAX_TASKS_PER_CORE = 4
-_SCHEMA = StructType().add("key", LongType()).add("source", LongType()).add("content", BinaryType())
+BLOCK_SCHEMA = StructType().add("block", BinaryType())
+_MEASUREMENT_SCHEMA = StructType().add("key", IntegerType()).add("source", IntegerType()).add("content", BinaryType())
 
-# A block is a dict. It has ``block_no``, ``labels``, ``features`` or ``bins`` (one row per feature), and ``draws``:
-# for each SMOTE k, where its synthetic rows start and their sorted draw numbers. The ``n_originals`` come first.
+# Some thousands of rows as named NumPy arrays, whose last axis runs over the rows.
 Block = dict[str, Any]
+Batches = Iterator[pa.RecordBatch]
+
+# A request's key, the number of the task that measured it, and the measurement.
+_Measurement = tuple[int, int, Any]
 
 
 class Sample(NamedTuple):
-    """The rows one model learns from: a split's training rows and the first ``n_synthetic`` draws for ``smote_k``.
+    """The rows one model learns from: a split's training rows and ``n_synthetic`` made with ``smote_k`` neighbours.
 
     ``class_rows`` counts them by label.
     """
@@ -49,65 +48,31 @@ class Sample(NamedTuple):
     n_synthetic: int
     class_rows: tuple[int, int]
 
-    def take(self, block: Block, name: str) -> np.ndarray:
-        """This sample's part of one of the block's arrays."""
-        values, n_originals = block[name], block["n_originals"]
-        start, draw_nos = block["draws"].get(self.smote_k, (n_originals, ()))
-        end = start + np.searchsorted(draw_nos, self.n_synthetic, side="right")
-        if start == n_originals:
-            return values[..., :end]
-        return np.concatenate([values[..., :n_originals], values[..., start:end]], axis=-1)
-
 
 @dataclass(frozen=True)
 class Blocks:
-    """A cached and checkpointed table of blocks. ``numbers`` has the blocks of each split."""
+    """A checkpointed table of ``BLOCK_SCHEMA`` in ``n_tasks`` partitions. It is cached until it is released.
+
+    ``unfold(block, samples)`` gives the rows that a stored block holds for each of the samples. ``sources`` says over
+    how many consecutive partitions a sample's rows lie, if not over all.
+    """
 
     table: DataFrame
-    numbers: Mapping[int, range]
     n_tasks: int
+    unfold: Callable[[Block, Collection[Sample]], Iterable[tuple[Sample, Block]]]
+    sources: Mapping[Sample, int] = field(default_factory=dict)
 
-    @classmethod
-    def pack(cls, rows: DataFrame, sizes: Mapping[int, int], n_features: int, block_values: int) -> "Blocks":
-        """Pack rows with ``split_no``, ``smote_k``, ``row_id``, ``label`` and ``features``; ``sizes`` counts them.
+    def __post_init__(self):
+        self.table.persist()
 
-        The splits are laid end to end, each in random order, and cut into equal stretches. So all tasks have the same
-        load, every block is a fair sample of its split, and a task reports on as few splits as possible.
-        """
-        n_rows, n_cores = sum(sizes.values()), core_count(rows.sparkSession)
-        n_blocks = max(math.ceil(n_rows * n_features / block_values), len(sizes) + 1)
-        n_blocks = math.ceil(n_blocks / n_cores) * n_cores
-        n_tasks = n_cores * min(math.ceil(n_blocks / n_cores / _MIN_BLOCKS_PER_TASK), _MAX_TASKS_PER_CORE)
-        lengths = [sizes.get(split_no, 0) * n_blocks / n_rows for split_no in range(max(sizes) + 1)]
-        starts = list(accumulate(lengths, initial=0.0))
-        split_no, ticket = F.col("split_no"), Draws(["smote_k", "row_id"]).uniform("block")
-        place = F.lit(starts)[split_no] + F.lit(lengths)[split_no] * ticket
-        table = (
-            rows.withColumn("block_no", F.least(F.floor(place), F.lit(n_blocks - 1)))
-            .withColumn("task_no", F.expr(f"int(block_no * {n_tasks} DIV {n_blocks})"))
-            .repartitionById(n_tasks, "task_no")
-            .groupBy("task_no", "split_no", "block_no")
-            .applyInArrow(_pack_block, _SCHEMA)
-        )
-        numbers = {no: range(math.floor(starts[no]), math.ceil(starts[no + 1])) for no in sizes}
-        return cls(materialize(table).persist(), numbers, n_tasks)
-
-    def emit(self, rows_of: Callable[[int, Block], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
-        """A table of the rows that ``rows_of(split_no, block)`` makes from each block."""
-
-        def emit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for split_no, _, block in _unpacked(batches):
-                yield from rows_of(split_no, block)
-
-        return self.table.mapInArrow(emit_all, schema)
-
-    def mapped(self, change: Callable[[int, Block], Block]) -> "Blocks":
-        """New blocks, made by ``change(split_no, block)``."""
-
-        def repack(split_no: int, block: Block) -> Iterator[pa.RecordBatch]:
-            yield _packed([(split_no, block["block_no"], change(split_no, block))])
-
-        return replace(self, table=materialize(self.emit(repack, _SCHEMA)).persist())
+    def release(self) -> None:
+        """Free the cached copy."""
+        self.table.unpersist()
+
+    def mapped(self, change: Callable[[Block], Block]) -> "Blocks":
+        """New blocks, each made from one of these."""
+        changed = map_blocks(self.table, lambda block: [block_row(change(block))], BLOCK_SCHEMA)
+        return Blocks(materialize(changed), self.n_tasks, self.unfold, self.sources)
 
     def total(
         self,
@@ -116,71 +81,79 @@ class Blocks:
         add: Callable[[list], Any],
         finish: Callable[[Any, Any], Any] = lambda total, request: total,
         *,
-        measurement_bytes: int,
+        max_bytes: Callable[[Any], int],
     ) -> dict[int, Any]:
-        """In one scan, ``finish(add([measure(block, request), ...]), request)`` for every request.
+        """In one scan, ``finish(add([measure(rows, request), ...]), request)`` for every request.
 
-        A request names its rows in a ``sample`` attribute. ``measurement_bytes`` bounds the size of one measurement
-        for each request, taken together. If all tasks' measurements are small by that bound they are collected as they
-        are; otherwise executors add and finish them, at most ``FAN_IN`` at a time.
+        A request names its rows in a ``sample`` attribute, and ``max_bytes`` bounds the size of one measurement for it.
+        If all tasks' measurements are small by that bound they are collected as they are; otherwise executors add and
+        finish them, at most ``FAN_IN`` at a time.
         """
-
-        def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals: dict[int, Any] = {}
-            for split_no, block_no, block in _unpacked(batches):
-                for key, request in requests.items():
-                    if request.sample.split_no == split_no:
-                        part = measure(block, request)
+        unfold, fan_in = self.unfold, FAN_IN
+        n_sources = {key: self.sources.get(request.sample, self.n_tasks) for key, request in requests.items()}
+        keys_of: dict[Sample, list[int]] = {}
+        for key, request in requests.items():
+            keys_of.setdefault(request.sample, []).append(key)
+
+        def measure_all(batches: Batches) -> Batches:
+            totals, task_no = {}, TaskContext.get().partitionId()
+            for block in _blocks_in(batches):
+                for sample, rows in unfold(block, keys_of):
+                    for key in keys_of[sample]:
+                        part = measure(rows, requests[key])
                         totals[key] = add([totals[key], part]) if key in totals else part
-            if totals:
-                yield _packed((key, block_no * n_tasks // n_blocks, total) for key, total in totals.items())
+            yield _measurement_rows(
+                (key, task_no, finish(total, requests[key]) if n_sources[key] == 1 else total)
+                for key, total in totals.items()
+            )
 
-        def add_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (key, source), parts in groupby(_unpacked(batches), lambda part: (part[0], part[1] // fan_in)):
-                yield _packed([(key, source, add([content for _, _, content in parts]))])
+        def add_nearby(batches: Batches) -> Batches:
+            for (key, source), parts in groupby(_measurements_in(batches), lambda part: (part[0], part[1] // fan_in)):
+                yield _measurement_rows([(key, source, add([content for _, _, content in parts]))])
 
-        def finished(parts: Iterable[tuple[int, int, Any]]) -> Iterator[tuple[int, int, Any]]:
-            for key, own in groupby(parts, itemgetter(0)):
-                yield key, 0, finish(add([content for _, _, content in own]), requests[key])
+        def finished(batches: Batches) -> Iterator[_Measurement]:
+            for key, own in groupby(_measurements_in(batches), itemgetter(0)):
+                parts = [content for _, _, content in own]
+                yield key, 0, parts[0] if n_sources[key] == 1 else finish(add(parts), requests[key])
 
-        def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _packed(finished(_unpacked(batches)))
+        def finish_all(batches: Batches) -> Batches:
+            yield _measurement_rows(finished(batches))
 
-        n_tasks, n_blocks, fan_in = self.n_tasks, max(numbers.stop for numbers in self.numbers.values()), FAN_IN
-        n_sources = min(max(len(numbers) for numbers in self.numbers.values()) * n_tasks // n_blocks + 1, n_tasks)
-        measured = self.table.mapInArrow(measure_all, _SCHEMA)
-        if measurement_bytes * n_sources <= COLLECT_BYTES:
+        measured = self.table.mapInArrow(measure_all, _MEASUREMENT_SCHEMA)
+        if sum(n * max_bytes(requests[key]) for key, n in n_sources.items() if n > 1) <= COLLECT_BYTES:
             return {key: result for key, _, result in finished(_collected(measured))}
-        while n_sources > fan_in:
-            nearby = measured.repartition(n_tasks, "key", F.expr(f"source DIV {fan_in}"))
-            measured = nearby.sortWithinPartitions("key", "source").mapInArrow(add_nearby, _SCHEMA)
-            n_sources = math.ceil(n_sources / fan_in)
-        by_key = measured.repartitionById(min(n_tasks, len(requests)), F.expr("int(key)"))
-        results = by_key.sortWithinPartitions("key", "source").mapInArrow(finish_all, _SCHEMA)
-        return {key: result for key, _, result in _collected(results)}
+        most_sources = max(n_sources.values())
+        while most_sources > fan_in:
+            nearby = measured.repartition(self.n_tasks, "key", F.expr(f"source DIV {fan_in}"))
+            measured = nearby.sortWithinPartitions("key", "source").mapInArrow(add_nearby, _MEASUREMENT_SCHEMA)
+            most_sources = math.ceil(most_sources / fan_in)
+        by_key = measured.repartitionById(min(self.n_tasks, len(requests)), "key")
+        results = by_key.sortWithinPartitions("key", "source").mapInArrow(finish_all, _MEASUREMENT_SCHEMA)
+        return {key: result for key, _, result in _measurements_in(_collected(results))}
 
-    def release(self) -> None:
-        """Free the cached copy."""
-        self.table.unpersist()
 
+def block_row(block: Block) -> pa.RecordBatch:
+    """A block as one row of ``BLOCK_SCHEMA``."""
+    return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+
+
+def map_blocks(
+    table: DataFrame, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """A table of the rows that ``rows_of`` makes from each block of a table of ``BLOCK_SCHEMA``."""
+
+    def convert(batches: Batches) -> Batches:
+        for block in _blocks_in(batches):
+            yield from rows_of(block)
 
-def _pack_block(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("smote_k", "ascending"), ("row_id", "ascending")])
-    smote_k, row_id = rows["smote_k"].to_numpy(), rows["row_id"].to_numpy()
-    block = {
-        "block_no": rows["block_no"][0].as_py(),
-        "labels": rows["label"].to_numpy().astype(np.uint8),
-        "features": np.ascontiguousarray(to_matrix(rows["features"]).T),
-        "n_originals": int((smote_k == 0).sum()),
-        "draws": {int(k): (int(np.searchsorted(smote_k, k)), row_id[smote_k == k]) for k in np.unique(smote_k) if k},
-    }
-    return pa.Table.from_batches([_packed([(rows["split_no"][0].as_py(), block["block_no"], block)])])
+    return table.mapInArrow(convert, schema)
 
 
-def _packed(entries: Iterable[tuple[int, int, Any]]) -> pa.RecordBatch:
-    rows = [{"key": key, "source": source, "content": pickle.dumps(content, 5)} for key, source, content in entries]
-    schema = pa.schema({"key": pa.int64(), "source": pa.int64(), "content": pa.binary()})
-    return pa.RecordBatch.from_pylist(rows, schema)
+def _blocks_in(batches: Batches) -> Iterator[Block]:
+    _spare_imports_from_collection()
+    for batch in batches:
+        for content in batch["block"]:
+            yield pickle.loads(content.as_buffer())
 
 
 def _spare_imports_from_collection() -> None:
@@ -190,13 +163,19 @@ def _spare_imports_from_collection() -> None:
         gc.freeze()
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Any]]:
-    _spare_imports_from_collection()
+def _measurement_rows(measurements: Iterable[_Measurement]) -> pa.RecordBatch:
+    rows = [
+        {"key": key, "source": source, "content": pickle.dumps(content, pickle.HIGHEST_PROTOCOL)}
+        for key, source, content in measurements
+    ]
+    return pa.RecordBatch.from_pylist(rows, pa.schema({"key": "int32", "source": "int32", "content": "binary"}))
+
+
+def _measurements_in(batches: Batches) -> Iterator[_Measurement]:
     for batch in batches:
         for key, source, content in zip(batch["key"].to_pylist(), batch["source"].to_pylist(), batch["content"]):
             yield key, source, pickle.loads(content.as_buffer())
 
 
-def _collected(table: DataFrame) -> list[tuple[int, int, Any]]:
-    rows = sorted(table.collect(), key=itemgetter(0, 1))
-    return [(key, source, pickle.loads(content)) for key, source, content in rows]
+def _collected(measurements: DataFrame) -> Batches:
+    return iter(measurements.toArrow().sort_by([("key", "ascending"), ("source", "ascending")]).to_batches())

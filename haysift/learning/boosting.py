@@ -19,14 +19,17 @@ import numpy as np
 
 from haysift.learning import histograms
 from haysift.learning.base import Classifier, CompactModel, sigmoid, softplus
-from haysift.learning.binning import to_bins
+from haysift.learning.binning import bin_samples, to_bins
 from haysift.learning.blocks import Block, Blocks, Sample
 from haysift.learning.training import TrainingData
 
 TREES_PER_CHECKPOINT = 20
 
-# Early stopping: above this many rows, every tenth is set aside until so many trees in a row fail to lower its loss.
-_EARLY_STOPPING_ROWS, _SET_ASIDE, _PATIENCE, _MIN_IMPROVEMENT = 10_000, slice(None, None, 10), 10, 1e-7
+# Early stopping: above this many rows, a tenth is set aside until so many trees in a row fail to lower its loss.
+_EARLY_STOPPING_ROWS = 10_000
+_SET_ASIDE_ONE_IN = 10
+_PATIENCE = 10
+_MIN_IMPROVEMENT = 1e-7
 
 # A tree is a list of cuts (leaf, feature, bin) and a list of leaf values. All rows start in leaf 0, and the n-th cut
 # moves those of its leaf that lie above its bin to a new leaf n.
@@ -80,12 +83,12 @@ class BoostingClassifier(Classifier):
 
     @staticmethod
     def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "BoostingClassifier"]]) -> list[BoostedTrees]:
-        binned = data.binned()
         wanted = [((sample, own._rules(sum(sample.class_rows), data.n_features)), own.n_trees) for sample, own in jobs]
         longest = dict(sorted(wanted, key=lambda job: job[1]))
         boosters = {run: _Booster(*run, n_trees, data.n_features, data.seed) for run, n_trees in longest.items()}
-        node_bytes = max(binned.most_cells(sample.split_no, rules.n_tried) for sample, rules in boosters)
-        _boost(binned.blocks, list(boosters.values()), node_bytes * histograms.PACKED_CELL_BYTES)
+        with bin_samples(data.blocks, [sample for sample, _ in boosters], data.n_features, _completed) as binned:
+            node_bytes = binned.most_cells(max(rules.n_tried for _, rules in boosters)) * histograms.PACKED_CELL_BYTES
+            _boost(binned.blocks, list(boosters.values()), node_bytes)
         return [boosters[run].model(n_trees, binned.edges[run[0].split_no]) for run, n_trees in wanted]
 
 
@@ -228,10 +231,15 @@ class _Booster:
 
     def request(self, key: int) -> _Request:
         features, n_tried = range(self.n_features), self.rules.n_tried
-        drawn = [tree.draws for tree in self.growing for _ in tree.open]
-        tried = [draws.sample(features, n_tried) if n_tried < self.n_features else features for draws in drawn]
-        growing = [(tree.cuts, tree.open) for tree in self.growing]
-        return self.margin_request(key)._replace(growing=growing, tried=np.array(tried, np.int16).reshape(-1, n_tried))
+        draws_of_nodes = [tree.draws for tree in self.growing for _ in tree.open]
+        tried = np.full((len(draws_of_nodes), self.n_features), -1, np.int16)
+        if n_tried == self.n_features:
+            tried[:] = features
+        else:
+            for own, draws in zip(tried, draws_of_nodes):
+                drawn = draws.sample(features, n_tried)
+                own[drawn] = drawn
+        return self.margin_request(key)._replace(growing=[(tree.cuts, tree.open) for tree in self.growing], tried=tried)
 
     def margin_request(self, key: int) -> _Request:
         return _Request(self.sample, self.rules, key, self.prior, self.trees[self.n_stored :], [], np.empty(0))
@@ -266,6 +274,9 @@ class _Booster:
 
 
 def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> None:
+    def histogram_bytes(request: _Request) -> int:
+        return node_bytes * (len(request.tried) + 1)
+
     blocks = binned
     try:
         while running := {key: booster for key, booster in enumerate(boosters) if booster.growing}:
@@ -274,8 +285,7 @@ def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> Non
                 if older is not binned:
                     older.release()
             requests = {key: booster.request(key) for key, booster in running.items()}
-            size = node_bytes * sum(len(request.tried) + 1 for request in requests.values())
-            for key, found in blocks.total(requests, _measure, _add, _find_splits, measurement_bytes=size).items():
+            for key, found in blocks.total(requests, _measure, _add, _find_splits, max_bytes=histogram_bytes).items():
                 running[key].update(*found)
     finally:
         if blocks is not binned:
@@ -285,9 +295,9 @@ def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> Non
 def _with_stored_margins(blocks: Blocks, boosters: dict[int, _Booster]) -> Blocks:
     requests = [booster.margin_request(key) for key, booster in boosters.items()]
 
-    def store(split_no: int, block: Block) -> Block:
-        own = [request for request in requests if request.sample.split_no == split_no]
-        return block | {"margins": {it.key: _margins(block, it, it.sample.take(block, "bins")) for it in own}}
+    def store(block: Block) -> Block:
+        own = [request for request in requests if request.sample == block["sample"]]
+        return block | {"margins": {request.key: _margins(block, request) for request in own}}
 
     stored = blocks.mapped(store)
     for booster in boosters.values():
@@ -312,38 +322,47 @@ def _add_trees(margins: np.ndarray, bins: np.ndarray, trees: Iterable[Tree]) ->
     return margins
 
 
-def _margins(block: Block, request: _Request, bins: np.ndarray) -> np.ndarray:
+def _completed(block: Block) -> Block:
+    """Note how the block's bins are used, and how many copies of which rows early stopping would set aside."""
+    n_aside = np.diff(block["copies"].cumsum(dtype=np.int64) // _SET_ASIDE_ONE_IN, prepend=0)
+    rows = np.flatnonzero(n_aside)
+    return block | {"shapes": histograms.describe_bins(block["bins"]), "set_aside": (rows, n_aside[rows])}
+
+
+def _margins(block: Block, request: _Request) -> np.ndarray:
+    bins = block["bins"]
     stored = block["margins"][request.key].copy() if "margins" in block else np.full(bins.shape[1], request.prior)
     return _add_trees(stored, bins, request.new_trees)
 
 
 def _measure(block: Block, request: _Request) -> tuple[histograms.Packed, np.ndarray, np.ndarray]:
     """The histogram of all open leaves, the sums in the oldest growing tree's leaves, and the set-aside rows' loss."""
-    bins, labels = request.sample.take(block, "bins"), request.sample.take(block, "labels")
-    margins, signs = _margins(block, request, bins), 2.0 * labels - 1
+    bins, labels, copies = block["bins"], block["labels"], block["copies"].astype(np.float64)
+    margins, signs = _margins(block, request), 2.0 * labels - 1
+    set_aside_loss = np.zeros(2)
+    if request.rules.stops_early:
+        rows, n_aside = block["set_aside"]
+        copies[rows] -= n_aside
+        set_aside_loss[:] = softplus(-signs[rows] * margins[rows]) @ n_aside, n_aside.sum()
     if request.rules.loss == "exponential":
         curvature = np.exp(-signs * margins)
         gradient = signs * curvature
     else:
         probability = sigmoid(margins)
         gradient, curvature = labels - probability, probability * (1 - probability)
+    sums = np.stack([1 - labels, labels, gradient, curvature])
+    sums *= copies
 
-    set_aside = _SET_ASIDE if request.rules.stops_early else slice(0)
-    rows, nodes, leaf_sums, n_open = [], [], None, 0
+    trees, n_open = [], 0
     for cuts, open_leaves in request.growing:
-        leaves, no_leaf = _leaves(bins, cuts).astype(np.intp), len(cuts) + 1
-        leaves[set_aside] = no_leaf
-        if leaf_sums is None:
-            leaf_sums = np.stack([np.bincount(leaves, own, no_leaf)[:no_leaf] for own in (gradient, curvature)])
-        node_of_leaf = np.full(no_leaf + 1, -1)
-        node_of_leaf[open_leaves] = range(n_open, n_open := n_open + len(open_leaves))
-        node_of_row = node_of_leaf.take(leaves)
-        rows.append(np.flatnonzero(node_of_row >= 0))
-        nodes.append(node_of_row.take(rows[-1]))
-    rows, nodes = np.concatenate(rows), np.concatenate(nodes)
-    pieces = histograms.measure(bins, labels, rows, nodes, request.tried, gradient.take(rows), curvature.take(rows))
-    losses = softplus(-signs[set_aside] * margins[set_aside])
-    return histograms.packed(histograms.joined(pieces), request.tried), leaf_sums, np.array([losses.sum(), len(losses)])
+        node_of_leaf = np.full(len(cuts) + 1, -1)
+        node_of_leaf[open_leaves] = range(n_open, n_open + len(open_leaves))
+        trees.append((_leaves(bins, cuts), node_of_leaf))
+        n_open += len(open_leaves)
+    pieces = histograms.measure_together(bins, block["shapes"], trees, request.tried, sums) if n_open else ()
+    oldest_leaves, oldest_nodes = trees[0]
+    leaf_sums = np.stack([np.bincount(oldest_leaves, own, len(oldest_nodes)) for own in sums[2:]])
+    return histograms.packed(histograms.joined(pieces), request.tried), leaf_sums, set_aside_loss
 
 
 def _add(parts: list[tuple]) -> tuple:
@@ -354,4 +373,5 @@ def _add(parts: list[tuple]) -> tuple:
 def _find_splits(total: tuple, request: _Request) -> tuple[list[tuple], np.ndarray, float]:
     (histogram, leaf_sums, (loss, n_set_aside)), rules = total, request.rules
     splits = histograms.best_splits(histograms.unpacked(histogram), request.tried, rules.criterion, rules.min_leaf_rows)
-    return list(zip(*(column.T.tolist() for column in splits))), leaf_sums, loss / max(n_set_aside, 1)
+    columns = splits.feature, splits.cut, splits.gain, splits.left.T, splits.right.T
+    return list(zip(*(column.tolist() for column in columns))), leaf_sums, loss / max(n_set_aside, 1)

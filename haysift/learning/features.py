@@ -1,19 +1,22 @@
 """From table columns to feature vectors: validation, one-hot encoding and standard scaling."""
 
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from haysift.cluster import collect_bounded
-from haysift.functions.values import array_of, double, finite_or_null, is_finite, is_labelled, is_missing, quoted
-from haysift.operators.statistics import column_values, moments
+from haysift.errors import DataError, TooLargeError
+from haysift.functions.values import array_of, double, finite_or_null, is_finite, is_labelled, is_missing, quoted, text
 
 # Indicators are dense, so a column with more levels than this is an identifier rather than a category.
 MAX_LEVELS = 4096
 
+_MAX_SUMMARY_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -24,6 +27,10 @@ class FeatureSpec:
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        if not self.numeric and not self.categorical:
+            raise DataError("there are no features to learn from")
+
     @property
     def columns(self) -> list[str]:
         """All the columns that have a role."""
@@ -46,6 +53,10 @@ class FeatureSpec:
             WHEN ({is_labelled(self.label)}) IS NOT TRUE THEN 'bad_label'
         END""")
 
+    def identity(self) -> list[Column]:
+        """The id and the label under the names that models use: ``row_id`` and ``label``."""
+        return [F.expr(f"bigint({quoted(self.id)}) AS row_id"), F.expr(f"int({quoted(self.label)}) AS label")]
+
 
 @dataclass(frozen=True)
 class OneHot:
@@ -54,6 +65,10 @@ class OneHot:
     column: str
     levels: tuple[str, ...]
 
+    def __post_init__(self):
+        if len(self.levels) > MAX_LEVELS:
+            raise TooLargeError(f"found more than {MAX_LEVELS:,} levels in {self.column}")
+
     @classmethod
     def fit(cls, df: DataFrame, column: str) -> "OneHot":
         """Learn the distinct non-null values, as exact text in code point order."""
@@ -66,15 +81,25 @@ class OneHot:
         """The indicators' names, in order."""
         return [f"{self.column}_{level}" for level in self.levels]
 
+    def level_no(self) -> Column:
+        """The number of the row's level from 0. Null and unseen values get the number after the last level's."""
+        levels = f"cast({array_of(map(text, self.levels))} AS array<string>)"
+        position = f"coalesce(array_position({levels}, string({quoted(self.column)})), 0)"
+        return F.expr(f"int(pmod({position} - 1, {len(self.levels) + 1}))")
+
     def indicators(self) -> Column:
         """An array with one 0/1 entry per level."""
-        place, zero = self._place(), F.lit(0)
-        one_hot = F.concat(F.array_repeat(zero, place - 1), F.lit([1]), F.array_repeat(zero, len(self.levels) - place))
-        return F.when(place > 0, one_hot).otherwise(F.array_repeat(zero, len(self.levels)))
+        return self.either(*(F.array_repeat(F.lit(value), len(self.levels)) for value in (1, 0)))
+
+    def either(self, when_set: Column, otherwise: Column) -> Column:
+        """Of two arrays with one entry per level: the first one's at the row's level, and the second's elsewhere."""
+        place, n_levels = self.level_no(), len(self.levels)
+        before, after = F.slice(otherwise, 1, place), F.slice(otherwise, place + 2, n_levels)
+        return F.concat(before, F.slice(when_set, place + 1, 1), after)
 
     def indicator_name(self) -> Column:
         """The name of the indicator that is set, or null."""
-        return F.when(self._place() > 0, F.concat(F.lit(f"{self.column}_"), self._text()))
+        return F.when(self.level_no() < len(self.levels), F.concat(F.lit(f"{self.column}_"), self._text()))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the column by one 0/1 column per level, placed last."""
@@ -84,8 +109,28 @@ class OneHot:
     def _text(self) -> Column:
         return F.expr(f"string({quoted(self.column)})")
 
-    def _place(self) -> Column:
-        return F.array_position(F.lit(list(self.levels)).cast("array<string>"), self._text()).cast("int")
+
+@dataclass(frozen=True)
+class Scaler:
+    """Centres each feature on its mean and divides it by its population deviation, or by 1 if it is constant."""
+
+    centers: tuple[float, ...]
+    spreads: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Scaler":
+        """Learn from the finite values of the given columns."""
+        return FeatureSummary.of(df, columns).scaler()
+
+    def transform(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Scale the given columns. A value that is not finite becomes null."""
+        scaled = self.applied_to(map(finite_or_null, columns))
+        return df.withColumns({name: F.expr(value) for name, value in zip(columns, scaled, strict=True)})
+
+    def applied_to(self, values: Iterable[str], first_feature: int = 0) -> list[str]:
+        """SQL that scales the given expressions as consecutive features."""
+        features = zip(values, self.centers[first_feature:], self.spreads[first_feature:])
+        return [f"({value} - {double(center)}) / {double(spread)}" for value, center, spread in features]
 
 
 @dataclass(frozen=True)
@@ -105,82 +150,105 @@ class Encoder:
         """The features' names, in order."""
         return [*self.spec.numeric, *(name for one_hot in self.one_hots for name in one_hot.names)]
 
-    def features(self) -> Column:
-        """The vector, as an array of doubles."""
-        numbers = F.expr(array_of(f"double({quoted(name)})" for name in self.spec.numeric))
-        parts = [numbers, *(one_hot.indicators() for one_hot in self.one_hots)]
-        return F.concat(*(part.cast("array<double>") for part in parts))
+    def features(self, scaler: Scaler | None = None) -> Column:
+        """The vector as an array of doubles, standardised if a ``scaler`` is given."""
 
-    def examples(self, df: DataFrame, *keep: Column | str) -> DataFrame:
+        def stretch(values: Sequence[str], first_feature: int) -> Column:
+            scaled = scaler.applied_to(values, first_feature) if scaler else values
+            return F.expr(f"cast({array_of(scaled)} AS array<double>)")
+
+        stretches = [stretch([f"double({quoted(name)})" for name in self.spec.numeric], 0)]
+        n_features = len(self.spec.numeric)
+        for one_hot in self.one_hots:
+            ones, zeros = (stretch([value] * len(one_hot.levels), n_features) for value in ("1D", "0D"))
+            stretches.append(one_hot.either(ones, zeros))
+            n_features += len(one_hot.levels)
+        return F.concat(*stretches) if self.one_hots else stretches[0]
+
+    def examples(self, df: DataFrame, scaler: Scaler | None = None) -> DataFrame:
         """The form in which models take rows: ``row_id``, ``label`` and ``features``."""
-        row_id, label = quoted(self.spec.id), quoted(self.spec.label)
-        identity = F.expr(f"bigint({row_id}) AS row_id"), F.expr(f"int({label}) AS label")
-        return df.select(*identity, self.features().alias("features"), *keep)
+        return df.select(*self.spec.identity(), self.features(scaler).alias("features"))
 
 
 @dataclass(frozen=True)
-class Scaler:
-    """Centres each feature on its mean and divides it by its population deviation, or by 1 if it is constant."""
+class FeatureSummary:
+    """The moments of numeric columns and the level counts of categorical ones, per group of rows.
 
-    centers: tuple[float, ...]
-    spreads: tuple[float, ...]
+    Summaries of groups combine exactly, so one scan yields the encoder and the scaler of every fold.
+    """
 
-    @classmethod
-    def fit(cls, examples: DataFrame, n_features: int) -> "Scaler":
-        """Learn from a ``features`` array column."""
-        return cls.pooled(feature_moments(examples).collect(), n_features)
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+    entries: Sequence[Row]
 
     @classmethod
-    def fit_columns(cls, df: DataFrame, columns: Sequence[str]) -> "Scaler":
-        """Learn from the finite values of separate columns."""
-        found = column_values(df, columns).groupBy("column_no").agg(*moments("stddev_pop")).collect()
-        return cls.pooled(found, len(columns))
+    def of(
+        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), by: Sequence[str] = ()
+    ) -> "FeatureSummary":
+        """Summarise ``df`` per combination of the ``by`` columns, of which there must be few."""
+        cells = [("''", finite_or_null(name)) for name in numeric]
+        cells += [(f"nvl(string({name}), '')", f"nvl2({name}, 1D, NULL)") for name in map(quoted, categorical)]
+        long_form = array_of(f"struct({level} AS level, {value} AS value)" for level, value in cells)
+        summary = (
+            df.selectExpr(*by, f"posexplode({long_form}) AS (column_no, cell)")
+            .groupBy(*by, "column_no", "cell.level")
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr("count(cell.value) AS n_values"),
+                F.expr("avg(cell.value) AS mean"),
+                F.expr("stddev_pop(cell.value) AS deviation"),
+                F.expr("min(cell.value) AS lowest"),
+                F.expr("max(cell.value) AS highest"),
+            )
+        )
+        return cls(numeric, categorical, collect_bounded(summary, _MAX_SUMMARY_ROWS, "levels in all groups together"))
+
+    def where(self, keep: Callable[[Row], bool]) -> "FeatureSummary":
+        """The summary of some of the groups. ``keep`` sees the ``by`` columns."""
+        return replace(self, entries=[entry for entry in self.entries if keep(entry)])
 
-    @classmethod
-    def pooled(cls, partial_moments: Iterable[Row], n_features: int = 0) -> "Scaler":
-        """Combine the ``moments`` of disjoint sets of rows, so that one scan serves every fold."""
-        parts: dict[int, list[Row]] = {feature: [] for feature in range(n_features)}
-        for row in partial_moments:
-            parts.setdefault(row.column_no, []).extend([row] if row.n_values else [])
-        pairs = [_center_and_spread(sorted(parts[feature])) for feature in sorted(parts)]
-        return cls(tuple(center for center, _ in pairs), tuple(spread for _, spread in pairs))
-
-    def transform(self, examples: DataFrame) -> DataFrame:
-        """Scale the ``features`` array column."""
-        return scale_features(examples.selectExpr("*", f"inline(array({self.sql()}))"), len(self.centers))
-
-    def transform_columns(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Scale separate columns. A value that is not finite becomes null."""
-        scaled = {
-            name: F.expr(f"({finite_or_null(name)} - {double(center)}) / {double(spread)}")
-            for name, center, spread in zip(columns, self.centers, self.spreads, strict=True)
-        }
-        return df.withColumns(scaled)
-
-    def sql(self, *fields: str) -> str:
-        """A struct literal with ``_centers``, ``_spreads`` and any further fields, for ``scale_features``."""
-        centers, spreads = array_of(map(double, self.centers)), array_of(map(double, self.spreads))
-        return f"struct({', '.join([f'{centers} AS _centers', f'{spreads} AS _spreads', *fields])})"
-
-
-def feature_moments(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``moments`` of each position (``column_no``) of the ``features`` array, per group."""
-    values = examples.selectExpr(*by, "posexplode(features) AS (column_no, value)", "false AS is_missing")
-    return values.groupBy(*by, "column_no").agg(*moments("stddev_pop"))
-
-
-def scale_features(df: DataFrame, n_features: int) -> DataFrame:
-    """Scale each row's ``features`` by the ``_centers`` and ``_spreads`` beside it, and drop those two."""
-    scaled = array_of(f"(features[{n}] - _centers[{n}]) / _spreads[{n}]" for n in range(n_features))
-    return df.withColumn("features", F.expr(f"cast({scaled} AS array<double>)")).drop("_centers", "_spreads")
-
-
-def _center_and_spread(parts: Sequence[Row]) -> tuple[float, float]:
-    if not parts:
+    @property
+    def n_rows(self) -> int:
+        """The number of rows summarised."""
+        return sum(entry.n_rows for entry in self.entries if entry.column_no == 0)
+
+    def one_hots(self) -> tuple[OneHot, ...]:
+        """The encoding of each categorical column."""
+        return tuple(OneHot(column, tuple(sorted(self._level_counts(column)))) for column in self.categorical)
+
+    def scaler(self, one_hots: Sequence[OneHot] = ()) -> Scaler:
+        """The scaler of the numbers, followed by the given indicators."""
+        pairs = [_center_and_spread(self._entries_of(column_no)) for column_no in range(len(self.numeric))]
+        n_rows = max(self.n_rows, 1)
+        for one_hot in one_hots:
+            counts = self._level_counts(one_hot.column)
+            for n_set in (counts[level] for level in one_hot.levels):
+                pairs.append((n_set / n_rows, math.sqrt(n_set * (n_rows - n_set)) / n_rows or 1.0))
+        return Scaler(tuple(center for center, _ in pairs), tuple(spread for _, spread in pairs))
+
+    def _entries_of(self, column_no: int) -> list[Row]:
+        return [entry for entry in self.entries if entry.column_no == column_no and entry.n_values]
+
+    def _level_counts(self, column: str) -> Counter:
+        counts = Counter()
+        for entry in self._entries_of(len(self.numeric) + self.categorical.index(column)):
+            counts[entry.level] += entry.n_values
+        return counts
+
+
+def fit_preparation(df: DataFrame, spec: FeatureSpec) -> tuple[Encoder, Scaler]:
+    """The encoder and the scaler of a table of trainable rows, from one scan."""
+    summary = FeatureSummary.of(df, spec.numeric, spec.categorical)
+    encoder = Encoder(spec, summary.one_hots())
+    return encoder, summary.scaler(encoder.one_hots)
+
+
+def _center_and_spread(groups: Sequence[Row]) -> tuple[float, float]:
+    if not groups:
         return 0.0, 1.0
-    if (lowest := min(part.min_value for part in parts)) == max(part.max_value for part in parts):
+    if (lowest := min(group.lowest for group in groups)) == max(group.highest for group in groups):
         return lowest, 1.0
-    n_values = sum(part.n_values for part in parts)
-    mean = sum(part.n_values / n_values * part.mean_value for part in parts)
-    shares = (math.sqrt(part.n_values) * math.hypot(part.std_value, part.mean_value - mean) for part in parts)
+    n_values = sum(group.n_values for group in groups)
+    mean = math.fsum(group.n_values / n_values * group.mean for group in groups)
+    shares = sorted(math.sqrt(group.n_values) * math.hypot(group.deviation, group.mean - mean) for group in groups)
     return mean, math.hypot(*shares) / math.sqrt(n_values) or 1.0

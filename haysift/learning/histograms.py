@@ -1,8 +1,9 @@
 """Histograms of tree nodes: measured per block, added up across the cluster, and searched for the best splits.
 
-A histogram is a pair of arrays: the occupied *cells* in ascending order, and four sums for each. A cell stands for a
-place in the nodes' lists of features to try, a node, and a bin. The sums are the rows of class 0, the rows of class 1,
-and two amounts that the learner supplies per row: class weights for a forest, gradient and curvature for boosting.
+``tried`` has one row per node that lists the features to try there, with -1 in unused places. A histogram is a pair of
+arrays: the occupied *cells* in ascending order, and four sums for each. A cell stands for a place in ``tried``, a node,
+and a bin. The sums are the rows of class 0, the rows of class 1, and then the weights of the two classes for a forest,
+or the gradient and the curvature for boosting.
 
 Between tasks a histogram travels *packed*: as a bitmap of its cells, narrow counts and single-precision amounts.
 """
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-PACKED_CELL_BYTES = 12
+PACKED_CELL_BYTES = 16
 
 Histogram = tuple[np.ndarray, np.ndarray]
 Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -22,18 +23,24 @@ Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
 _BINS = 256
 _POSITION_BITS = 28
 _CELLS_AT_ONCE = 8192
+_USUAL_SHARE = 0.6
+_MIN_COHORT_ROWS = 400
 _MIN_CURVATURE = 1e-3
 _TINY = 1e-300
 
 
 class Splits(NamedTuple):
-    """Per node: the best split, with gain -inf if there is none, and the four sums on its left and right."""
+    """Per node: the best split, with gain -inf if there is none, and the four sums on its left and right.
+
+    ``useless`` is ``tried`` with only those features left in that allow no split at all.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
     gain: np.ndarray
     left: np.ndarray
     right: np.ndarray
+    useless: np.ndarray
 
 
 def features_per_split(rule: str, n_features: int) -> int:
@@ -41,33 +48,74 @@ def features_per_split(rule: str, n_features: int) -> int:
     return max({"sqrt": math.isqrt(n_features), "log2": n_features.bit_length() - 1, "all": n_features}[rule], 1)
 
 
-def measure(
-    bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, nodes: np.ndarray, tried: np.ndarray, *amounts: np.ndarray
+def measure_bagged(
+    bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, nodes: np.ndarray, tried: np.ndarray, amounts: np.ndarray
+) -> Iterator[Histogram]:
+    """In pieces, a forest's histogram of ``rows`` that each lie in one of ``nodes``, with a count and a weight."""
+    flat, labels = bins.ravel(), labels.take(rows)
+    for place, features in enumerate(tried.T):
+        own_rows, own_nodes, own_labels, own_amounts = rows, nodes, labels, amounts
+        if features.min() < 0:
+            kept = np.flatnonzero((features >= 0).take(nodes))
+            own_rows, own_nodes, own_labels, own_amounts = (it.take(kept, -1) for it in (rows, nodes, labels, amounts))
+        if not len(own_rows):
+            continue
+        lowest = own_nodes.min()
+        size = (own_nodes.max() + 1 - lowest) * _BINS
+        keys = (own_nodes - lowest) * _BINS
+        keys += flat.take((features.astype(np.intp) * bins.shape[1]).take(own_nodes) + own_rows)
+        cells, keys = (np.arange(size), keys) if size <= 2 * len(keys) else _distinct(keys)
+        keys += own_labels * np.intp(len(cells))
+        sums = np.stack([np.bincount(keys, values, 2 * len(cells)) for values in own_amounts]).reshape(4, -1)
+        occupied = np.flatnonzero(sums[0] + sums[1] > 0)
+        yield cells.take(occupied) + (place * len(tried) + lowest) * _BINS, sums.take(occupied, axis=1)
+
+
+def describe_bins(bins: np.ndarray) -> list[tuple[int, int | None]]:
+    """For each feature of a block, how many bins it uses, and the bin that most rows share if there is one."""
+    counts = map(np.bincount, bins)
+    return [(len(own), int(own.argmax()) if own.max() > _USUAL_SHARE * bins.shape[1] else None) for own in counts]
+
+
+def measure_together(
+    bins: np.ndarray,
+    shapes: Sequence[tuple[int, int | None]],
+    trees: Sequence[tuple[np.ndarray, np.ndarray]],
+    tried: np.ndarray,
+    sums: np.ndarray,
 ) -> Iterator[Histogram]:
-    """The histogram of a block's ``rows``, each lying in one of ``nodes`` with two ``amounts``, in pieces.
+    """In pieces, the histogram of several trees that see all rows of a block, each row with the same four ``sums``.
 
-    ``tried`` has one row of feature numbers for each node.
+    A tree is given as each row's leaf and each leaf's node, or -1. ``shapes`` comes from ``describe_bins``, and a
+    feature's place in ``tried`` is its own number. Two things save most of the work: a large *cohort* of rows that
+    share their leaf in every tree is counted once for all trees, and a usual bin holds what the others leave over.
     """
-    if not len(rows):
-        return
-    lowest, highest = nodes.min(), nodes.max()
-    size, own = (highest + 1 - lowest) * _BINS, tried[lowest : highest + 1].astype(np.intp)
-    nodes, flat, is_positive = nodes - lowest, bins.ravel(), labels.take(rows).astype(np.intp)
-    first_bin, all_try_the_same, class_shift = nodes * _BINS, (own == own[0]).all(), is_positive * size
-    for place, features in enumerate(own.T):
-        if all_try_the_same:
-            keys = first_bin + bins[features[0]].take(rows)
-        else:
-            keys = first_bin + flat.take((features * bins.shape[1]).take(nodes) + rows)
-        if size <= 4 * len(rows):
-            counts = np.bincount(keys + class_shift, minlength=2 * size)
-            cells = (counts[:size] + counts[size:] > 0).nonzero()[0]
-            sums = [counts[:size], counts[size:], *(np.bincount(keys, values, size) for values in amounts)]
-            sums = [values.take(cells) for values in sums]
-        else:
-            cells, keys = _distinct(keys)
-            sums = [np.bincount(keys, values) for values in (1 - is_positive, is_positive, *amounts)]
-        yield cells + (place * len(tried) + lowest) * _BINS, np.array(sums)
+    n_nodes = len(tried)
+    cohort, members = _cohorts(trees, n_nodes)
+    n_cohorts = members.shape[1]
+    loose = np.flatnonzero(cohort == n_cohorts)
+    nodes = np.concatenate([node_of_leaf.take(leaves.take(loose)) for leaves, node_of_leaf in trees])
+    loose, nodes = np.tile(loose, len(trees))[nodes >= 0], nodes[nodes >= 0]
+
+    # Each node has a slot for its loose rows, and each cohort has one. The last slot is left out of the result.
+    slots, n_slots = np.concatenate([n_nodes + cohort, nodes]), n_nodes + n_cohorts + 1
+    sums = np.concatenate([sums, sums.take(loose, axis=1)], axis=1)
+    totals = np.stack([np.bincount(slots, values, n_slots) for values in sums])
+    for feature in np.flatnonzero(tried.max(axis=0) >= 0):
+        (n_bins, usual), values = shapes[feature], np.concatenate([bins[feature], bins[feature].take(loose)])
+        counted = slice(None) if usual is None else np.flatnonzero(values != usual)
+        keys = slots[counted] * n_bins
+        keys += values[counted]
+        by_slot = np.array([np.bincount(keys, own[counted], n_slots * n_bins) for own in sums], np.float64)
+        by_slot = by_slot.reshape(4, n_slots, n_bins)
+        if usual is not None:
+            by_slot[:, :, usual] = totals - by_slot.sum(axis=2)
+        by_node = members @ by_slot[:, n_nodes:-1]
+        by_node += by_slot[:, :n_nodes]
+        occupied = np.flatnonzero((by_node[0] + by_node[1] > 0) & (tried[:, feature, None] >= 0))
+        if len(occupied):
+            cells = occupied + occupied // n_bins * (_BINS - n_bins) + feature * n_nodes * _BINS
+            yield cells, by_node.reshape(4, -1).take(occupied, axis=1)
 
 
 def joined(pieces: Iterable[Histogram]) -> Histogram:
@@ -112,9 +160,28 @@ def best_splits(histogram: Histogram, tried: np.ndarray, criterion: str, min_lea
     for start, stop in pairwise([*bounds, len(cells)]):
         found, *best = _best_cuts(cells[start:stop], sums[:, start:stop], criterion, min_leaf_rows)
         gain[found], cut[found], sides[0][:, found], sides[1][:, found] = best
-    nodes, place = np.arange(len(tried)), gain.reshape(tried.T.shape).argmax(axis=0)
-    chosen = place * len(tried) + nodes
-    return Splits(tried[nodes, place], cut[chosen], gain[chosen], *sides[:, :, chosen])
+    by_node = gain.reshape(tried.T.shape).T
+    nodes, place = np.arange(len(tried)), by_node.argmax(axis=1)
+    chosen, useless = place * len(tried) + nodes, np.where(np.isfinite(by_node), -1, tried)
+    return Splits(tried[nodes, place], cut[chosen], gain[chosen], *sides[:, :, chosen], useless)
+
+
+def _cohorts(trees: Sequence[tuple[np.ndarray, np.ndarray]], n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's cohort, and a 0/1 matrix of the nodes that each cohort lies in. Loose rows get the next number."""
+    n_rows = len(trees[0][0])
+    cohort, members = np.zeros(n_rows, np.intp), np.zeros((n_nodes + 1, 1))
+    for leaves, node_of_leaf in trees:
+        n_leaves, n_cohorts = len(node_of_leaf), members.shape[1]
+        kept = np.arange(n_cohorts)
+        if n_leaves > 1:
+            pairs = cohort * n_leaves + leaves
+            sizes = np.bincount(pairs, minlength=(n_cohorts + 1) * n_leaves)
+            kept = np.flatnonzero(sizes[: n_cohorts * n_leaves] >= _MIN_COHORT_ROWS)
+            renumbered = np.full(len(sizes), len(kept))
+            renumbered[kept] = np.arange(len(kept))
+            cohort, members = renumbered.take(pairs), members[:, kept // n_leaves]
+        members[node_of_leaf[kept % n_leaves], np.arange(len(kept))] = 1
+    return cohort, np.ascontiguousarray(members[:-1])
 
 
 def _best_cuts(cells: np.ndarray, sums: np.ndarray, criterion: str, min_leaf_rows: int) -> tuple[np.ndarray, ...]:

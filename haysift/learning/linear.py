@@ -21,10 +21,10 @@ MAX_SCANS = 200
 
 _HINGE_ROUNDINGS = (1.0, 0.2, 0.04, 0.008, 0.0016)
 _SHORTER_STEPS = 0.5 ** np.arange(1, 8)
+_STEP_LENGTHS = np.array([0.0, 1.0, *_SHORTER_STEPS])[:, None]
 _TOLERANCE = 1e-8
 _HINGE_TOLERANCE = 0.05
 _HESSIAN_BYTES_PER_SCAN = 256 << 20
-_ROWS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,7 +74,7 @@ class LinearClassifier(Classifier):
         bytes_each = 8 * (data.n_features + 4) ** 2
         while running := [no for no, solver in enumerate(solvers) if solver.model is None]:
             requests = {no: solvers[no].probe() for no in running[: max(_HESSIAN_BYTES_PER_SCAN // bytes_each, 1)]}
-            totals = data.blocks().total(requests, _measure, _add, measurement_bytes=bytes_each * len(requests))
+            totals = data.blocks.total(requests, _measure, _add, max_bytes=lambda probe: bytes_each)
             for no, total in totals.items():
                 solvers[no].update(*total)
         return [solver.model for solver in solvers]
@@ -162,7 +162,7 @@ class _Newton:
         self.n_scans += 1
         if self.n_scans > MAX_SCANS:
             raise RuntimeError(f"{self.classifier} did not converge within {MAX_SCANS} scans")
-        points = self.start + _step_lengths()[:, None] * self.step
+        points = self.start + _STEP_LENGTHS * self.step
         at_start, at_end, *at_shorter = losses + points**2 @ self.ridge / 2
         if at_end > at_start * (1 + 1e-12):
             self.step = self.step * _SHORTER_STEPS[np.argmin(at_shorter)]
@@ -191,10 +191,6 @@ class _Newton:
         return step
 
 
-def _step_lengths() -> np.ndarray:
-    return np.concatenate([[0.0, 1.0], _SHORTER_STEPS])
-
-
 def _loss(kind: str, agreement: np.ndarray, rounding: float) -> np.ndarray:
     """The loss at ``agreement``: the margin, negated for class 0."""
     if kind == "log_loss":
@@ -216,18 +212,14 @@ def _slope_and_curvature(kind: str, agreement: np.ndarray, rounding: float) -> t
     return -(1 + shortfall / length) / 2, rounding**2 / (2 * length * length * length)
 
 
-def _measure(block: Block, probe: _Probe) -> tuple:
-    features, labels = probe.sample.take(block, "features"), probe.sample.take(block, "labels")
-    chunks = [slice(start, start + _ROWS_AT_ONCE) for start in range(0, max(len(labels), 1), _ROWS_AT_ONCE)]
-    return _add([_measure_rows(features[:, chunk], labels[chunk], probe) for chunk in chunks])
-
-
-def _measure_rows(features: np.ndarray, labels: np.ndarray, probe: _Probe) -> tuple:
+def _measure(rows: Block, probe: _Probe) -> tuple:
+    """The loss at each step length, and at the full step the exact loss, the gradients and the Hessian."""
+    labels = rows["labels"]
     kind, weights, signs = probe.objective.loss, probe.objective.row_weights[labels], 2.0 * labels - 1
-    design = np.vstack([features, np.ones(len(labels))])
+    design = np.vstack([rows["features"], np.ones(len(labels))])
     at_start, change = np.stack([probe.start, probe.step]) @ design * signs
     at_end = at_start + change
-    losses = np.array([weights @ _loss(kind, at_start + length * change, probe.rounding) for length in _step_lengths()])
+    losses = _loss(kind, at_start + _STEP_LENGTHS * change, probe.rounding) @ weights
     slope, curvature = _slope_and_curvature(kind, at_end, probe.rounding)
     next_slope, _ = _slope_and_curvature(kind, at_end, probe.next_rounding)
     gradients = np.stack([slope, next_slope]) * (weights * signs) @ design.T

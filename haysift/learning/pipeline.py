@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import materialize_spread, side_by_side
+from haysift.cluster import side_by_side
 from haysift.functions.draws import DEFAULT_SEED
 from haysift.functions.rates import default_prediction, prediction_at
 from haysift.functions.values import array_of
@@ -32,7 +32,7 @@ class TrainedPipeline:
     def transform(self, df: DataFrame) -> DataFrame:
         """The rows whose numbers are finite, with ``score`` and ``prediction`` added. They need no label."""
         spec = self.encoder.spec
-        scaled = self.scaler.transform(spec.scorable(df).withColumn("features", self.encoder.features()))
+        scaled = spec.scorable(df).withColumn("features", self.encoder.features(self.scaler))
         scored = self.model.with_scores(scaled, spec.id).drop("features")
         if self.cutoff is None:
             return scored.withColumn("prediction", default_prediction(F.col("score"), F.lit(self.model.is_margin)))
@@ -61,8 +61,7 @@ class Recipe:
 
     def fit(self, df: DataFrame, spec: FeatureSpec, seed: int = DEFAULT_SEED) -> TrainedPipeline:
         """Train on all trainable rows of ``df``."""
-        rows = model_rows(df, spec).withColumn(PART, F.lit(0))
-        with Experiment(rows, spec, [Split((0,))], [self.smote], seed) as experiment:
+        with Experiment(df.withColumn(PART, F.lit(0)), spec, [Split((0,))], [self.smote], seed) as experiment:
             return experiment.pipeline(Trial(self, 0))
 
 
@@ -108,11 +107,6 @@ class Experiment(TrainingData):
         return TrainedPipeline(self.encoder, self.scalers[trial.split_no], *self.fit([trial]))
 
 
-def model_rows(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The trainable rows and the columns that matter, computed once for the many scans of an experiment."""
-    return materialize_spread(spec.trainable(df).select(*spec.columns), spec.id)
-
-
 def _score_in_batches(rows: DataFrame, models: Mapping[int, tuple[int, Fitted]]) -> DataFrame:
     """Score with models of one kind, halving the lot until what has to be sent to the tasks is small enough."""
     (_, first), *others = models.values()

@@ -1,4 +1,7 @@
-"""Choose among recipes and cut-offs by stratified cross-validation, and judge the choice on a holdout."""
+"""Choose among recipes and cut-offs by stratified cross-validation, and judge the choice on a holdout.
+
+These functions scan their input a few times, so checkpoint a table first if it is costly to compute.
+"""
 
 import math
 import random
@@ -15,7 +18,7 @@ from haysift.functions.draws import DEFAULT_SEED
 from haysift.functions.rates import RATES, prediction_at
 from haysift.learning.base import Classifier
 from haysift.learning.features import FeatureSpec
-from haysift.learning.pipeline import Experiment, Recipe, TrainedPipeline, Trial, model_rows
+from haysift.learning.pipeline import Experiment, Recipe, TrainedPipeline, Trial
 from haysift.learning.training import PART, Split, fold_splits
 from haysift.operators.cutoffs import best_cutoffs
 from haysift.operators.oversampling import Smote
@@ -161,7 +164,7 @@ def evaluate_on_holdout(
     separate table is given as ``first_trained_on``. All these fits share their scans.
     """
     holdout, separate, rest = n_folds, n_folds + 1, tuple(range(n_folds))
-    rows = stratified_split(model_rows(df, spec), [spec.id], spec.label, test_size, seed)
+    rows = stratified_split(spec.trainable(df), [spec.id], spec.label, test_size, seed)
     fold = stratified_fold(rows.where("subset = 'train'"), [spec.id], spec.label, n_folds, seed)
     parts = rows.select(*spec.columns, F.when(F.col("subset") == "test", holdout).otherwise(fold).alias(PART))
     splits = [*fold_splits(n_folds), Split(rest, holdout)]
@@ -189,7 +192,7 @@ def _fold_experiment(
     df: DataFrame, spec: FeatureSpec, recipes: Sequence[Recipe], n_folds: int, seed: int, refits: bool
 ) -> Experiment:
     """Splits 0 to ``n_folds - 1`` hold out one fold each; if ``refits``, split ``n_folds`` trains on all of them."""
-    rows = model_rows(df, spec)
+    rows = spec.trainable(df)
     folded = rows.withColumn(PART, stratified_fold(rows, [spec.id], spec.label, n_folds, seed))
     splits = fold_splits(n_folds) + ([Split(tuple(range(n_folds)))] if refits else [])
     return Experiment(folded, spec, splits, [recipe.smote for recipe in recipes], seed)

@@ -1,27 +1,39 @@
 """Scaled and oversampled training rows for many splits of one table, prepared together and without leakage.
 
 Each split is standardised by the moments of its own training rows and oversampled from its own minority. Its held-out
-rows are scaled the same way but never oversampled. The splits share one scan for the moments and one neighbour search.
+rows are scaled the same way but never oversampled. However many splits and ratios there are, a row is stored once,
+unscaled and with its categories as numbers; tasks encode, scale and interpolate as they scan.
 """
 
-import threading
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haysift.cluster import collect_bounded
+from haysift.cluster import core_count, materialize
 from haysift.errors import DataError, TooFewRowsError
 from haysift.functions.draws import DEFAULT_SEED
-from haysift.functions.values import array_of
-from haysift.learning.binning import BinnedBlocks, bin_blocks
-from haysift.learning.blocks import BLOCK_VALUES, Blocks, Sample
-from haysift.learning.features import Encoder, FeatureSpec, Scaler, feature_moments, scale_features
-from haysift.operators.oversampling import ClassRows, Smote, interpolate, minority_label
+from haysift.functions.values import quoted
+from haysift.learning.blocks import BLOCK_SCHEMA, Batches, Block, Blocks, Sample, block_row, map_blocks
+from haysift.learning.features import Encoder, FeatureSpec, FeatureSummary
+from haysift.learning.synthetic import interpolate, parent_blocks
+from haysift.operators.arrays import from_matrix
+from haysift.operators.oversampling import ClassRows, Smote, minority_label
 
 PART = "_part"
-MAX_PARTS = 100
+
+# Encoded, a block has this many values, which a processor's cache can hold.
+BLOCK_VALUES = 150_000
+
+_SMALL_TABLE_ROWS_PER_CORE = 250_000
+_SPLIT_ROWS_SCHEMA = "split_no int, row_id bigint, label int, features array<double>"
+_HIGHEST_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -40,8 +52,8 @@ def fold_splits(n_folds: int) -> list[Split]:
 class TrainingData:
     """The given splits of a table whose integer column ``PART`` says where each trainable row belongs.
 
-    ``smotes`` lists every oversampling that will be asked for. The table is scanned several times, so it should be
-    stored or checkpointed. Use the object in a ``with`` block, which frees its caches.
+    ``smotes`` lists every oversampling that will be asked for. The table is scanned twice. Use the object in a
+    ``with`` block, which frees its cache.
     """
 
     def __init__(
@@ -54,87 +66,65 @@ class TrainingData:
         block_values: int = BLOCK_VALUES,
     ):
         self.spark, self.splits, self.seed = df.sparkSession, list(splits), seed
-        rows = spec.trainable(df)
-        learned_from = sorted({part for split in splits for part in split.train_on})
-        self.encoder = Encoder.fit(rows.where(F.col(PART).isin(learned_from)), spec)
+        rows = spec.trainable(df).withColumn("_label", F.expr(f"int({quoted(spec.label)})"))
+        self._summary = FeatureSummary.of(rows, spec.numeric, spec.categorical, [PART, "_label"])
+        for split in splits:
+            self._require_both_classes(split)
+        self._training_rows = [self.class_rows(split.train_on) for split in splits]
+
+        learned_from = {part for split in splits for part in split.train_on}
+        self.encoder = Encoder(spec, self._summary_of(learned_from).one_hots())
+        self.scalers = [self._summary_of(split.train_on).scaler(self.encoder.one_hots) for split in splits]
         self.n_features = len(self.encoder.names)
         if not self.n_features:
             raise DataError("there are no features to learn from")
-        self._examples = self.encoder.examples(rows, PART)
-
-        by_part = feature_moments(self._examples, [PART, "label"])
-        self._moments = collect_bounded(by_part, 2 * MAX_PARTS * self.n_features, "feature moments")
-        self.scalers = [Scaler.pooled(row for row in self._moments if row[PART] in split.train_on) for split in splits]
-        for split in splits:
-            self._require_both_classes(split)
 
-        self._orders: dict[tuple[int, int], int] = {}
-        for smote in set(smotes):
-            for split_no, k, n_new, _ in (self.sample(no, smote) for no in range(len(splits))):
-                if n_new > self._orders.get((split_no, k), 0):
-                    self._orders[split_no, k] = n_new
-        self.rows = self._training_rows()
-        self._lock = threading.RLock()
-        self._block_values = block_values
-        self._blocks: Blocks | None = None
-        self._binned: BinnedBlocks | None = None
+        samples = [self.sample(split_no, smote) for smote in set(smotes) for split_no in range(len(splits))]
+        block_rows = max(block_values // self.n_features, 1)
+        self._views = [self._view(split_no) for split_no in range(len(splits))]
+        self._originals = table = materialize(self._pack(rows, block_rows))
+        if oversampled := [sample for sample in samples if sample.n_synthetic]:
+            table = table.union(materialize(self._pack_parents(oversampled, block_rows)))
+        self.blocks = Blocks(table, table.rdd.getNumPartitions(), _Unfolder(self._views, seed))
 
     def __enter__(self) -> "TrainingData":
         return self
 
     def __exit__(self, *exception: object) -> None:
-        for blocks in (self._blocks, self._binned and self._binned.blocks):
-            if blocks:
-                blocks.release()
+        self.blocks.release()
 
-    def class_rows(self, parts: Sequence[int]) -> ClassRows:
+    def class_rows(self, parts: Collection[int]) -> ClassRows:
         """The rows of each class in the given parts, before oversampling."""
-        firsts = [row for row in self._moments if row.column_no == 0 and row[PART] in parts]
-        return tuple(sum(row.n_values for row in firsts if row.label == label) for label in (0, 1))
+        summary = self._summary_of(parts)
+        n_positive = summary.where(lambda group: group["_label"] == 1).n_rows
+        return summary.n_rows - n_positive, n_positive
 
     def sample(self, split_no: int, smote: Smote | None) -> Sample:
         """A split's training rows under the given oversampling."""
-        class_rows = list(self.class_rows(self.splits[split_no].train_on))
+        class_rows = list(self._training_rows[split_no])
         n_new = smote.n_new_rows(class_rows) if smote else 0
         class_rows[minority_label(class_rows)] += n_new
         return Sample(split_no, smote.k if n_new else 0, n_new, tuple(class_rows))
 
     def rows_of(self, samples: Mapping[int, Sample]) -> DataFrame:
-        """The rows of each sample under its key: ``space``, ``id``, ``label`` and ``features``.
+        """The rows of each of some distinct samples under its key: ``space``, ``id``, ``label`` and ``features``.
 
         Synthetic rows take the highest ids there are, which puts them after the originals in a tie.
         """
-        wanted = array_of(
-            f"struct({space} AS space, {s.split_no} AS of_split, {s.smote_k} AS of_k, {s.n_synthetic}L AS n_new)"
-            for space, s in samples.items()
-        )
-        return (
-            self.rows.selectExpr("*", f"inline({wanted})")
-            .where("split_no = of_split AND (smote_k = 0 OR smote_k = of_k AND row_id <= n_new)")
-            .selectExpr("space", f"if(smote_k = 0, row_id, {2**63 - 1} - n_new + row_id) AS id", "label", "features")
-        )
+        unfold, space_of = self.blocks.unfold, {sample: space for space, sample in samples.items()}
+
+        def rows_in(block: Block) -> Batches:
+            return (_split_rows(space_of[sample], rows) for sample, rows in unfold(block, space_of))
+
+        return map_blocks(self.blocks.table, rows_in, _SPLIT_ROWS_SCHEMA).toDF("space", "id", "label", "features")
 
     def held_out(self) -> DataFrame:
         """Each split's held-out rows, scaled for it: ``split_no``, ``row_id``, ``label`` and ``features``."""
         parts = {no: [split.held_out] for no, split in enumerate(self.splits) if split.held_out is not None}
-        return self._scaled(parts)
-
-    def blocks(self) -> Blocks:
-        """The training rows packed for learners that scan them many times."""
-        with self._lock:
-            if self._blocks is None:
-                sizes = {no: sum(self.class_rows(split.train_on)) for no, split in enumerate(self.splits)}
-                for (split_no, _), n_new in self._orders.items():
-                    sizes[split_no] += n_new
-                self._blocks = Blocks.pack(self.rows, sizes, self.n_features, self._block_values)
-            return self._blocks
-
-    def binned(self) -> BinnedBlocks:
-        """The blocks with each feature reduced to a byte, for trees."""
-        with self._lock:
-            if self._binned is None:
-                self._binned = bin_blocks(self.blocks(), self.n_features)
-            return self._binned
+        return self._scaled_originals(parts)
+
+    def _summary_of(self, parts: Collection[int]) -> FeatureSummary:
+        return self._summary.where(lambda group: group[PART] in parts)
 
     def _require_both_classes(self, split: Split) -> None:
         sides = {"training": split.train_on} | ({} if split.held_out is None else {"held-out": [split.held_out]})
@@ -142,29 +132,108 @@ class TrainingData:
             if 0 in (class_rows := self.class_rows(parts)):
                 raise TooFewRowsError(f"class {class_rows.index(0)} has too few rows: a {side} set has none of them")
 
-    def _scaled(self, parts: Mapping[int, Sequence[int]]) -> DataFrame:
-        splits = array_of(
-            self.scalers[no].sql(f"{no} AS split_no", f"{array_of(map(str, own))} AS _parts")
-            for no, own in parts.items()
-        )
-        copies = self._examples.selectExpr("*", f"inline({splits})").where(f"array_contains(_parts, {PART})")
-        return scale_features(copies, self.n_features).select("split_no", "row_id", "label", "features")
-
-    def _training_rows(self) -> DataFrame:
-        """Originals have ``smote_k`` 0; a synthetic row has its k, and its draw number as ``row_id``."""
-        originals = self._scaled({no: split.train_on for no, split in enumerate(self.splits)})
-        rows = originals.withColumn("smote_k", F.lit(0))
-        if not self._orders:
-            return rows
-        class_rows = [self.class_rows(split.train_on) for split in self.splits]
-        sizes = {split_no: min(class_rows[split_no]) for split_no, _ in self._orders}
-        rare_labels = [minority_label(counts) for counts in class_rows]
-        rare_label = array_of(map(str, rare_labels))
-        minority = (
-            originals.where(F.col("label").isin(sorted(set(rare_labels))) & F.col("split_no").isin(sorted(sizes)))
-            .where(f"label = {rare_label}[split_no]")
-            .selectExpr("split_no AS space", "row_id AS id", "features")
+    def _view(self, split_no: int) -> "_SplitView":
+        scaler = self.scalers[split_no]
+        return _SplitView(
+            self.splits[split_no].train_on,
+            minority_label(self._training_rows[split_no]),
+            [len(one_hot.levels) for one_hot in self.encoder.one_hots],
+            np.array(scaler.centers)[:, None],
+            np.array(scaler.spreads)[:, None],
         )
-        added = interpolate(minority, self.n_features, sizes, dict(sorted(self._orders.items())), self.seed)
-        columns = "space AS split_no", "draw_no AS row_id", f"{rare_label}[space] AS label", "features", "k AS smote_k"
-        return rows.unionByName(added.selectExpr(*columns))
+
+    def _pack(self, rows: DataFrame, block_rows: int) -> DataFrame:
+        """Pack the rows where they are. Only a table that is too small to occupy every core is shuffled."""
+        spec = self.encoder.spec
+        numbers = {f"number_{no}": F.expr(f"double({quoted(name)})") for no, name in enumerate(spec.numeric)}
+        levels = {f"level_{no}": one_hot.level_no() for no, one_hot in enumerate(self.encoder.one_hots)}
+        number_names, level_names = list(numbers), list(levels)
+
+        def pack(batches: Batches) -> Batches:
+            for batch in batches:
+                length = math.ceil(len(batch) / math.ceil(len(batch) / block_rows))
+                for own in (batch.slice(start, length) for start in range(0, len(batch), length)):
+                    yield block_row(
+                        {
+                            "ids": own["row_id"].to_numpy(),
+                            "labels": own["label"].to_numpy().astype(np.uint8),
+                            "parts": own[PART].to_numpy().astype(np.int16),
+                            "numbers": [own[name].to_numpy() for name in number_names],
+                            "levels": [own[name].to_numpy().astype(np.int16) for name in level_names],
+                        }
+                    )
+
+        narrow = rows.select(*spec.identity(), PART, *(value.alias(name) for name, value in (numbers | levels).items()))
+        if self._summary.n_rows < _SMALL_TABLE_ROWS_PER_CORE * core_count(self.spark):
+            narrow = narrow.repartition(core_count(self.spark), "row_id")
+        return narrow.mapInArrow(pack, BLOCK_SCHEMA)
+
+    def _pack_parents(self, samples: Sequence[Sample], block_rows: int) -> DataFrame:
+        n_new = dict(sorted((sample.split_no, sample.n_synthetic) for sample in samples))
+        sizes = {split_no: min(self._training_rows[split_no]) for split_no in n_new}
+        minority = self._scaled_originals({no: self.splits[no].train_on for no in sizes}, only_minority=True)
+        points = minority.selectExpr("split_no AS space", "row_id AS id", "features")
+        return parent_blocks(points, sizes, n_new, max(sample.smote_k for sample in samples), self.seed, block_rows)
+
+    def _scaled_originals(self, parts: Mapping[int, Sequence[int]], only_minority: bool = False) -> DataFrame:
+        views = self._views
+
+        def rows_in(block: Block) -> Batches:
+            for split_no, own in parts.items():
+                wanted = np.isin(block["parts"], own)
+                if only_minority:
+                    wanted &= block["labels"] == views[split_no].rare_label
+                yield _split_rows(split_no, views[split_no].prepared(block, wanted))
+
+        return map_blocks(self._originals, rows_in, _SPLIT_ROWS_SCHEMA)
+
+
+class _SplitView(NamedTuple):
+    """What a task has to know to see stored rows as one split does."""
+
+    train_on: Sequence[int]
+    rare_label: int
+    n_levels: Sequence[int]
+    centers: np.ndarray
+    spreads: np.ndarray
+
+    def prepared(self, originals: Block, wanted: np.ndarray) -> Block:
+        """The ``ids``, ``labels`` and encoded, scaled ``features`` of the wanted rows of a block."""
+        rows = np.flatnonzero(wanted)
+        numbers = [values.take(rows) for values in originals["numbers"]]
+        indicators = [own.take(rows) == np.arange(n)[:, None] for own, n in zip(originals["levels"], self.n_levels)]
+        features = np.vstack([*numbers, *indicators], dtype=np.float64)
+        features -= self.centers
+        features /= self.spreads
+        return {"ids": originals["ids"].take(rows), "labels": originals["labels"].take(rows), "features": features}
+
+
+class _Unfolder(NamedTuple):
+    """Gives the ``ids``, ``labels`` and ``features`` that a block of originals or of parents holds for each sample."""
+
+    views: Sequence[_SplitView]
+    seed: int
+
+    def __call__(self, block: Block, samples: Collection[Sample]) -> Iterator[tuple[Sample, Block]]:
+        for split_no, own in groupby(sorted(samples), lambda sample: sample.split_no):
+            view = self.views[split_no]
+            if "parts" in block:
+                rows = view.prepared(block, np.isin(block["parts"], view.train_on))
+                yield from ((sample, rows) for sample in own if len(rows["ids"]))
+            elif block["split_no"] == split_no:
+                for sample in (sample for sample in own if sample.n_synthetic):
+                    draw_nos, features = interpolate(block, sample, self.seed)
+                    labels = np.full(len(draw_nos), view.rare_label, np.uint8)
+                    if len(draw_nos):
+                        yield sample, {"ids": _HIGHEST_ID - draw_nos, "labels": labels, "features": features}
+
+
+def _split_rows(split_no: int, rows: Block) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "split_no": np.full(len(rows["ids"]), split_no, np.int32),
+            "row_id": rows["ids"],
+            "label": rows["labels"].astype(np.int32),
+            "features": from_matrix(rows["features"].T),
+        }
+    )

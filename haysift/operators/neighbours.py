@@ -9,7 +9,7 @@ a space) and ``features`` (finite doubles). Any further columns are carried alon
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 import numpy as np
@@ -28,7 +28,8 @@ from haysift.operators.skew import salted_cogroup
 
 MAX_SPACES = 10_000
 
-_CELL_ROWS = (2048, 100_000)
+_UNCUT_ROWS = 20_000
+_CELL_ROWS = (4096, 100_000)
 _MAX_CELLS = 1_000_000
 _QUERIES_PER_TASK = 200_000
 _SAMPLE_ROWS, _SAMPLE_SHARE, _SAMPLE_CELL_ROWS = 65_536, 0.25, 128
@@ -39,10 +40,18 @@ _REACHES = (0.1, 0.15, 0.2, 0.25, 0.3, 0.36, 0.43, 0.5, 0.6, 0.75, 1.0)
 
 
 class NeighbourIndex:
-    """Points laid out in cells, ready to be joined to any number of query tables."""
+    """Points laid out in cells, ready to be joined to any number of query tables.
+
+    ``sizes``, the number of points in each space, saves a count if it is known.
+    """
 
     def __init__(
-        self, points: DataFrame, k: int, cell_rows: int | None = None, queries_per_task: int = _QUERIES_PER_TASK
+        self,
+        points: DataFrame,
+        k: int,
+        sizes: Mapping[int, int] | None = None,
+        cell_rows: int | None = None,
+        queries_per_task: int = _QUERIES_PER_TASK,
     ):
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
@@ -52,11 +61,12 @@ class NeighbourIndex:
         # Ties go to the lower id, so of identical points only the first k can ever be anyone's neighbour. Spark
         # applies this limit before the shuffle, too.
         copy_no = F.expr("row_number() OVER (PARTITION BY xxhash64(space, features), space, features ORDER BY id)")
-        points = materialize(points.withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy"))
-        sizes = dict(collect_bounded(points.groupBy("space").count(), MAX_SPACES, "spaces"))
+        points = points.withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy")
+        if sizes is None or max(sizes.values(), default=0) > _UNCUT_ROWS:
+            points = materialize(points)
+            sizes = space_sizes(points)
         self._spaces = sorted(sizes)
-        cell_rows = cell_rows or _cell_rows(sum(sizes.values()), core_count(spark))
-        cells, self._most_cells = _cut_into_cells(points, sizes, cell_rows, k)
+        cells, self._most_cells = _cut_into_cells(points, sizes, cell_rows or _cell_rows(sizes, core_count(spark)), k)
         self._cells = spark.sparkContext.broadcast(vars(cells))
         self._points = points.withColumn("cell", _home_cell(self._cells)).drop("space")
 
@@ -155,20 +165,29 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFra
     return NeighbourIndex(points, k).search(queries)
 
 
-def nearest_others(rows: DataFrame, k: int, recall: float = 1.0, n_rows: int | None = None) -> DataFrame:
-    """Each row with its ``k`` nearest other rows. A ``recall`` below 1 trades that share of them for speed."""
-    n_rows = rows.count() if n_rows is None else n_rows
-    index = NeighbourIndex(rows, k + 1)
-    found = index.search(rows, index.reach_for_recall(rows, n_rows, recall, skip=1), n_rows)
+def nearest_others(rows: DataFrame, k: int, recall: float = 1.0, sizes: Mapping[int, int] | None = None) -> DataFrame:
+    """Each row with its ``k`` nearest other rows. With a ``recall`` below 1, only that share of them need be exact."""
+    sizes = space_sizes(rows) if sizes is None else sizes
+    index = NeighbourIndex(rows, k + 1, sizes)
+    reach = index.reach_for_recall(rows, sum(sizes.values()), recall, skip=1)
+    found = index.search(rows, reach, max(sizes.values(), default=0))
     return found.withColumn("neighbours", F.expr(f"slice(filter(neighbours, other -> other.id != id), 1, {k})"))
 
 
-def _cell_rows(n_points: int, n_cores: int) -> int:
-    fewest, most = _CELL_ROWS
+def space_sizes(rows: DataFrame) -> dict[int, int]:
+    """The number of rows in each space."""
+    return dict(collect_bounded(rows.groupBy("space").count(), MAX_SPACES, "spaces"))
+
+
+def _cell_rows(sizes: Mapping[int, int], n_cores: int) -> int:
+    """A couple of cells per core, within limits. Searching a small space takes less time than cutting it would."""
+    if max(sizes.values(), default=0) <= _UNCUT_ROWS:
+        return _UNCUT_ROWS
+    (fewest, most), n_points = _CELL_ROWS, sum(sizes.values())
     return max(min(max(n_points // (2 * n_cores), fewest), most), n_points // _MAX_CELLS)
 
 
-def _cut_into_cells(points: DataFrame, sizes: dict[int, float], cell_rows: int, k: int) -> tuple[Cells, int]:
+def _cut_into_cells(points: DataFrame, sizes: Mapping[int, float], cell_rows: int, k: int) -> tuple[Cells, int]:
     """The cells, and how many of them the largest space has.
 
     Each overfull cell is cut by a task of its own, from a bounded sample; only the cuts are collected. One such step

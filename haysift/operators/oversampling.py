@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haysift.cluster import broadcast_if_small, core_count, materialize
+from haysift.cluster import broadcast_if_small, materialize, task_count
 from haysift.errors import DataError, TooFewRowsError
 from haysift.functions.draws import DEFAULT_SEED, Draws
 from haysift.functions.values import array_of, class_name, double, quoted
@@ -63,51 +63,21 @@ def count_classes(df: DataFrame, label: str = "label") -> ClassRows:
     return tuple(df.selectExpr(*(f"count_if({quoted(label)} = {value})" for value in (0, 1))).first())
 
 
-def interpolate(
-    minority: DataFrame,
-    n_features: int,
-    sizes: Mapping[int, int],
-    orders: Mapping[tuple[int, int], int],
-    seed: int = DEFAULT_SEED,
-    recall: float = 1.0,
+def find_parents(
+    minority: DataFrame, sizes: Mapping[int, int], k: int, seed: int = DEFAULT_SEED, recall: float = 1.0
 ) -> DataFrame:
-    """New rows for several minorities and values of ``k`` from one neighbour search.
+    """The rows of several minorities, each with its ``k`` nearest others, from one neighbour search.
 
-    ``minority`` has ``space``, ``id`` and ``features``, with ``sizes[space]`` rows in each space; ``orders`` maps
-    (space, k) to a number of new rows. These have ``space``, ``k``, ``draw_no`` from 1, ``features``, ``base_id``,
-    ``neighbour_id`` and ``gap``. A draw depends only on its number, so a smaller order is the start of a larger one.
+    ``minority`` has ``space``, ``id`` and ``features``, with ``sizes[space]`` rows in each space. The result has
+    ``space``, ``id``, a random ``parent_no`` from 0 in each space, the features as ``point``, and ``neighbours``, each
+    with its ``id`` and ``point``.
     """
-    spark = minority.sparkSession
-    n_bands, n_parents, most_neighbours = band_count(minority), sum(sizes.values()), max(k for _, k in orders)
+    n_bands = band_count(minority)
     band = F.col("space") * n_bands + Draws(["id"], seed).integer("parent", 0, n_bands)
-    numbered = materialize(with_row_numbers(minority.withColumn(BAND, band), ["id"], "parent_no"))
-    parents = nearest_others(numbered.withColumn("point", F.col("features")), most_neighbours, recall, n_parents)
-    parent_bytes = 8 * (n_features + 8) * (most_neighbours + 1)
-    parents = broadcast_if_small(materialize(parents.drop("space")), n_parents, parent_bytes)
-
-    first_parent = dict(zip(sorted(sizes), accumulate((sizes[space] for space in sorted(sizes)), initial=0)))
-    order_list = array_of(
-        f"struct({space} AS space, {k} AS k, {n}L AS n_new, {first_parent[space]}L AS first, {sizes[space]}L AS size)"
-        for (space, k), n in orders.items()
-    )
-    n_tasks = max(core_count(spark), sum(orders.values()) // _NEW_ROWS_PER_TASK)
-    draws = Draws(["draw_no"], seed)
-    picks = (
-        spark.range(1, max(orders.values()) + 1, 1, n_tasks)
-        .selectExpr("id AS draw_no", f"inline({order_list})")
-        .where("draw_no <= n_new")
-        .withColumns(
-            {
-                "parent_no": F.col("first") + draws.integer("base", 0, F.col("size")),
-                "pick": draws.integer("neighbour", 0, F.col("k")),
-                "gap": draws.uniform("gap"),
-            }
-        )
-    )
-    between = array_of(f"point[{n}] + gap * (other.point[{n}] - point[{n}])" for n in range(n_features))
-    pairs = picks.join(parents, "parent_no").withColumn("other", F.expr("neighbours[pick]"))
-    origin = "id AS base_id", "other.id AS neighbour_id", "gap"
-    return pairs.selectExpr("space", "k", "draw_no", f"{between} AS features", *origin)
+    earlier = F.lit(list(accumulate((sizes.get(space, 0) for space in range(max(sizes))), initial=0)))
+    numbered = with_row_numbers(minority.withColumn(BAND, band), ["id"], "parent_no")
+    numbered = materialize(numbered.withColumn("parent_no", F.col("parent_no") - earlier[F.col("space")]))
+    return nearest_others(numbered.withColumn("point", F.col("features")), k, recall, sizes)
 
 
 def synthetic_rows(
@@ -115,17 +85,28 @@ def synthetic_rows(
 ) -> DataFrame:
     """``n_new`` rows of one class of ``examples`` (``row_id``, ``label``, ``features``), with ``row_id`` from 1.
 
-    Each names its ``base_id``, ``neighbour_id`` and ``gap``. A ``recall`` below 1 allows approximate neighbours.
+    Each names its ``base_id``, ``neighbour_id`` and ``gap``, which depend only on its number, so fewer rows are the
+    start of more. A ``recall`` below 1 allows approximate neighbours.
     """
-    parents = examples.where(f"label = {label}").selectExpr("0 AS space", "row_id AS id", "features")
-    n_parents, n_features = parents.selectExpr("count(*)", "max(size(features))").first()
+    spark = examples.sparkSession
+    minority = materialize(examples.where(f"label = {label}").selectExpr("0 AS space", "row_id AS id", "features"))
+    n_parents, n_features = minority.selectExpr("count(*)", "max(size(features))").first()
     if n_parents <= k:
         raise TooFewRowsError(f"class {label} has too few rows: {n_parents}, where {k} neighbours need {k + 1}")
     if n_new < 1:
         raise DataError(f"the ratio asks for no new rows: class {label} has {n_parents} already")
-    return interpolate(parents, n_features, {0: n_parents}, {(0, k): n_new}, seed, recall).selectExpr(
-        "draw_no AS row_id", f"{label} AS label", "features", "base_id", "neighbour_id", "gap"
+    parents = materialize(find_parents(minority, {0: n_parents}, k, seed, recall))
+
+    draws = Draws(["row_id"], seed)
+    picks = spark.range(1, n_new + 1, 1, task_count(spark, n_new, _NEW_ROWS_PER_TASK)).toDF("row_id")
+    pairs = (
+        picks.withColumn("parent_no", draws.integer("base", 0, n_parents))
+        .join(broadcast_if_small(parents, n_parents, 8 * (n_features + 8) * (k + 1)), "parent_no")
+        .withColumns({"other": F.col("neighbours")[draws.integer("neighbour", 0, k)], "gap": draws.uniform("gap")})
+        .selectExpr("row_id", "id AS base_id", "other.id AS neighbour_id", "gap", "point", "other.point AS target")
     )
+    between = "zip_with(point, target, (start, end) -> start + gap * (end - start))"
+    return pairs.selectExpr("row_id", f"{label} AS label", f"{between} AS features", "base_id", "neighbour_id", "gap")
 
 
 def oversample(examples: DataFrame, smote: Smote = Smote(), seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,10 +1,11 @@
 """The views of the tables that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from haysift.cluster import materialize
 from haysift.functions.values import is_finite, is_labelled
 from haysift.learning.features import FeatureSpec
-from haysift.operators.duplicates import first_of_each_record
 from haysift.sources.archives import archive_pieces
 from haysift.sources.csv_folders import card_archives_in, payment_files_in
 from haysift.sources.deliveries import check_lines, text_pieces
@@ -22,8 +23,8 @@ def training_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card transactions that a model can learn from, each record once under its lowest ``txn_id``."""
-    rows = CARDS.trainable(read_table(spark, data_dir, "card_txns")).select("txn_id", *CARD_COLUMNS)
-    return first_of_each_record(rows, CARD_COLUMNS, ["txn_id"])
+    rows = CARDS.trainable(read_table(spark, data_dir, "card_txns"))
+    return materialize(rows.groupBy(*CARD_COLUMNS).agg(F.min("txn_id").alias("txn_id")))
 
 
 def delivered_payment_files(spark: SparkSession, data_dir: str, from_folder: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import output_folder, small_table
+from haysift.cluster import output_folder, small_table, spread
 from haysift.functions.rates import CONFUSION_CELLS
 from haysift.learning import selection
 from haysift.learning.base import Classifier
@@ -11,7 +11,7 @@ from haysift.learning.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.features import FeatureSpec
 from haysift.learning.forest import RandomForest
 from haysift.learning.linear import LinearClassifier, LinearSvm, Logistic, PenalisedLinear
-from haysift.learning.pipeline import Recipe, model_rows
+from haysift.learning.pipeline import Recipe
 from haysift.learning.scorecards import score_with_models
 from haysift.operators.ranking import evaluate
 from haysift.operators.sampling import stratified_split
@@ -62,7 +62,7 @@ def gradient_boosting_scores(
 
 def histogram_boosting_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Boost trees with early stopping on four fifths of the distinct card transactions, and score all of them."""
-    cards = stratified_split(model_rows(distinct_cards(spark, data_dir), CARDS), ["txn_id"], LABEL)
+    cards = stratified_split(distinct_cards(spark, data_dir), ["txn_id"], LABEL)
     pipeline = Recipe(HistogramBoosting()).fit(cards.where("subset = 'train'"), CARDS)
     pipeline.save(spark, f"{output_folder(spark, 'histogram_boosting_scores', output_dir)}/model")
     return pipeline.transform(cards).selectExpr("txn_id", LABEL, "subset = 'test' AS in_test", "score", "prediction")
@@ -113,5 +113,5 @@ def _coefficients(rows: DataFrame, spec: FeatureSpec, classifier: LinearClassifi
 def _train_and_score(spark: SparkSession, data_dir: str, classifier: Classifier, folder: str) -> DataFrame:
     pipeline = Recipe(classifier).fit(training_payments(spark, data_dir), PAYMENTS)
     pipeline.save(spark, f"{folder}/model")
-    scored = pipeline.transform(read_table(spark, data_dir, "payments_test"))
+    scored = pipeline.transform(spread(read_table(spark, data_dir, "payments_test"), "txn_id"))
     return scored.select("txn_id", LABEL, "score", "prediction")

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import materialize, output_folder, side_by_side
+from haysift.cluster import output_folder, side_by_side
 from haysift.learning import storage
-from haysift.learning.features import Encoder, OneHot, Scaler
+from haysift.learning.features import Encoder, OneHot, Scaler, fit_preparation
 from haysift.operators.oversampling import (
     count_classes,
     oversample,
@@ -53,9 +53,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring every card feature to mean 0 and deviation 1, keeping the means and deviations in ``scaler``."""
     cards = read_table(spark, data_dir, "card_txns").select("txn_id", *CARD_FEATURES, LABEL)
-    scaler = Scaler.fit_columns(cards, CARD_FEATURES)
+    scaler = Scaler.fit(cards, CARD_FEATURES)
     storage.save(spark, scaler, f"{output_folder(spark, 'standard_scale', output_dir)}/scaler")
-    return scaler.transform_columns(cards, CARD_FEATURES)
+    return scaler.transform(cards, CARD_FEATURES)
 
 
 def prepare_payment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,10 +63,10 @@ def prepare_payment_features(spark: SparkSession, data_dir: str, output_dir: str
 
     The pair is kept in ``preparation``.
     """
-    encoder, scaler = fit_payment_preparation(training_payments(spark, data_dir))
+    encoder, scaler = fit_preparation(training_payments(spark, data_dir), PAYMENTS)
     folder = output_folder(spark, "prepare_payment_features", output_dir)
     storage.save(spark, (encoder, scaler), f"{folder}/preparation")
-    prepared = scaler.transform(encoder.examples(PAYMENTS.scorable(read_table(spark, data_dir, "payments_test"))))
+    prepared = encoder.examples(PAYMENTS.scorable(read_table(spark, data_dir, "payments_test")), scaler)
     return prepared.selectExpr("row_id AS txn_id", f"label AS {LABEL}", "features")
 
 
@@ -84,7 +84,7 @@ def smote_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def smote_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balance the classes of the distinct card transactions by SMOTE; ``class_counts`` reports before and after."""
-    examples = materialize(Encoder(CARDS).examples(distinct_cards(spark, data_dir)))
+    examples = Encoder(CARDS).examples(distinct_cards(spark, data_dir))
     return _balance(examples, output_folder(spark, "smote_cards", output_dir))
 
 
@@ -101,16 +101,10 @@ def resampled_label_distribution(spark: SparkSession, data_dir: str) -> DataFram
     return resampled_counts(training_payments(spark, data_dir), LABEL, SMOTE_RATIOS)
 
 
-def fit_payment_preparation(payments: DataFrame) -> tuple[Encoder, Scaler]:
-    """The encoder and scaler of the given trainable payments."""
-    encoder = Encoder.fit(payments, PAYMENTS)
-    return encoder, Scaler.fit(encoder.examples(payments), len(encoder.names))
-
-
 def scaled_cards(cards: DataFrame) -> DataFrame:
     """Trainable card transactions as examples, standardised by their own means and deviations."""
-    examples = materialize(Encoder(CARDS).examples(cards))
-    return Scaler.fit(examples, len(CARD_FEATURES)).transform(examples)
+    encoder, scaler = fit_preparation(cards, CARDS)
+    return encoder.examples(cards, scaler)
 
 
 def _balance(examples: DataFrame, folder: str) -> DataFrame:

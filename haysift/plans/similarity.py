@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haysift.learning.features import fit_preparation
 from haysift.learning.vote import vote_share
 from haysift.operators.neighbours import nearest_neighbours, nearest_others
 from haysift.plans.inputs import PAYMENTS, distinct_cards, training_payments
-from haysift.plans.preparation import fit_payment_preparation, scaled_cards
+from haysift.plans.preparation import scaled_cards
 from haysift.sources.tables import LABEL, read_table
 
 
@@ -34,8 +35,8 @@ def neighbour_vote_classifier(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 def _payment_neighbours(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     train, test = training_payments(spark, data_dir), PAYMENTS.scorable(read_table(spark, data_dir, "payments_test"))
-    encoder, scaler = fit_payment_preparation(train)
-    queries, points = (_as_points(scaler.transform(encoder.examples(rows)), "label") for rows in (test, train))
+    encoder, scaler = fit_preparation(train, PAYMENTS)
+    queries, points = (_as_points(encoder.examples(rows, scaler), "label") for rows in (test, train))
     return nearest_neighbours(queries, points, k)
 
 

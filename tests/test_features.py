@@ -5,7 +5,7 @@ import pytest
 
 from haysift.errors import TooLargeError
 from haysift.learning import storage
-from haysift.learning.features import MAX_LEVELS, OneHot, Scaler, feature_moments
+from haysift.learning.features import MAX_LEVELS, FeatureSummary, OneHot, Scaler
 from haysift.plans import preparation
 from tests.helpers import assert_same_rows, payment_examples, rows_of
 
@@ -33,18 +33,18 @@ def test_an_identifier_is_not_taken_for_a_category(spark):
 def test_scaling_uses_the_population_deviation_and_spares_constants(table):
     df = table([(x, 0.1, None) for x in (1.0, 2.0, 3.0, 4.0, math.inf)], "x double, same double, none double")
 
-    scaler = Scaler.fit_columns(df, df.columns)
+    scaler = Scaler.fit(df, df.columns)
 
     assert (scaler.centers, scaler.spreads) == ((2.5, 0.1, 0.0), (pytest.approx(1.118034), 1.0, 1.0))
     expected = [((x - 2.5) / 1.25**0.5, 0.0, None) for x in (1, 2, 3, 4)] + [(None, 0.0, None)]
-    assert_same_rows(scaler.transform_columns(df, df.columns).collect(), expected)
+    assert_same_rows(scaler.transform(df, df.columns).collect(), expected)
 
 
 def test_moments_of_parts_pool_to_those_of_the_whole(table):
     values = 1e9 + np.random.default_rng(0).normal(size=(100, 2)) + np.arange(100)[:, None] // 30
-    examples = table([(n // 30, row.tolist()) for n, row in enumerate(values)], "part int, features array<double>")
+    df = table([(n // 30, *row.tolist()) for n, row in enumerate(values)], "part int, a double, b double")
 
-    scaler = Scaler.pooled(feature_moments(examples, ["part"]).collect())
+    scaler = FeatureSummary.of(df, ["a", "b"], by=["part"]).scaler()
 
     assert scaler.centers == pytest.approx(values.mean(axis=0), abs=1e-5)
     assert scaler.spreads == pytest.approx(values.std(axis=0))
