@@ -2,7 +2,6 @@
 
 import math
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -34,11 +33,6 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """The folder a job writes to: the caller's choice, or else a new one inside the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that later steps neither repeat it nor lose it."""
     shared_folder(df.sparkSession)

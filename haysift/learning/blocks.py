@@ -15,6 +15,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,9 +24,11 @@ from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from haysift.cluster import materialize
 
-COLLECT_BYTES = 24 << 20
+COLLECT_BYTES = 96 << 20
 FAN_IN = 64
 
+_SCRATCH_BYTES = 30 << 20
+
 BLOCK_SCHEMA = StructType().add("block", BinaryType())
 _MEASUREMENT_SCHEMA = StructType().add("key", IntegerType()).add("source", IntegerType()).add("content", BinaryType())
 
@@ -150,17 +153,22 @@ def map_blocks(
 
 
 def _blocks_in(batches: Batches) -> Iterator[Block]:
-    _spare_imports_from_collection()
+    _settle_worker()
     for batch in batches:
         for content in batch["block"]:
             yield pickle.loads(content.as_buffer())
 
 
-def _spare_imports_from_collection() -> None:
-    """A worker collects garbage after every task, and walking all imported modules takes longer than a short scan."""
-    if not hasattr(sys, "_imports_are_frozen"):
-        sys._imports_are_frozen = True
+def _settle_worker() -> None:
+    """Once per Python worker, remove two costs that would otherwise outweigh a short scan.
+
+    Spark collects garbage after every task, which walks all imported modules unless they are frozen. And the C
+    allocator hands the memory of every large temporary array back to the system until it has freed a larger one.
+    """
+    if not hasattr(sys, "haysift_worker_is_settled"):
+        sys.haysift_worker_is_settled = True
         gc.freeze()
+        np.empty(_SCRATCH_BYTES, np.uint8)
 
 
 def _measurement_rows(measurements: Iterable[_Measurement]) -> pa.RecordBatch:

@@ -42,21 +42,25 @@ class FeatureSpec:
 
     def trainable(self, df: DataFrame) -> DataFrame:
         """The scorable rows with label 0 or 1."""
-        return df.where(f"{is_finite(*self.numeric)} AND {is_labelled(self.label)}")
+        return df.where(self._is_trainable())
 
-    def reject_reason(self, df: DataFrame) -> Column:
-        """Why a row of ``df`` is not trainable, or null."""
+    def rejected(self, df: DataFrame) -> DataFrame:
+        """The rows that are not trainable, each with the first ``reject_reason`` that applies."""
         schema = df.schema
-        return F.expr(f"""CASE
+        reason = f"""CASE
             WHEN {" OR ".join(is_missing(schema[name]) for name in self.numeric) or "false"} THEN 'missing_feature'
             WHEN NOT {is_finite(*self.numeric)} THEN 'infinite_feature'
-            WHEN ({is_labelled(self.label)}) IS NOT TRUE THEN 'bad_label'
-        END""")
+            ELSE 'bad_label'
+        END"""
+        return df.where(f"({self._is_trainable()}) IS NOT TRUE").withColumn("reject_reason", F.expr(reason))
 
     def identity(self) -> list[Column]:
         """The id and the label under the names that models use: ``row_id`` and ``label``."""
         return [F.expr(f"bigint({quoted(self.id)}) AS row_id"), F.expr(f"int({quoted(self.label)}) AS label")]
 
+    def _is_trainable(self) -> str:
+        return f"{is_finite(*self.numeric)} AND {is_labelled(self.label)}"
+
 
 @dataclass(frozen=True)
 class OneHot:

@@ -43,7 +43,7 @@ class TrainedPipeline:
         return replace(self, cutoff=cutoff)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the pipeline to a folder."""
+        """Write the pipeline to a new folder."""
         storage.save(spark, self, path)
 
     @staticmethod

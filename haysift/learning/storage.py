@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from haysift.cluster import small_table
 from haysift.errors import DataError
-from haysift.sources.tables import write_table
 
 _CONTENTS_SCHEMA = "description string, arrays array<binary>"
 
@@ -39,7 +38,7 @@ class TableSlice:
 
 
 def save(spark: SparkSession, fitted: Any, path: str) -> None:
-    """Write a fitted object of this library to a folder, in place of one saved there before."""
+    """Write a fitted object of this library to a new folder."""
     arrays: list[bytes] = []
     folders = (f"part_{number}" for number in count())
 
@@ -47,10 +46,10 @@ def save(spark: SparkSession, fitted: Any, path: str) -> None:
         if isinstance(value, TableSlice):
             value = TableSlice(value.table.where(F.col(value.column) == value.value), value.column, value.value)
         if isinstance(value, DataFrame):
-            write_table(value, f"{path}/{(folder := next(folders))}")
+            value.write.parquet(f"{path}/{(folder := next(folders))}")
             return {"table": folder}
         if isinstance(value, PipelineModel):
-            value.write().overwrite().save(f"{path}/{(folder := next(folders))}")
+            value.save(f"{path}/{(folder := next(folders))}")
             return {"mllib": folder}
         if isinstance(value, np.ndarray):
             arrays.append(value.tobytes())
@@ -61,7 +60,7 @@ def save(spark: SparkSession, fitted: Any, path: str) -> None:
         return [describe(item) for item in value] if isinstance(value, (list, tuple)) else value
 
     description = json.dumps(describe(fitted))
-    write_table(small_table(spark, [(description, arrays)], _CONTENTS_SCHEMA), f"{path}/contents")
+    small_table(spark, [(description, arrays)], _CONTENTS_SCHEMA).write.parquet(f"{path}/contents")
 
 
 def load(spark: SparkSession, path: str) -> Any:

@@ -48,10 +48,10 @@ class Lottery:
     def __init__(
         self, df: DataFrame, key: Sequence[str], purpose: str, seed: int = DEFAULT_SEED, stratum: str | None = None
     ):
-        ticket = F.shiftrightunsigned(Draws(key, seed).bits(purpose), 64 - _TICKET_BITS)
+        self._ticket = F.shiftrightunsigned(Draws(key, seed).bits(purpose), 64 - _TICKET_BITS)
         self._stratum = F.col(stratum) if stratum else F.lit(0)
         # The key settles the order of rows that happen to draw the same ticket.
-        self._entry = F.struct(ticket.alias("_ticket"), *key)
+        self._entry = F.struct(self._ticket.alias("_ticket"), *key)
         self._entries = df.select(self._stratum.alias("stratum"), self._entry.alias("entry"))
         self._top_counts = self._count_prefixes(self._entries, _TICKET_BITS - _BITS_PER_SCAN, MAX_STRATA)
 
@@ -74,7 +74,8 @@ class Lottery:
         hand = F.lit(0)
         for (stratum, _), entry in zip(starts, self._entries_at(starts)):
             boundary = F.struct(*map(F.lit, entry)).cast(entry_type)
-            hand += ((self._stratum == stratum) & (self._entry >= boundary)).cast("int")
+            is_past = (self._ticket > entry[0]) | ((self._ticket == entry[0]) & (self._entry >= boundary))
+            hand += ((self._stratum == stratum) & is_past).cast("int")
         return hand
 
     def _entries_at(self, places: Sequence[tuple[Any, int]]) -> list[tuple]:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import materialize, output_folder, side_by_side
+from haysift.cluster import materialize, side_by_side
 from haysift.functions.draws import DEFAULT_SEED
 from haysift.functions.values import class_name, finite_or_null, is_labelled
 from haysift.operators import sampling
 from haysift.operators.duplicates import first_of_each_record
 from haysift.operators.ordering import stack_tables
 from haysift.operators.profile import shares_by_class
+from haysift.outputs import publishing
 from haysift.plans.exploration import summarise_subsets
 from haysift.sources.csv_folders import read_csv, write_csv
 from haysift.sources.generated import generate_payments
@@ -39,17 +40,17 @@ def create_dataset(
 
     Beside them go ``summary`` (sizes, fraud rate, mean amounts) and ``fraud_categories``. Returns the payments.
     """
-    folder = output_folder(spark, "create_dataset", output_dir)
     generated = generate_payments(spark, n_rows, fraud_ratio, seed)
     split = sampling.random_split(generated, ["row_no"], TRAIN_FRACTION, seed)
     payments = materialize(split.select("row_no", "subset", *PAYMENT_COLUMNS))
     fraud_categories = shares_by_class(payments.where(f"{LABEL} = 1"), LABEL, PAYMENT_CATEGORY)
-    side_by_side(
-        spark,
-        lambda: _write_subsets(payments, folder),
-        lambda: write_table(summarise_subsets(payments), f"{folder}/summary"),
-        lambda: write_table(fraud_categories, f"{folder}/fraud_categories"),
-    )
+    with publishing(spark, "create_dataset", output_dir) as folder:
+        side_by_side(
+            spark,
+            lambda: _write_subsets(payments, folder),
+            lambda: write_table(summarise_subsets(payments), f"{folder}/summary"),
+            lambda: write_table(fraud_categories, f"{folder}/fraud_categories"),
+        )
     return payments
 
 
@@ -61,11 +62,11 @@ def create_labelled_dataset(spark: SparkSession, data_dir: str, output_dir: str
 def export_train_test_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pool all payments, write exactly 80% to a ``train`` CSV folder and the rest to ``test``, and check the export.
 
-    Returns a summary per class of both folders as they read back.
+    Returns a summary per class of both folders as they read back. A rerun replaces the two folders together.
     """
-    folder = output_folder(spark, "export_train_test_csv", output_dir)
-    pooled = read_all_payments(spark, data_dir)
-    _write_subsets(sampling.random_split(pooled, ["table_name", "txn_id"], TRAIN_FRACTION), folder)
+    split = sampling.random_split(read_all_payments(spark, data_dir), ["table_name", "txn_id"], TRAIN_FRACTION)
+    with publishing(spark, "export_train_test_csv", output_dir) as folder:
+        _write_subsets(split, folder)
 
     train, test = (read_csv(spark, f"{folder}/{subset}", PAYMENT_CSV) for subset in ("train", "test"))
     written = train.withColumn("in_train", F.lit(True)).unionByName(test.withColumn("in_train", F.lit(False)))

@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import materialize, output_folder, side_by_side, small_table
+from haysift.cluster import materialize, side_by_side, small_table
 from haysift.functions.rates import class_counts
 from haysift.functions.values import class_name, finite_or_null
 from haysift.operators import profile
 from haysift.operators.duplicates import duplicate_summary, record_counts
 from haysift.operators.statistics import STATISTICS, describe, estimate_quartiles
+from haysift.outputs import publishing
 from haysift.plans.inputs import card_lines, delivered_card_archives, delivered_payment_files, payment_lines
 from haysift.sources.deliveries import accepted_records
 from haysift.sources.layouts import CARD_CSV, PAYMENT_CSV, CsvLayout
@@ -42,7 +43,6 @@ def explore_payment_files(
 
     Their ``first_rows`` and ``column_types`` are written to the output folder.
     """
-    folder = output_folder(spark, "explore_payment_files", output_dir)
     records = _as_delivered(payment_lines(delivered_payment_files(spark, data_dir, from_folder)), PAYMENT_CSV)
     sizes = (
         record_counts(records, ["file_role", *PAYMENT_CSV.header])
@@ -54,11 +54,12 @@ def explore_payment_files(
             F.expr(f"sum(if({LABEL} = 1, n_copies, 0)) AS n_fraud"),
         )
     )
-    statistics, _ = side_by_side(
-        spark,
-        lambda: describe(records, PAYMENT_CSV.header, ["file_role"]),
-        lambda: _write_preview(records, "file_id", PAYMENT_CSV, folder),
-    )
+    with publishing(spark, "explore_payment_files", output_dir) as folder:
+        statistics, _ = side_by_side(
+            spark,
+            lambda: describe(records, PAYMENT_CSV.header, ["file_role"]),
+            lambda: _write_preview(records, "file_id", PAYMENT_CSV, folder),
+        )
     return statistics.join(sizes, "file_role").select("file_role", *_REPORT_COLUMNS)
 
 
@@ -69,7 +70,6 @@ def explore_card_archives(
 
     Their ``first_rows`` and ``column_types`` are written to the output folder.
     """
-    folder = output_folder(spark, "explore_card_archives", output_dir)
     records = _as_delivered(card_lines(delivered_card_archives(spark, data_dir, from_folder)), CARD_CSV)
     counts = record_counts(records, CARD_CSV.header).selectExpr(
         "coalesce(sum(n_copies), 0) AS n_rows",
@@ -77,12 +77,13 @@ def explore_card_archives(
         "count_if(Class = 0) AS n_legit",
         "count_if(Class = 1) AS n_fraud",
     )
-    statistics, sizes, _ = side_by_side(
-        spark,
-        lambda: describe(records, CARD_CSV.header),
-        counts.first,
-        lambda: _write_preview(records, "archive_id", CARD_CSV, folder),
-    )
+    with publishing(spark, "explore_card_archives", output_dir) as folder:
+        statistics, sizes, _ = side_by_side(
+            spark,
+            lambda: describe(records, CARD_CSV.header),
+            counts.first,
+            lambda: _write_preview(records, "archive_id", CARD_CSV, folder),
+        )
     constants = {name: F.lit(value).cast("bigint") for name, value in sizes.asDict().items()}
     return statistics.withColumns(constants).select(*_REPORT_COLUMNS)
 

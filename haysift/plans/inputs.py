@@ -47,10 +47,10 @@ def card_lines(archives: DataFrame) -> DataFrame:
     return check_lines(archive_pieces(archives, "zip_bytes", ["archive_id"]), CARD_CSV)
 
 
-def usable_scores(log: DataFrame, *columns: str) -> DataFrame:
+def measurable_scores(log: DataFrame, *columns: str) -> DataFrame:
     """``run_id``, ``txn_id``, ``label``, ``score`` and ``columns`` of the logged scores that can be measured.
 
-    A retried write repeats a row in full, so folding equal rows leaves one per run and transaction.
+    A retried write repeats a row in full, so the distinct rows are one per run and transaction.
     """
     measurable = log.where(f"{is_finite('score')} AND {is_labelled(LABEL)}")
-    return measurable.selectExpr("run_id", "txn_id", f"{LABEL} AS label", "score", *columns).distinct()
+    return measurable.selectExpr("run_id", "txn_id", f"{LABEL} AS label", "score", *columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import output_folder, small_table, spread
+from haysift.cluster import small_table, spread
 from haysift.functions.rates import CONFUSION_CELLS
 from haysift.learning import selection
 from haysift.learning.base import Classifier
@@ -15,6 +15,7 @@ from haysift.learning.pipeline import Recipe
 from haysift.learning.scorecards import score_with_models
 from haysift.operators.ranking import evaluate
 from haysift.operators.sampling import stratified_split
+from haysift.outputs import publishing
 from haysift.plans.inputs import CARDS, PAYMENTS, distinct_cards, training_payments
 from haysift.sources.tables import LABEL, read_table
 
@@ -43,28 +44,27 @@ def hinge_classifier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalanced_logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train logistic regression on the rebalanced training payments and score the test payments."""
-    folder = output_folder(spark, "rebalanced_logistic_scores", output_dir)
-    return _train_and_score(spark, data_dir, Logistic(), folder)
+    return _train_and_score(spark, data_dir, Logistic(), "rebalanced_logistic_scores", output_dir)
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train 100 unpruned trees on the rebalanced training payments and score the test payments."""
-    return _train_and_score(spark, data_dir, RandomForest(), output_folder(spark, "random_forest_scores", output_dir))
+    return _train_and_score(spark, data_dir, RandomForest(), "random_forest_scores", output_dir)
 
 
 def gradient_boosting_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loss: str = "log_loss"
 ) -> DataFrame:
     """Boost trees on the rebalanced training payments, by "log_loss" or "exponential", and score the test payments."""
-    folder = output_folder(spark, "gradient_boosting_scores", output_dir)
-    return _train_and_score(spark, data_dir, GradientBoosting(loss=loss), folder)
+    return _train_and_score(spark, data_dir, GradientBoosting(loss=loss), "gradient_boosting_scores", output_dir)
 
 
 def histogram_boosting_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Boost trees with early stopping on four fifths of the distinct card transactions, and score all of them."""
     cards = stratified_split(distinct_cards(spark, data_dir), ["txn_id"], LABEL)
     pipeline = Recipe(HistogramBoosting()).fit(cards.where("subset = 'train'"), CARDS)
-    pipeline.save(spark, f"{output_folder(spark, 'histogram_boosting_scores', output_dir)}/model")
+    with publishing(spark, "histogram_boosting_scores", output_dir) as folder:
+        pipeline.save(spark, f"{folder}/model")
     return pipeline.transform(cards).selectExpr("txn_id", LABEL, "subset = 'test' AS in_test", "score", "prediction")
 
 
@@ -78,7 +78,8 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_cutoff_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune a logistic model's cut-off by cross-validation on the training payments, and classify the test payments."""
     pipeline = selection.fit_with_tuned_cutoff(training_payments(spark, data_dir), PAYMENTS, Recipe(Logistic()))
-    pipeline.save(spark, f"{output_folder(spark, 'tuned_cutoff_predictions', output_dir)}/model")
+    with publishing(spark, "tuned_cutoff_predictions", output_dir) as folder:
+        pipeline.save(spark, f"{folder}/model")
     scored = pipeline.transform(read_table(spark, data_dir, "payments_test"))
     return scored.select("txn_id", LABEL, "score", F.lit(pipeline.cutoff).alias("cutoff"), "prediction")
 
@@ -110,8 +111,11 @@ def _coefficients(rows: DataFrame, spec: FeatureSpec, classifier: LinearClassifi
     return small_table(rows.sparkSession, [(*term, model.objective, model.n_rows) for term in terms], _WEIGHTS_SCHEMA)
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, classifier: Classifier, folder: str) -> DataFrame:
+def _train_and_score(
+    spark: SparkSession, data_dir: str, classifier: Classifier, job: str, output_dir: str | None
+) -> DataFrame:
     pipeline = Recipe(classifier).fit(training_payments(spark, data_dir), PAYMENTS)
-    pipeline.save(spark, f"{folder}/model")
+    with publishing(spark, job, output_dir) as folder:
+        pipeline.save(spark, f"{folder}/model")
     scored = pipeline.transform(spread(read_table(spark, data_dir, "payments_test"), "txn_id"))
     return scored.select("txn_id", LABEL, "score", "prediction")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import output_folder, side_by_side
+from haysift.cluster import side_by_side
 from haysift.learning import storage
 from haysift.learning.features import Encoder, OneHot, Scaler, fit_preparation
 from haysift.operators.oversampling import (
@@ -16,6 +16,7 @@ from haysift.operators.oversampling import (
     with_balanced_weights,
 )
 from haysift.operators.sampling import exact_share
+from haysift.outputs import publishing
 from haysift.plans.inputs import CARDS, PAYMENTS, distinct_cards, training_payments
 from haysift.sources.tables import CARD_FEATURES, LABEL, PAYMENT_CATEGORY, read_all_payments, read_table, write_table
 
@@ -28,24 +29,22 @@ def validated_feature_vectors(spark: SparkSession, data_dir: str, output_dir: st
 
     Usable rows are written to ``training`` and the others, in full, to ``quarantine``.
     """
-    folder = output_folder(spark, "validated_feature_vectors", output_dir)
     cards = read_table(spark, data_dir, "card_txns")
-    judged = cards.withColumn("reject_reason", CARDS.reject_reason(cards))
-    is_usable = F.col("reject_reason").isNull()
-    features = F.when(is_usable, Encoder(CARDS).features()).alias("features")
-    vectors = judged.select("txn_id", features, LABEL, "reject_reason")
-    side_by_side(
-        spark,
-        lambda: write_table(vectors.where(is_usable).drop("reject_reason"), f"{folder}/training"),
-        lambda: write_table(judged.where(~is_usable), f"{folder}/quarantine"),
-    )
-    return vectors
+    vectors = CARDS.trainable(cards).select("txn_id", Encoder(CARDS).features().alias("features"), LABEL)
+    with publishing(spark, "validated_feature_vectors", output_dir) as folder:
+        training, quarantine = side_by_side(
+            spark,
+            lambda: write_table(vectors, f"{folder}/training"),
+            lambda: write_table(CARDS.rejected(cards), f"{folder}/quarantine"),
+        )
+    return training.unionByName(quarantine.select("txn_id", LABEL, "reject_reason"), allowMissingColumns=True)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode both payment tables with the merchant categories of the training table, which are kept in ``encoder``."""
     encoder = OneHot.fit(read_table(spark, data_dir, "payments_train"), PAYMENT_CATEGORY)
-    storage.save(spark, encoder, f"{output_folder(spark, 'one_hot_encode', output_dir)}/encoder")
+    with publishing(spark, "one_hot_encode", output_dir) as folder:
+        storage.save(spark, encoder, f"{folder}/encoder")
     encoded = encoder.indicators().alias("indicators"), encoder.indicator_name().alias("indicator_name")
     return read_all_payments(spark, data_dir).select("table_name", "txn_id", *encoded)
 
@@ -54,7 +53,8 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Bring every card feature to mean 0 and deviation 1, keeping the means and deviations in ``scaler``."""
     cards = read_table(spark, data_dir, "card_txns").select("txn_id", *CARD_FEATURES, LABEL)
     scaler = Scaler.fit(cards, CARD_FEATURES)
-    storage.save(spark, scaler, f"{output_folder(spark, 'standard_scale', output_dir)}/scaler")
+    with publishing(spark, "standard_scale", output_dir) as folder:
+        storage.save(spark, scaler, f"{folder}/scaler")
     return scaler.transform(cards, CARD_FEATURES)
 
 
@@ -64,8 +64,8 @@ def prepare_payment_features(spark: SparkSession, data_dir: str, output_dir: str
     The pair is kept in ``preparation``.
     """
     encoder, scaler = fit_preparation(training_payments(spark, data_dir), PAYMENTS)
-    folder = output_folder(spark, "prepare_payment_features", output_dir)
-    storage.save(spark, (encoder, scaler), f"{folder}/preparation")
+    with publishing(spark, "prepare_payment_features", output_dir) as folder:
+        storage.save(spark, (encoder, scaler), f"{folder}/preparation")
     prepared = encoder.examples(PAYMENTS.scorable(read_table(spark, data_dir, "payments_test")), scaler)
     return prepared.selectExpr("row_id AS txn_id", f"label AS {LABEL}", "features")
 
@@ -79,13 +79,15 @@ def smote_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Encode the training payments and balance their classes by SMOTE; ``class_counts`` reports before and after."""
     payments = training_payments(spark, data_dir)
     examples = Encoder.fit(payments, PAYMENTS).examples(payments)
-    return _balance(examples, output_folder(spark, "smote_payments", output_dir))
+    with publishing(spark, "smote_payments", output_dir) as folder:
+        return _balance(examples, folder)
 
 
 def smote_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balance the classes of the distinct card transactions by SMOTE; ``class_counts`` reports before and after."""
     examples = Encoder(CARDS).examples(distinct_cards(spark, data_dir))
-    return _balance(examples, output_folder(spark, "smote_cards", output_dir))
+    with publishing(spark, "smote_cards", output_dir) as folder:
+        return _balance(examples, folder)
 
 
 def approx_smote_cards(spark: SparkSession, data_dir: str, ratio: float = 0.2, recall: float = 0.9) -> DataFrame:
@@ -108,6 +110,9 @@ def scaled_cards(cards: DataFrame) -> DataFrame:
 
 
 def _balance(examples: DataFrame, folder: str) -> DataFrame:
-    balanced = oversample(examples)
-    write_table(resampled_counts(examples, "label", [1.0]), f"{folder}/class_counts")
+    balanced, _ = side_by_side(
+        examples.sparkSession,
+        lambda: oversample(examples),
+        lambda: write_table(resampled_counts(examples, "label", [1.0]), f"{folder}/class_counts"),
+    )
     return balanced.withColumnRenamed("label", LABEL)

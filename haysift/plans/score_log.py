@@ -13,7 +13,7 @@ from haysift.functions.values import finite_or_null
 from haysift.operators import ranking
 from haysift.operators.cutoffs import best_cutoffs, sweep_cutoffs
 from haysift.operators.ordering import value_cuts
-from haysift.plans.inputs import usable_scores
+from haysift.plans.inputs import measurable_scores
 from haysift.sources.tables import PAYMENT_CATEGORY, read_table
 
 FOLDS_PER_RUN = 5
@@ -132,7 +132,7 @@ def with_default_prediction(scores: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return usable_scores(read_table(spark, data_dir, "score_log"), *columns)
+    return measurable_scores(read_table(spark, data_dir, "score_log"), *columns).distinct()
 
 
 def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:

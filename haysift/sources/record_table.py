@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haysift.cluster import BROADCAST_BYTES, materialize, small_table
+from haysift.cluster import BROADCAST_BYTES, materialize
 from haysift.functions.values import quoted
 from haysift.operators.duplicates import canonical_records
-from haysift.sources.tables import read_if_written
-
-_MARKER_SCHEMA = "done boolean"
+from haysift.outputs import exists, is_complete, mark_complete
 
 
 class RecordTable:
@@ -21,8 +19,6 @@ class RecordTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
-        # Spark does not take a name that starts with an underscore for part of the table.
-        self._filled_marker = f"{path}/_filled/done"
 
     def read(self) -> DataFrame:
         """The records stored now."""
@@ -30,25 +26,30 @@ class RecordTable:
 
     def create_if_absent(self, initial: DataFrame) -> None:
         """Fill the table with the distinct records of ``initial``, unless that has been completed before."""
-        if read_if_written(self.spark, self._filled_marker, _MARKER_SCHEMA) is None:
-            self.insert_unseen(initial.withColumn("_origin", F.lit(0)), "_origin")
-            small_table(self.spark, [], _MARKER_SCHEMA).write.parquet(self._filled_marker)
+        if is_complete(self.spark, self.path):
+            return
+        records = canonical_records(initial, self.schema.names).distinct()
+        self._append(self._lacking(records) if exists(self.spark, self.path) else records)
+        mark_complete(self.spark, self.path)
 
     def insert_unseen(self, rows: DataFrame, origin: str) -> DataFrame:
         """Append the records that the table lacks, and return them with the lowest ``origin`` each came from."""
         names = self.schema.names
         offered = canonical_records(rows, names, [origin]).groupBy(*names).agg(F.min(origin).alias(origin))
-        unseen = materialize(offered)
-        if (stored := read_if_written(self.spark, self.path, self.schema)) is not None:
-            unseen = materialize(self._lacking(unseen, stored))
-        unseen.select(*names).write.mode("append").parquet(self.path)
+        unseen = self._lacking(offered)
+        self._append(unseen)
         return unseen
 
-    def _lacking(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    def _append(self, records: DataFrame) -> None:
+        records.select(*self.schema.names).write.mode("append").parquet(self.path)
+
+    def _lacking(self, offered: DataFrame) -> DataFrame:
+        """The offered records that are not stored now. A checkpoint keeps the answer from changing with the table."""
         columns = ", ".join(map(quoted, self.schema.names))
         keys = (f"xxhash64({columns}) AS _digest", f"struct({columns}) AS _record")
-        stored = stored.selectExpr(*keys)
+        offered, stored = materialize(offered), self.read().selectExpr(*keys)
         # For a small delivery, its digests weed out nearly all stored records before anything is shuffled.
         if 16 * offered.count() <= BROADCAST_BYTES:
             stored = stored.join(F.broadcast(offered.selectExpr(keys[0])), "_digest", "left_semi")
-        return offered.selectExpr("*", *keys).join(stored, ["_digest", "_record"], "left_anti").select(*offered.columns)
+        lacking = offered.selectExpr("*", *keys).join(stored, ["_digest", "_record"], "left_anti")
+        return materialize(lacking.select(*offered.columns))

@@ -2,10 +2,8 @@
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 LABEL = "is_fraud"
 ID_COLUMNS = ("txn_id", "merchant_id")
@@ -60,17 +58,7 @@ def read_all_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a job's result table in place of that of an earlier run, and return it as read back."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    """Write a new Parquet table, and return it as read back."""
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

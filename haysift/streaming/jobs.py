@@ -3,38 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import output_folder
 from haysift.functions.rates import class_counts, confusion_cells, rate
 from haysift.functions.values import is_finite
 from haysift.learning.scorecards import score_with_models
-from haysift.operators.duplicates import canonical_records
+from haysift.operators.duplicates import canonical_records, distinct_in_stream
 from haysift.operators.statistics import scaling_statistics
-from haysift.plans.inputs import PAYMENTS, payment_lines, usable_scores
+from haysift.outputs import output_folder
+from haysift.plans.inputs import PAYMENTS, measurable_scores, payment_lines
 from haysift.plans.score_log import with_default_prediction
-from haysift.sources.deliveries import accepted_records, delivery_accounts, quarantined
+from haysift.sources.deliveries import delivery_accounts, with_verdict
 from haysift.sources.tables import CARD_COLUMNS, CARD_FEATURES, LABEL, read_table, stream_table
-from haysift.streaming.sinks import append_batches, append_rows, keep_current, state_on_disk
+from haysift.streaming.sinks import append_rows, keep_current, state_on_disk
 
 
 def stream_load_payment_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each arriving payment file once, into ``payments`` and ``quarantine``, and return the ``accounts``."""
-    folder = output_folder(spark, "stream_load_payment_files", output_dir)
-
-    def tables_of(lines: DataFrame) -> dict[str, DataFrame]:
-        n_fraud = F.expr(f"count_if(reject_reason IS NULL AND {LABEL} = 1) AS n_fraud")
-        return {
-            "payments": accepted_records(lines),
-            "quarantine": quarantined(lines, "file_id"),
-            "accounts": delivery_accounts(lines, "file_id", n_fraud),
-        }
+    """Load each arriving payment file once, and return an account of every file so far.
 
-    arriving = payment_lines(stream_table(spark, data_dir, "payment_files"))
-    return append_batches(arriving, folder, "payment_files", tables_of)["accounts"]
+    The table ``lines`` gets the payments under ``verdict=accepted``, and rejected files and lines with their reason
+    under ``verdict=quarantined``. One commit covers both, and the accounts are counted from what it wrote.
+    """
+    folder = output_folder(spark, "stream_load_payment_files", output_dir)
+    arriving = with_verdict(payment_lines(stream_table(spark, data_dir, "payment_files")))
+    n_fraud = F.expr(f"count_if(verdict = 'accepted' AND {LABEL} = 1) AS n_fraud")
+    return delivery_accounts(append_rows(arriving, folder, "lines", "verdict"), "file_id", n_fraud)
 
 
 def stream_dedupe_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each card record to ``cards`` the first time it arrives, and drop its repeats however late they come."""
-    records = canonical_records(stream_table(spark, data_dir, "card_txns"), CARD_COLUMNS).distinct()
+    records = distinct_in_stream(canonical_records(stream_table(spark, data_dir, "card_txns"), CARD_COLUMNS))
     with state_on_disk(spark):
         return append_rows(records, output_folder(spark, "stream_dedupe_cards", output_dir), "cards")
 
@@ -56,8 +52,8 @@ def stream_class_counts_by_hour(spark: SparkSession, data_dir: str, output_dir:
 
 def stream_confusion_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each run's confusion counts and F1 per day in ``daily_confusion``, counting a retried write once."""
-    scores = usable_scores(stream_table(spark, data_dir, "score_log"), "date(scored_at) AS scored_on")
-    flagged = with_default_prediction(scores, read_table(spark, data_dir, "model_runs"))
+    scores = measurable_scores(stream_table(spark, data_dir, "score_log"), "date(scored_at) AS scored_on")
+    flagged = with_default_prediction(distinct_in_stream(scores), read_table(spark, data_dir, "model_runs"))
     days = flagged.groupBy("run_id", "scored_on").agg(*confusion_cells()).select("*", rate("f1"))
     with state_on_disk(spark):
         return keep_current(days, output_folder(spark, "stream_confusion_by_day", output_dir), "daily_confusion")

@@ -1,12 +1,12 @@
 """Exactly-once Parquet sinks that run a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from haysift.sources.tables import read_if_written, write_table
+from haysift.outputs import current_output, exists, publishing
 
 # No watermark ever drops a late row here, so the state of a deduplication grows with the data and belongs on disk.
 _STATE_ON_DISK = {
@@ -18,45 +18,26 @@ _STATE_ON_DISK = {
 }
 
 
-def append_rows(stream: DataFrame, folder: str, name: str) -> DataFrame:
+def append_rows(stream: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Append the stream's rows to the table ``name``, and return that table. Spark's file log hides partial writes."""
     path = f"{folder}/{name}"
-    _catch_up(stream.writeStream.format("parquet").option("path", path), folder, name)
-    return _stored(stream, path)
+    _catch_up(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), folder, name)
+    return _stored(stream, path if exists(stream.sparkSession, path) else None)
 
 
 def keep_current(aggregate: DataFrame, folder: str, name: str) -> DataFrame:
-    """Keep the table ``name`` equal to a streaming aggregate with few groups, and return that table.
+    """Keep the table ``name`` in the ``current_output`` equal to a streaming aggregate with few groups, and return it.
 
-    Each batch writes the table anew, so a batch that is replayed after a stop leaves the same rows.
+    Each batch publishes the whole table as a new version, so a batch that is replayed after a stop doubles nothing.
     """
-    path = f"{folder}/{name}"
 
     def publish(current: DataFrame, batch_no: int) -> None:
-        write_table(current, path)
+        with publishing(current.sparkSession, name, folder) as version:
+            current.write.parquet(f"{version}/{name}")
 
     _catch_up(aggregate.writeStream.outputMode("complete").foreachBatch(publish), folder, name)
-    return _stored(aggregate, path)
-
-
-def append_batches(
-    stream: DataFrame, folder: str, name: str, tables_of: Callable[[DataFrame], dict[str, DataFrame]]
-) -> dict[str, DataFrame]:
-    """Append to several tables from one stream, and return them. ``name`` identifies the stream's progress.
-
-    A batch goes to the partition ``batch_no`` of each table, so replaying it replaces its own rows and no others.
-    """
-
-    def publish(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            for table, rows in tables_of(batch).items():
-                write_table(rows, f"{folder}/{table}/batch_no={batch_no}")
-        finally:
-            batch.unpersist()
-
-    _catch_up(stream.writeStream.foreachBatch(publish), folder, name)
-    return {table: _stored(rows, f"{folder}/{table}") for table, rows in tables_of(stream).items()}
+    version = current_output(aggregate.sparkSession, folder)
+    return _stored(aggregate, version and f"{version}/{name}")
 
 
 @contextmanager
@@ -72,10 +53,11 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _stored(stream: DataFrame, path: str) -> DataFrame:
+def _stored(stream: DataFrame, path: str | None) -> DataFrame:
     """The rows that a stream has put at ``path``; none if it has had no input yet."""
-    table = read_if_written(stream.sparkSession, path, stream.schema)
-    return stream.sparkSession.createDataFrame([], stream.schema) if table is None else table.select(*stream.columns)
+    if path is None:
+        return stream.sparkSession.createDataFrame([], stream.schema)
+    return stream.sparkSession.read.schema(stream.schema).parquet(path).select(*stream.columns)
 
 
 def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:

@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 
 from haysift.learning.features import FeatureSpec
+from haysift.outputs import current_output
 from haysift.sources.tables import CARD_FEATURES, SCHEMAS
 
 PAYMENT_HEADER = "amount,hour,day_of_week,merchant_category,is_fraud"
@@ -20,6 +21,10 @@ def rows_of(df):
     return [tuple(row) for row in df.collect()]
 
 
+def published(spark, output_dir, name):
+    return f"{current_output(spark, str(output_dir))}/{name}"
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same rows in any order. Floats may differ by rounding, but NaN, null and the infinities must match."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

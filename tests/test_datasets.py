@@ -8,7 +8,7 @@ from haysift.sources.csv_folders import read_csv
 from haysift.sources.generated import FRAUDULENT, LEGITIMATE, generate_payments
 from haysift.sources.layouts import PAYMENT_CSV
 from haysift.sources.tables import PAYMENT_COLUMNS, read_all_payments
-from tests.helpers import PAYMENT_HEADER, assert_same_rows, rows_of
+from tests.helpers import PAYMENT_HEADER, assert_same_rows, published, rows_of
 
 
 def assert_shares(values, expected):
@@ -45,12 +45,12 @@ def test_a_created_dataset_is_repeatable_written_and_summarised(spark, tmp_path)
     assert sorted(rows_of(payments.drop("subset"))) == sorted(rows_of(generate_payments(spark, 1001, 0.1, 7)))
     assert sorted(rows_of(payments.drop("subset"))) != sorted(rows_of(generate_payments(spark, 1001, 0.1, 8)))
     for subset in ("train", "test"):
-        written = read_csv(spark, f"{tmp_path}/{subset}")
+        written = read_csv(spark, published(spark, tmp_path, subset))
         assert ",".join(written.columns) == PAYMENT_HEADER
         assert_same_rows(written.collect(), payments.where(f"subset = '{subset}'").select(*PAYMENT_COLUMNS).collect())
-    summary = {row.subset: row for row in spark.read.parquet(f"{tmp_path}/summary").collect()}
+    summary = {row.subset: row for row in spark.read.parquet(published(spark, tmp_path, "summary")).collect()}
     assert (summary["train"].n_rows, summary["test"].n_rows, summary["all"].n_fraud) == (801, 200, 100)
-    assert sum(row.share for row in spark.read.parquet(f"{tmp_path}/fraud_categories").collect()) == pytest.approx(1)
+    assert sum(row.share for row in spark.read.parquet(published(spark, tmp_path, "fraud_categories")).collect()) == pytest.approx(1)
 
 
 def test_an_export_round_trips_and_replaces_the_one_before(spark, tiny_dir, awkward_dir, tmp_path):
@@ -58,5 +58,5 @@ def test_an_export_round_trips_and_replaces_the_one_before(spark, tiny_dir, awkw
     datasets.export_train_test_csv(spark, awkward_dir, str(tmp_path))
 
     given = read_all_payments(spark, awkward_dir).select(*PAYMENT_COLUMNS)
-    written = read_csv(spark, f"{tmp_path}/*", PAYMENT_CSV)
+    written = read_csv(spark, published(spark, tmp_path, "*"), PAYMENT_CSV)
     assert_same_rows(*(rows.replace("", None).collect() for rows in (written, given)), tolerance=0)

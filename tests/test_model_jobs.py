@@ -11,7 +11,7 @@ from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.plans import models, studies, tuning
 from haysift.sources.tables import read_table
 from haysift.statements import statement
-from tests.helpers import assert_same_rows, card_examples, payment_examples, roc_auc, run_sql, standardised
+from tests.helpers import assert_same_rows, card_examples, payment_examples, published, roc_auc, run_sql, standardised
 
 
 @pytest.fixture
@@ -49,7 +49,7 @@ def test_test_payments_are_scored_by_a_model_that_is_kept(spark, small_dir, tmp_
     labelled = result.where("is_fraud IN (0, 1)").toPandas()
     assert roc_auc(labelled.is_fraud, labelled.score) > 0.8
     assert labelled.prediction.tolist() == (labelled.score >= labelled.cutoff).tolist()
-    again = TrainedPipeline.load(spark, f"{tmp_path}/model").transform(read_table(spark, small_dir, "payments_test"))
+    again = TrainedPipeline.load(spark, published(spark, tmp_path, "model")).transform(read_table(spark, small_dir, "payments_test"))
     assert_same_rows(*(scored.select("txn_id", "score", "prediction").collect() for scored in (result, again)))
 
 
@@ -59,7 +59,7 @@ def test_a_search_reports_every_candidate_and_keeps_the_best(spark, tiny_dir, tm
     assert report.candidate_no.tolist() == list(range(1, 21))
     assert report.mean_ap.tolist() == pytest.approx(np.stack(report.fold_ap).mean(axis=1))
     assert report.index[report.is_best].tolist() == [report.mean_ap.idxmax()]
-    best, kept = report[report.is_best].iloc[0], TrainedPipeline.load(spark, f"{tmp_path}/model").model
+    best, kept = report[report.is_best].iloc[0], TrainedPipeline.load(spark, published(spark, tmp_path, "model")).model
     assert kept.n_rows == int((1 + best.smote_ratio) * (best.n_rows - best.n_fraud))
 
 
@@ -99,7 +99,7 @@ def test_a_study_goes_from_the_deliveries_to_a_kept_model(spark, small_dir, tmp_
         (stage, family): n for stage, n in (("compare", 1), ("search", 2)) for family in families
     }
     assert min(row.roc_auc for row in report.values()) > 0.7 and {row.cutoff for row in report.values()} == {None}
-    assert (default.cutoff, tuned.cutoff) == (0.5, TrainedPipeline.load(spark, f"{tmp_path}/model").cutoff)
-    assert spark.read.parquet(f"{tmp_path}/best_settings").count() == len(families)
+    assert (default.cutoff, tuned.cutoff) == (0.5, TrainedPipeline.load(spark, published(spark, tmp_path, "model")).cutoff)
+    assert spark.read.parquet(published(spark, tmp_path, "best_settings")).count() == len(families)
     for table in ("quarantine", "class_counts", "roc_points", "holdout_metrics"):
-        assert not spark.read.parquet(f"{tmp_path}/{table}").isEmpty()
+        assert not spark.read.parquet(published(spark, tmp_path, table)).isEmpty()
