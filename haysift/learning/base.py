@@ -87,6 +87,9 @@ class CompactModel(Fitted):
 class Classifier(ABC):
     """The settings of a kind of classifier. Subclasses are frozen dataclasses."""
 
+    # Whether a fit takes dozens or hundreds of scans.
+    scans_often = False
+
     @staticmethod
     @abstractmethod
     def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "Classifier"]]) -> list[Fitted]:

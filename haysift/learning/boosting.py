@@ -77,6 +77,7 @@ class BoostingClassifier(Classifier):
     """Common ground of the boosted classifiers."""
 
     n_trees: int
+    scans_often = True
 
     @abstractmethod
     def _rules(self, n_rows: int, n_features: int) -> _Rules: ...

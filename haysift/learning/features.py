@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haysift.cluster import collect_bounded
 from haysift.errors import DataError, TooLargeError
-from haysift.functions.values import array_of, double, finite_or_null, is_finite, is_labelled, is_missing, quoted, text
+from haysift.functions.values import array_of, double, finite_or_null, is_finite, is_labelled, quoted, text
 
 # Indicators are dense, so a column with more levels than this is an identifier rather than a category.
 MAX_LEVELS = 4096
@@ -46,10 +46,11 @@ class FeatureSpec:
 
     def rejected(self, df: DataFrame) -> DataFrame:
         """The rows that are not trainable, each with the first ``reject_reason`` that applies."""
-        schema = df.schema
+        numbers = f"cast({array_of(map(quoted, self.numeric))} AS array<double>)"
+        # A search that fails in an array with nulls gives null rather than false.
         reason = f"""CASE
-            WHEN {" OR ".join(is_missing(schema[name]) for name in self.numeric) or "false"} THEN 'missing_feature'
-            WHEN NOT {is_finite(*self.numeric)} THEN 'infinite_feature'
+            WHEN array_contains({numbers}, double('nan')) IS NOT FALSE THEN 'missing_feature'
+            WHEN arrays_overlap({numbers}, array(double('inf'), double('-inf'))) THEN 'infinite_feature'
             ELSE 'bad_label'
         END"""
         return df.where(f"({self._is_trainable()}) IS NOT TRUE").withColumn("reject_reason", F.expr(reason))

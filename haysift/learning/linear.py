@@ -63,6 +63,7 @@ class LinearClassifier(Classifier):
     """Common ground of the linear classifiers. ``class_weight`` is "none" or "balanced"."""
 
     class_weight: str
+    scans_often = True
     scores_by_margin = True
 
     @abstractmethod

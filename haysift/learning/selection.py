@@ -28,7 +28,7 @@ from haysift.operators.sampling import stratified_fold, stratified_split
 METRICS = ("roc_auc", "avg_precision", *RATES)
 
 # Below this many rows a scan costs about the same however many models share it. Fitting every candidate on all rows
-# along with the folds is then cheaper than a second series of scans for the winner.
+# along with the folds is then cheaper than a second long series of scans for the winner.
 _REFIT_ALONG_ROWS = 200_000
 
 
@@ -113,7 +113,7 @@ def cross_validate(
     with _fold_experiment(df, spec, recipes, n_folds, seed, refits=bool(refit_by)) as experiment:
         n_legit, n_fraud = experiment.class_rows(range(n_folds))
         if refit_by and n_legit + n_fraud < _REFIT_ALONG_ROWS:
-            experiment.fit([*trials, *(Trial(recipe, n_folds) for recipe in recipes)])
+            experiment.fit([*trials, *(Trial(recipe, n_folds) for recipe in recipes if recipe.classifier.scans_often)])
         measured = sorted(evaluate(materialize(experiment.scores(trials)), ["trial_no"]).collect())
         folds = [measured[start : start + n_folds] for start in range(0, len(trials), n_folds)]
         validation = Validation(n_legit + n_fraud, n_fraud, folds)

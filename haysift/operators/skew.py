@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haysift.cluster import broadcast_if_small, materialize
+from haysift.cluster import broadcast_if_small, materialize, shuffle_width
 
 
 def salted_cogroup(
@@ -22,7 +22,7 @@ def salted_cogroup(
     known_load: int,
     load: Column | None = None,
 ) -> DataFrame:
-    """Call ``answer`` on the requests and the resources of each key, splitting keys that have too many requests.
+    """Call ``answer`` on the requests and the resources of each integer key, splitting keys with too many requests.
 
     The resources of one key must be of bounded size. If a key's requests weigh more than ``max_load`` (each weighs
     ``load``, by default 1), they are cut into slices by the hash column ``salt``, and each slice meets a copy of the
@@ -40,6 +40,12 @@ def salted_cogroup(
             requests = requests.join(hot, key, "left").withColumn("_slice", F.pmod(salt, slices)).drop("_slices")
             resources = resources.join(hot, key, "left").withColumn("_slice", every_slice).drop("_slices")
             keys.append("_slice")
+    # Dealing the keys out in turn is more even than hashing, and keeps Spark from merging small but laborious tasks.
+    n_tasks = shuffle_width(requests.sparkSession)
+    task = F.expr(f"int(pmod({' + '.join(keys)}, {n_tasks}))")
     # Renaming gives the resources columns of their own, in case both sides stem from one table.
-    resources = resources.toDF(*resources.columns)
-    return requests.groupBy(*keys).cogroup(resources.groupBy(*keys)).applyInArrow(answer, schema)
+    asking, serving = (
+        side.withColumn("_task", task).repartitionById(n_tasks, "_task").groupBy("_task", *keys)
+        for side in (requests, resources.toDF(*resources.columns))
+    )
+    return asking.cogroup(serving).applyInArrow(answer, schema)
