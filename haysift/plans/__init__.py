@@ -1,7 +1,8 @@
 """Ready-made jobs on the payment, card and score tables.
 
 Each takes a session and a data folder and returns its result as a DataFrame. Jobs that also keep tables, reports or
-models take an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``.
+models take an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``. What the latest run
+kept lies in ``outputs.current_output(spark, output_dir)``.
 
 Where a job's result can be stated in SQL, ``sql/<job>.sql`` does so for DuckDB, and the tests compare the two.
 """

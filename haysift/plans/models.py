@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haysift.cluster import small_table, spread
+from haysift.errors import DataError
 from haysift.functions.rates import CONFUSION_CELLS
 from haysift.learning import selection
 from haysift.learning.base import Classifier
@@ -11,11 +12,11 @@ from haysift.learning.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.features import FeatureSpec
 from haysift.learning.forest import RandomForest
 from haysift.learning.linear import LinearClassifier, LinearSvm, Logistic, PenalisedLinear
-from haysift.learning.pipeline import Recipe
+from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.learning.scorecards import score_with_models
 from haysift.operators.ranking import evaluate
 from haysift.operators.sampling import stratified_split
-from haysift.outputs import publishing
+from haysift.outputs import current_output, publishing
 from haysift.plans.inputs import CARDS, PAYMENTS, distinct_cards, training_payments
 from haysift.sources.tables import LABEL, read_table
 
@@ -84,6 +85,13 @@ def tuned_cutoff_predictions(spark: SparkSession, data_dir: str, output_dir: str
     return scored.select("txn_id", LABEL, "score", F.lit(pipeline.cutoff).alias("cutoff"), "prediction")
 
 
+def score_with_saved_model(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
+    """Score a Parquet table with the pipeline that a training, search or study job last kept in ``model_dir``."""
+    if (version := current_output(spark, model_dir)) is None:
+        raise DataError(f"no job has finished with {model_dir} as its output folder")
+    return TrainedPipeline.load(spark, f"{version}/model").transform(spark.read.parquet(table))
+
+
 def score_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test payments with each stored linear model, at the default and at the model's own cut-off."""
     payments, models = (read_table(spark, data_dir, name) for name in ("payments_test", "stored_models"))

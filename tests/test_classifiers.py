@@ -8,7 +8,6 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
-from haysift.learning import subtrees
 from haysift.learning.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.forest import RandomForest
 from haysift.learning.linear import LinearSvm, Logistic, PenalisedLinear
@@ -197,13 +196,12 @@ def test_forest_limits_hold(fitted):
     assert fitted["unsplit_forest"].model.predict(SCALED) == pytest.approx(0.5)
 
 
-def test_unpruned_trees_remember_their_training_rows(fitted, training, monkeypatch):
+def test_unpruned_trees_remember_their_training_rows(fitted, training):
     scores = scores_of(fitted["deep_forest"], training)
-    monkeypatch.setattr(subtrees, "PARCEL_BYTES_PER_TASK", 20_000)
 
     assert ((scores > 0.5) == LABELS).mean() > 0.995
     assert 40 * scores == pytest.approx((40 * scores).round())
-    assert scores_of(fitted["deep_forest"], training).tolist() == scores.tolist()
+    assert scores_of(fitted["deep_forest"], training.repartition(3)).tolist() == scores.tolist()
 
 
 @pytest.mark.parametrize("name", ["hinge", "mllib_logistic", "vote", "leaf_budget", "shallow_forest", "deep_forest"])

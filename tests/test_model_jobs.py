@@ -9,7 +9,7 @@ from haysift.learning.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.forest import RandomForest
 from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.plans import models, studies, tuning
-from haysift.sources.tables import read_table
+from haysift.sources.tables import table_path
 from haysift.statements import statement
 from tests.helpers import assert_same_rows, card_examples, payment_examples, published, roc_auc, run_sql, standardised
 
@@ -49,7 +49,7 @@ def test_test_payments_are_scored_by_a_model_that_is_kept(spark, small_dir, tmp_
     labelled = result.where("is_fraud IN (0, 1)").toPandas()
     assert roc_auc(labelled.is_fraud, labelled.score) > 0.8
     assert labelled.prediction.tolist() == (labelled.score >= labelled.cutoff).tolist()
-    again = TrainedPipeline.load(spark, published(spark, tmp_path, "model")).transform(read_table(spark, small_dir, "payments_test"))
+    again = models.score_with_saved_model(spark, str(tmp_path), table_path(small_dir, "payments_test"))
     assert_same_rows(*(scored.select("txn_id", "score", "prediction").collect() for scored in (result, again)))
 
 
