@@ -27,7 +27,7 @@ MAX_BINS = 255
 # How many bins, one per row and feature, make a block.
 BLOCK_VALUES = 2_000_000
 
-_BLOCKS_PER_TASK = 16
+_BLOCKS_PER_TASK = 48
 _SMALLEST_TASK_IN_BLOCKS = 0.1
 _EDGE_SAMPLE_ROWS = 50_000
 _EDGE_SAMPLE_VALUES = 4_000_000

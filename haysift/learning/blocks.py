@@ -10,7 +10,7 @@ import math
 import pickle
 import sys
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from haysift.cluster import materialize
+from haysift.cluster import shuffle_width
 
 COLLECT_BYTES = 96 << 20
 FAN_IN = 64
@@ -72,10 +72,9 @@ class Blocks:
         """Free the cached copy."""
         self.table.unpersist()
 
-    def mapped(self, change: Callable[[Block], Block]) -> "Blocks":
-        """New blocks, each made from one of these."""
-        changed = map_blocks(self.table, lambda block: [block_row(change(block))], BLOCK_SCHEMA)
-        return Blocks(materialize(changed), self.n_tasks, self.unfold, self.sources)
+    def derive(self, change: Callable[[Block], Iterable[Block]]) -> "Blocks":
+        """The blocks that ``change`` makes from each of these, in a cache of their own."""
+        return replace(self, table=map_blocks(self.table, lambda block: map(block_row, change(block)), BLOCK_SCHEMA))
 
     def total(
         self,
@@ -125,12 +124,12 @@ class Blocks:
         measured = self.table.mapInArrow(measure_all, _MEASUREMENT_SCHEMA)
         if sum(n * max_bytes(requests[key]) for key, n in n_sources.items() if n > 1) <= COLLECT_BYTES:
             return {key: result for key, _, result in finished(_collected(measured))}
-        most_sources = max(n_sources.values())
+        most_sources, width = max(n_sources.values()), shuffle_width(self.table.sparkSession)
         while most_sources > fan_in:
-            nearby = measured.repartition(self.n_tasks, "key", F.expr(f"source DIV {fan_in}"))
+            nearby = measured.repartition(width, "key", F.expr(f"source DIV {fan_in}"))
             measured = nearby.sortWithinPartitions("key", "source").mapInArrow(add_nearby, _MEASUREMENT_SCHEMA)
             most_sources = math.ceil(most_sources / fan_in)
-        by_key = measured.repartitionById(min(self.n_tasks, len(requests)), "key")
+        by_key = measured.repartitionById(min(width, len(requests)), "key")
         results = by_key.sortWithinPartitions("key", "source").mapInArrow(finish_all, _MEASUREMENT_SCHEMA)
         return {key: result for key, _, result in _measurements_in(_collected(results))}
 

@@ -4,14 +4,15 @@ A scan deepens a tree by one level. To keep the number of scans near the number
 at once, each a level behind the one before. A split may thus be chosen from gradients that are a few trees old, but
 leaf values always come from the current ones. ``overlap=1`` is the textbook algorithm.
 
-The rows' margins are stored in the blocks and checkpointed every few trees; newer trees travel with each scan.
+Every few trees the rows' margins are cached with the blocks; newer trees travel with each scan. That cache is always
+made from the checkpointed blocks and all trees so far, so lineage stays short and a lost part is simply made again.
 """
 
 import heapq
 import math
 import random
 from abc import abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from haysift.learning.binning import bin_samples, to_bins
 from haysift.learning.blocks import Block, Blocks, Sample
 from haysift.learning.training import TrainingData
 
-TREES_PER_CHECKPOINT = 20
+TREES_PER_REFRESH = 20
 
 # Early stopping: above this many rows, a tenth is set aside until so many trees in a row fail to lower its loss.
 _EARLY_STOPPING_ROWS = 10_000
@@ -38,25 +39,47 @@ Tree = tuple[list[Cut], list[float]]
 
 
 @dataclass(frozen=True, eq=False)
-class BoostedTrees(CompactModel):
-    """All trees' ``cuts`` and leaf ``values`` end to end. The probability is the sigmoid of ``scale * margin``."""
+class TreeSum:
+    """The ``cuts`` and leaf ``values`` of some trees end to end, and the number of cuts of each."""
 
-    edges: np.ndarray
     n_cuts: np.ndarray
     cuts: np.ndarray
     values: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[Tree]) -> "TreeSum":
+        """The given trees as arrays."""
+        return cls(
+            np.array([len(cuts) for cuts, _ in trees], np.int32),
+            np.array([cut for cuts, _ in trees for cut in cuts], np.int32).reshape(-1, 3),
+            np.array([value for _, values in trees for value in values]),
+        )
+
+    def add_to(self, margins: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """Add each tree's value for each row to ``margins``, and return those."""
+        first_cut = 0
+        for tree_no, n_cuts in enumerate(self.n_cuts.tolist()):
+            margins += self.values[first_cut + tree_no :].take(_leaves(bins, self.cuts[first_cut : first_cut + n_cuts]))
+            first_cut += n_cuts
+        return margins
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedTrees(CompactModel):
+    """The margin is the ``prior`` plus the ``trees``, and the probability is the sigmoid of ``scale * margin``."""
+
+    edges: np.ndarray
+    trees: TreeSum
     prior: float
     scale: float
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        cuts = (own.tolist() for own in np.split(self.cuts, self.n_cuts.cumsum()[:-1]))
-        trees = zip(cuts, np.split(self.values, (self.n_cuts + 1).cumsum()[:-1]))
-        margins = _add_trees(np.full(len(features), self.prior), to_bins(features.T, self.edges), trees)
+        margins = self.trees.add_to(np.full(len(features), self.prior), to_bins(features.T, self.edges))
         return sigmoid(self.scale * margins)
 
     @property
     def n_bytes(self) -> int:
-        return self.edges.nbytes + self.cuts.nbytes + self.values.nbytes
+        return self.edges.nbytes + self.trees.cuts.nbytes + self.trees.values.nbytes
 
 
 class _Rules(NamedTuple):
@@ -212,7 +235,7 @@ class _Request(NamedTuple):
     rules: _Rules
     key: int
     prior: float
-    new_trees: list[Tree]
+    new_trees: TreeSum
     growing: list[tuple[list[Cut], list[int]]]
     tried: np.ndarray
 
@@ -226,7 +249,7 @@ class _Booster:
         self.prior = math.log(sample.class_rows[1] / sample.class_rows[0]) / self.scale
         self.trees: list[Tree] = []
         self.growing: list[_GrowingTree] = []
-        self.n_stored = 0
+        self.n_cached = 0
         self.losses: list[float] = []
         self._plant()
 
@@ -240,10 +263,8 @@ class _Booster:
             for own, draws in zip(tried, draws_of_nodes):
                 drawn = draws.sample(features, n_tried)
                 own[drawn] = drawn
-        return self.margin_request(key)._replace(growing=[(tree.cuts, tree.open) for tree in self.growing], tried=tried)
-
-    def margin_request(self, key: int) -> _Request:
-        return _Request(self.sample, self.rules, key, self.prior, self.trees[self.n_stored :], [], np.empty(0))
+        new_trees, growing = TreeSum.of(self.trees[self.n_cached :]), [(tree.cuts, tree.open) for tree in self.growing]
+        return _Request(self.sample, self.rules, key, self.prior, new_trees, growing, tried)
 
     def update(self, splits: list[tuple], leaf_sums: np.ndarray, set_aside_loss: float) -> None:
         if self.rules.stops_early and self._has_stalled(set_aside_loss):
@@ -258,10 +279,7 @@ class _Booster:
         self._plant()
 
     def model(self, n_trees: int, edges: np.ndarray) -> BoostedTrees:
-        cuts, values = zip(*self.trees[:n_trees])
-        all_cuts = np.array([cut for own in cuts for cut in own], np.int32).reshape(-1, 3)
-        n_cuts = np.array([len(own) for own in cuts])
-        return BoostedTrees(edges, n_cuts, all_cuts, np.concatenate(values), self.prior, self.scale)
+        return BoostedTrees(edges, TreeSum.of(self.trees[:n_trees]), self.prior, self.scale)
 
     def _plant(self) -> None:
         tree_no = len(self.trees) + len(self.growing)
@@ -281,8 +299,8 @@ def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> Non
     blocks = binned
     try:
         while running := {key: booster for key, booster in enumerate(boosters) if booster.growing}:
-            if max(len(booster.trees) - booster.n_stored for booster in running.values()) >= TREES_PER_CHECKPOINT:
-                older, blocks = blocks, _with_stored_margins(blocks, running)
+            if max(len(booster.trees) - booster.n_cached for booster in running.values()) >= TREES_PER_REFRESH:
+                older, blocks = blocks, _with_margins(binned, running)
                 if older is not binned:
                     older.release()
             requests = {key: booster.request(key) for key, booster in running.items()}
@@ -293,20 +311,23 @@ def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> Non
             blocks.release()
 
 
-def _with_stored_margins(blocks: Blocks, boosters: dict[int, _Booster]) -> Blocks:
-    requests = [booster.margin_request(key) for key, booster in boosters.items()]
+def _with_margins(binned: Blocks, boosters: dict[int, _Booster]) -> Blocks:
+    """The blocks that the boosters learn from, with the margins that each has reached."""
+    so_far: dict[Sample, dict[int, tuple[float, TreeSum]]] = {}
+    for key, booster in boosters.items():
+        so_far.setdefault(booster.sample, {})[key] = booster.prior, TreeSum.of(booster.trees)
+        booster.n_cached = len(booster.trees)
 
-    def store(block: Block) -> Block:
-        own = [request for request in requests if request.sample == block["sample"]]
-        return block | {"margins": {request.key: _margins(block, request) for request in own}}
+    def with_margins(block: Block) -> Iterator[Block]:
+        if own := so_far.get(block["sample"]):
+            bins, n_rows = block["bins"], len(block["labels"])
+            margins = {key: trees.add_to(np.full(n_rows, prior), bins) for key, (prior, trees) in own.items()}
+            yield block | {"margins": margins}
 
-    stored = blocks.mapped(store)
-    for booster in boosters.values():
-        booster.n_stored = len(booster.trees)
-    return stored
+    return binned.derive(with_margins)
 
 
-def _leaves(bins: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
+def _leaves(bins: np.ndarray, cuts: Sequence[Cut] | np.ndarray) -> np.ndarray:
     leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(cuts) + 1))
     from_leaves, features, thresholds = np.array(cuts, np.intp).reshape(-1, 3).T
     is_above = bins[features] > thresholds.astype(np.uint8)[:, None]
@@ -317,12 +338,6 @@ def _leaves(bins: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
     return leaves
 
 
-def _add_trees(margins: np.ndarray, bins: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
-    for cuts, values in trees:
-        margins += np.asarray(values).take(_leaves(bins, cuts))
-    return margins
-
-
 def _completed(block: Block) -> Block:
     """Note how the block's bins are used, and how many copies of which rows early stopping would set aside."""
     n_aside = np.diff(block["copies"].cumsum(dtype=np.int64) // _SET_ASIDE_ONE_IN, prepend=0)
@@ -332,8 +347,8 @@ def _completed(block: Block) -> Block:
 
 def _margins(block: Block, request: _Request) -> np.ndarray:
     bins = block["bins"]
-    stored = block["margins"][request.key].copy() if "margins" in block else np.full(bins.shape[1], request.prior)
-    return _add_trees(stored, bins, request.new_trees)
+    cached = block["margins"][request.key].copy() if "margins" in block else np.full(bins.shape[1], request.prior)
+    return request.new_trees.add_to(cached, bins)
 
 
 def _measure(block: Block, request: _Request) -> tuple[histograms.Packed, np.ndarray, np.ndarray]:

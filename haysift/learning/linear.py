@@ -160,9 +160,8 @@ class _Newton:
         return _Probe(self.sample, self.objective, self.start, self.step, self.roundings[0], self.roundings[:2][-1])
 
     def update(self, losses: np.ndarray, exact_loss: float, gradients: np.ndarray, hessian: np.ndarray) -> None:
+        """Take the probed step unless it overshot, and choose the next one or finish."""
         self.n_scans += 1
-        if self.n_scans > MAX_SCANS:
-            raise RuntimeError(f"{self.classifier} did not converge within {MAX_SCANS} scans")
         points = self.start + _STEP_LENGTHS * self.step
         at_start, at_end, *at_shorter = losses + points**2 @ self.ridge / 2
         if at_end > at_start * (1 + 1e-12):
@@ -171,14 +170,17 @@ class _Newton:
         self.start = self.start + self.step
         gradient, next_gradient = gradients + self.ridge * self.start
         self.step = self._newton_step(hessian, gradient)
+
+        is_last_rounding = len(self.roundings) == 1
         enough = max(_TOLERANCE * at_end, _HINGE_TOLERANCE * min(self.roundings[0] * self.total_weight, at_end))
-        if -gradient @ self.step > (enough if len(self.roundings) > 1 else enough / 5):
-            return
-        if len(self.roundings) > 1:
+        has_converged = -gradient @ self.step <= (enough / 5 if is_last_rounding else enough)
+        if has_converged and not is_last_rounding:
             # With the old curvature and the new gradient, the step follows the optimum as the corner sharpens.
             del self.roundings[0]
             self.step = self._newton_step(hessian, next_gradient)
-        else:
+        elif has_converged or self.n_scans >= MAX_SCANS:
+            if not has_converged:
+                warnings.warn(f"{self.classifier} did not converge within {MAX_SCANS} scans", RuntimeWarning, 2)
             attained = float(exact_loss + self.start**2 @ self.ridge / 2)
             n_rows, is_margin = sum(self.sample.class_rows), self.classifier.scores_by_margin
             self.model = LinearModel(self.start[:-1], float(self.start[-1]), attained, n_rows, is_margin)

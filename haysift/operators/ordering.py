@@ -10,16 +10,19 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haysift.cluster import materialize, shuffle_width
-from haysift.functions.values import quoted
+from haysift.functions.values import finite_or_null, quoted
 
 BAND = "_band"
 MAX_BANDS = 1 << 16
 
+_SAMPLED_PER_BAND = 50
+
 
 def band_count(df: DataFrame) -> int:
     """Several bands per shuffle partition, so that hashing spreads them evenly."""
@@ -27,10 +30,13 @@ def band_count(df: DataFrame) -> int:
 
 
 def value_cuts(df: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into bands of about equal size. This reads that column only."""
+    """Values that cut a numeric column into bands of about equal size, from a bounded sample of that column."""
     n_bands = band_count(df)
-    quantiles = df.approxQuantile(column, [step / n_bands for step in range(1, n_bands)], 0.25 / n_bands)
-    return sorted({value + 0.0 for value in quantiles if math.isfinite(value)}) or [0.0]
+    share = min(n_bands * _SAMPLED_PER_BAND / max(df.count(), 1), 1.0)
+    sample = df.selectExpr(f"{finite_or_null(column)} + 0D").sample(share, seed=0).toArrow()[0].drop_null().to_numpy()
+    if not len(sample):
+        return [0.0]
+    return np.unique(np.sort(sample)[np.arange(1, n_bands) * len(sample) // n_bands]).tolist()
 
 
 def band_by_value(df: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:

@@ -122,7 +122,7 @@ def oversample(examples: DataFrame, smote: Smote = Smote(), seed: int = DEFAULT_
 
 
 def resampled_counts(df: DataFrame, label: str, ratios: Sequence[float], k: int = 5) -> DataFrame:
-    """Per ratio and class, the row counts before and after oversampling, worked out without making the rows.
+    """Per ratio and class, the counts and shares before and after oversampling, found without making any row.
 
     A minority of ``k`` rows or fewer cannot be oversampled and stays as it is.
     """
@@ -140,6 +140,7 @@ def resampled_counts(df: DataFrame, label: str, ratios: Sequence[float], k: int
             "smote_ratio",
             f"{class_name('label')} AS class_name",
             "n_before",
+            "try_divide(n_before, n0 + n1) AS share_before",
             "n_synthetic",
             "n_before + n_synthetic AS n_after",
             "try_divide(n_before + n_synthetic, n0 + n1 + added) AS share_after",

@@ -100,7 +100,7 @@ def approx_smote_cards(spark: SparkSession, data_dir: str, ratio: float = 0.2, r
 
 def resampled_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the class counts of the training payments before and after oversampling to each of ``SMOTE_RATIOS``."""
-    return resampled_counts(training_payments(spark, data_dir), LABEL, SMOTE_RATIOS)
+    return resampled_counts(training_payments(spark, data_dir), LABEL, SMOTE_RATIOS).drop("share_before")
 
 
 def scaled_cards(cards: DataFrame) -> DataFrame:

@@ -174,8 +174,8 @@ def test_boosting_without_overlap_is_the_textbook_algorithm(fitted, name, argume
 
 
 def test_boosting_stops_once_the_rows_set_aside_stop_improving(fitted):
-    assert 10 <= len(fitted["stops_early"].model.n_cuts) < 40
-    assert fitted["stops_early"].model.n_cuts.max() == 30
+    assert 10 <= len(fitted["stops_early"].model.trees.n_cuts) < 40
+    assert fitted["stops_early"].model.trees.n_cuts.max() == 30
 
 
 @pytest.mark.parametrize("name", ["overlapped", "shallow_forest", "deep_forest"])
