@@ -5,6 +5,7 @@ those few numbers are collected. Smooth losses converge in about ten scans. The
 off, and the rounding is tightened step by step until it changes the mean loss by less than 0.001.
 """
 
+import warnings
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -35,7 +35,9 @@ def to_lists(values: pa.Array | np.ndarray, owners: np.ndarray, n_lists: int) ->
 
 def places_in_runs(owners: np.ndarray) -> np.ndarray:
     """For a sorted array, each element's place from 0 among the elements equal to it."""
-    return np.arange(len(owners)) - np.searchsorted(owners, owners)
+    positions = np.arange(len(owners))
+    is_first = np.diff(owners, prepend=owners[:1]) != 0
+    return positions - np.maximum.accumulate(positions * is_first)
 
 
 def grouped_positions(keys: np.ndarray) -> dict[int, np.ndarray]:

@@ -10,7 +10,9 @@ import numpy as np
 from haysift.operators.arrays import grouped_positions, places_in_runs
 
 _TILE_ROWS = 384
-_QUERIES_AT_ONCE = 8192
+_QUERIES_AT_ONCE = 16_384
+_PAIRS_AT_ONCE = 1 << 17
+_ROWS_TO_CHOOSE_A_CUT = 256
 
 # Distances that agree in all but their last bits are ties, so that rounding never decides who is a neighbour.
 _TIE_BITS = 12
@@ -58,7 +60,7 @@ class Cells:
         """Cut until each cell has at most ``max_rows`` of the points, leaving at least ``min_rows`` in every one."""
         members, nodes = [points], []
         for node, inside in enumerate(members):
-            axis, cut = _best_cut(inside, min_rows) if len(inside) > max_rows else (-1, 0.0)
+            axis, cut = _choose_cut(inside, min_rows) if len(inside) > max_rows else (-1, 0.0)
             nodes.append((axis, cut, len(members)))
             members[node] = None
             if axis >= 0:
@@ -138,44 +140,65 @@ def nearest_in_cell(
         query, point, distance = search.result()
         found.append((chunk[query], point, distance))
     query, point, distance = map(np.concatenate, zip(*found))
-    order = np.lexsort((point, distance, query))
-    order = order[places_in_runs(query[order]) < k]
+    order = np.argsort(query, kind="stable")
     return query[order], point[order], distance[order]
 
 
 class _TileSearch:
-    """Screens tiles with one matrix product each, allowing for its rounding, and measures the survivors exactly."""
+    """Screens tiles with matrix products, allowing for their rounding, and measures the survivors exactly.
+
+    ``limit`` is the squared distance within which each query is known to have ``k`` points.
+    """
 
     def __init__(self, queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int):
         self.queries, self.points, self.k = queries, points, k
         self.limit = radius**2 * (1 + _SLACK)
-        self.best = np.full((len(queries), k), np.inf)
         self.candidates = []
 
     def scan(self, asking: np.ndarray, tile: np.ndarray) -> None:
+        """Note the tile's points that may lie within the limit of each query in ``asking``."""
         origin = self.points[tile[0]]
-        queries, points = self.queries[asking] - origin, self.points[tile] - origin
-        query_norms, point_norms = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", points, points)
-        error = _SLACK * (query_norms + point_norms.max())
-        at_least = queries @ (-2 * points.T)
-        at_least += point_norms
-        at_least += (query_norms - error)[:, None]
-        hopeful = at_least.min(axis=1) <= self.limit[asking]
-        asking, at_least, error = asking[hopeful], at_least[hopeful], error[hopeful]
-        at_most = np.hstack([self.best[asking], at_least + 2 * error[:, None]])
-        at_most.partition(self.k - 1, axis=1)
-        self.best[asking] = at_most[:, : self.k]
-        self.limit[asking] = np.minimum(self.limit[asking], at_most[:, self.k - 1])
-        row, column = np.nonzero(at_least <= self.limit[asking, None])
-        self.candidates.append((asking[row], tile[column], at_least[row, column]))
+        points, queries = self.points[tile] - origin, self.queries[asking] - origin
+        point_norms, query_norms = np.einsum("ij,ij->i", points, points), np.einsum("ij,ij->i", queries, queries)
+        errors = _SLACK * (query_norms + point_norms.max())
+        # The product of these two is a lower bound on every squared distance.
+        left = np.column_stack([queries, np.ones(len(asking)), query_norms - errors])
+        right = np.column_stack([-2 * points, point_norms, np.ones(len(tile))]).T
+        step = max(_PAIRS_AT_ONCE // len(tile), 1)
+        for rows in (slice(start, start + step) for start in range(0, len(asking), step)):
+            self._screen(asking[rows], tile, left[rows] @ right, errors[rows])
 
     def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's nearest candidates, as (query, point, distance) sorted in that sense."""
         query, point, at_least = map(np.concatenate, zip(*self.candidates))
-        survives = at_least <= self.limit[query]
-        query, point = query[survives], point[survives]
-        difference = self.queries[query] - self.points[point]
-        bits = np.sqrt(np.einsum("ij,ij->i", difference, difference)).view(np.int64)
-        return query, point, ((bits + (1 << _TIE_BITS - 1)) >> _TIE_BITS << _TIE_BITS).view(np.float64)
+        survivors = np.flatnonzero(at_least <= self.limit[query])
+        survivors = survivors[np.argsort(query[survivors] * len(self.points) + point[survivors])]
+        query, point = query[survivors], point[survivors]
+        distance, step = np.empty(len(query)), max(_PAIRS_AT_ONCE // self.points.shape[1], 1)
+        for pairs in (slice(start, start + step) for start in range(0, len(query), step)):
+            difference = self.queries.take(query[pairs], axis=0) - self.points.take(point[pairs], axis=0)
+            distance[pairs] = np.sqrt(np.einsum("ij,ij->i", difference, difference))
+        distance = ((distance.view(np.int64) + (1 << _TIE_BITS - 1)) >> _TIE_BITS << _TIE_BITS).view(np.float64)
+        # Complex numbers sort by their real part first, and a stable sort profits from the order that is there.
+        order = np.argsort(query + 1j * distance, kind="stable")[places_in_runs(query) < self.k]
+        return query[order], point[order], distance[order]
+
+    def _screen(self, asking: np.ndarray, tile: np.ndarray, at_least: np.ndarray, errors: np.ndarray) -> None:
+        is_within = at_least <= self.limit[asking, None]
+        if np.count_nonzero(is_within) > self.k * len(asking):
+            at_most = np.partition(at_least, self.k - 1, axis=1)[:, self.k - 1] + 2 * errors
+            self.limit[asking] = np.minimum(self.limit[asking], at_most)
+            is_within = at_least <= self.limit[asking, None]
+        hits = np.flatnonzero(is_within)
+        row, column = np.divmod(hits, len(tile))
+        self.candidates.append((asking[row], tile[column], at_least.take(hits)))
+
+
+def _choose_cut(points: np.ndarray, min_rows: int) -> tuple[int, float]:
+    """The best cut of a few of the points, or of all if those few allow none."""
+    stride = max(len(points) // max(_ROWS_TO_CHOOSE_A_CUT, 4 * min_rows), 1)
+    axis, cut = _best_cut(points[::stride], min_rows)
+    return (axis, cut) if axis >= 0 or stride == 1 else _best_cut(points, min_rows)
 
 
 def _best_cut(points: np.ndarray, min_rows: int) -> tuple[int, float]:
