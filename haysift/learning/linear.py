@@ -21,8 +21,6 @@ from haysift.operators.oversampling import balanced_weights
 MAX_SCANS = 200
 
 _HINGE_ROUNDINGS = (1.0, 0.2, 0.04, 0.008, 0.0016)
-_SHORTER_STEPS = 0.5 ** np.arange(1, 8)
-_STEP_LENGTHS = np.array([0.0, 1.0, *_SHORTER_STEPS])[:, None]
 _TOLERANCE = 1e-8
 _HINGE_TOLERANCE = 0.05
 _HESSIAN_BYTES_PER_SCAN = 256 << 20
@@ -59,6 +57,12 @@ class _Objective(NamedTuple):
     intercept_ridge: float
     fit_intercept: bool
 
+    @property
+    def step_lengths(self) -> np.ndarray:
+        """Where along a step the loss is measured: start, end, and then shorter. Log loss hardly ever overshoots."""
+        n_halvings = 1 if self.loss == "log_loss" else 7
+        return np.append(0.0, 0.5 ** np.arange(n_halvings + 1))[:, None]
+
 
 class LinearClassifier(Classifier):
     """Common ground of the linear classifiers. ``class_weight`` is "none" or "balanced"."""
@@ -163,10 +167,11 @@ class _Newton:
     def update(self, losses: np.ndarray, exact_loss: float, gradients: np.ndarray, hessian: np.ndarray) -> None:
         """Take the probed step unless it overshot, and choose the next one or finish."""
         self.n_scans += 1
-        points = self.start + _STEP_LENGTHS * self.step
+        lengths = self.objective.step_lengths
+        points = self.start + lengths * self.step
         at_start, at_end, *at_shorter = losses + points**2 @ self.ridge / 2
         if at_end > at_start * (1 + 1e-12):
-            self.step = self.step * _SHORTER_STEPS[np.argmin(at_shorter)]
+            self.step = self.step * lengths[2 + np.argmin(at_shorter)]
             return
         self.start = self.start + self.step
         gradient, next_gradient = gradients + self.ridge * self.start
@@ -223,12 +228,13 @@ def _measure(rows: Block, probe: _Probe) -> tuple:
     design = np.vstack([rows["features"], np.ones(len(labels))])
     at_start, change = np.stack([probe.start, probe.step]) @ design * signs
     at_end = at_start + change
-    losses = _loss(kind, at_start + _STEP_LENGTHS * change, probe.rounding) @ weights
+    losses = _loss(kind, at_start + probe.objective.step_lengths * change, probe.rounding) @ weights
     slope, curvature = _slope_and_curvature(kind, at_end, probe.rounding)
-    next_slope, _ = _slope_and_curvature(kind, at_end, probe.next_rounding)
+    next_slope = _slope_and_curvature(kind, at_end, probe.next_rounding)[0] if kind == "hinge" else slope
+    exact_loss = _loss(kind, at_end, 0.0) @ weights if kind == "hinge" else losses[1]
     gradients = np.stack([slope, next_slope]) * (weights * signs) @ design.T
     design *= np.sqrt(weights * curvature)
-    return losses, weights @ _loss(kind, at_end, 0.0), gradients, design @ design.T
+    return losses, exact_loss, gradients, design @ design.T
 
 
 def _add(parts: list[tuple]) -> tuple:

@@ -3,11 +3,14 @@
 Every operator takes a table with a finite ``score`` and a 0/1 ``label``, and measures each combination of the
 ``groups`` columns on its own, so one job covers every run, fold or merchant. Tied scores enter together.
 
-``cuts`` are the band limits of ``ordering.value_cuts``. They are worked out if left off; pass them when a table with
-similar scores is cheaper to scan than ``scored`` itself.
+A curve is a running total over all distinct scores, worked out band by band. An area depends only on how many
+legitimate rows lie between one fraud score and the next. So while the frauds are few enough to broadcast, the other
+rows are counted where they lie and never shuffled.
+
+``similar`` is a table whose scores are spread like those of ``scored`` but are cheaper to scan. It places the bands.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,35 +20,38 @@ from haysift.functions.rates import RATES, rate
 from haysift.functions.values import partition_by, quoted
 from haysift.operators.ordering import running_totals, value_cuts, with_last_step
 
+MAX_BROADCAST_FRAUDS = 1_000_000
+
 _ESTIMATE_STEPS = 2048
 
-_CLASS_COUNTS = ("count_if(label = 1) AS frauds", "count_if(label = 0) AS legits")
+_CLASS_COUNTS = {"frauds": "count_if(label = 1)", "legits": "count_if(label = 0)"}
+_FLAG_COUNTS = {"tp": "count_if(label = 1 AND prediction = 1)", "fp": "count_if(label = 0 AND prediction = 1)"}
 _EXACT_PRECISION = "frauds_so_far / (frauds_so_far + legits_so_far)"
-_ROC_AUC = "try_divide(sum(legits * (frauds_so_far - frauds / 2)), double(sum(frauds)) * sum(legits)) AS roc_auc"
+_ROC_AUC = "try_divide(sum(legits * (frauds_so_far - frauds / 2)), double(max(frauds_so_far)) * max(legits_so_far))"
 
 
-def ranking_metrics(scored: DataFrame, groups: Sequence[str], cuts: Sequence[float] | None = None) -> DataFrame:
+def ranking_metrics(scored: DataFrame, groups: Sequence[str], similar: DataFrame | None = None) -> DataFrame:
     """Per group: ``n_rows``, ``n_fraud``, ``n_legit``, the exact ``roc_auc`` and the exact ``avg_precision``.
 
     ``roc_auc`` is null without both classes, and ``avg_precision`` is 0 without frauds.
     """
-    return _areas(_steps(scored, groups, cuts), groups, _EXACT_PRECISION)
+    return _areas(_steps_for_areas(scored, groups, _CLASS_COUNTS, similar), groups, _EXACT_PRECISION)
 
 
-def evaluate(scored: DataFrame, groups: Sequence[str], cuts: Sequence[float] | None = None) -> DataFrame:
+def evaluate(scored: DataFrame, groups: Sequence[str], similar: DataFrame | None = None) -> DataFrame:
     """Per group: the ``ranking_metrics`` of the scores, and the confusion counts and ``RATES`` of a ``prediction``."""
-    hits = [F.expr(f"count_if(label = {label} AND prediction = 1) AS {name}") for name, label in (("tp", 1), ("fp", 0))]
-    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("tp", "fp")]
-    areas = _areas(_steps(scored, groups, cuts, carried=hits), groups, _EXACT_PRECISION, *totals)
+    steps = _steps_for_areas(scored, groups, _CLASS_COUNTS | _FLAG_COUNTS, similar)
+    flagged = (F.expr(f"coalesce(max({name}_so_far), 0) AS {name}") for name in _FLAG_COUNTS)
+    areas = _areas(steps, groups, _EXACT_PRECISION, *flagged)
     return areas.selectExpr("*", "n_fraud - tp AS fn", "n_legit - fp AS tn").select("*", *map(rate, RATES))
 
 
-def roc_curve(scored: DataFrame, groups: Sequence[str], cuts: Sequence[float] | None = None) -> DataFrame:
+def roc_curve(scored: DataFrame, groups: Sequence[str], similar: DataFrame | None = None) -> DataFrame:
     """One point per distinct score, numbered from 1 by descending score, after a point 0 that flags nothing."""
     groups_sql = [quoted(name) for name in groups]
     point = "struct(points_so_far AS point_no, score AS cutoff, frauds_so_far AS tp, legits_so_far AS fp)"
     origin = "struct(0L AS point_no, double(NULL) AS cutoff, 0L AS tp, 0L AS fp)"
-    points = _steps(scored, groups, cuts, is_point="true").selectExpr(
+    points = _score_steps(scored, groups, _CLASS_COUNTS | {"points": "max(1)"}, similar).selectExpr(
         *groups_sql,
         "frauds_total",
         "legits_total",
@@ -55,9 +61,9 @@ def roc_curve(scored: DataFrame, groups: Sequence[str], cuts: Sequence[float] |
     return points.selectExpr(*groups_sql, "point_no", "cutoff", "tp", "fp", *rates)
 
 
-def precision_recall_curve(scored: DataFrame, groups: Sequence[str], cuts: Sequence[float] | None = None) -> DataFrame:
+def precision_recall_curve(scored: DataFrame, groups: Sequence[str], similar: DataFrame | None = None) -> DataFrame:
     """One point per distinct score that a fraud has, numbered from 1 by descending score."""
-    steps = _steps(scored, groups, cuts, is_point="frauds > 0").where("frauds > 0")
+    steps = _score_steps(scored, groups, _CLASS_COUNTS | {"points": "max(label)"}, similar).where("frauds > 0")
     return steps.selectExpr(
         *map(quoted, groups),
         "points_so_far AS point_no",
@@ -92,48 +98,59 @@ def estimate_ranking_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFr
     Order is thus lost only within bins that hold about 1/2048 of the frauds, whatever the scale of the scores. That
     keeps ``roc_auc`` within 0.0005 and ``avg_precision`` within 0.004 of the exact values.
     """
-    keyed = scored.select(F.struct(F.lit(0).alias("_all"), *groups).alias("_group"), "score", "label")
     shares = ",".join(repr(step / _ESTIMATE_STEPS) for step in range(_ESTIMATE_STEPS + 1))
     quantiles = f"percentile_approx(score, cast(split('{shares}', ',') AS array<double>), {8 * _ESTIMATE_STEPS})"
-    edges = F.expr(f"array_prepend(array_distinct({quantiles}), double('-inf')) AS edges")
-    grids = materialize(keyed.where("label = 1").groupBy("_group").agg(edges))
-    located = with_last_step(
-        keyed.join(broadcast_if_small(grids, grids.count(), 8 * _ESTIMATE_STEPS), "_group", "left"),
-        "edge_no",
-        _ESTIMATE_STEPS + 2,
-        lambda step: f"get(edges, {step}) <= score",
-    )
-    bin_no = F.expr("2 * edge_no + if(get(edges, edge_no) = score, 0, 1) AS bin_no")
-    bins = located.groupBy("_group", bin_no).agg(*map(F.expr, _CLASS_COUNTS))
-    from_the_top = "OVER (PARTITION BY _group ORDER BY bin_no DESC ROWS UNBOUNDED PRECEDING)"
-    steps = bins.selectExpr(
-        "_group.*",
-        "frauds",
-        "legits",
-        f"sum(frauds) {from_the_top} AS frauds_so_far",
-        f"sum(legits) {from_the_top} AS legits_so_far",
-        # Between two quantiles, the typical fraud scores above half of the other rows in its bin.
-        "bin_no % 2 * (frauds - 1) / 2 AS frauds_behind",
-        "bin_no % 2 * legits / 2 AS legits_behind",
-    )
-    caught = "frauds_so_far - frauds_behind"
-    return _areas(steps, groups, f"({caught}) / ({caught} + legits_so_far - legits_behind)")
+    edges = materialize(_fraud_edges(scored, groups, f"array_distinct({quantiles})"))
+    edges = broadcast_if_small(edges, edges.count(), 8 * _ESTIMATE_STEPS)
+    steps = _binned_steps(scored, groups, _CLASS_COUNTS, edges, _ESTIMATE_STEPS + 1)
+    # Between two quantiles, the typical fraud scores above half of the other rows in its bin.
+    caught = "frauds_so_far - bin_no % 2 * (frauds - 1) / 2"
+    return _areas(steps, groups, f"({caught}) / ({caught} + legits_so_far - bin_no % 2 * legits / 2)")
+
+
+def _steps_for_areas(
+    scored: DataFrame, groups: Sequence[str], counts: Mapping[str, str], similar: DataFrame | None
+) -> DataFrame:
+    n_frauds = scored.where("label = 1").count()
+    if n_frauds > MAX_BROADCAST_FRAUDS:
+        return _score_steps(scored, groups, counts, similar)
+    edges = F.broadcast(_fraud_edges(scored, groups, "sort_array(collect_set(score + 0D))"))
+    return _binned_steps(scored, groups, counts, edges, n_frauds)
+
 
+def _score_steps(
+    scored: DataFrame, groups: Sequence[str], counts: Mapping[str, str], similar: DataFrame | None
+) -> DataFrame:
+    """The ``counts`` per distinct score, with running totals from the highest score down."""
+    steps = scored.groupBy(*groups, F.expr("score + 0D AS score")).agg(*_named(counts))
+    cuts = value_cuts(scored if similar is None else similar, "score")
+    return running_totals(steps, groups, "score", list(counts), cuts, descending=True)
+
+
+def _fraud_edges(scored: DataFrame, groups: Sequence[str], ascending_scores: str) -> DataFrame:
+    edges = F.expr(f"array_prepend({ascending_scores}, double('-inf')) AS edges")
+    return scored.where("label = 1").groupBy(_group_key(groups)).agg(edges)
 
-def _steps(
-    scored: DataFrame,
-    groups: Sequence[str],
-    cuts: Sequence[float] | None,
-    is_point: str | None = None,
-    carried: Sequence[Column] = (),
+
+def _binned_steps(
+    scored: DataFrame, groups: Sequence[str], counts: Mapping[str, str], edges: DataFrame, most_edges: int
 ) -> DataFrame:
-    """Class counts per distinct score, with running totals from the highest score down."""
-    counts = scored.groupBy(*groups, F.expr("score + 0D AS score")).agg(*map(F.expr, _CLASS_COUNTS), *carried)
-    amounts = ["frauds", "legits"]
-    if is_point:
-        counts = counts.withColumn("points", F.expr(f"int({is_point})"))
-        amounts.append("points")
-    return running_totals(counts, groups, "score", amounts, cuts or value_cuts(scored, "score"), descending=True)
+    """The ``counts`` with running totals per bin. Even bins hold the scores at an edge, odd ones those just above."""
+    keyed = scored.select("*", _group_key(groups)).join(edges, "_group", "left")
+    located = with_last_step(keyed, "edge_no", most_edges + 1, lambda step: f"get(edges, {step}) <= score")
+    bin_no = F.expr("2 * edge_no + if(get(edges, edge_no) = score, 0, 1) AS bin_no")
+    from_the_top = f"OVER ({partition_by(groups)} ORDER BY bin_no DESC ROWS UNBOUNDED PRECEDING)"
+    running = (f"sum({name}) {from_the_top} AS {name}_so_far" for name in counts)
+    return located.groupBy(*groups, bin_no).agg(*_named(counts)).selectExpr("*", *running)
+
+
+def _group_key(groups: Sequence[str]) -> Column:
+    """One struct as the key lets null groups match, and works without any groups."""
+    return F.struct(F.lit(0).alias("_all"), *groups).alias("_group")
+
+
+def _named(aggregates: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
 
 
 def _areas(steps: DataFrame, groups: Sequence[str], precision: str, *further: Column) -> DataFrame:
@@ -141,7 +158,7 @@ def _areas(steps: DataFrame, groups: Sequence[str], precision: str, *further: Co
         F.expr("coalesce(sum(frauds + legits), 0) AS n_rows"),
         F.expr("coalesce(sum(frauds), 0) AS n_fraud"),
         F.expr("coalesce(sum(legits), 0) AS n_legit"),
-        F.expr(_ROC_AUC),
+        F.expr(f"{_ROC_AUC} AS roc_auc"),
         F.expr(f"coalesce(try_divide(sum(frauds * ({precision})), sum(frauds)), 0D) AS avg_precision"),
         *further,
     )

@@ -12,7 +12,6 @@ from haysift.functions.rates import RATES, confusion_cells, default_prediction,
 from haysift.functions.values import finite_or_null
 from haysift.operators import ranking
 from haysift.operators.cutoffs import best_cutoffs, sweep_cutoffs
-from haysift.operators.ordering import value_cuts
 from haysift.plans.inputs import measurable_scores
 from haysift.sources.tables import PAYMENT_CATEGORY, read_table
 
@@ -45,7 +44,7 @@ def errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of each run's exact ROC curve."""
-    return ranking.roc_curve(_scores(spark, data_dir), ["run_id"], _cuts(spark, data_dir))
+    return ranking.roc_curve(_scores(spark, data_dir), ["run_id"], _log(spark, data_dir))
 
 
 def chart_roc_points(spark: SparkSession, data_dir: str, max_points: int = 1000) -> DataFrame:
@@ -55,7 +54,7 @@ def chart_roc_points(spark: SparkSession, data_dir: str, max_points: int = 1000)
 
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the steps of each run's precision-recall curve."""
-    return ranking.precision_recall_curve(_scores(spark, data_dir), ["run_id"], _cuts(spark, data_dir))
+    return ranking.precision_recall_curve(_scores(spark, data_dir), ["run_id"], _log(spark, data_dir))
 
 
 def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def average_precision_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each run ranks fraud within every merchant, from the dominant one to the long tail."""
     scores = _scores(spark, data_dir, "merchant_id").where("merchant_id IS NOT NULL")
-    metrics = ranking.ranking_metrics(scores, ["run_id", "merchant_id"], _cuts(spark, data_dir))
+    metrics = ranking.ranking_metrics(scores, ["run_id", "merchant_id"], _log(spark, data_dir))
     return metrics.select("run_id", "merchant_id", "n_rows", "n_fraud", "roc_auc", "avg_precision")
 
 
@@ -82,7 +81,7 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each run to its mean ROC AUC, average precision and F1 over its folds."""
-    folds = ranking.evaluate(_predictions(spark, data_dir, "fold"), ["run_id", "fold"], _cuts(spark, data_dir))
+    folds = ranking.evaluate(_predictions(spark, data_dir, "fold"), ["run_id", "fold"], _log(spark, data_dir))
     runs = read_table(spark, data_dir, "model_runs").select("run_id")
     return (
         runs.join(folds, "run_id", "left")
@@ -131,8 +130,12 @@ def with_default_prediction(scores: DataFrame, runs: DataFrame) -> DataFrame:
     return scores.join(runs.select("run_id", "is_margin"), "run_id").withColumn("prediction", prediction)
 
 
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "score_log")
+
+
 def _scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return measurable_scores(read_table(spark, data_dir, "score_log"), *columns).distinct()
+    return measurable_scores(_log(spark, data_dir), *columns).distinct()
 
 
 def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +147,9 @@ def _predictions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return with_default_prediction(_scores(spark, data_dir, *columns), read_table(spark, data_dir, "model_runs"))
 
 
-def _cuts(spark: SparkSession, data_dir: str) -> list[float]:
-    """Band limits from the raw log, which takes a scan of one column and no shuffle."""
-    return value_cuts(read_table(spark, data_dir, "score_log"), "score")
-
-
 def _ranking_metrics(spark: SparkSession, data_dir: str, *within_run: str) -> DataFrame:
     scores = _scores(spark, data_dir, *within_run)
-    return ranking.ranking_metrics(scores, ["run_id", *within_run], _cuts(spark, data_dir))
+    return ranking.ranking_metrics(scores, ["run_id", *within_run], _log(spark, data_dir))
 
 
 def _finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,13 @@ def hard_scores():
     return pd.concat(pd.DataFrame({"run": run, "label": own, "score": scores}) for run, (own, scores) in shapes.items())
 
 
-def test_small_cases_worked_out_by_hand(table):
+@pytest.fixture(params=["frauds_broadcast", "scores_banded"])
+def either_way(request, monkeypatch):
+    if request.param == "scores_banded":
+        monkeypatch.setattr(ranking, "MAX_BROADCAST_FRAUDS", 0)
+
+
+def test_small_cases_worked_out_by_hand(table, either_way):
     cases = {
         "plain": ([0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8]),
         "tied": ([1, 0, 1, 0, 0], [0.9, 0.9, 0.5, 0.5, 0.1]),
@@ -61,7 +67,7 @@ def test_rates_of_a_known_confusion_matrix_at_any_size(table, scale):
     )
 
 
-def test_exact_and_estimated_areas_match_brute_force(spark, hard_scores):
+def test_exact_and_estimated_areas_match_brute_force(spark, hard_scores, either_way):
     scored = spark.createDataFrame(hard_scores)
     expected = [
         (run, len(own), own.label.sum(), (1 - own.label).sum())
@@ -73,7 +79,7 @@ def test_exact_and_estimated_areas_match_brute_force(spark, hard_scores):
     assert_same_rows(ranking.estimate_ranking_metrics(scored, ["run"]).collect(), expected, tolerance=0.0005)
 
 
-def test_a_single_model_needs_no_groups(table):
+def test_a_single_model_needs_no_groups(table, either_way):
     scored = table([(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)], "label int, score double")
 
     for measure in (ranking.ranking_metrics, ranking.estimate_ranking_metrics):
