@@ -1 +1,6 @@
-"""Classifiers for a rare class, and the means to compare, tune and keep them."""
+"""Training, choosing and keeping classifiers for a rare class.
+
+Start with ``pipeline.Recipe`` to fit one model, and with ``selection`` to compare, search and tune. A table's columns
+get their roles from ``features.FeatureSpec``. The classifiers are in ``linear``, ``vote``, ``trees`` and ``mllib``.
+Underneath, ``training`` prepares the rows of all folds at once, and ``blocks`` runs the scans that the fits share.
+"""

@@ -1,4 +1,4 @@
-"""Choose among recipes and cut-offs by stratified cross-validation, and judge the choice on a holdout.
+"""Choose among recipes and cut-offs by stratified cross-validation, and measure the choice on a holdout.
 
 These functions scan their input a few times, so checkpoint a table first if it is costly to compute.
 """

@@ -38,7 +38,7 @@ _HIGHEST_ID = 2**63 - 1
 
 @dataclass(frozen=True)
 class Split:
-    """Which parts of a table a model learns from, and the part on which it is judged, if any."""
+    """Which parts of a table a model learns from, and the part on which it is measured, if any."""
 
     train_on: tuple[int, ...]
     held_out: int | None = None

@@ -8,21 +8,21 @@ Every few trees the rows' margins are cached with the blocks; newer trees travel
 made from the checkpointed blocks and all trees so far, so lineage stays short and a lost part is simply made again.
 """
 
-import heapq
 import math
 import random
 from abc import abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from haysift.learning import histograms
-from haysift.learning.base import Classifier, CompactModel, sigmoid, softplus
-from haysift.learning.binning import bin_samples, to_bins
+from haysift.learning.base import Classifier, sigmoid, softplus
 from haysift.learning.blocks import Block, Blocks, Sample
 from haysift.learning.training import TrainingData
+from haysift.learning.trees import histograms
+from haysift.learning.trees.binning import bin_samples
+from haysift.learning.trees.boosted_trees import BoostedTrees, BoostingRules, Cut, GrowingTree, Tree, TreeSum, leaves_of
 
 TREES_PER_REFRESH = 20
 
@@ -32,70 +32,6 @@ _SET_ASIDE_ONE_IN = 10
 _PATIENCE = 10
 _MIN_IMPROVEMENT = 1e-7
 
-# A tree is a list of cuts (leaf, feature, bin) and a list of leaf values. All rows start in leaf 0, and the n-th cut
-# moves those of its leaf that lie above its bin to a new leaf n.
-Cut = tuple[int, int, int]
-Tree = tuple[list[Cut], list[float]]
-
-
-@dataclass(frozen=True, eq=False)
-class TreeSum:
-    """The ``cuts`` and leaf ``values`` of some trees end to end, and the number of cuts of each."""
-
-    n_cuts: np.ndarray
-    cuts: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, trees: Sequence[Tree]) -> "TreeSum":
-        """The given trees as arrays."""
-        return cls(
-            np.array([len(cuts) for cuts, _ in trees], np.int32),
-            np.array([cut for cuts, _ in trees for cut in cuts], np.int32).reshape(-1, 3),
-            np.array([value for _, values in trees for value in values]),
-        )
-
-    def add_to(self, margins: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """Add each tree's value for each row to ``margins``, and return those."""
-        first_cut = 0
-        for tree_no, n_cuts in enumerate(self.n_cuts.tolist()):
-            margins += self.values[first_cut + tree_no :].take(_leaves(bins, self.cuts[first_cut : first_cut + n_cuts]))
-            first_cut += n_cuts
-        return margins
-
-
-@dataclass(frozen=True, eq=False)
-class BoostedTrees(CompactModel):
-    """The margin is the ``prior`` plus the ``trees``, and the probability is the sigmoid of ``scale * margin``."""
-
-    edges: np.ndarray
-    trees: TreeSum
-    prior: float
-    scale: float
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        margins = self.trees.add_to(np.full(len(features), self.prior), to_bins(features.T, self.edges))
-        return sigmoid(self.scale * margins)
-
-    @property
-    def n_bytes(self) -> int:
-        return self.edges.nbytes + self.trees.cuts.nbytes + self.trees.values.nbytes
-
-
-class _Rules(NamedTuple):
-    """Everything but the number of trees, so that models which differ only in that are grown once."""
-
-    loss: str
-    learning_rate: float
-    criterion: str
-    n_tried: int
-    max_depth: float
-    max_leaves: float
-    min_leaf_rows: int
-    stops_early: bool
-    overlap: int
-
-
 class BoostingClassifier(Classifier):
     """Common ground of the boosted classifiers."""
 
@@ -103,7 +39,7 @@ class BoostingClassifier(Classifier):
     scans_often = True
 
     @abstractmethod
-    def _rules(self, n_rows: int, n_features: int) -> _Rules: ...
+    def _rules(self, n_rows: int, n_features: int) -> BoostingRules: ...
 
     @staticmethod
     def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "BoostingClassifier"]]) -> list[BoostedTrees]:
@@ -139,10 +75,18 @@ class GradientBoosting(BoostingClassifier):
         )
         self._require_positive("n_trees", "learning_rate", "max_depth", "overlap")
 
-    def _rules(self, n_rows: int, n_features: int) -> _Rules:
-        n_tried = histograms.features_per_split(self.split_features, n_features)
-        shape = {"max_depth": self.max_depth, "max_leaves": math.inf, "min_leaf_rows": 1, "overlap": self.overlap}
-        return _Rules(self.loss, self.learning_rate, "squared_error", n_tried, stops_early=False, **shape)
+    def _rules(self, n_rows: int, n_features: int) -> BoostingRules:
+        return BoostingRules(
+            loss=self.loss,
+            learning_rate=self.learning_rate,
+            criterion="squared_error",
+            n_tried=histograms.features_per_split(self.split_features, n_features),
+            max_depth=self.max_depth,
+            max_leaves=math.inf,
+            min_leaf_rows=1,
+            stops_early=False,
+            overlap=self.overlap,
+        )
 
 
 @dataclass(frozen=True)
@@ -163,76 +107,25 @@ class HistogramBoosting(BoostingClassifier):
     def __post_init__(self):
         self._require_positive("n_trees", "learning_rate", "max_leaves", "max_depth", "min_leaf_rows", "overlap")
 
-    def _rules(self, n_rows: int, n_features: int) -> _Rules:
-        stops_early = n_rows > _EARLY_STOPPING_ROWS if self.early_stopping is None else self.early_stopping
-        shape = self.max_depth or math.inf, self.max_leaves, self.min_leaf_rows
-        return _Rules("log_loss", self.learning_rate, "newton", n_features, *shape, stops_early, self.overlap)
-
-
-@dataclass(slots=True)
-class _Node:
-    depth: int
-    is_open: bool
-    gradient: float = 0.0
-    curvature: float = 0.0
-    gain: float = 0.0
-    feature: int = 0
-    cut: int = 0
-    children: list["_Node"] = field(default_factory=list)
-
-
-class _GrowingTree:
-    """Grows level by level, yet ends up with the splits that best-first growth would choose.
-
-    After each level the budget of leaves is dealt afresh among the splits known so far. Newly found splits can only
-    displace others, so a node that misses out now will never be needed, and only the others' children are measured.
-    """
-
-    def __init__(self, rules: _Rules, draws: random.Random):
-        self.rules, self.draws, self.root = rules, draws, _Node(0, True)
-        self._lay_out()
-
-    def set_leaf_sums(self, sums: np.ndarray) -> None:
-        for leaf, (gradient, curvature) in zip(self.leaves, sums.T.tolist()):
-            leaf.gradient, leaf.curvature = gradient, curvature
-        for node in reversed(self.inner):
-            left, right = node.children
-            node.gradient, node.curvature = left.gradient + right.gradient, left.curvature + right.curvature
-
-    def split_open_leaves(self, splits: Iterable[tuple]) -> None:
-        for leaf_no, (feature, cut, gain, *sides) in zip(self.open, splits):
-            node = self.leaves[leaf_no]
-            node.is_open, node.feature, node.cut, node.gain = False, feature, cut, gain
-            if gain > 0:
-                node.children = [self._child(node.depth + 1, *sums) for sums in sides]
-        self._lay_out()
-
-    def finished(self) -> Tree:
-        return self.cuts, [self.rules.learning_rate * leaf.gradient / max(leaf.curvature, 1e-9) for leaf in self.leaves]
-
-    def _child(self, depth: int, negatives: float, positives: float, gradient: float, curvature: float) -> _Node:
-        is_mixed, is_large = min(negatives, positives) > 0, negatives + positives >= 2 * self.rules.min_leaf_rows
-        return _Node(depth, is_mixed and is_large and depth < self.rules.max_depth, gradient, curvature)
-
-    def _lay_out(self) -> None:
-        self.leaves, self.inner, self.cuts = [self.root], [], []
-        waiting = [(0.0, 0)] if self.root.children else []
-        while waiting and len(self.leaves) < self.rules.max_leaves:
-            _, leaf_no = heapq.heappop(waiting)
-            node = self.leaves[leaf_no]
-            self.inner.append(node)
-            self.cuts.append((leaf_no, node.feature, node.cut))
-            self.leaves[leaf_no] = node.children[0]
-            self.leaves.append(node.children[1])
-            for child_no in (leaf_no, len(self.cuts)):
-                if self.leaves[child_no].children:
-                    heapq.heappush(waiting, (-self.leaves[child_no].gain, child_no))
-        self.open = [leaf_no for leaf_no, leaf in enumerate(self.leaves) if leaf.is_open]
+    def _rules(self, n_rows: int, n_features: int) -> BoostingRules:
+        return BoostingRules(
+            loss="log_loss",
+            learning_rate=self.learning_rate,
+            criterion="newton",
+            n_tried=n_features,
+            max_depth=self.max_depth or math.inf,
+            max_leaves=self.max_leaves,
+            min_leaf_rows=self.min_leaf_rows,
+            stops_early=n_rows > _EARLY_STOPPING_ROWS if self.early_stopping is None else self.early_stopping,
+            overlap=self.overlap,
+        )
 
 
 class _Request(NamedTuple):
+    """Asks for the histograms of the ``growing`` trees, each given by its cuts and its open leaves."""
+
     sample: Sample
-    rules: _Rules
+    rules: BoostingRules
     key: int
     prior: float
     new_trees: TreeSum
@@ -243,17 +136,18 @@ class _Request(NamedTuple):
 class _Booster:
     """The state of one fit between scans."""
 
-    def __init__(self, sample: Sample, rules: _Rules, n_trees: int, n_features: int, seed: int):
+    def __init__(self, sample: Sample, rules: BoostingRules, n_trees: int, n_features: int, seed: int):
         self.sample, self.rules, self.n_trees, self.n_features, self.seed = sample, rules, n_trees, n_features, seed
         self.scale = 2.0 if rules.loss == "exponential" else 1.0
         self.prior = math.log(sample.class_rows[1] / sample.class_rows[0]) / self.scale
         self.trees: list[Tree] = []
-        self.growing: list[_GrowingTree] = []
+        self.growing: list[GrowingTree] = []
         self.n_cached = 0
         self.losses: list[float] = []
         self._plant()
 
     def request(self, key: int) -> _Request:
+        """What the next scan has to measure."""
         features, n_tried = range(self.n_features), self.rules.n_tried
         draws_of_nodes = [tree.draws for tree in self.growing for _ in tree.open]
         tried = np.full((len(draws_of_nodes), self.n_features), -1, np.int16)
@@ -267,6 +161,7 @@ class _Booster:
         return _Request(self.sample, self.rules, key, self.prior, new_trees, growing, tried)
 
     def update(self, splits: list[tuple], leaf_sums: np.ndarray, set_aside_loss: float) -> None:
+        """Deepen every growing tree by a level, finish the oldest if it has no open leaf, and plant the next."""
         if self.rules.stops_early and self._has_stalled(set_aside_loss):
             self.growing = []
             return
@@ -279,12 +174,13 @@ class _Booster:
         self._plant()
 
     def model(self, n_trees: int, edges: np.ndarray) -> BoostedTrees:
+        """The model made of the first ``n_trees`` trees."""
         return BoostedTrees(edges, TreeSum.of(self.trees[:n_trees]), self.prior, self.scale)
 
     def _plant(self) -> None:
         tree_no = len(self.trees) + len(self.growing)
         if tree_no < self.n_trees and len(self.growing) < self.rules.overlap:
-            self.growing.append(_GrowingTree(self.rules, random.Random(f"{self.seed}:{tree_no}")))
+            self.growing.append(GrowingTree(self.rules, random.Random(f"{self.seed}:{tree_no}")))
 
     def _has_stalled(self, loss: float) -> bool:
         self.losses[len(self.trees) :] = [loss]
@@ -293,6 +189,8 @@ class _Booster:
 
 
 def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> None:
+    """Scan until no booster has a tree left to grow."""
+
     def histogram_bytes(request: _Request) -> int:
         return node_bytes * (len(request.tried) + 1)
 
@@ -327,17 +225,6 @@ def _with_margins(binned: Blocks, boosters: dict[int, _Booster]) -> Blocks:
     return binned.derive(with_margins)
 
 
-def _leaves(bins: np.ndarray, cuts: Sequence[Cut] | np.ndarray) -> np.ndarray:
-    leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(cuts) + 1))
-    from_leaves, features, thresholds = np.array(cuts, np.intp).reshape(-1, 3).T
-    is_above = bins[features] > thresholds.astype(np.uint8)[:, None]
-    to_leaves = is_above.view(np.uint8) * np.arange(1, len(cuts) + 1, dtype=leaves.dtype)[:, None]
-    for from_leaf, to_leaf in zip(from_leaves.astype(leaves.dtype), to_leaves):
-        to_leaf *= (leaves == from_leaf).view(np.uint8)
-        np.maximum(leaves, to_leaf, out=leaves)
-    return leaves
-
-
 def _completed(block: Block) -> Block:
     """Note how the block's bins are used, and how many copies of which rows early stopping would set aside."""
     n_aside = np.diff(block["copies"].cumsum(dtype=np.int64) // _SET_ASIDE_ONE_IN, prepend=0)
@@ -373,7 +260,7 @@ def _measure(block: Block, request: _Request) -> tuple[histograms.Packed, np.nda
     for cuts, open_leaves in request.growing:
         node_of_leaf = np.full(len(cuts) + 1, -1)
         node_of_leaf[open_leaves] = range(n_open, n_open + len(open_leaves))
-        trees.append((_leaves(bins, cuts), node_of_leaf))
+        trees.append((leaves_of(bins, cuts), node_of_leaf))
         n_open += len(open_leaves)
     pieces = histograms.measure_together(bins, block["shapes"], trees, request.tried, sums) if n_open else ()
     oldest_leaves, oldest_nodes = trees[0]

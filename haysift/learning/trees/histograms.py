@@ -51,22 +51,24 @@ def features_per_split(rule: str, n_features: int) -> int:
 def measure_bagged(
     bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, nodes: np.ndarray, tried: np.ndarray, amounts: np.ndarray
 ) -> Iterator[Histogram]:
-    """In pieces, a forest's histogram of ``rows`` that each lie in one of ``nodes``, with a count and a weight."""
+    """In pieces, a forest's histogram of ``rows`` that each lie in one of ``nodes``, with a count and a weight.
+
+    A node's unused places in ``tried`` must come last.
+    """
     flat, labels = bins.ravel(), labels.take(rows)
     for place, features in enumerate(tried.T):
-        own_rows, own_nodes, own_labels, own_amounts = rows, nodes, labels, amounts
-        if features.min() < 0:
-            kept = np.flatnonzero((features >= 0).take(nodes))
-            own_rows, own_nodes, own_labels, own_amounts = (it.take(kept, -1) for it in (rows, nodes, labels, amounts))
-        if not len(own_rows):
-            continue
-        lowest = own_nodes.min()
-        size = (own_nodes.max() + 1 - lowest) * _BINS
-        keys = (own_nodes - lowest) * _BINS
-        keys += flat.take((features.astype(np.intp) * bins.shape[1]).take(own_nodes) + own_rows)
+        if features.min() < 0 and not (is_used := (features >= 0).take(nodes)).all():
+            kept = np.flatnonzero(is_used)
+            rows, nodes, labels, amounts = (values.take(kept, axis=-1) for values in (rows, nodes, labels, amounts))
+        if not len(rows):
+            return
+        lowest = nodes.min()
+        size = (nodes.max() + 1 - lowest) * _BINS
+        keys = (nodes - lowest) * _BINS
+        keys += flat.take((features.astype(np.intp) * bins.shape[1]).take(nodes) + rows)
         cells, keys = (np.arange(size), keys) if size <= 2 * len(keys) else _distinct(keys)
-        keys += own_labels * np.intp(len(cells))
-        sums = np.stack([np.bincount(keys, values, 2 * len(cells)) for values in own_amounts]).reshape(4, -1)
+        keys += labels * np.intp(len(cells))
+        sums = np.stack([np.bincount(keys, values, 2 * len(cells)) for values in amounts]).reshape(4, -1)
         occupied = np.flatnonzero(sums[0] + sums[1] > 0)
         yield cells.take(occupied) + (place * len(tried) + lowest) * _BINS, sums.take(occupied, axis=1)
 

@@ -8,12 +8,12 @@ from haysift.errors import DataError
 from haysift.functions.rates import CONFUSION_CELLS
 from haysift.learning import selection
 from haysift.learning.base import Classifier
-from haysift.learning.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.features import FeatureSpec
-from haysift.learning.forest import RandomForest
 from haysift.learning.linear import LinearClassifier, LinearSvm, Logistic, PenalisedLinear
 from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.learning.scorecards import score_with_models
+from haysift.learning.trees.boosting import GradientBoosting, HistogramBoosting
+from haysift.learning.trees.forest import RandomForest
 from haysift.operators.ranking import evaluate
 from haysift.operators.sampling import stratified_split
 from haysift.outputs import current_output, publishing

@@ -25,6 +25,10 @@ def published(spark, output_dir, name):
     return f"{current_output(spark, str(output_dir))}/{name}"
 
 
+def read_published(spark, output_dir, name):
+    return spark.read.parquet(published(spark, output_dir, name))
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same rows in any order. Floats may differ by rounding, but NaN, null and the infinities must match."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -8,12 +8,12 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
-from haysift.learning.boosting import GradientBoosting, HistogramBoosting
-from haysift.learning.forest import RandomForest
 from haysift.learning.linear import LinearSvm, Logistic, PenalisedLinear
 from haysift.learning.mllib import Mllib
 from haysift.learning.pipeline import Experiment, Recipe, TrainedPipeline, Trial
 from haysift.learning.training import PART, Split
+from haysift.learning.trees.boosting import GradientBoosting, HistogramBoosting
+from haysift.learning.trees.forest import RandomForest
 from haysift.learning.vote import NeighbourVote
 from tests.helpers import labelled_frame, nearest, roc_auc, scores_of, standardised
 

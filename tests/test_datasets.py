@@ -8,7 +8,7 @@ from haysift.sources.csv_folders import read_csv
 from haysift.sources.generated import FRAUDULENT, LEGITIMATE, generate_payments
 from haysift.sources.layouts import PAYMENT_CSV
 from haysift.sources.tables import PAYMENT_COLUMNS, read_all_payments
-from tests.helpers import PAYMENT_HEADER, assert_same_rows, published, rows_of
+from tests.helpers import PAYMENT_HEADER, assert_same_rows, published, read_published, rows_of
 
 
 def assert_shares(values, expected):
@@ -48,9 +48,9 @@ def test_a_created_dataset_is_repeatable_written_and_summarised(spark, tmp_path)
         written = read_csv(spark, published(spark, tmp_path, subset))
         assert ",".join(written.columns) == PAYMENT_HEADER
         assert_same_rows(written.collect(), payments.where(f"subset = '{subset}'").select(*PAYMENT_COLUMNS).collect())
-    summary = {row.subset: row for row in spark.read.parquet(published(spark, tmp_path, "summary")).collect()}
+    summary = {row.subset: row for row in read_published(spark, tmp_path, "summary").collect()}
     assert (summary["train"].n_rows, summary["test"].n_rows, summary["all"].n_fraud) == (801, 200, 100)
-    assert sum(row.share for row in spark.read.parquet(published(spark, tmp_path, "fraud_categories")).collect()) == pytest.approx(1)
+    assert sum(row.share for row in read_published(spark, tmp_path, "fraud_categories").collect()) == pytest.approx(1)
 
 
 def test_an_export_round_trips_and_replaces_the_one_before(spark, tiny_dir, awkward_dir, tmp_path):

@@ -14,7 +14,16 @@ from haysift.sources.deliveries import LINES_PER_PIECE, accepted_records, quaran
 from haysift.sources.record_table import RecordTable
 from haysift.sources.tables import CARD_COLUMNS
 from haysift.statements import statement
-from tests.helpers import CARD_HEADER, PAYMENT_HEADER, assert_same_rows, card_line, published, rows_of, run_sql, zipped
+from tests.helpers import (
+    CARD_HEADER,
+    PAYMENT_HEADER,
+    assert_same_rows,
+    card_line,
+    read_published,
+    rows_of,
+    run_sql,
+    zipped,
+)
 
 FILES = "file_id bigint, file_role string, csv_text string"
 ARCHIVES = "archive_id bigint, zip_bytes binary"
@@ -106,10 +115,10 @@ def test_files_load_from_a_folder_and_a_rerun_leaves_the_same_tables(spark, tmp_
 
     for _ in range(2):
         ingestion.load_payment_files(spark, "", output, from_folder=str(inbox))
-    by_role = {role: spark.read.parquet(published(spark, output, f"payments/file_role={role}")) for role in ("train", "test")}
+    by_role = {role: read_published(spark, output, f"payments/file_role={role}") for role in ("train", "test")}
     assert rows_of(by_role["train"].drop("file_id")) == [(2, 1.5, 2, 3, "café", 0)]
     assert rows_of(by_role["test"].drop("file_id")) == [(2, 2.5, 4, 5, "online", 1)]
-    assert rows_of(spark.read.parquet(published(spark, output, "quarantine")).drop("file_id")) == [(3, "wrong_field_count", "bad")]
+    assert rows_of(read_published(spark, output, "quarantine").drop("file_id")) == [(3, "wrong_field_count", "bad")]
 
     cards = ingestion.load_card_archives(spark, "", from_folder=str(inbox))
     assert rows_of(cards.select("line_no", "time_s", "n_copies")) == [(2, 7.0, 2)]
@@ -130,9 +139,9 @@ def test_archive_jobs_agree_with_the_standard_library(spark, awkward_dir, tmp_pa
     assert report["Amount"][1:3] == (len(lines), len(lines) - len(firsts))
     assert report["Amount"].n_fraud == sum(record[30] == 1 for record in firsts)
     assert report["Amount"].q2 == pytest.approx((amounts[len(amounts) // 2] + amounts[~(len(amounts) // 2)]) / 2)
-    preview = spark.read.parquet(published(spark, tmp_path, "first_rows")).select("archive_id", "line_no")
+    preview = read_published(spark, tmp_path, "first_rows").select("archive_id", "line_no")
     assert sorted(rows_of(preview)) == [line[:2] for line in lines[:5]]
-    assert spark.read.parquet(published(spark, tmp_path, "column_types")).count() == len(CARD_COLUMNS)
+    assert read_published(spark, tmp_path, "column_types").count() == len(CARD_COLUMNS)
 
 
 def test_merging_inserts_each_unseen_record_once(spark, awkward_dir, tmp_path):

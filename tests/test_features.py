@@ -7,7 +7,7 @@ from haysift.errors import TooLargeError
 from haysift.learning import storage
 from haysift.learning.features import MAX_LEVELS, FeatureSummary, OneHot, Scaler
 from haysift.plans import preparation
-from tests.helpers import assert_same_rows, payment_examples, published, rows_of
+from tests.helpers import assert_same_rows, payment_examples, published, read_published, rows_of
 
 
 def test_one_hot_columns_are_sorted_and_frozen_at_fit_time(table):
@@ -63,7 +63,7 @@ def test_the_fitted_preparation_is_kept_for_later_data(spark, awkward_dir, tmp_p
 def test_every_card_is_either_kept_for_training_or_quarantined(spark, awkward_dir, tmp_path):
     verdicts = preparation.validated_feature_vectors(spark, awkward_dir, str(tmp_path))
 
-    training, quarantine = (spark.read.parquet(published(spark, tmp_path, name)) for name in ("training", "quarantine"))
+    training, quarantine = (read_published(spark, tmp_path, name) for name in ("training", "quarantine"))
 
     written = training.unionByName(quarantine, allowMissingColumns=True).select(*verdicts.columns)
     assert_same_rows(written.collect(), verdicts.collect())

@@ -5,13 +5,22 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from haysift.learning.boosting import GradientBoosting, HistogramBoosting
-from haysift.learning.forest import RandomForest
 from haysift.learning.pipeline import Recipe, TrainedPipeline
+from haysift.learning.trees.boosting import GradientBoosting, HistogramBoosting
+from haysift.learning.trees.forest import RandomForest
 from haysift.plans import models, studies, tuning
 from haysift.sources.tables import table_path
 from haysift.statements import statement
-from tests.helpers import assert_same_rows, card_examples, payment_examples, published, roc_auc, run_sql, standardised
+from tests.helpers import (
+    assert_same_rows,
+    card_examples,
+    payment_examples,
+    published,
+    read_published,
+    roc_auc,
+    run_sql,
+    standardised,
+)
 
 
 @pytest.fixture
@@ -100,6 +109,6 @@ def test_a_study_goes_from_the_deliveries_to_a_kept_model(spark, small_dir, tmp_
     }
     assert min(row.roc_auc for row in report.values()) > 0.7 and {row.cutoff for row in report.values()} == {None}
     assert (default.cutoff, tuned.cutoff) == (0.5, TrainedPipeline.load(spark, published(spark, tmp_path, "model")).cutoff)
-    assert spark.read.parquet(published(spark, tmp_path, "best_settings")).count() == len(families)
+    assert read_published(spark, tmp_path, "best_settings").count() == len(families)
     for table in ("quarantine", "class_counts", "roc_points", "holdout_metrics"):
-        assert not spark.read.parquet(published(spark, tmp_path, table)).isEmpty()
+        assert not read_published(spark, tmp_path, table).isEmpty()

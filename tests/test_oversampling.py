@@ -6,7 +6,7 @@ import pytest
 from haysift.errors import DataError, TooFewRowsError
 from haysift.operators.oversampling import Smote, balanced_weights, oversample, resampled_counts
 from haysift.plans import preparation
-from tests.helpers import card_examples, nearest, payment_examples, published, rows_of, standardised
+from tests.helpers import card_examples, nearest, payment_examples, read_published, rows_of, standardised
 
 EXAMPLES = "row_id bigint, label int, features array<double>"
 
@@ -67,7 +67,7 @@ def test_the_jobs_balance_the_classes_and_keep_the_originals(spark, awkward_dir,
     assert originals == {id: (label, own.tolist(), None) for id, own, label in zip(ids, features, labels)}
     assert Counter(row.is_fraud for row in rows) == {0: n_legit, 1: n_legit}
     assert_interpolated([row for row in rows if row.is_synthetic], ids[labels == 1], features[labels == 1], 5)
-    counts = spark.read.parquet(published(spark, tmp_path, "class_counts")).select("class_name", "n_before", "n_after")
+    counts = read_published(spark, tmp_path, "class_counts").select("class_name", "n_before", "n_after")
     assert sorted(rows_of(counts)) == [("Fraud", n_fraud, n_legit), ("Legit", n_legit, n_legit)]
 
 

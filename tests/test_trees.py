@@ -6,11 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from haysift.learning import binning, blocks, histograms, subtrees
-from haysift.learning.boosting import HistogramBoosting
-from haysift.learning.forest import RandomForest
+from haysift.learning import blocks
 from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.learning.training import PART, Split, TrainingData
+from haysift.learning.trees import binning, histograms, subtrees
+from haysift.learning.trees.boosting import HistogramBoosting
+from haysift.learning.trees.forest import RandomForest
 from tests.helpers import labelled_frame, scores_of
 
 DRAWS = np.random.default_rng(0)
