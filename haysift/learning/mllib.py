@@ -44,7 +44,7 @@ class Mllib(Classifier):
     def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "Mllib"]]) -> list[MllibModel]:
         columns = "label", array_to_vector("features").alias("features")
         samples = dict.fromkeys(sample for sample, _ in jobs)
-        tables = {sample: materialize(data.rows_of({0: sample}).select(*columns)) for sample in samples}
+        tables = {sample: materialize(data.rows_of([[sample]]).select(*columns)) for sample in samples}
         return [classifier._fit(tables[sample]) for sample, classifier in jobs]
 
     def _fit(self, rows: DataFrame) -> MllibModel:

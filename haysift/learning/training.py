@@ -106,17 +106,24 @@ class TrainingData:
         class_rows[minority_label(class_rows)] += n_new
         return Sample(split_no, smote.k if n_new else 0, n_new, tuple(class_rows))
 
-    def rows_of(self, samples: Mapping[int, Sample]) -> DataFrame:
-        """The rows of each of some distinct samples under its key: ``space``, ``id``, ``label`` and ``features``.
+    def rows_of(self, spaces: Sequence[Sequence[Sample]]) -> DataFrame:
+        """For each numbered ``space``, the rows of some distinct samples of one split, each row once.
 
+        Rows have ``id``, ``label``, ``features``, and in ``subsets`` a bit for each of the samples that they belong to.
         Synthetic rows take the highest ids there are, which puts them after the originals in a tie.
         """
-        unfold, space_of = self.blocks.unfold, {sample: space for space, sample in samples.items()}
+        unfold = self.blocks.unfold
 
         def rows_in(block: Block) -> Batches:
-            return (_split_rows(space_of[sample], rows) for sample, rows in unfold(block, space_of))
+            for space, samples in enumerate(spaces):
+                for _, group in groupby(unfold(block, samples), lambda found: found[1]["smote_k"]):
+                    nested = {1 << samples.index(sample): rows for sample, rows in group}
+                    largest = max(nested.values(), key=lambda rows: len(rows["ids"]))
+                    subsets = sum(bit * np.isin(largest["ids"], rows["ids"]) for bit, rows in nested.items())
+                    yield _split_rows(space, largest).append_column("subsets", pa.array(subsets))
 
-        return map_blocks(self.blocks.table, rows_in, _SPLIT_ROWS_SCHEMA).toDF("space", "id", "label", "features")
+        rows = map_blocks(self.blocks.table, rows_in, f"{_SPLIT_ROWS_SCHEMA}, subsets bigint")
+        return rows.withColumnsRenamed({"split_no": "space", "row_id": "id"})
 
     def held_out(self) -> DataFrame:
         """Each split's held-out rows, scaled for it: ``split_no``, ``row_id``, ``label`` and ``features``."""
@@ -205,7 +212,14 @@ class _SplitView(NamedTuple):
         features = np.vstack([*numbers, *indicators], dtype=np.float64)
         features -= self.centers
         features /= self.spreads
-        return {"ids": originals["ids"].take(rows), "labels": originals["labels"].take(rows), "features": features}
+        ids, labels = originals["ids"].take(rows), originals["labels"].take(rows)
+        return {"smote_k": 0, "ids": ids, "labels": labels, "features": features}
+
+    def synthetic(self, parents: Block, sample: Sample, seed: int) -> Block:
+        """Likewise, the sample's synthetic rows that start from the parents in a block."""
+        draw_nos, features = interpolate(parents, sample, seed)
+        labels = np.full(len(draw_nos), self.rare_label, np.uint8)
+        return {"smote_k": sample.smote_k, "ids": _HIGHEST_ID - draw_nos, "labels": labels, "features": features}
 
 
 class _Unfolder(NamedTuple):
@@ -221,11 +235,8 @@ class _Unfolder(NamedTuple):
                 rows = view.prepared(block, np.isin(block["parts"], view.train_on))
                 yield from ((sample, rows) for sample in own if len(rows["ids"]))
             elif block["split_no"] == split_no:
-                for sample in (sample for sample in own if sample.n_synthetic):
-                    draw_nos, features = interpolate(block, sample, self.seed)
-                    labels = np.full(len(draw_nos), view.rare_label, np.uint8)
-                    if len(draw_nos):
-                        yield sample, {"ids": _HIGHEST_ID - draw_nos, "labels": labels, "features": features}
+                made = ((sample, view.synthetic(block, sample, self.seed)) for sample in own if sample.n_synthetic)
+                yield from ((sample, rows) for sample, rows in made if len(rows["ids"]))
 
 
 def _split_rows(split_no: int, rows: Block) -> pa.RecordBatch:

@@ -38,7 +38,8 @@ class TreeSum:
         """Add each tree's value for each row to ``margins``, and return those."""
         first_cut = 0
         for tree_no, n_cuts in enumerate(self.n_cuts.tolist()):
-            margins += self.values[first_cut + tree_no :].take(leaves_of(bins, self.cuts[first_cut : first_cut + n_cuts]))
+            leaves = leaves_of(bins, self.cuts[first_cut : first_cut + n_cuts])
+            margins += self.values[first_cut + tree_no :].take(leaves)
             first_cut += n_cuts
         return margins
 

@@ -6,6 +6,9 @@ are usually none. No nearer point can be missed, yet the work grows with the num
 
 Both sides have the columns ``space`` (small integers from 0; rows meet only within their space), ``id`` (unique within
 a space) and ``features`` (finite doubles). Any further columns are carried along.
+
+Overlapping sets of points can share a space, so that each point is shuffled once. Every point then has the bit mask
+``subsets``, and a query meets only the points that have the bit numbered ``subset``. Ids are unique within a subset.
 """
 
 import math
@@ -22,12 +25,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 from haysift.cluster import broadcast_if_small, collect_bounded, core_count, materialize
 from haysift.functions.draws import Draws
-from haysift.operators.arrays import to_lists, to_matrix
+from haysift.functions.values import partition_by
+from haysift.operators.arrays import grouped_positions, to_lists, to_matrix
 from haysift.operators.cells import Cells, nearest_in_cell
 from haysift.operators.skew import salted_cogroup
 
 MAX_SPACES = 10_000
+MAX_SUBSETS = 63
 
+_QUERY_KEY = ["space", "subset", "id"]
 _UNCUT_ROWS = 20_000
 _CELL_ROWS = (4096, 100_000)
 _MAX_CELLS = 1_000_000
@@ -57,11 +63,16 @@ class NeighbourIndex:
             raise ValueError(f"k must be at least 1, not {k}")
         spark = points.sparkSession
         self.k, self._queries_per_task = k, queries_per_task
-        self._carried = [name for name in points.columns if name not in ("space", "id", "features")]
+        self._carried = [name for name in points.columns if name not in ("space", "subsets", "id", "features")]
         # Ties go to the lower id, so of identical points only the first k can ever be anyone's neighbour. Spark
         # applies this limit before the shuffle, too.
-        copy_no = F.expr("row_number() OVER (PARTITION BY xxhash64(space, features), space, features ORDER BY id)")
-        points = points.withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy")
+        same_point = "xxhash64(space, features), space, subsets, features"
+        points = (
+            _with_default(points, "subsets", 1)
+            .withColumn("_copy", F.expr(f"row_number() OVER (PARTITION BY {same_point} ORDER BY id)"))
+            .where(f"_copy <= {k}")
+            .drop("_copy")
+        )
         if sizes is None or max(sizes.values(), default=0) > _UNCUT_ROWS:
             points = materialize(points)
             sizes = space_sizes(points)
@@ -80,8 +91,10 @@ class NeighbourIndex:
         """
         n_queries = queries.count() if n_queries is None else n_queries
         output = [*(name for name in queries.columns if name != "features"), "neighbours"]
-        asking = queries.where(F.col("space").isin(self._spaces)).withColumns(
-            {"_reach": F.lit(reach).cast("double"), "_radius": F.lit(math.inf)}
+        asking = (
+            _with_default(queries, "subset", 0)
+            .where(F.col("space").isin(self._spaces))
+            .withColumns({"_reach": F.lit(reach).cast("double"), "_radius": F.lit(math.inf)})
         )
         state = self._ask(asking.withColumn("cell", _home_cell(self._cells)), asking.schema, n_queries)
         settled, budget = [], 1
@@ -124,19 +137,19 @@ class NeighbourIndex:
         """Let each query visit up to ``budget`` further cells within its radius, and merge in what it finds."""
         routed = state.withColumn("_route", _nearby_cells(self._cells, budget))
         cell = F.explode_outer("_route.cells").alias("cell")
-        visits = routed.select("space", "id", "features", "_reach", "_radius", cell)
-        answers = self._ask(visits.where("cell IS NOT NULL"), state.select("space", "id").schema, n_queries)
-        place = "row_number() OVER (PARTITION BY space, id ORDER BY found.distance, found.id) AS place"
+        visits = routed.select(*_QUERY_KEY, "features", "_reach", "_radius", cell)
+        answers = self._ask(visits.where("cell IS NOT NULL"), state.select(*_QUERY_KEY).schema, n_queries)
+        place = f"row_number() OVER ({partition_by(_QUERY_KEY)} ORDER BY found.distance, found.id) AS place"
         best = (
-            answers.selectExpr("space", "id", "explode(neighbours) AS found")
+            answers.selectExpr(*_QUERY_KEY, "explode(neighbours) AS found")
             .selectExpr("*", place)
             .where(f"place <= {self.k}")
-            .groupBy("space", "id")
+            .groupBy(*_QUERY_KEY)
             .agg(F.expr("collect_list(found) AS _found"))
         )
         merged = f"slice(sort_array(array_union(neighbours, _found)), 1, {self.k})"
         return (
-            routed.join(best, ["space", "id"], "left")
+            routed.join(best, _QUERY_KEY, "left")
             .withColumn("neighbours", F.expr(f"if(_found IS NULL, neighbours, {merged})"))
             .withColumn("_radius", F.expr(f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf'))"))
             .withColumn("_is_settled", F.col("_route.is_complete"))
@@ -179,6 +192,10 @@ def space_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(collect_bounded(rows.groupBy("space").count(), MAX_SPACES, "spaces"))
 
 
+def _with_default(df: DataFrame, column: str, value: int) -> DataFrame:
+    return df if column in df.columns else df.withColumn(column, F.lit(value))
+
+
 def _cell_rows(sizes: Mapping[int, int], n_cores: int) -> int:
     """A couple of cells per core, within limits. Searching a small space takes less time than cutting it would."""
     if max(sizes.values(), default=0) <= _UNCUT_ROWS:
@@ -267,7 +284,7 @@ def _cell_search(cells: Broadcast, k: int, carried: list[str], schema: pa.Schema
         points = points.sort_by("id")
         queries, reach = to_matrix(visits["features"]), visits["_reach"].to_numpy()
         radius = visits["_radius"].to_numpy().copy()
-        query, point, distance = nearest_in_cell(queries, radius, reach, to_matrix(points["features"]), k)
+        query, point, distance = _nearest_in_subsets(visits, points, k)
         fields = [pa.array(distance), *(points[name].combine_chunks().take(point) for name in carried)]
         found = to_lists(pa.StructArray.from_arrays(fields, ["distance", *carried]), query, len(queries))
         offsets = found.offsets.to_numpy()
@@ -280,3 +297,17 @@ def _cell_search(cells: Broadcast, k: int, carried: list[str], schema: pa.Schema
         return pa.table([answers[name] if name in answers else visits[name] for name in schema.names], schema=schema)
 
     return search
+
+
+def _nearest_in_subsets(visits: pa.Table, points: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``nearest_in_cell`` for each subset's visits and points, as positions in the two tables."""
+    queries, features = to_matrix(visits["features"]), to_matrix(points["features"])
+    radius, reach, subsets = visits["_radius"].to_numpy(), visits["_reach"].to_numpy(), points["subsets"].to_numpy()
+    found = [(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))]
+    for subset, own in grouped_positions(visits["subset"].to_numpy()).items():
+        if len(members := np.flatnonzero(subsets >> subset & 1)):
+            query, point, distance = nearest_in_cell(queries[own], radius[own], reach[own], features[members], k)
+            found.append((own[query], members[point], distance))
+    query, point, distance = map(np.concatenate, zip(*found))
+    order = np.argsort(query, kind="stable")
+    return query[order], point[order], distance[order]

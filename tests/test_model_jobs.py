@@ -108,7 +108,8 @@ def test_a_study_goes_from_the_deliveries_to_a_kept_model(spark, small_dir, tmp_
         (stage, family): n for stage, n in (("compare", 1), ("search", 2)) for family in families
     }
     assert min(row.roc_auc for row in report.values()) > 0.7 and {row.cutoff for row in report.values()} == {None}
-    assert (default.cutoff, tuned.cutoff) == (0.5, TrainedPipeline.load(spark, published(spark, tmp_path, "model")).cutoff)
+    kept = TrainedPipeline.load(spark, published(spark, tmp_path, "model"))
+    assert (default.cutoff, tuned.cutoff) == (0.5, kept.cutoff)
     assert read_published(spark, tmp_path, "best_settings").count() == len(families)
     for table in ("quarantine", "class_counts", "roc_points", "holdout_metrics"):
         assert not read_published(spark, tmp_path, table).isEmpty()

@@ -68,6 +68,23 @@ def test_the_join_is_exact_across_many_cells_and_hot_spots(table):
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_query_meets_only_the_points_of_its_subset(table):
+    points, queries = awkward_points(6, 3000), awkward_points(7, 150)
+    ids = np.arange(len(points))
+    members = [ids >= 0, ids % 2 == 1, ids % 500 == 499, ids < 0]
+    masks = "1 + 2 * (id % 2) + 4 * int(id % 500 = 499) AS subsets"
+    index = NeighbourIndex(table(as_rows(points), POINTS).selectExpr("*", masks), 4, cell_rows=30)
+
+    found = index.search(table(as_rows(queries), POINTS).selectExpr("*", "explode(sequence(0, 3)) AS subset"))
+
+    expected = [
+        (0, number, subset, nearest(query, points[own], ids[own], 4))
+        for subset, own in enumerate(members)
+        for number, query in enumerate(queries)
+    ]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_a_row_is_not_its_own_neighbour_but_its_copies_are(table):
     points = awkward_points(4, 300)
     ids = np.arange(len(points))
