@@ -9,7 +9,7 @@ import numpy as np
 
 from haysift.operators.arrays import grouped_positions, places_in_runs
 
-_TILE_ROWS = 384
+_TILE_ROWS = 512
 _QUERIES_AT_ONCE = 16_384
 _PAIRS_AT_ONCE = 1 << 17
 _ROWS_TO_CHOOSE_A_CUT = 256

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haysift.cluster import small_table
 from haysift.functions.rates import class_counts, confusion_cells, rate
 from haysift.functions.values import is_finite
 from haysift.learning.scorecards import score_with_models
@@ -61,5 +62,8 @@ def stream_confusion_by_day(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_feature_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the missing counts and scaling statistics of every card feature in ``feature_statistics``."""
+    folder = output_folder(spark, "stream_feature_statistics", output_dir)
     statistics = scaling_statistics(stream_table(spark, data_dir, "card_txns"), CARD_FEATURES)
-    return keep_current(statistics, output_folder(spark, "stream_feature_statistics", output_dir), "feature_statistics")
+    current = keep_current(statistics, folder, "feature_statistics")
+    every_feature = small_table(spark, [(name,) for name in CARD_FEATURES], "feature string")
+    return every_feature.join(current, "feature", "left").fillna(0, ["n_missing", "n_values"])

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from haysift.sources.tables import CARD_FEATURES
 from haysift.statements import statement
 from haysift.streaming import jobs
 from tests.helpers import assert_same_rows, run_sql
@@ -17,6 +18,7 @@ STREAMED_TABLES = {
     jobs.stream_confusion_by_day: "score_log",
     jobs.stream_feature_statistics: "card_txns",
 }
+BEFORE_ANY_INPUT = {jobs.stream_feature_statistics: [(name, 0, 0, None, None, None, None) for name in CARD_FEATURES]}
 
 
 def forget_last_commit(output):
@@ -35,7 +37,7 @@ def test_a_stream_resumes_after_a_crash_without_losing_or_doubling_rows(spark, a
         (data / fixed).write_bytes((Path(awkward_dir) / fixed).read_bytes())
     rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
 
-    assert job(spark, str(data), str(output)).isEmpty()
+    assert_same_rows(job(spark, str(data), str(output)).collect(), BEFORE_ANY_INPUT.get(job, []))
     pq.write_table(rows[1::2], arrivals / "first.parquet")
     job(spark, str(data), str(output))
     forget_last_commit(output)
