@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from haysift.cluster import task_count
@@ -17,6 +18,8 @@ from haysift.learning.blocks import BLOCK_SCHEMA, Batches, Block, Sample, block_
 from haysift.operators.arrays import grouped_positions, scrambled, to_matrix
 from haysift.operators.oversampling import find_parents
 
+_BLOCKS_PER_TASK = 200
+
 
 def parent_blocks(
     minority: DataFrame, sizes: Mapping[int, int], n_new: Mapping[int, int], k: int, seed: int, block_rows: int
@@ -33,19 +36,7 @@ def parent_blocks(
         for batch in batches:
             for positions in grouped_positions(batch["space"].to_numpy() * n_laps + batch["lap"].to_numpy()).values():
                 for chunk in np.array_split(positions, math.ceil(len(positions) / parents_per_block)):
-                    own = batch.take(chunk)
-                    split_no, first_lap = own["space"][0].as_py(), own["lap"][0].as_py()
-                    starts = to_matrix(own["point"])
-                    steps = to_matrix(own["ends"].flatten()) - starts.repeat(k, axis=0)
-                    yield block_row(
-                        {
-                            "split_no": split_no,
-                            "lap_starts": np.arange(first_lap, first_lap + laps_per_block) * sizes[split_no],
-                            "parent_nos": own["parent_no"].to_numpy(),
-                            "starts": np.ascontiguousarray(starts.T),
-                            "steps": np.ascontiguousarray(steps.T),
-                        }
-                    )
+                    yield block_row(_parent_block(batch.take(chunk), sizes, laps_per_block))
 
     parents = find_parents(minority, sizes, k, seed).selectExpr(
         "bigint(space) AS space",
@@ -54,7 +45,8 @@ def parent_blocks(
         "neighbours.point AS ends",
         f"explode(sequence(0L, {n_laps - 1}L, {laps_per_block}L)) AS lap",
     )
-    n_tasks = task_count(minority.sparkSession, sum(n_new.values()) + k * sum(sizes.values()), 200 * block_rows)
+    n_rows = sum(n_new.values()) + k * sum(sizes.values())
+    n_tasks = task_count(minority.sparkSession, n_rows, _BLOCKS_PER_TASK * block_rows)
     return parents.repartition(n_tasks, "parent_no", "lap").mapInArrow(pack, BLOCK_SCHEMA)
 
 
@@ -69,3 +61,16 @@ def interpolate(parents: Block, sample: Sample, seed: int) -> tuple[np.ndarray,
     features *= gap
     features += starts.take(parent, axis=1)
     return draw_nos[wanted], features
+
+
+def _parent_block(parents: pa.RecordBatch, sizes: Mapping[int, int], n_laps: int) -> Block:
+    """The block of some parents that share their split and their first lap."""
+    split_no, first_lap = parents["space"][0].as_py(), parents["lap"][0].as_py()
+    starts, ends = to_matrix(parents["point"]), to_matrix(parents["ends"].flatten())
+    return {
+        "split_no": split_no,
+        "lap_starts": np.arange(first_lap, first_lap + n_laps) * sizes[split_no],
+        "parent_nos": parents["parent_no"].to_numpy(),
+        "starts": np.ascontiguousarray(starts.T),
+        "steps": np.ascontiguousarray((ends - starts.repeat(len(ends) // len(starts), axis=0)).T),
+    }

@@ -49,11 +49,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring every card feature to mean 0 and deviation 1, keeping the means and deviations in ``scaler``."""
+    """Bring every card feature to mean 0 and deviation 1. The features' names and scaler are kept in ``scaler``."""
     cards = read_table(spark, data_dir, "card_txns").select("txn_id", *CARD_FEATURES, LABEL)
     scaler = Scaler.fit(cards, CARD_FEATURES)
     with publishing(spark, "standard_scale", output_dir) as folder:
-        storage.save(spark, scaler, f"{folder}/scaler")
+        storage.save(spark, (CARD_FEATURES, scaler), f"{folder}/scaler")
     return scaler.transform(cards, CARD_FEATURES)
 
 

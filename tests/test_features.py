@@ -7,6 +7,7 @@ from haysift.errors import TooLargeError
 from haysift.learning import storage
 from haysift.learning.features import MAX_LEVELS, FeatureSummary, OneHot, Scaler
 from haysift.plans import preparation
+from haysift.sources.tables import read_table
 from tests.helpers import assert_same_rows, payment_examples, published, read_published, rows_of
 
 
@@ -60,6 +61,15 @@ def test_the_fitted_preparation_is_kept_for_later_data(spark, awkward_dir, tmp_p
     assert scaler.centers == pytest.approx(features.mean(axis=0))
 
 
+def test_a_kept_scaler_scales_later_data_the_same_way(spark, tiny_dir, tmp_path):
+    scaled = preparation.standard_scale(spark, tiny_dir, str(tmp_path))
+
+    names, scaler = storage.load(spark, published(spark, tmp_path, "scaler"))
+
+    again = scaler.transform(read_table(spark, tiny_dir, "card_txns"), names)
+    assert_same_rows(again.select(*scaled.columns).collect(), scaled.collect(), tolerance=0)
+
+
 def test_every_card_is_either_kept_for_training_or_quarantined(spark, awkward_dir, tmp_path):
     verdicts = preparation.validated_feature_vectors(spark, awkward_dir, str(tmp_path))
 

@@ -1,5 +1,7 @@
 """Trees come out the same however their rows are folded, cut into blocks and spread over tasks."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from haysift.learning import blocks
 from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.learning.training import PART, Split, TrainingData
-from haysift.learning.trees import binning, histograms, subtrees
-from haysift.learning.trees.boosting import HistogramBoosting
+from haysift.learning.trees import binning, boosting, histograms, subtrees
+from haysift.learning.trees.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.trees.forest import RandomForest
 from tests.helpers import labelled_frame, scores_of
 
@@ -58,7 +60,7 @@ def test_copies_are_folded_and_the_rarest_indicator_keeps_its_edge(frame, monkey
         sample = data.sample(0, None)
         with binning.bin_samples(data.blocks, [sample], 3, lambda block: block) as binned:
             [found] = binned.blocks.total(
-                {0: binning._EdgeRequest(sample, 1)},
+                {0: SimpleNamespace(sample=sample)},
                 lambda block, request: np.bincount(block["labels"], block["copies"], 2),
                 sum,
                 max_bytes=lambda request: 16,
@@ -77,6 +79,22 @@ def test_boosting_does_not_depend_on_the_blocks(frame, monkeypatch):
     assert scores_of(recipe.fit(*frame), frame[0]) == pytest.approx(in_one_block, abs=1e-6)
 
 
+def test_boosting_is_unchanged_when_every_cached_block_is_lost_between_scans(spark, frame, monkeypatch):
+    recipe, scan = Recipe(GradientBoosting(5)), blocks.Blocks.total
+    undisturbed = scores_of(recipe.fit(*frame), frame[0])
+
+    def scan_after_a_loss(*arguments, **options):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        return scan(*arguments, **options)
+
+    monkeypatch.setattr(blocks.Blocks, "total", scan_after_a_loss)
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+
+    assert scores_of(recipe.fit(*frame), frame[0]).tolist() == undisturbed.tolist()
+
+
 def test_a_forest_too_large_to_send_scores_like_one_that_is_sent(spark, frame, monkeypatch, tmp_path):
     recipe = Recipe(RandomForest(12), smote=None)
     sent = recipe.fit(*frame)
