@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -34,15 +34,25 @@ MAX_SPACES = 10_000
 MAX_SUBSETS = 63
 
 _QUERY_KEY = ["space", "subset", "id"]
+
+# The sizes of cells and tasks; a pair gives the fewest and the most rows.
 _UNCUT_ROWS = 20_000
 _CELL_ROWS = (4096, 100_000)
 _MAX_CELLS = 1_000_000
-_QUERIES_PER_TASK = 200_000
-_SAMPLE_ROWS, _SAMPLE_SHARE, _SAMPLE_CELL_ROWS = 65_536, 0.25, 128
+_QUERIES_PER_TASK = (30_000, 200_000)
+
+# A cell is cut from a sample of at most this size and share, into parts that keep about this many sampled rows.
+_SAMPLE_ROWS = 65_536
+_SAMPLE_SHARE = 0.25
+_SAMPLE_CELL_ROWS = 128
+
+# Each pass lets a query visit this many times more cells than the pass before.
 _VISITS_GROWTH = 64
 _PAIRS_AT_ONCE = 4_000_000
-_N_PROBES = 400
+
+# An approximate search first tries each of these reaches on this many of its queries.
 _REACHES = (0.1, 0.15, 0.2, 0.25, 0.3, 0.36, 0.43, 0.5, 0.6, 0.75, 1.0)
+_N_PROBES = 400
 
 
 class NeighbourIndex:
@@ -57,7 +67,7 @@ class NeighbourIndex:
         k: int,
         sizes: Mapping[int, int] | None = None,
         cell_rows: int | None = None,
-        queries_per_task: int = _QUERIES_PER_TASK,
+        queries_per_task: int | None = None,
     ):
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
@@ -77,7 +87,7 @@ class NeighbourIndex:
             points = materialize(points)
             sizes = space_sizes(points)
         self._spaces = sorted(sizes)
-        cells, self._most_cells = _cut_into_cells(points, sizes, cell_rows or _cell_rows(sizes, core_count(spark)), k)
+        cells, self._most_cells = _cut_into_cells(points, sizes, cell_rows or _cell_rows(sizes, spark), k)
         self._cells = spark.sparkContext.broadcast(vars(cells))
         self._points = points.withColumn("cell", _home_cell(self._cells)).drop("space")
 
@@ -168,7 +178,7 @@ class NeighbourIndex:
             _cell_search(self._cells, self.k, ["id", *self._carried], to_arrow_schema(schema)),
             schema,
             salt=F.xxhash64("id"),
-            max_load=self._queries_per_task,
+            max_load=self._queries_per_task or _share_of_a_task(n_queries, visits.sparkSession, *_QUERIES_PER_TASK),
             known_load=n_queries,
         )
 
@@ -196,12 +206,17 @@ def _with_default(df: DataFrame, column: str, value: int) -> DataFrame:
     return df if column in df.columns else df.withColumn(column, F.lit(value))
 
 
-def _cell_rows(sizes: Mapping[int, int], n_cores: int) -> int:
-    """A couple of cells per core, within limits. Searching a small space takes less time than cutting it would."""
+def _share_of_a_task(n_rows: int, spark: SparkSession, fewest: int, most: int) -> int:
+    """So many rows that there are a couple of tasks per core, within limits."""
+    return min(max(n_rows // (2 * core_count(spark)), fewest), most)
+
+
+def _cell_rows(sizes: Mapping[int, int], spark: SparkSession) -> int:
+    """The size to cut cells to. Searching a small space takes less time than cutting it would."""
     if max(sizes.values(), default=0) <= _UNCUT_ROWS:
         return _UNCUT_ROWS
-    (fewest, most), n_points = _CELL_ROWS, sum(sizes.values())
-    return max(min(max(n_points // (2 * n_cores), fewest), most), n_points // _MAX_CELLS)
+    n_points = sum(sizes.values())
+    return max(_share_of_a_task(n_points, spark, *_CELL_ROWS), n_points // _MAX_CELLS)
 
 
 def _cut_into_cells(points: DataFrame, sizes: Mapping[int, float], cell_rows: int, k: int) -> tuple[Cells, int]:
