@@ -9,6 +9,7 @@ the end yields the ids. The time is linear in the text, however long its words a
 import json
 import math
 import os
+import re
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
+from tokenizers import Regex, pre_tokenizers
 
 from haysift.llm.batches import BatchFunction, as_lists, as_strings, column_function, sizes
 
@@ -30,6 +32,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that stand for themselves in a tokenizer file. The others are written as code points from 256 up.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Unicode has letters and digits only in its first four planes.
+_END_OF_SCRIPTS = 0x40000
 _NO_TOKEN = -1
 _CACHED_PIECES = 1 << 18
 _CACHED_PAIRS = 1 << 18
@@ -72,11 +76,16 @@ class MergeTable:
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """A tokenizer: the bytes of each id, its merges, and the added tokens that are matched before all else."""
+    """A tokenizer: the bytes of each id, its merges, and the added tokens that are matched before all else.
+
+    ``disputed`` has the characters, new in Unicode, that only one of ``regex`` and ``tokenizers`` takes for a letter or
+    a digit. The rare texts that hold one are cut into pieces by the slower ``tokenizers``, so that the ids are its own.
+    """
 
     tokens: list[bytes]
     merges: MergeTable
     added: dict[str, int]
+    disputed: frozenset[str]
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "BytePairCodec":
@@ -104,7 +113,7 @@ class BytePairCodec:
             merges.add_merge(ids[left], ids[right], ids[left + right])
         if used_too_early & merges.origin.keys():
             raise ValueError("a merge of this tokenizer uses a token that only a later merge makes")
-        return cls(tokens, merges, added)
+        return cls(tokens, merges, added, _disputed_characters())
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length. A null or empty text has none, and equal texts have equal ids."""
@@ -160,8 +169,19 @@ class BytePairCodec:
 
         return encode_piece
 
+    def _splitter(self) -> Callable[[str], list[str]]:
+        quickly, slowly = regex.compile(_PIECE), pre_tokenizers.Split(Regex(_PIECE), "isolated")
+        late_character = re.compile(f"[^\0-{chr(min(map(ord, self.disputed), default=0x110000) - 1)}]")
+
+        def find_pieces(text: str) -> list[str]:
+            if late_character.search(text) and not self.disputed.isdisjoint(text):
+                return [piece for piece, _ in slowly.pre_tokenize_str(text)]
+            return quickly.findall(text)
+
+        return find_pieces
+
     def _encoder(self) -> BatchFunction:
-        find_pieces, pieces = regex.compile(_PIECE).findall, _PieceCache(self._piece_encoder())
+        find_pieces, pieces = self._splitter(), _PieceCache(self._piece_encoder())
         longest_first = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
         around_added = regex.compile(f"({longest_first or '(?!)'})").split
 
@@ -204,6 +224,12 @@ class _PieceCache(dict):
         return ids
 
 
+def _disputed_characters() -> frozenset[str]:
+    characters = "".join(map(chr, (*range(0xD800), *range(0xE000, _END_OF_SCRIPTS))))
+    runs = pre_tokenizers.Split(Regex(r"[^\p{L}\p{N}]+"), "removed").pre_tokenize_str(characters)
+    return frozenset("".join(run for run, _ in runs)) ^ frozenset(regex.findall(r"[\p{L}\p{N}]", characters))
+
+
 def _require_plain_byte_level(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     departures = (
