@@ -134,7 +134,7 @@ def nearest_in_cell(
         search = _TileSearch(queries[chunk], radius[chunk], points, k)
         for tile, asking in grouped_positions(home[chunk]).items():
             search.scan(asking, tiles[tile])
-        query, tile_of_pair, _ = cells.near(queries[chunk], np.sqrt(search.limit) * reach[chunk])
+        query, tile_of_pair, _ = cells.near(queries[chunk], within_reach(np.sqrt(search.limit), reach[chunk]))
         for tile, pairs in grouped_positions(tile_of_pair).items():
             search.scan(query[pairs], tiles[tile])
         query, point, distance = search.result()
@@ -144,6 +144,11 @@ def nearest_in_cell(
     return query[order], point[order], distance[order]
 
 
+def within_reach(radius: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """That share of each radius; no reach leaves nothing even of an infinite one."""
+    return np.where(reach > 0, radius, 0) * reach
+
+
 class _TileSearch:
     """Screens tiles with matrix products, allowing for their rounding, and measures the survivors exactly.
 

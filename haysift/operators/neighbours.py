@@ -1,8 +1,9 @@
 """The k-nearest-neighbour join, by Euclidean distance.
 
 The points are cut into cells of bounded size. A query first meets only the cell it lies in, which gives it ``k``
-neighbours and hence a radius. It then visits the other cells inside that radius; with few effective dimensions there
-are usually none. No nearer point can be missed, yet the work grows with the number of rows, not of pairs.
+neighbours and hence a radius. It then visits the other cells inside that radius, so no nearer point can be missed.
+With few effective dimensions there are usually none, and the work grows with the number of rows. With dozens, a radius
+reaches most cells and the work nears that of comparing all pairs; ``approximate`` is meant for that case.
 
 Both sides have the columns ``space`` (small integers from 0; rows meet only within their space), ``id`` (unique within
 a space) and ``features`` (finite doubles). Any further columns are carried along.
@@ -27,7 +28,7 @@ from haysift.cluster import broadcast_if_small, collect_bounded, core_count, mat
 from haysift.functions.draws import Draws
 from haysift.functions.values import partition_by
 from haysift.operators.arrays import grouped_positions, to_lists, to_matrix
-from haysift.operators.cells import Cells, nearest_in_cell
+from haysift.operators.cells import Cells, nearest_in_cell, within_reach
 from haysift.operators.skew import salted_cogroup
 
 MAX_SPACES = 10_000
@@ -50,10 +51,6 @@ _SAMPLE_CELL_ROWS = 128
 _VISITS_GROWTH = 64
 _PAIRS_AT_ONCE = 4_000_000
 
-# An approximate search first tries each of these reaches on this many of its queries.
-_REACHES = (0.1, 0.15, 0.2, 0.25, 0.3, 0.36, 0.43, 0.5, 0.6, 0.75, 1.0)
-_N_PROBES = 400
-
 
 class NeighbourIndex:
     """Points laid out in cells, ready to be joined to any number of query tables.
@@ -91,13 +88,13 @@ class NeighbourIndex:
         self._cells = spark.sparkContext.broadcast(vars(cells))
         self._points = points.withColumn("cell", _home_cell(self._cells)).drop("space")
 
-    def search(self, queries: DataFrame, reach: Column | float = 1.0, n_queries: int | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, reach: float = 1.0, n_queries: int | None = None) -> DataFrame:
         """The queries, with ``neighbours`` in place of ``features``.
 
         That is an array of up to ``k`` structs (``distance``, ``id`` and the points' further columns) by ascending
         distance and id. Queries whose space has no points are left out. A ``reach`` below 1 skips cells beyond that
-        share of the radius, so a neighbour may be up to ``1 / reach`` times too far. ``n_queries``, the most in any
-        one space, saves a count if it is known.
+        share of the radius, so a neighbour may be up to ``1 / reach`` times too far. At 0 a query meets only the few
+        hundred points of its own tile. ``n_queries``, the most in any one space, saves a count if it is known.
         """
         n_queries = queries.count() if n_queries is None else n_queries
         output = [*(name for name in queries.columns if name != "features"), "neighbours"]
@@ -108,7 +105,7 @@ class NeighbourIndex:
         )
         state = self._ask(asking.withColumn("cell", _home_cell(self._cells)), asking.schema, n_queries)
         settled, budget = [], 1
-        while budget < self._most_cells:
+        while reach and budget < self._most_cells:
             # A poor first radius could touch every cell, so the closest ones get to shrink it before more are tried.
             state = materialize(state)
             settled.append(state.where("_is_settled").select(*output))
@@ -119,30 +116,6 @@ class NeighbourIndex:
             state = self._widen(state, budget, n_queries)
         return reduce(DataFrame.unionByName, [*settled, state.select(*output)])
 
-    def reach_for_recall(self, queries: DataFrame, n_queries: int, recall: float, skip: int = 0) -> float:
-        """The lowest reach at which probe queries still find ``recall`` of their true neighbours.
-
-        It must also keep nearly every miss within 1.4 times the true radius. The first ``skip`` places don't count.
-        """
-        if recall >= 1 or n_queries <= _N_PROBES * len(_REACHES):
-            return 1.0
-        probes = (
-            queries.where(Draws(["space", "id"]).uniform("probe") < _N_PROBES / n_queries)
-            .select("space", F.col("id").alias("probe"), "features", F.explode(F.lit(list(_REACHES))).alias("reach"))
-            .withColumn("id", F.xxhash64("probe", "reach"))
-        )
-        found = self.search(probes, F.col("reach"), 2 * _N_PROBES * len(_REACHES)).selectExpr(
-            "reach",
-            f"slice(neighbours.distance, {skip + 1}, {self.k}) AS distances",
-            "min(array_max(neighbours.distance)) OVER (PARTITION BY space, probe) AS radius",
-        )
-        quality = (
-            found.selectExpr("reach", "radius", "explode(distances) AS distance")
-            .groupBy("reach")
-            .agg(F.expr("avg(int(distance <= radius)) AS hits"), F.expr("avg(int(distance > 1.4 * radius)) AS far"))
-        )
-        return min((row.reach for row in quality.collect() if row.hits >= recall and row.far <= 0.002), default=1.0)
-
     def _widen(self, state: DataFrame, budget: int, n_queries: int) -> DataFrame:
         """Let each query visit up to ``budget`` further cells within its radius, and merge in what it finds."""
         routed = state.withColumn("_route", _nearby_cells(self._cells, budget))
@@ -188,12 +161,10 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFra
     return NeighbourIndex(points, k).search(queries)
 
 
-def nearest_others(rows: DataFrame, k: int, recall: float = 1.0, sizes: Mapping[int, int] | None = None) -> DataFrame:
-    """Each row with its ``k`` nearest other rows. With a ``recall`` below 1, only that share of them need be exact."""
+def nearest_others(rows: DataFrame, k: int, sizes: Mapping[int, int] | None = None) -> DataFrame:
+    """Each row with its exact ``k`` nearest other rows."""
     sizes = space_sizes(rows) if sizes is None else sizes
-    index = NeighbourIndex(rows, k + 1, sizes)
-    reach = index.reach_for_recall(rows, sum(sizes.values()), recall, skip=1)
-    found = index.search(rows, reach, max(sizes.values(), default=0))
+    found = NeighbourIndex(rows, k + 1, sizes).search(rows, n_queries=max(sizes.values(), default=0))
     return found.withColumn("neighbours", F.expr(f"slice(filter(neighbours, other -> other.id != id), 1, {k})"))
 
 
@@ -307,7 +278,8 @@ def _cell_search(cells: Broadcast, k: int, carried: list[str], schema: pa.Schema
         radius[is_full] = distance[offsets[1:][is_full] - 1]
         is_settled = np.ones(len(queries), bool)
         if "_radius" in schema.names:
-            _, _, is_settled = Cells(**cells.value).near(queries, radius * reach, visits["space"].to_numpy(), budget=1)
+            roots = visits["space"].to_numpy()
+            _, _, is_settled = Cells(**cells.value).near(queries, within_reach(radius, reach), roots, budget=1)
         answers = {"neighbours": found, "_radius": radius, "_is_settled": is_settled}
         return pa.table([answers[name] if name in answers else visits[name] for name in schema.names], schema=schema)
 

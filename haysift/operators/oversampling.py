@@ -17,6 +17,7 @@ from haysift.cluster import broadcast_if_small, materialize, task_count
 from haysift.errors import DataError, TooFewRowsError
 from haysift.functions.draws import DEFAULT_SEED, Draws
 from haysift.functions.values import array_of, class_name, double, quoted
+from haysift.operators.approximate import approximate_others
 from haysift.operators.neighbours import nearest_others
 from haysift.operators.ordering import BAND, band_count, with_row_numbers
 from haysift.operators.sampling import exact_share
@@ -28,14 +29,19 @@ ClassRows = tuple[int, int]
 
 @dataclass(frozen=True)
 class Smote:
-    """Raise the smaller class to ``ratio`` times the larger, interpolating towards one of ``k`` neighbours."""
+    """Raise the smaller class to ``ratio`` times the larger, interpolating towards one of ``k`` neighbours.
+
+    With a ``recall`` below 1 only that share of the neighbours need be the nearest, which in many dimensions keeps the
+    search from comparing all minority rows with each other.
+    """
 
     k: int = 5
     ratio: float = 1.0
+    recall: float = 1.0
 
     def __post_init__(self):
-        if self.k < 1 or not 0 < self.ratio <= 1:
-            raise ValueError(f"k must be at least 1 and ratio must lie in (0, 1], unlike {self}")
+        if self.k < 1 or not 0 < self.ratio <= 1 or not 0 < self.recall <= 1:
+            raise ValueError(f"k must be at least 1, and ratio and recall must lie in (0, 1], unlike {self}")
 
     def n_new_rows(self, class_rows: ClassRows) -> int:
         """How many rows are added; none if the ratio is met already."""
@@ -72,12 +78,13 @@ def find_parents(
     ``space``, ``id``, a random ``parent_no`` from 0 in each space, the features as ``point``, and ``neighbours``, each
     with its ``id`` and ``point``.
     """
-    n_bands = band_count(minority)
-    band = F.col("space") * n_bands + Draws(["id"], seed).integer("parent", 0, n_bands)
+    n_bands, ticket = band_count(minority), Draws(["id"], seed).uniform("parent")
+    band = F.col("space") * n_bands + F.floor(ticket * n_bands)
     earlier = F.lit(list(accumulate((sizes.get(space, 0) for space in range(max(sizes))), initial=0)))
-    numbered = with_row_numbers(minority.withColumn(BAND, band), ["id"], "parent_no")
+    numbered = with_row_numbers(minority.withColumn(BAND, band), [ticket, "id"], "parent_no")
     numbered = materialize(numbered.withColumn("parent_no", F.col("parent_no") - earlier[F.col("space")]))
-    return nearest_others(numbered.withColumn("point", F.col("features")), k, recall, sizes)
+    points = numbered.withColumn("point", F.col("features"))
+    return nearest_others(points, k, sizes) if recall >= 1 else approximate_others(points, k, recall, seed)
 
 
 def synthetic_rows(
@@ -116,7 +123,7 @@ def oversample(examples: DataFrame, smote: Smote = Smote(), seed: int = DEFAULT_
     no_parents = ("bigint(NULL) AS base_id", "bigint(NULL) AS neighbour_id", "double(NULL) AS gap")
     rows = examples.selectExpr("false AS is_synthetic", "row_id", "label", "features", *no_parents)
     if n_new := smote.n_new_rows(class_rows):
-        added = synthetic_rows(examples, minority_label(class_rows), n_new, smote.k, seed)
+        added = synthetic_rows(examples, minority_label(class_rows), n_new, smote.k, seed, smote.recall)
         rows = rows.unionByName(added.withColumn("is_synthetic", F.lit(True)))
     return rows
 

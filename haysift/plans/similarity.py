@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haysift.learning.features import fit_preparation
 from haysift.learning.vote import vote_share
+from haysift.operators.approximate import approximate_others
 from haysift.operators.neighbours import nearest_neighbours, nearest_others
 from haysift.plans.inputs import PAYMENTS, distinct_cards, training_payments
 from haysift.plans.preparation import scaled_cards
@@ -18,7 +19,7 @@ def fraud_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def approx_card_neighbours(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.9) -> DataFrame:
     """Find ``k`` near neighbours for every card transaction, of which a share ``recall`` are among the nearest."""
-    return _one_row_per_pair(nearest_others(_as_points(scaled_cards(distinct_cards(spark, data_dir))), k, recall))
+    return _one_row_per_pair(approximate_others(_as_points(scaled_cards(distinct_cards(spark, data_dir))), k, recall))
 
 
 def nearest_training_payments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

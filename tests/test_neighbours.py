@@ -3,6 +3,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from haysift.operators import cells, neighbours
+from haysift.operators.approximate import approximate_others
 from haysift.operators.cells import Cells, nearest_in_cell
 from haysift.operators.neighbours import NeighbourIndex, nearest_neighbours, nearest_others
 from haysift.plans.similarity import approx_card_neighbours
@@ -98,28 +100,59 @@ def test_without_points_there_are_no_answers(table):
     assert nearest_neighbours(table([(0, 1, [1.0])], POINTS), table([], POINTS), 5).isEmpty()
 
 
-def test_a_calibrated_reach_meets_its_recall(table):
+def clustered_points(n_rows):
     draws = np.random.default_rng(5)
-    points = draws.normal(size=(8, 20))[draws.integers(8, size=6000)] + draws.standard_t(4, size=(6000, 20))
-    rows = table(as_rows(points), POINTS)
-    index = NeighbourIndex(rows, 6)
+    return draws.normal(size=(8, 30))[draws.integers(8, size=n_rows)] + draws.standard_t(4, size=(n_rows, 30))
 
-    reach = index.reach_for_recall(rows, len(points), 0.9, skip=1)
-    found = index.search(rows, reach).collect()
 
-    checked = [row for row in found if row.id < 1000]
-    radius = np.array([nearest(points[row.id], points, np.arange(len(points)), 6)[-1][0] for row in checked])
-    ratios = np.array([[other.distance for other in row.neighbours[1:]] for row in checked]) / radius[:, None]
-    assert reach < 1 and len(found) == len(points)
-    assert (ratios <= 1 + 1e-9).mean() >= 0.85 and (ratios <= 1.5).mean() >= 0.99
+def test_the_approximate_join_meets_its_recall_across_cells_and_a_hot_spot(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "_UNCUT_ROWS", 100)
+    monkeypatch.setattr(neighbours, "_CELL_ROWS", (1000, 1000))
+    points = clustered_points(9000)
+    points[6000:] = points[0]
+    rows = table([*as_rows(points), *as_rows(points[:3], 1), *as_rows(points[:1], 3)], POINTS)
 
+    found = {row[:2]: row for row in approximate_others(rows.selectExpr("*", "-id AS note"), 5, 0.97).collect()}
 
-def test_every_card_gets_five_near_neighbours_at_their_true_distance(spark, awkward_dir):
-    ids, features, _ = card_examples(awkward_dir)
-    scaled = dict(zip(ids, standardised(features)))
+    radius = np.array([nearest(points[id], points, np.arange(9000), 6)[-1][0] for id in range(1, 600)])
+    ratios = np.array([[other.distance for other in found[0, id].neighbours] for id in range(1, 600)]) / radius[:, None]
+    assert 0.95 <= (ratios <= 1 + 1e-9).mean() < 1 and ratios.max() <= 1.5
+    assert [len(found[key].neighbours) for key in [(0, 8999), (1, 0), (3, 0)]] == [5, 2, 0] and len(found) == 9004
+    for (_, id), row in found.items():
+        assert len({id, *(other.id for other in row.neighbours)}) == len(row.neighbours) + 1
+        assert row.neighbours == sorted(row.neighbours) and all(other.note == -other.id for other in row.neighbours)
+    assert {other.distance for other in found[0, 8999].neighbours} == {0}
 
-    pairs = approx_card_neighbours(spark, awkward_dir).collect()
+
+def test_four_times_the_rows_screen_about_four_times_the_pairs_without_reach(monkeypatch):
+    screened, scan = [], cells._TileSearch.scan
+
+    def counting_scan(search, asking, tile):
+        screened[-1] += len(asking) * len(tile)
+        scan(search, asking, tile)
+
+    monkeypatch.setattr(cells._TileSearch, "scan", counting_scan)
+    for points in map(clustered_points, (5000, 20_000)):
+        screened.append(0)
+        nearest_in_cell(points, np.full(len(points), np.inf), np.zeros(len(points)), points, 16)
+
+    assert screened[1] < 4.5 * screened[0] <= 4.5 * 5000 * 512
+
+
+def test_the_approximate_join_of_no_rows_is_empty(table):
+    assert approximate_others(table([], POINTS), 5).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+def test_every_card_gets_five_near_neighbours_at_their_true_distance(spark, request, folder):
+    ids, features, _ = card_examples(request.getfixturevalue(folder))
+    points = standardised(features)
+    scaled, radius = dict(zip(ids, points)), {id: nearest(own, points, ids, 6)[-1][0] for id, own in zip(ids, points)}
+
+    pairs = approx_card_neighbours(spark, request.getfixturevalue(folder)).collect()
 
     assert sorted(row[:2] for row in pairs) == [(id, number) for id in ids for number in range(1, 6)]
     for row in pairs:
         assert row.distance == pytest.approx(np.linalg.norm(scaled[row.txn_id] - scaled[row.neighbour_id]))
+    ratios = np.array([row.distance / radius[row.txn_id] for row in pairs])
+    assert (ratios <= 1 + 1e-9).mean() >= 0.88 and (ratios <= 1.5).mean() >= 0.99
