@@ -11,3 +11,7 @@ class TooFewRowsError(DataError):
 
 class TooLargeError(DataError):
     """Something that has to fit in one process, such as a list of categories, has outgrown its limit."""
+
+
+class NotConvergedError(DataError):
+    """A fit has used up its scans without reaching the minimum of its objective."""

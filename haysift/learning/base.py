@@ -87,13 +87,15 @@ class CompactModel(Fitted):
 class Classifier(ABC):
     """The settings of a kind of classifier. Subclasses are frozen dataclasses."""
 
-    # Whether a fit takes dozens or hundreds of scans.
-    scans_often = False
+    @property
+    def family(self) -> tuple:
+        """Classifiers whose families are equal are fitted in the same scans, by one call of ``fit_all``."""
+        return (self.fit_all,)
 
     @staticmethod
     @abstractmethod
     def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "Classifier"]]) -> list[Fitted]:
-        """Fit each classifier to its sample. Classifiers that share this method are fitted in the same scans."""
+        """Fit each classifier of a family to its sample."""
 
     def _require(self, **choices: Sequence[Any]) -> None:
         for name, allowed in choices.items():

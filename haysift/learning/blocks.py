@@ -5,10 +5,8 @@ all its time reading the same rows. Here one scan serves them all: each model se
 the nodes it wants to split), every task measures its blocks for every request, and Spark adds the measurements up.
 """
 
-import gc
 import math
 import pickle
-import sys
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import groupby
@@ -22,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from haysift.cluster import shuffle_width
+from haysift.cluster import core_count, materialize, shuffle_width
 
 COLLECT_BYTES = 96 << 20
 FAN_IN = 64
 
-_SCRATCH_BYTES = 30 << 20
-
 BLOCK_SCHEMA = StructType().add("block", BinaryType())
 _MEASUREMENT_SCHEMA = StructType().add("key", IntegerType()).add("source", IntegerType()).add("content", BinaryType())
 
@@ -73,8 +69,41 @@ class Blocks:
         self.table.unpersist()
 
     def derive(self, change: Callable[[Block], Iterable[Block]]) -> "Blocks":
-        """The blocks that ``change`` makes from each of these, in a cache of their own."""
-        return replace(self, table=map_blocks(self.table, lambda block: map(block_row, change(block)), BLOCK_SCHEMA))
+        """The blocks that ``change`` makes from each of these, in a checkpoint and a cache of their own."""
+        changed = map_blocks(self.table, lambda block: map(block_row, change(block)), BLOCK_SCHEMA)
+        return replace(self, table=materialize(changed))
+
+    def deal_out(
+        self, jobs: Mapping[int, Any], work: Callable[[list[Block], Any], Any], cost: Callable[[Any], float]
+    ) -> dict[int, Any]:
+        """``work(blocks, job)`` for every job, on the blocks of its ``sample``, which must be small enough for a task.
+
+        The jobs are shared among the cores by their ``cost``, and a block travels once to each core that needs it.
+        """
+        unfold, n_tasks = self.unfold, min(len(jobs), core_count(self.table.sparkSession))
+        shares, loads = [[] for _ in range(n_tasks)], np.zeros(n_tasks)
+        for key in sorted(jobs, key=lambda key: -cost(jobs[key])):
+            shares[loads.argmin()].append(key)
+            loads[loads.argmin()] += cost(jobs[key])
+
+        def send(block: Block) -> Batches:
+            for task_no, keys in enumerate(shares):
+                if any(unfold(block, {jobs[key].sample for key in keys})):
+                    yield block_row(block).append_column("task_no", pa.array([task_no], pa.int32()))
+
+        def work_through(received: pa.Table) -> pa.Table:
+            blocks, task_no = list(_blocks_in(received.to_batches())), received["task_no"][0].as_py()
+            results = (
+                (key, task_no, work([rows for block in blocks for _, rows in unfold(block, [jobs[key].sample])], jobs[key]))
+                for key in shares[task_no]
+            )
+            return pa.Table.from_batches([_measurement_rows(results)])
+
+        if not jobs:
+            return {}
+        dealt = map_blocks(self.table, send, "block binary, task_no int").repartitionById(n_tasks, "task_no")
+        results = dealt.groupBy("task_no").applyInArrow(work_through, _MEASUREMENT_SCHEMA)
+        return {key: result for key, _, result in _measurements_in(_collected(results))}
 
     def total(
         self,
@@ -152,24 +181,11 @@ def map_blocks(
 
 
 def _blocks_in(batches: Batches) -> Iterator[Block]:
-    _settle_worker()
     for batch in batches:
         for content in batch["block"]:
             yield pickle.loads(content.as_buffer())
 
 
-def _settle_worker() -> None:
-    """Once per Python worker, remove two costs that would otherwise outweigh a short scan.
-
-    Spark collects garbage after every task, which walks all imported modules unless they are frozen. And the C
-    allocator hands the memory of every large temporary array back to the system until it has freed a larger one.
-    """
-    if not hasattr(sys, "haysift_worker_is_settled"):
-        sys.haysift_worker_is_settled = True
-        gc.freeze()
-        np.empty(_SCRATCH_BYTES, np.uint8)
-
-
 def _measurement_rows(measurements: Iterable[_Measurement]) -> pa.RecordBatch:
     rows = [
         {"key": key, "source": source, "content": pickle.dumps(content, pickle.HIGHEST_PROTOCOL)}

@@ -12,20 +12,22 @@ from haysift.cluster import collect_bounded
 from haysift.errors import DataError, TooLargeError
 from haysift.functions.values import array_of, double, finite_or_null, is_finite, is_labelled, quoted, text
 
-# Indicators are dense, so a column with more levels than this is an identifier rather than a category.
+# Indicators are dense, so by default a column with more levels than this is taken for an identifier and refused.
 MAX_LEVELS = 4096
 
-_MAX_SUMMARY_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The roles of a table's columns: a unique integer ``id``, a 0/1 ``label``, and the features."""
+    """The roles of a table's columns: a unique integer ``id``, a 0/1 ``label``, and the features.
+
+    Fitting stops with an error if a categorical column has more than ``max_levels`` levels.
+    """
 
     id: str
     label: str
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
+    max_levels: int = MAX_LEVELS
 
     def __post_init__(self):
         if not self.numeric and not self.categorical:
@@ -70,15 +72,11 @@ class OneHot:
     column: str
     levels: tuple[str, ...]
 
-    def __post_init__(self):
-        if len(self.levels) > MAX_LEVELS:
-            raise TooLargeError(f"found more than {MAX_LEVELS:,} levels in {self.column}")
-
     @classmethod
-    def fit(cls, df: DataFrame, column: str) -> "OneHot":
+    def fit(cls, df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> "OneHot":
         """Learn the distinct non-null values, as exact text in code point order."""
         distinct = df.selectExpr(f"string({quoted(column)}) AS level").where("level IS NOT NULL").distinct()
-        found = collect_bounded(distinct, MAX_LEVELS, f"levels in {column}")
+        found = collect_bounded(distinct, max_levels, f"levels in {column}")
         return cls(column, tuple(sorted(row.level for row in found)))
 
     @property
@@ -148,7 +146,7 @@ class Encoder:
     @classmethod
     def fit(cls, df: DataFrame, spec: FeatureSpec) -> "Encoder":
         """Learn the levels of the categorical columns from ``df``."""
-        return cls(spec, tuple(OneHot.fit(df, column) for column in spec.categorical))
+        return cls(spec, tuple(OneHot.fit(df, column, spec.max_levels) for column in spec.categorical))
 
     @property
     def names(self) -> list[str]:
@@ -188,9 +186,15 @@ class FeatureSummary:
 
     @classmethod
     def of(
-        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), by: Sequence[str] = ()
+        cls,
+        df: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str] = (),
+        by: Sequence[str] = (),
+        n_groups: int = 1,
+        max_levels: int = MAX_LEVELS,
     ) -> "FeatureSummary":
-        """Summarise ``df`` per combination of the ``by`` columns, of which there must be few."""
+        """Summarise ``df`` per combination of the ``by`` columns, of which there are at most ``n_groups``."""
         cells = [("''", finite_or_null(name)) for name in numeric]
         cells += [(f"nvl(string({name}), '')", f"nvl2({name}, 1D, NULL)") for name in map(quoted, categorical)]
         long_form = array_of(f"struct({level} AS level, {value} AS value)" for level, value in cells)
@@ -206,7 +210,12 @@ class FeatureSummary:
                 F.expr("max(cell.value) AS highest"),
             )
         )
-        return cls(numeric, categorical, collect_bounded(summary, _MAX_SUMMARY_ROWS, "levels in all groups together"))
+        most_entries = n_groups * (len(numeric) + len(categorical) * (max_levels + 1))
+        result = cls(numeric, categorical, collect_bounded(summary, most_entries, "levels in all groups together"))
+        for column in categorical:
+            if len(result._level_counts(column)) > max_levels:
+                raise TooLargeError(f"found more than {max_levels:,} levels in {column}")
+        return result
 
     def where(self, keep: Callable[[Row], bool]) -> "FeatureSummary":
         """The summary of some of the groups. ``keep`` sees the ``by`` columns."""
@@ -243,7 +252,7 @@ class FeatureSummary:
 
 def fit_preparation(df: DataFrame, spec: FeatureSpec) -> tuple[Encoder, Scaler]:
     """The encoder and the scaler of a table of trainable rows, from one scan."""
-    summary = FeatureSummary.of(df, spec.numeric, spec.categorical)
+    summary = FeatureSummary.of(df, spec.numeric, spec.categorical, max_levels=spec.max_levels)
     encoder = Encoder(spec, summary.one_hots())
     return encoder, summary.scaler(encoder.one_hots)
 

@@ -5,7 +5,6 @@ those few numbers are collected. Smooth losses converge in about ten scans. The
 off, and the rounding is tightened step by step until it changes the mean loss by less than 0.001.
 """
 
-import warnings
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from haysift.errors import NotConvergedError
 from haysift.learning.base import Classifier, CompactModel, sigmoid, softplus
 from haysift.learning.blocks import Block, Sample
 from haysift.learning.training import TrainingData
@@ -65,10 +65,13 @@ class _Objective(NamedTuple):
 
 
 class LinearClassifier(Classifier):
-    """Common ground of the linear classifiers. ``class_weight`` is "none" or "balanced"."""
+    """Common ground of the linear classifiers. ``class_weight`` is "none" or "balanced".
+
+    A fit that has not converged after ``max_scans`` is an error.
+    """
 
     class_weight: str
-    scans_often = True
+    max_scans: int
     scores_by_margin = True
 
     @abstractmethod
@@ -93,6 +96,7 @@ class Logistic(LinearClassifier):
     c: float = 1.0
     fit_intercept: bool = True
     class_weight: str = "none"
+    max_scans: int = MAX_SCANS
     scores_by_margin = False
 
     def __post_init__(self):
@@ -111,6 +115,7 @@ class LinearSvm(LinearClassifier):
     loss: str = "squared_hinge"
     fit_intercept: bool = True
     class_weight: str = "none"
+    max_scans: int = MAX_SCANS
 
     def __post_init__(self):
         self._require(loss=("hinge", "squared_hinge"), class_weight=("none", "balanced"))
@@ -127,6 +132,7 @@ class PenalisedLinear(LinearClassifier):
     alpha: float = 0.0001
     loss: str = "hinge"
     class_weight: str = "none"
+    max_scans: int = MAX_SCANS
 
     def __post_init__(self):
         self._require(loss=("hinge", "squared_hinge", "log_loss"), class_weight=("none", "balanced"))
@@ -162,6 +168,8 @@ class _Newton:
         self.model: LinearModel | None = None
 
     def probe(self) -> _Probe:
+        if self.n_scans >= self.classifier.max_scans:
+            raise NotConvergedError(f"{self.classifier} did not converge")
         return _Probe(self.sample, self.objective, self.start, self.step, self.roundings[0], self.roundings[:2][-1])
 
     def update(self, losses: np.ndarray, exact_loss: float, gradients: np.ndarray, hessian: np.ndarray) -> None:
@@ -184,9 +192,7 @@ class _Newton:
             # With the old curvature and the new gradient, the step follows the optimum as the corner sharpens.
             del self.roundings[0]
             self.step = self._newton_step(hessian, next_gradient)
-        elif has_converged or self.n_scans >= MAX_SCANS:
-            if not has_converged:
-                warnings.warn(f"{self.classifier} did not converge within {MAX_SCANS} scans", RuntimeWarning, 2)
+        elif has_converged:
             attained = float(exact_loss + self.start**2 @ self.ridge / 2)
             n_rows, is_margin = sum(self.sample.class_rows), self.classifier.scores_by_margin
             self.model = LinearModel(self.start[:-1], float(self.start[-1]), attained, n_rows, is_margin)

@@ -1,10 +1,11 @@
-"""Recipes (encode, scale, oversample, classify), the pipelines they train, and experiments that train many at once."""
+"""Recipes (prepare, encode, oversample, classify), the pipelines they train, and experiments that train many at once."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +17,28 @@ from haysift.learning import storage
 from haysift.learning.base import MODEL_BYTES_PER_JOB, Classifier, Fitted
 from haysift.learning.blocks import Sample
 from haysift.learning.features import Encoder, FeatureSpec, Scaler
+from haysift.learning.steps import Preparation
 from haysift.learning.training import PART, Split, TrainingData
 from haysift.operators.oversampling import Smote
 
 
 @dataclass(frozen=True)
 class TrainedPipeline:
-    """An encoder, a scaler and a model, with an optional tuned cut-off. It never oversamples."""
+    """Any fitted ``steps``, an encoder, a scaler and a model, with an optional tuned cut-off. It never oversamples."""
 
     encoder: Encoder
     scaler: Scaler
     model: Fitted
     cutoff: float | None = None
+    steps: PipelineModel | None = None
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """The rows whose numbers are finite, with ``score`` and ``prediction`` added. They need no label."""
+    def transform(self, df: DataFrame, keep_features: bool = False) -> DataFrame:
+        """The rows whose numbers are finite after the steps, with ``score`` and ``prediction``. They need no label."""
         spec = self.encoder.spec
-        scaled = spec.scorable(df).withColumn("features", self.encoder.features(self.scaler))
-        scored = self.model.with_scores(scaled, spec.id).drop("features")
+        prepared = spec.scorable(df if self.steps is None else self.steps.transform(df))
+        scored = self.model.with_scores(prepared.withColumn("features", self.encoder.features(self.scaler)), spec.id)
+        if not keep_features:
+            scored = scored.drop("features")
         if self.cutoff is None:
             return scored.withColumn("prediction", default_prediction(F.col("score"), F.lit(self.model.is_margin)))
         return scored.withColumn("prediction", prediction_at(F.col("score"), self.cutoff))
@@ -54,14 +59,16 @@ class TrainedPipeline:
 
 @dataclass(frozen=True)
 class Recipe:
-    """Encode and standardise the training rows, oversample them unless ``smote`` is None, and fit a classifier."""
+    """Prepare and encode the training rows, oversample them unless ``smote`` is None, and fit a classifier."""
 
     classifier: Classifier
     smote: Smote | None = Smote()
+    preparation: Preparation = Preparation()
 
     def fit(self, df: DataFrame, spec: FeatureSpec, seed: int = DEFAULT_SEED) -> TrainedPipeline:
         """Train on all trainable rows of ``df``."""
-        with Experiment(df.withColumn(PART, F.lit(0)), spec, [Split((0,))], [self.smote], seed) as experiment:
+        rows = df.withColumn(PART, F.lit(0))
+        with Experiment(rows, spec, [Split((0,))], [self.smote], seed, self.preparation) as experiment:
             return experiment.pipeline(Trial(self, 0))
 
 
@@ -75,8 +82,21 @@ class Trial(NamedTuple):
 class Experiment(TrainingData):
     """Training data that remembers the models fitted to it, so that no fit is ever repeated."""
 
-    def __init__(self, *args, **options):
-        super().__init__(*args, **options)
+    def __init__(
+        self,
+        df: DataFrame,
+        spec: FeatureSpec,
+        splits: Sequence[Split],
+        smotes: Iterable[Smote | None],
+        seed: int = DEFAULT_SEED,
+        preparation: Preparation = Preparation(),
+    ):
+        self._steps = [None] * len(splits)
+        if preparation.steps:
+            df = preparation.usable(df, spec)
+            self._steps = [preparation.fit(df.where(F.col(PART).isin(*split.train_on))) for split in splits]
+            df, splits = _after_steps(df, spec, splits, self._steps)
+        super().__init__(df, spec, splits, smotes, seed, standardise=preparation.standardise)
         self._models: dict[tuple[Sample, Classifier], Fitted] = {}
 
     def fit(self, trials: Iterable[Trial]) -> list[Fitted]:
@@ -84,8 +104,8 @@ class Experiment(TrainingData):
         jobs = [(self.sample(split_no, recipe.smote), recipe.classifier) for recipe, split_no in trials]
         families: dict[object, list] = {}
         for job in dict.fromkeys(job for job in jobs if job not in self._models):
-            families.setdefault(job[1].fit_all, []).append(job)
-        fitted = side_by_side(self.spark, *(partial(fit_all, self, own) for fit_all, own in families.items()))
+            families.setdefault(job[1].family, []).append(job)
+        fitted = side_by_side(self.spark, *(partial(own[0][1].fit_all, self, own) for own in families.values()))
         for own, models in zip(families.values(), fitted):
             self._models.update(zip(own, models, strict=True))
         return [self._models[job] for job in jobs]
@@ -103,8 +123,23 @@ class Experiment(TrainingData):
         return scored.withColumn("prediction", default_prediction(F.col("score"), is_margin))
 
     def pipeline(self, trial: Trial) -> TrainedPipeline:
-        """A trial's model with the encoder and scaler that go with it."""
-        return TrainedPipeline(self.encoder, self.scalers[trial.split_no], *self.fit([trial]))
+        """A trial's model with the steps, encoder and scaler that go with it."""
+        [model], split_no = self.fit([trial]), trial.split_no
+        return TrainedPipeline(self.encoder, self.scalers[split_no], model, steps=self._steps[split_no])
+
+
+def _after_steps(
+    df: DataFrame, spec: FeatureSpec, splits: Sequence[Split], steps: Sequence[PipelineModel]
+) -> tuple[DataFrame, list[Split]]:
+    """Each split sees the rows through steps of its own, so it gets its own training part and held-out part."""
+    tables, renumbered = [], []
+    for number, (split, fitted) in enumerate(zip(splits, steps, strict=True)):
+        training, held_out = 2 * number, None if split.held_out is None else 2 * number + 1
+        part = F.when(F.col(PART).isin(*split.train_on), training).when(F.col(PART) == split.held_out, held_out)
+        own = df.withColumn(PART, part).where(F.col(PART).isNotNull())
+        tables.append(fitted.transform(own).select(*spec.columns, PART))
+        renumbered.append(replace(split, train_on=(training,), held_out=held_out))
+    return reduce(DataFrame.unionByName, tables), renumbered
 
 
 def _score_in_batches(rows: DataFrame, models: Mapping[int, tuple[int, Fitted]]) -> DataFrame:

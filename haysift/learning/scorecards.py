@@ -4,7 +4,10 @@ A model has ``model_id``, ``is_margin``, ``intercept``, ``cutoff`` and ``terms``
 The models are compiled into column expressions, so scoring is one scan without a join and works on streams, too.
 """
 
+import json
 import math
+from collections import Counter
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,15 +21,16 @@ MAX_TERMS = 100_000
 _MODEL_TYPE = "array<struct<model_id: bigint, is_margin: boolean, cutoff: double, margin: double>>"
 
 
-def score_with_models(df: DataFrame, spec: FeatureSpec, models: DataFrame) -> DataFrame:
+def score_with_models(df: DataFrame, spec: FeatureSpec, models: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """One row per scorable row and model, with ``model_id``, ``margin``, ``score`` and two predictions.
 
     ``prediction`` flags a positive margin. ``tuned_prediction`` flags a score at or above the model's cut-off, if it
     has one. A term with an unknown feature or a field that is not finite adds nothing; a spread of 0 counts as 1.
+    More than ``max_terms`` terms in all are an error.
     """
     terms = models.selectExpr("model_id", "is_margin", "intercept", "cutoff", "inline_outer(terms)")
     by_model: dict[int, list[Row]] = {}
-    for term in collect_bounded(terms, MAX_TERMS, "terms in the stored models"):
+    for term in collect_bounded(terms, max_terms, "terms in the stored models"):
         by_model.setdefault(term.model_id, []).append(term)
     compiled = array_of(_model_sql(by_model[model_id], spec) for model_id in sorted(by_model))
     return (
@@ -41,22 +45,35 @@ def score_with_models(df: DataFrame, spec: FeatureSpec, models: DataFrame) -> Da
 def _model_sql(terms: list[Row], spec: FeatureSpec) -> str:
     model = terms[0]
     # Sorted, so that not even the last bit of a margin depends on the order in which the terms were stored.
-    summands = sorted(filter(None, (_term_sql(term, spec) for term in terms)))
+    usable = sorted(term for term in terms if term.feature and all(map(_is_finite, (term.center, term.spread, term.weight))))
+    summands, by_column = [double(model.intercept)], {}
+    for term in usable:
+        if term.feature in spec.numeric:
+            scaled = f"({quoted(term.feature)} - {double(term.center)}) / {double(term.spread or 1)}"
+            summands.append(f"{double(term.weight)} * {scaled}")
+        elif column := next((name for name in spec.categorical if term.feature.startswith(f"{name}_")), None):
+            by_column.setdefault(column, []).append(term)
+    summands += (_category_sql(column, own) for column, own in by_column.items())
     cutoff = "double(NULL)" if model.cutoff is None else double(model.cutoff)
-    return f"struct({model.model_id}L, {model.is_margin}, {cutoff}, {' + '.join([double(model.intercept), *summands])})"
+    return f"struct({model.model_id}L, {model.is_margin}, {cutoff}, {_shallow_sum(summands)})"
 
 
-def _term_sql(term: Row, spec: FeatureSpec) -> str | None:
-    is_usable = all(value is not None and math.isfinite(value) for value in (term.center, term.spread, term.weight))
-    if not is_usable or not (value := _feature_sql(term.feature or "", spec)):
-        return None
-    return f"{double(term.weight)} * ({value} - {double(term.center)}) / {double(term.spread or 1)}"
+def _is_finite(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
 
 
-def _feature_sql(feature: str, spec: FeatureSpec) -> str | None:
-    if feature in spec.numeric:
-        return quoted(feature)
-    for column in spec.categorical:
-        if feature.startswith(f"{column}_"):
-            return f"int({quoted(column)} <=> {text(feature.removeprefix(f'{column}_'))})"
-    return None
+def _category_sql(column: str, terms: list[Row]) -> str:
+    """What all indicators of a column add together: one constant for each named level, and one for any other value."""
+    none_set, changes = Fraction(0), Counter()
+    for term in terms:
+        unset, is_set = (Fraction(term.weight * (value - term.center) / (term.spread or 1)) for value in (0, 1))
+        none_set += unset
+        changes[term.feature.removeprefix(f"{column}_")] += is_set - unset
+    by_level = text(json.dumps({level: float(none_set + change) for level, change in changes.items()}))
+    return f"coalesce(from_json({by_level}, 'map<string, double>')[string({quoted(column)})], {double(none_set)})"
+
+
+def _shallow_sum(summands: list[str]) -> str:
+    """A sum that nests by halves, so that its depth stays within what Spark can parse."""
+    half = len(summands) // 2
+    return f"({_shallow_sum(summands[:half])} + {_shallow_sum(summands[half:])})" if half else summands[0]

@@ -1,4 +1,7 @@
-"""Choose among recipes and cut-offs by stratified cross-validation, and measure the choice on a holdout.
+"""Choose among recipes and cut-offs by cross-validation, and measure the choice on a holdout or a labelled table.
+
+``folds`` is either a number of stratified folds to deal, or the name of a column of any type whose values are the
+folds, such as months or groups of merchants. Null is then a fold like any other.
 
 These functions scan their input a few times, so checkpoint a table first if it is costly to compute.
 """
@@ -6,6 +9,7 @@ These functions scan their input a few times, so checkpoint a table first if it
 import math
 import random
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from statistics import fmean
 from typing import Any
@@ -13,12 +17,14 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from haysift.cluster import materialize
+from haysift.cluster import collect_bounded, materialize
+from haysift.errors import DataError
 from haysift.functions.draws import DEFAULT_SEED
 from haysift.functions.rates import RATES, prediction_at
 from haysift.learning.base import Classifier
 from haysift.learning.features import FeatureSpec
 from haysift.learning.pipeline import Experiment, Recipe, TrainedPipeline, Trial
+from haysift.learning.steps import Preparation
 from haysift.learning.training import PART, Split, fold_splits
 from haysift.operators.cutoffs import best_cutoffs
 from haysift.operators.oversampling import Smote
@@ -26,10 +32,7 @@ from haysift.operators.ranking import evaluate, roc_curve
 from haysift.operators.sampling import stratified_fold, stratified_split
 
 METRICS = ("roc_auc", "avg_precision", *RATES)
-
-# Below this many rows a scan costs about the same however many models share it. Fitting every candidate on all rows
-# along with the folds is then cheaper than a second long series of scans for the winner.
-_REFIT_ALONG_ROWS = 200_000
+MAX_FOLDS = 1000
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class SearchSpace:
     classifier: Callable[..., Classifier]
     values: Mapping[str, Sequence[Any]]
     n_candidates: int
+    preparation: Preparation = Preparation()
 
     def draw(self, seed: int = DEFAULT_SEED) -> list[dict[str, Any]]:
         """``n_candidates`` distinct settings, or all there are, without listing the whole grid."""
@@ -56,21 +60,25 @@ class SearchSpace:
         """The recipe with the given settings."""
         smote = {name.removeprefix("smote_"): value for name, value in settings.items() if name.startswith("smote_")}
         own = {name: value for name, value in settings.items() if not name.startswith("smote_")}
-        return Recipe(self.classifier(**own), Smote(**smote))
+        return Recipe(self.classifier(**own), Smote(**smote), self.preparation)
 
 
 @dataclass(frozen=True)
 class Validation:
-    """The outcome of a cross-validation: per recipe and fold, a row with every one of ``METRICS``."""
+    """The outcome of a cross-validation: per recipe and fold, a row with every one of ``METRICS``.
+
+    ``fold_values`` names the folds, in that order.
+    """
 
     n_rows: int
     n_fraud: int
+    fold_values: list[Any]
     folds: list[list[Row]]
     refitted: TrainedPipeline | None = None
 
     def mean(self, recipe_no: int, metric: str) -> float:
-        """A recipe's unweighted mean over the folds."""
-        return fmean(fold[metric] for fold in self.folds[recipe_no])
+        """A recipe's unweighted mean over the folds in which the metric is defined; NaN if there are none."""
+        return fmean([fold[metric] for fold in self.folds[recipe_no] if fold[metric] is not None] or [math.nan])
 
     def means(self, recipe_no: int, metrics: Sequence[str]) -> list[float]:
         """A recipe's ``mean`` of several metrics."""
@@ -91,35 +99,53 @@ class HoldoutReport:
 
 
 def out_of_fold_scores(
-    df: DataFrame, spec: FeatureSpec, recipe: Recipe, n_folds: int = 5, seed: int = DEFAULT_SEED
+    df: DataFrame, spec: FeatureSpec, recipe: Recipe, folds: int | str = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each trainable row's ``row_id``, ``label``, ``fold``, and ``score`` from the model that left its fold out."""
-    with _fold_experiment(df, spec, [recipe], n_folds, seed, refits=False) as experiment:
-        return experiment.scores(_fold_trials([recipe], n_folds)).withColumnRenamed("trial_no", "fold")
+    folded, values, splits = _in_folds(df, spec, recipe.preparation, folds, seed)
+    with Experiment(folded, spec, splits, [recipe.smote], seed, recipe.preparation) as experiment:
+        scores = experiment.scores(_fold_trials([recipe], len(splits)))
+    return scores.withColumn("trial_no", F.lit(values)[F.col("trial_no")]).withColumnRenamed("trial_no", "fold")
 
 
 def cross_validate(
     df: DataFrame,
     spec: FeatureSpec,
     recipes: Sequence[Recipe],
-    n_folds: int = 5,
+    folds: int | str = 5,
     seed: int = DEFAULT_SEED,
     refit_by: str | None = None,
+    cutoff_by: str | None = None,
 ) -> Validation:
-    """Measure all recipes on the same folds. With ``refit_by``, the best by that metric is refitted on all rows."""
+    """Measure all recipes on the same folds.
+
+    With ``refit_by``, the best by that metric is refitted on all rows. With ``cutoff_by`` as well, it gets the cut-off
+    whose flags do best by that metric on its held-out folds.
+    """
     if refit_by not in (None, *METRICS):
         raise ValueError(f"unknown metric {refit_by!r}; choose one of {', '.join(METRICS)}")
-    trials = _fold_trials(recipes, n_folds)
-    with _fold_experiment(df, spec, recipes, n_folds, seed, refits=bool(refit_by)) as experiment:
-        n_legit, n_fraud = experiment.class_rows(range(n_folds))
-        if refit_by and n_legit + n_fraud < _REFIT_ALONG_ROWS:
-            experiment.fit([*trials, *(Trial(recipe, n_folds) for recipe in recipes if recipe.classifier.scans_often)])
-        measured = sorted(evaluate(materialize(experiment.scores(trials)), ["trial_no"]).collect())
-        folds = [measured[start : start + n_folds] for start in range(0, len(trials), n_folds)]
-        validation = Validation(n_legit + n_fraud, n_fraud, folds)
+    alike: dict[Preparation, list[Recipe]] = {}
+    for recipe in recipes:
+        alike.setdefault(recipe.preparation, []).append(recipe)
+    folded, values, splits = _in_folds(df, spec, min(alike, key=lambda own: len(own.steps)), folds, seed)
+    n_folds, refits = len(splits), [Split(tuple(range(len(splits))))] if refit_by else []
+    experiments, measured = {}, {}
+    with ExitStack() as stack:
+        for preparation, own in alike.items():
+            experiment = Experiment(folded, spec, splits + refits, [recipe.smote for recipe in own], seed, preparation)
+            experiments[preparation], trials = stack.enter_context(experiment), _fold_trials(own, n_folds)
+            rows = evaluate(materialize(experiment.scores(trials)), ["trial_no"]).collect()
+            measured |= {trials[row.trial_no]: row for row in rows}
+        by_recipe = [[measured[trial] for trial in _fold_trials([recipe], n_folds)] for recipe in recipes]
+        totals = (sum(fold[name] for fold in by_recipe[0]) for name in ("n_rows", "n_fraud"))
+        validation = Validation(*totals, values, by_recipe)
         if not refit_by:
             return validation
-        return replace(validation, refitted=experiment.pipeline(Trial(recipes[validation.best(refit_by)], n_folds)))
+        winner = recipes[validation.best(refit_by)]
+        experiment = experiments[winner.preparation]
+        if cutoff_by:
+            return replace(validation, refitted=_tuned_pipeline(experiment, winner, cutoff_by, n_folds))
+        return replace(validation, refitted=experiment.pipeline(Trial(winner, n_folds)))
 
 
 def random_search(
@@ -127,12 +153,13 @@ def random_search(
     spec: FeatureSpec,
     space: SearchSpace,
     metric: str = "avg_precision",
-    n_folds: int = 5,
+    folds: int | str = 5,
     seed: int = DEFAULT_SEED,
+    cutoff_by: str | None = None,
 ) -> tuple[list[dict[str, Any]], Validation]:
     """The settings drawn from ``space`` and their cross-validation, with the best of them refitted on all rows."""
     candidates = space.draw(seed)
-    return candidates, cross_validate(df, spec, list(map(space.recipe, candidates)), n_folds, seed, refit_by=metric)
+    return candidates, cross_validate(df, spec, list(map(space.recipe, candidates)), folds, seed, metric, cutoff_by)
 
 
 def fit_with_tuned_cutoff(
@@ -140,12 +167,21 @@ def fit_with_tuned_cutoff(
     spec: FeatureSpec,
     recipe: Recipe,
     metric: str = "hard_ap",
-    n_folds: int = 5,
+    folds: int | str = 5,
     seed: int = DEFAULT_SEED,
 ) -> TrainedPipeline:
     """Fit on all rows, with the cut-off whose flags have the best mean ``metric`` on held-out folds."""
-    with _fold_experiment(df, spec, [recipe], n_folds, seed, refits=True) as experiment:
-        return _tuned_pipeline(experiment, recipe, metric, n_folds)
+    folded, _, splits = _in_folds(df, spec, recipe.preparation, folds, seed)
+    refit = Split(tuple(range(len(splits))))
+    with Experiment(folded, spec, [*splits, refit], [recipe.smote], seed, recipe.preparation) as experiment:
+        return _tuned_pipeline(experiment, recipe, metric, len(splits))
+
+
+def evaluate_pipeline(pipeline: TrainedPipeline, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row of ``METRICS`` and confusion counts, and the ROC points, of a trained pipeline on the labelled rows."""
+    spec = pipeline.encoder.spec
+    scores = materialize(spec.trainable(pipeline.transform(df)).select(*spec.identity(), "score", "prediction"))
+    return evaluate(scores, []), roc_curve(scores, [])
 
 
 def evaluate_on_holdout(
@@ -164,15 +200,15 @@ def evaluate_on_holdout(
     separate table is given as ``first_trained_on``. All these fits share their scans.
     """
     holdout, separate, rest = n_folds, n_folds + 1, tuple(range(n_folds))
-    rows = stratified_split(spec.trainable(df), [spec.id], spec.label, test_size, seed)
+    rows = stratified_split(recipe.preparation.usable(df, spec), [spec.id], spec.label, test_size, seed)
     fold = stratified_fold(rows.where("subset = 'train'"), [spec.id], spec.label, n_folds, seed)
-    parts = rows.select(*spec.columns, F.when(F.col("subset") == "test", holdout).otherwise(fold).alias(PART))
+    parts = rows.withColumn(PART, F.when(F.col("subset") == "test", holdout).otherwise(fold))
     splits = [*fold_splits(n_folds), Split(rest, holdout)]
     if first_trained_on is not None:
-        parts = parts.unionByName(first_trained_on.select(*spec.columns, F.lit(separate).alias(PART)))
+        parts = parts.unionByName(first_trained_on.withColumn(PART, F.lit(separate)), allowMissingColumns=True)
         splits.append(Split((separate,), holdout))
 
-    with Experiment(parts, spec, splits, [recipe.smote], seed) as experiment:
+    with Experiment(parts, spec, splits, [recipe.smote], seed, recipe.preparation) as experiment:
         experiment.fit(Trial(recipe, split_no) for split_no in range(len(splits)))
         model = _tuned_pipeline(experiment, recipe, metric, n_folds)
         scores = materialize(experiment.scores([Trial(recipe, len(splits) - 1), Trial(recipe, n_folds)]))
@@ -188,14 +224,19 @@ def evaluate_on_holdout(
     return HoldoutReport(evaluate(staged, ["stage", "cutoff"]), roc_curve(staged, ["stage"]), model)
 
 
-def _fold_experiment(
-    df: DataFrame, spec: FeatureSpec, recipes: Sequence[Recipe], n_folds: int, seed: int, refits: bool
-) -> Experiment:
-    """Splits 0 to ``n_folds - 1`` hold out one fold each; if ``refits``, split ``n_folds`` trains on all of them."""
-    rows = spec.trainable(df)
-    folded = rows.withColumn(PART, stratified_fold(rows, [spec.id], spec.label, n_folds, seed))
-    splits = fold_splits(n_folds) + ([Split(tuple(range(n_folds)))] if refits else [])
-    return Experiment(folded, spec, splits, [recipe.smote for recipe in recipes], seed)
+def _in_folds(
+    df: DataFrame, spec: FeatureSpec, preparation: Preparation, folds: int | str, seed: int
+) -> tuple[DataFrame, list[Any], list[Split]]:
+    """The usable rows with the number of their fold as ``PART``, each fold's value, and the split that holds it out."""
+    rows = preparation.usable(df, spec)
+    if isinstance(folds, int):
+        dealt = stratified_fold(rows, [spec.id], spec.label, folds, seed)
+        return rows.withColumn(PART, dealt), list(range(folds)), fold_splits(folds)
+    values = [value for (value,) in collect_bounded(rows.select(folds).distinct().orderBy(folds), MAX_FOLDS, "folds")]
+    if len(values) < 2:
+        raise DataError(f"cross-validation needs rows in two folds or more, and {folds} has them in {len(values)}")
+    number = F.coalesce(*(F.when(F.col(folds).eqNullSafe(value), no) for no, value in enumerate(values)))
+    return rows.withColumn(PART, number), values, fold_splits(len(values), may_lack_a_class=True)
 
 
 def _fold_trials(recipes: Sequence[Recipe], n_folds: int) -> list[Trial]:

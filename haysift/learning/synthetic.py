@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from haysift.cluster import task_count
 from haysift.learning.blocks import BLOCK_SCHEMA, Batches, Block, Sample, block_row
 from haysift.operators.arrays import grouped_positions, scrambled, to_matrix
-from haysift.operators.oversampling import find_parents
+from haysift.operators.oversampling import Smote, find_parents
 
 _BLOCKS_PER_TASK = 200
 
 
 def parent_blocks(
-    minority: DataFrame, sizes: Mapping[int, int], n_new: Mapping[int, int], k: int, seed: int, block_rows: int
+    minority: DataFrame, sizes: Mapping[int, int], n_new: Mapping[int, int], smote: Smote, seed: int, block_rows: int
 ) -> DataFrame:
     """Blocks from which up to ``n_new[split_no]`` rows can be made, at most ``block_rows`` from each.
 
@@ -38,14 +38,14 @@ def parent_blocks(
                 for chunk in np.array_split(positions, math.ceil(len(positions) / parents_per_block)):
                     yield block_row(_parent_block(batch.take(chunk), sizes, laps_per_block))
 
-    parents = find_parents(minority, sizes, k, seed).selectExpr(
+    parents = find_parents(minority, sizes, smote.k, seed, smote.recall).selectExpr(
         "bigint(space) AS space",
         "parent_no",
         "point",
         "neighbours.point AS ends",
         f"explode(sequence(0L, {n_laps - 1}L, {laps_per_block}L)) AS lap",
     )
-    n_rows = sum(n_new.values()) + k * sum(sizes.values())
+    n_rows = sum(n_new.values()) + smote.k * sum(sizes.values())
     n_tasks = task_count(minority.sparkSession, n_rows, _BLOCKS_PER_TASK * block_rows)
     return parents.repartition(n_tasks, "parent_no", "lap").mapInArrow(pack, BLOCK_SCHEMA)
 

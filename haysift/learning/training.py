@@ -21,7 +21,7 @@ from haysift.errors import DataError, TooFewRowsError
 from haysift.functions.draws import DEFAULT_SEED
 from haysift.functions.values import quoted
 from haysift.learning.blocks import BLOCK_SCHEMA, Batches, Block, Blocks, Sample, block_row, map_blocks
-from haysift.learning.features import Encoder, FeatureSpec, FeatureSummary
+from haysift.learning.features import Encoder, FeatureSpec, FeatureSummary, Scaler
 from haysift.learning.synthetic import interpolate, parent_blocks
 from haysift.operators.arrays import from_matrix
 from haysift.operators.oversampling import ClassRows, Smote, minority_label
@@ -38,15 +38,20 @@ _HIGHEST_ID = 2**63 - 1
 
 @dataclass(frozen=True)
 class Split:
-    """Which parts of a table a model learns from, and the part on which it is measured, if any."""
+    """Which parts of a table a model learns from, and the part on which it is measured, if any.
+
+    The training parts need both classes, and so does the held-out part unless it ``may_lack_a_class``.
+    """
 
     train_on: tuple[int, ...]
     held_out: int | None = None
+    may_lack_a_class: bool = False
 
 
-def fold_splits(n_folds: int) -> list[Split]:
+def fold_splits(n_folds: int, may_lack_a_class: bool = False) -> list[Split]:
     """For each fold, the split that holds it out."""
-    return [Split(tuple(other for other in range(n_folds) if other != fold), fold) for fold in range(n_folds)]
+    folds = range(n_folds)
+    return [Split(tuple(other for other in folds if other != fold), fold, may_lack_a_class) for fold in folds]
 
 
 class TrainingData:
@@ -64,22 +69,32 @@ class TrainingData:
         smotes: Iterable[Smote | None],
         seed: int = DEFAULT_SEED,
         block_values: int = BLOCK_VALUES,
+        standardise: bool = True,
     ):
         self.spark, self.splits, self.seed = df.sparkSession, list(splits), seed
         rows = spec.trainable(df).withColumn("_label", F.expr(f"int({quoted(spec.label)})"))
-        self._summary = FeatureSummary.of(rows, spec.numeric, spec.categorical, [PART, "_label"])
+        parts = sorted({part for split in splits for part in (*split.train_on, split.held_out)} - {None})
+        rows, groups = rows.where(F.col(PART).isin(parts)), [PART, "_label"]
+        self._summary = FeatureSummary.of(rows, spec.numeric, spec.categorical, groups, 2 * len(parts), spec.max_levels)
         for split in splits:
             self._require_both_classes(split)
         self._training_rows = [self.class_rows(split.train_on) for split in splits]
 
         learned_from = {part for split in splits for part in split.train_on}
         self.encoder = Encoder(spec, self._summary_of(learned_from).one_hots())
-        self.scalers = [self._summary_of(split.train_on).scaler(self.encoder.one_hots) for split in splits]
         self.n_features = len(self.encoder.names)
+        if standardise:
+            self.scalers = [self._summary_of(split.train_on).scaler(self.encoder.one_hots) for split in splits]
+        else:
+            self.scalers = [Scaler((0.0,) * self.n_features, (1.0,) * self.n_features)] * len(splits)
         if not self.n_features:
             raise DataError("there are no features to learn from")
 
-        samples = [self.sample(split_no, smote) for smote in set(smotes) for split_no in range(len(splits))]
+        smotes = set(smotes) - {None}
+        self._recall, *others = {smote.recall for smote in smotes} or {1.0}
+        if others:
+            raise ValueError("oversamplings that share their neighbours must ask for the same recall")
+        samples = [self.sample(split_no, smote) for smote in smotes for split_no in range(len(splits))]
         block_rows = max(block_values // self.n_features, 1)
         self._views = [self._view(split_no) for split_no in range(len(splits))]
         self._originals = table = materialize(self._pack(rows, block_rows))
@@ -134,7 +149,9 @@ class TrainingData:
         return self._summary.where(lambda group: group[PART] in parts)
 
     def _require_both_classes(self, split: Split) -> None:
-        sides = {"training": split.train_on} | ({} if split.held_out is None else {"held-out": [split.held_out]})
+        sides = {"training": split.train_on}
+        if split.held_out is not None and not split.may_lack_a_class:
+            sides["held-out"] = [split.held_out]
         for side, parts in sides.items():
             if 0 in (class_rows := self.class_rows(parts)):
                 raise TooFewRowsError(f"class {class_rows.index(0)} has too few rows: a {side} set has none of them")
@@ -154,7 +171,7 @@ class TrainingData:
         spec = self.encoder.spec
         numbers = {f"number_{no}": F.expr(f"double({quoted(name)})") for no, name in enumerate(spec.numeric)}
         levels = {f"level_{no}": one_hot.level_no() for no, one_hot in enumerate(self.encoder.one_hots)}
-        number_names, level_names = list(numbers), list(levels)
+        number_names, level_names, level_type = list(numbers), list(levels), np.min_scalar_type(spec.max_levels)
 
         def pack(batches: Batches) -> Batches:
             for batch in batches:
@@ -166,7 +183,7 @@ class TrainingData:
                             "labels": own["label"].to_numpy().astype(np.uint8),
                             "parts": own[PART].to_numpy().astype(np.int16),
                             "numbers": [own[name].to_numpy() for name in number_names],
-                            "levels": [own[name].to_numpy().astype(np.int16) for name in level_names],
+                            "levels": [own[name].to_numpy().astype(level_type) for name in level_names],
                         }
                     )
 
@@ -180,7 +197,8 @@ class TrainingData:
         sizes = {split_no: min(self._training_rows[split_no]) for split_no in n_new}
         minority = self._scaled_originals({no: self.splits[no].train_on for no in sizes}, only_minority=True)
         points = minority.selectExpr("split_no AS space", "row_id AS id", "features")
-        return parent_blocks(points, sizes, n_new, max(sample.smote_k for sample in samples), self.seed, block_rows)
+        smote = Smote(max(sample.smote_k for sample in samples), recall=self._recall)
+        return parent_blocks(points, sizes, n_new, smote, self.seed, block_rows)
 
     def _scaled_originals(self, parts: Mapping[int, Sequence[int]], only_minority: bool = False) -> DataFrame:
         views = self._views
@@ -205,7 +223,7 @@ class _SplitView(NamedTuple):
     spreads: np.ndarray
 
     def prepared(self, originals: Block, wanted: np.ndarray) -> Block:
-        """The ``ids``, ``labels`` and encoded, scaled ``features`` of the wanted rows of a block."""
+        """The ``ids``, ``labels``, unscaled ``numbers`` and encoded, scaled ``features`` of a block's wanted rows."""
         rows = np.flatnonzero(wanted)
         numbers = [values.take(rows) for values in originals["numbers"]]
         indicators = [own.take(rows) == np.arange(n)[:, None] for own, n in zip(originals["levels"], self.n_levels)]
@@ -213,10 +231,10 @@ class _SplitView(NamedTuple):
         features -= self.centers
         features /= self.spreads
         ids, labels = originals["ids"].take(rows), originals["labels"].take(rows)
-        return {"smote_k": 0, "ids": ids, "labels": labels, "features": features}
+        return {"smote_k": 0, "ids": ids, "labels": labels, "numbers": numbers, "features": features}
 
     def synthetic(self, parents: Block, sample: Sample, seed: int) -> Block:
-        """Likewise, the sample's synthetic rows that start from the parents in a block."""
+        """Likewise, but without ``numbers``, the sample's synthetic rows that start from the parents in a block."""
         draw_nos, features = interpolate(parents, sample, seed)
         labels = np.full(len(draw_nos), self.rare_label, np.uint8)
         return {"smote_k": sample.smote_k, "ids": _HIGHEST_ID - draw_nos, "labels": labels, "features": features}

@@ -3,9 +3,11 @@
 MLlib grows one ensemble at a time, with several jobs per tree, and has neither exponential loss nor a budget of leaves.
 A search needs those, and tens of thousands of trees. So here all its ensembles grow in the same scans:
 
-1. ``binning`` reduces the rows to bytes, folds the copies, and spreads the rest over the cluster.
+1. ``binning`` reduces the rows to bytes by their ``edges``, folds the copies, and spreads the rest over the cluster.
 2. In each scan, tasks measure the open nodes of every ensemble, and Spark adds up these ``histograms``.
 3. ``forest`` and ``boosting`` split the nodes accordingly and ask for the next scan.
 
 ``forest_trees`` and ``boosted_trees`` hold the trees themselves, and ``subtrees`` the lower parts of deep forests.
+Random draws are hashes of a row's content or of a node's path, so a model depends neither on the cluster that fits it
+nor on the other models that share its scans.
 """

@@ -1,13 +1,16 @@
-"""Reduce each feature to at most 255 quantile bins, so that trees can be grown from histograms.
+"""Reduce each feature to one byte, its bin, so that trees can be grown from histograms.
 
 No tree can tell rows apart that fall into the same bins, so those are folded into one row with a number of ``copies``.
 A record that makes up much of the table thus costs no more than any other, and where the features are few or discrete
 the work per tree stops growing with the table.
+
+A split's original rows are binned and stored once, as one *piece* that all its samples share. Each oversampling of the
+split adds a piece with only its synthetic rows.
 """
 
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,25 +23,30 @@ from haysift.cluster import core_count, materialize, task_count
 from haysift.functions.draws import Draws
 from haysift.functions.values import array_of, double
 from haysift.learning.blocks import BLOCK_SCHEMA, Batches, Block, Blocks, Sample, block_row, map_blocks
-from haysift.operators.arrays import from_byte_matrix, scrambled, to_byte_matrix
-
-MAX_BINS = 255
+from haysift.learning.training import TrainingData
+from haysift.learning.trees.edges import learn_edges, to_bins
+from haysift.learning.trees.histograms import describe_bins
+from haysift.operators.arrays import from_byte_matrix, to_byte_matrix
 
 # How many bins, one per row and feature, make a block.
 BLOCK_VALUES = 2_000_000
 
+# The arrays of a block that have one entry per row.
+ROW_ARRAYS = ("keys", "labels", "copies", "bins")
+
 _BLOCKS_PER_TASK = 48
 _SMALLEST_TASK_IN_BLOCKS = 0.1
-_EDGE_SAMPLE_ROWS = 50_000
-_EDGE_SAMPLE_VALUES = 4_000_000
+
+# A split's number, and the ``smote_k`` and ``n_synthetic`` of synthetic rows, which are both 0 for the original rows.
+_Piece = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
 class BinnedSamples:
     """The distinct binned rows of some samples. Use the object in a ``with`` block, which frees its cache.
 
-    A block holds rows of one ``sample``, as ``bins``, ``labels`` and ``copies``. ``edges`` has, per split, one padded
-    row of bin edges per feature, and ``sizes`` the number of distinct rows of each sample.
+    A block holds the ``ROW_ARRAYS`` of some rows of one ``piece``. A row's key is a hash of the seed and its content,
+    from which all random draws for it are made. ``sizes`` has the number of distinct rows of each sample.
     """
 
     blocks: Blocks
@@ -56,155 +64,103 @@ class BinnedSamples:
         return max(int(np.sort(np.isfinite(own).sum(axis=1) + 1)[-n_features:].sum()) for own in self.edges.values())
 
 
-class _EdgeRequest(NamedTuple):
-    sample: Sample
-    share: float
-
-
 class _Stretch(NamedTuple):
-    """Where a sample lies, measured in tasks, and into how many blocks each task's part of it is cut."""
+    """Where a piece lies, measured in tasks, and into how many blocks each task's part of it is cut."""
 
     start: float
     length: float
     n_blocks: int
 
-    @property
-    def n_tasks(self) -> int:
-        return math.floor(self.start + self.length) - math.floor(self.start) + 1
-
-
-def bin_samples(
-    source: Blocks, samples: Sequence[Sample], n_features: int, complete: Callable[[Block], Block]
-) -> BinnedSamples:
-    """Bin the samples, each listed once per model that will learn from it. ``complete`` adds arrays to a new block."""
-    n_models = Counter(sorted(samples))
-    distinct = list(n_models)
-    edges = _learn_edges(source, distinct, n_features)
-    rows = materialize(_distinct_rows(source, distinct, edges))
-    sizes = {distinct[sample_no]: size for sample_no, size in sorted(rows.groupBy("sample_no").count().collect())}
-
-    block_rows = max(BLOCK_VALUES // n_features, 1)
-    work = sum(size * n_models[sample] for sample, size in sizes.items())
-    n_tasks = task_count(rows.sparkSession, sum(sizes.values()), _BLOCKS_PER_TASK * block_rows)
-    if n_tasks == core_count(rows.sparkSession):
-        n_tasks = min(n_tasks, math.ceil(work / (_SMALLEST_TASK_IN_BLOCKS * block_rows)))
-    stretches = _lay_out(sizes, n_models, n_tasks, block_rows)
-
-    table = materialize(_packed(rows, stretches, n_tasks, complete))
-    sources = {sample: stretch.n_tasks for sample, stretch in stretches.items()}
-    return BinnedSamples(Blocks(table, n_tasks, _own_rows, sources), edges, sizes)
-
-
-def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The bin of each value, that is, the number of edges below it. All three arrays have one row per feature."""
-    bins = np.empty(features.shape, np.uint8)
-    for own_bins, values, own_edges in zip(bins, features, edges):
-        own_bins[:] = values > own_edges[0] if np.isinf(own_edges[1]) else own_edges.searchsorted(values)
-    return bins
-
 
-def _learn_edges(source: Blocks, samples: Sequence[Sample], n_features: int) -> dict[int, np.ndarray]:
-    """Per split, the quantiles of a bounded random share of its largest sample."""
-    n_drawn = min(_EDGE_SAMPLE_ROWS, _EDGE_SAMPLE_VALUES // n_features)
-    requests = {
-        sample.split_no: _EdgeRequest(sample, n_drawn / sum(sample.class_rows))
-        for sample in sorted(samples, key=lambda sample: sample.n_synthetic)
-    }
-    return source.total(requests, _draw, _gather, _edges, max_bytes=lambda request: 8 * n_features * n_drawn)
+def bin_samples(data: TrainingData, samples: Sequence[Sample], max_bins: int) -> BinnedSamples:
+    """Bin the samples, each listed once per model that will learn from it."""
+    n_models = Counter(piece for sample in samples for piece in _pieces_of(sample))
+    pieces = sorted(n_models)
+    edges = learn_edges(data, sorted({sample.split_no for sample in samples}), max_bins)
+    rows = materialize(_distinct_rows(data.blocks, set(samples), pieces, edges))
+    sizes = {pieces[piece_no]: size for piece_no, size in sorted(rows.groupBy("piece_no").count().collect())}
 
+    block_rows = max(BLOCK_VALUES // data.n_features, 1)
+    work = sum(size * n_models[piece] for piece, size in sizes.items())
+    n_tasks = task_count(data.spark, sum(sizes.values()), _BLOCKS_PER_TASK * block_rows)
+    if n_tasks == core_count(data.spark):
+        n_tasks = min(n_tasks, math.ceil(work / (_SMALLEST_TASK_IN_BLOCKS * block_rows)))
+    stretches, start = {}, 0.0
+    for piece, size in sizes.items():
+        # Laid end to end, the pieces give all tasks the same load, and each task reports on few samples.
+        length = n_tasks * size * n_models[piece] / work
+        stretches[piece] = _Stretch(start, length, math.ceil(size / max(length, 1) / block_rows))
+        start += length
 
-def _draw(rows: Block, request: _EdgeRequest) -> tuple[list[np.ndarray], np.ndarray]:
-    """The drawn rows, and each feature's extremes, so that even the rarest indicator gets an edge."""
-    is_drawn = scrambled(rows["ids"], 0) * 2.0**-64 < request.share
-    return [rows["features"][:, is_drawn]] if is_drawn.any() else [], _extremes(rows["features"])
-
+    def n_sources(sample: Sample) -> int:
+        first, last = (stretches[_pieces_of(sample)[end]] for end in (0, -1))
+        return math.floor(last.start + last.length) - math.floor(first.start) + 1
 
-def _gather(parts: list[tuple[list[np.ndarray], np.ndarray]]) -> tuple[list[np.ndarray], np.ndarray]:
-    return [drawn for own, _ in parts for drawn in own], _extremes(np.hstack([extremes for _, extremes in parts]))
+    table = materialize(_packed(rows, stretches, n_tasks, data.seed))
+    blocks = Blocks(table, n_tasks, _own_rows, {sample: n_sources(sample) for sample in samples})
+    return BinnedSamples(blocks, edges, {sample: sum(map(sizes.get, _pieces_of(sample))) for sample in samples})
 
 
-def _extremes(features: np.ndarray) -> np.ndarray:
-    return np.column_stack([features.min(axis=1), features.max(axis=1)])
+def _pieces_of(sample: Sample) -> list[_Piece]:
+    return sorted({(sample.split_no, 0, 0), sample[:3]})
 
 
-def _edges(gathered: tuple[list[np.ndarray], np.ndarray], request: _EdgeRequest) -> np.ndarray:
-    drawn, extremes = gathered
-    edges = np.full((len(extremes), MAX_BINS - 1), np.inf)
-    for own, values in zip(edges, np.hstack([*drawn, extremes])):
-        distinct, counts = np.unique(values, return_counts=True)
-        after = np.arange(len(distinct) - 1)
-        if len(distinct) > MAX_BINS:
-            ranks = np.arange(1, MAX_BINS) * len(values) / MAX_BINS
-            after = np.unique(counts.cumsum().searchsorted(ranks).clip(max=after[-1]))
-        own[: len(after)] = distinct[after] / 2 + distinct[after + 1] / 2
-    return edges
+def _own_rows(block: Block, samples: Collection[Sample]) -> Iterator[tuple[Sample, Block]]:
+    return ((sample, block) for sample in samples if block["piece"] in _pieces_of(sample))
 
 
-def _distinct_rows(source: Blocks, samples: Sequence[Sample], edges: Mapping[int, np.ndarray]) -> DataFrame:
-    unfold, number_of = source.unfold, {sample: number for number, sample in enumerate(samples)}
+def _distinct_rows(
+    source: Blocks, samples: Collection[Sample], pieces: Sequence[_Piece], edges: Mapping[int, np.ndarray]
+) -> DataFrame:
+    unfold = source.unfold
 
     def binned(block: Block) -> Batches:
-        for sample, rows in unfold(block, number_of):
-            if "bins" not in rows:
-                rows["bins"] = from_byte_matrix(to_bins(rows["features"], edges[sample.split_no]).T)
-            sample_nos, labels = np.full(len(rows["bins"]), number_of[sample], np.int32), rows["labels"].view(np.int8)
-            yield pa.record_batch({"sample_no": sample_nos, "label": labels, "bins": rows["bins"]})
-
-    every_row = map_blocks(source.table, binned, "sample_no int, label tinyint, bins binary")
+        done = set()
+        for sample, rows in unfold(block, samples):
+            piece_no = pieces.index(_pieces_of(sample)[-1 if rows["smote_k"] else 0])
+            if piece_no not in done:
+                done.add(piece_no)
+                bins = from_byte_matrix(to_bins(rows["features"], edges[sample.split_no]).T)
+                piece_nos, labels = np.full(len(bins), piece_no, np.int32), rows["labels"].view(np.int8)
+                yield pa.record_batch({"piece_no": piece_nos, "label": labels, "bins": bins})
+
+    every_row = map_blocks(source.table, binned, "piece_no int, label tinyint, bins binary")
     return every_row.groupBy(*every_row.columns).agg(F.expr("count(*) AS copies"))
 
 
-def _lay_out(
-    sizes: Mapping[Sample, int], n_models: Mapping[Sample, int], n_tasks: int, block_rows: int
-) -> dict[Sample, _Stretch]:
-    """Lay the samples end to end over the tasks, so that all have the same load and each reports on few samples.
-
-    A sample that fits into one block and about one task is not cut, which spares its histograms the journey.
-    """
-    work = sum(size * n_models[sample] for sample, size in sizes.items())
-    stretches, start = {}, 0.0
-    for sample, size in sizes.items():
-        length = n_tasks * size * n_models[sample] / work
-        if size <= block_rows and length < 2:
-            stretches[sample] = _Stretch(start + length / 2, 0.0, 1)
-        else:
-            stretches[sample] = _Stretch(start, length, math.ceil(size / max(length, 1) / block_rows))
-        start += length
-    return stretches
-
-
-def _packed(
-    rows: DataFrame, stretches: Mapping[Sample, _Stretch], n_tasks: int, complete: Callable[[Block], Block]
-) -> DataFrame:
-    samples, address = [tuple(sample) for sample in stretches], ("sample_no", "task_no", "block_no")
+def _packed(rows: DataFrame, stretches: Mapping[_Piece, _Stretch], n_tasks: int, seed: int) -> DataFrame:
+    pieces = list(stretches)
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("label", "ascending"), ("ticket", "ascending")])
+        group = group.sort_by([("label", "ascending"), ("key", "ascending")])
+        bins, copies = np.ascontiguousarray(to_byte_matrix(group["bins"]).T), group["copies"].to_numpy()
         block = {
-            "sample": samples[group["sample_no"][0].as_py()],
-            "address": [group[name][0].as_py() for name in address],
-            "bins": np.ascontiguousarray(to_byte_matrix(group["bins"]).T),
+            "piece": pieces[group["piece_no"][0].as_py()],
+            "shapes": describe_bins(bins),
+            "keys": group["key"].to_numpy(),
             "labels": group["label"].to_numpy().astype(np.uint8),
-            "copies": (copies := group["copies"].to_numpy()).astype(np.min_scalar_type(copies.max())),
+            "copies": copies.astype(np.min_scalar_type(copies.max())),
+            "bins": bins,
         }
-        return pa.Table.from_batches([block_row(complete(block))])
+        return pa.Table.from_batches([block_row(block)])
 
-    draws = Draws(["label", "bins"])
     layout = array_of(
-        f"struct({double(start)} AS start, {double(length)} AS length, {n_blocks} AS n_blocks)"
-        for start, length, n_blocks in stretches.values()
+        f"struct({double(start)} AS start, {double(length)} AS length, {n_blocks} AS n_blocks, {k > 0} AS is_synthetic)"
+        for (_, k, _), (start, length, n_blocks) in stretches.items()
     )
+    draws = Draws(["stretch.is_synthetic", "label", "bins"], seed)
+    place = F.col("stretch.start") + F.col("stretch.length") * draws.uniform("task")
     return (
-        rows.withColumns({"ticket": draws.uniform("task"), "stretch": F.expr(f"{layout}[sample_no]")})
-        .withColumn("task_no", F.expr(f"least(int(stretch.start + stretch.length * ticket), {n_tasks - 1})"))
-        .withColumn("block_no", draws.integer("block", 0, F.col("stretch.n_blocks")))
+        rows.withColumn("stretch", F.expr(f"{layout}[piece_no]"))
+        .withColumns(
+            {
+                "key": draws.bits("row"),
+                "task_no": F.least(place.cast("int"), F.lit(n_tasks - 1)),
+                "block_no": draws.integer("block", 0, F.col("stretch.n_blocks")),
+            }
+        )
         .drop("stretch")
         .repartitionById(n_tasks, "task_no")
-        .groupBy(*address)
+        .groupBy("piece_no", "task_no", "block_no")
         .applyInArrow(pack, BLOCK_SCHEMA)
     )
-
-
-def _own_rows(block: Block, samples: Collection[Sample]) -> Iterator[tuple[Sample, Block]]:
-    if block["sample"] in samples:
-        yield Sample(*block["sample"]), block

@@ -1,7 +1,6 @@
 """Boosted trees as arrays, and the growth of one such tree by a level at a time."""
 
 import heapq
-import random
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -9,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from haysift.learning.base import CompactModel, sigmoid
-from haysift.learning.trees.binning import to_bins
+from haysift.learning.trees.edges import to_bins
 
 # A tree is a list of cuts (leaf, feature, bin) and a list of leaf values. All rows start in leaf 0, and the n-th cut
 # moves those of its leaf that lie above its bin to a new leaf n.
@@ -73,7 +72,6 @@ class BoostingRules(NamedTuple):
     max_leaves: float
     min_leaf_rows: int
     stops_early: bool
-    overlap: int
 
 
 @dataclass(slots=True)
@@ -97,18 +95,10 @@ class GrowingTree:
     displace others, so a node that misses out now will never be needed, and only the others' children are measured.
     """
 
-    def __init__(self, rules: BoostingRules, draws: random.Random):
-        self.rules, self.draws, self.root = rules, draws, _Node(0, True)
+    def __init__(self, rules: BoostingRules):
+        self.rules, self.root = rules, _Node(0, True)
         self._lay_out()
 
-    def set_leaf_sums(self, sums: np.ndarray) -> None:
-        """Bring the gradient and curvature of every node up to date from those of the leaves."""
-        for leaf, (gradient, curvature) in zip(self.leaves, sums.T.tolist()):
-            leaf.gradient, leaf.curvature = gradient, curvature
-        for node in reversed(self.inner):
-            left, right = node.children
-            node.gradient, node.curvature = left.gradient + right.gradient, left.curvature + right.curvature
-
     def split_open_leaves(self, splits: Iterable[tuple]) -> None:
         """Take one (feature, cut, gain, left sums, right sums) from ``splits`` for each open leaf."""
         for leaf_no, (feature, cut, gain, *sides) in zip(self.open, splits):
@@ -128,12 +118,11 @@ class GrowingTree:
 
     def _lay_out(self) -> None:
         """Spend the budget of leaves on the known splits, the highest gain first."""
-        self.leaves, self.inner, self.cuts = [self.root], [], []
+        self.leaves, self.cuts = [self.root], []
         waiting = [(0.0, 0)] if self.root.children else []
         while waiting and len(self.leaves) < self.rules.max_leaves:
             _, leaf_no = heapq.heappop(waiting)
             node = self.leaves[leaf_no]
-            self.inner.append(node)
             self.cuts.append((leaf_no, node.feature, node.cut))
             self.leaves[leaf_no] = node.children[0]
             self.leaves.append(node.children[1])

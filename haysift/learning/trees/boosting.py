@@ -1,17 +1,17 @@
-"""Gradient-boosted trees (Friedman 2001), grown from histograms that Spark adds up across the blocks.
+"""Gradient-boosted trees (Friedman 2001). Each tree is fitted to what all the trees before it left over.
 
-A scan deepens a tree by one level. To keep the number of scans near the number of trees, up to ``overlap`` trees grow
-at once, each a level behind the one before. A split may thus be chosen from gradients that are a few trees old, but
-leaf values always come from the current ones. ``overlap=1`` is the textbook algorithm.
+A scan deepens the current tree of every model by one level, from histograms that Spark adds up across the blocks. Every
+few trees the rows' margins are brought up to date in a checkpoint; newer trees travel with each scan.
 
-Every few trees the rows' margins are cached with the blocks; newer trees travel with each scan. That cache is always
-made from the checkpointed blocks and all trees so far, so lineage stays short and a lost part is simply made again.
+A scan has a fixed cost, which on a sample of a few megabytes dwarfs the work. The models of such samples are dealt out
+to the cores instead, each to be finished by one task. Gradients are added without rounding, so both ways give the same
+trees.
 """
 
 import math
 import random
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,10 +21,14 @@ from haysift.learning.base import Classifier, sigmoid, softplus
 from haysift.learning.blocks import Block, Blocks, Sample
 from haysift.learning.training import TrainingData
 from haysift.learning.trees import histograms
-from haysift.learning.trees.binning import bin_samples
+from haysift.learning.trees.binning import ROW_ARRAYS, bin_samples
 from haysift.learning.trees.boosted_trees import BoostedTrees, BoostingRules, Cut, GrowingTree, Tree, TreeSum, leaves_of
+from haysift.learning.trees.edges import MAX_BINS
 
-TREES_PER_REFRESH = 20
+TREES_PER_CHECKPOINT = 16
+
+# The most bins, one per distinct row and feature, of a sample whose models are finished by one task each.
+ONE_TASK_VALUES = 8_000_000
 
 # Early stopping: above this many rows, a tenth is set aside until so many trees in a row fail to lower its loss.
 _EARLY_STOPPING_ROWS = 10_000
@@ -32,24 +36,38 @@ _SET_ASIDE_ONE_IN = 10
 _PATIENCE = 10
 _MIN_IMPROVEMENT = 1e-7
 
+
 class BoostingClassifier(Classifier):
-    """Common ground of the boosted classifiers."""
+    """Common ground of the boosted classifiers. They split each feature between up to ``max_bins`` quantile bins."""
 
     n_trees: int
-    scans_often = True
+    max_bins: int
 
     @abstractmethod
     def _rules(self, n_rows: int, n_features: int) -> BoostingRules: ...
 
+    @property
+    def family(self) -> tuple:
+        return self.fit_all, self.max_bins
+
     @staticmethod
     def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "BoostingClassifier"]]) -> list[BoostedTrees]:
         wanted = [((sample, own._rules(sum(sample.class_rows), data.n_features)), own.n_trees) for sample, own in jobs]
         longest = dict(sorted(wanted, key=lambda job: job[1]))
-        boosters = {run: _Booster(*run, n_trees, data.n_features, data.seed) for run, n_trees in longest.items()}
-        with bin_samples(data.blocks, [sample for sample, _ in boosters], data.n_features, _completed) as binned:
-            node_bytes = binned.most_cells(max(rules.n_tried for _, rules in boosters)) * histograms.PACKED_CELL_BYTES
-            _boost(binned.blocks, list(boosters.values()), node_bytes)
-        return [boosters[run].model(n_trees, binned.edges[run[0].split_no]) for run, n_trees in wanted]
+        runs = sorted(longest)
+        with bin_samples(data, [sample for sample, _ in runs], jobs[0][1].max_bins) as binned:
+            small, large = {}, {}
+            for key, (sample, rules) in enumerate(runs):
+                boosters = small if binned.sizes[sample] * data.n_features <= ONE_TASK_VALUES else large
+                boosters[key] = _Booster(sample, rules, longest[sample, rules], data.n_features, data.seed)
+            node_bytes = binned.most_cells(max(rules.n_tried for _, rules in runs)) * histograms.PACKED_CELL_BYTES
+            trees = _boost_by_scans(binned.blocks, large, node_bytes)
+            trees |= binned.blocks.deal_out(small, _boost_in_task, cost=lambda own: own.n_trees * binned.sizes[own.sample])
+        boosters, models = small | large, []
+        for run, n_trees in wanted:
+            booster, own = boosters[runs.index(run)], TreeSum.of(trees[runs.index(run)][:n_trees])
+            models.append(BoostedTrees(binned.edges[booster.sample.split_no], own, booster.prior, booster.scale))
+        return models
 
 
 @dataclass(frozen=True)
@@ -65,7 +83,7 @@ class GradientBoosting(BoostingClassifier):
     loss: str = "log_loss"
     criterion: str = "friedman_mse"
     split_features: str = "all"
-    overlap: int = 3
+    max_bins: int = MAX_BINS
 
     def __post_init__(self):
         self._require(
@@ -73,7 +91,7 @@ class GradientBoosting(BoostingClassifier):
             criterion=("friedman_mse", "squared_error"),
             split_features=("all", "sqrt", "log2"),
         )
-        self._require_positive("n_trees", "learning_rate", "max_depth", "overlap")
+        self._require_positive("n_trees", "learning_rate", "max_depth")
 
     def _rules(self, n_rows: int, n_features: int) -> BoostingRules:
         return BoostingRules(
@@ -85,7 +103,6 @@ class GradientBoosting(BoostingClassifier):
             max_leaves=math.inf,
             min_leaf_rows=1,
             stops_early=False,
-            overlap=self.overlap,
         )
 
 
@@ -102,10 +119,10 @@ class HistogramBoosting(BoostingClassifier):
     max_depth: int | None = None
     min_leaf_rows: int = 20
     early_stopping: bool | None = None
-    overlap: int = 8
+    max_bins: int = MAX_BINS
 
     def __post_init__(self):
-        self._require_positive("n_trees", "learning_rate", "max_leaves", "max_depth", "min_leaf_rows", "overlap")
+        self._require_positive("n_trees", "learning_rate", "max_leaves", "max_depth", "min_leaf_rows")
 
     def _rules(self, n_rows: int, n_features: int) -> BoostingRules:
         return BoostingRules(
@@ -117,70 +134,59 @@ class HistogramBoosting(BoostingClassifier):
             max_leaves=self.max_leaves,
             min_leaf_rows=self.min_leaf_rows,
             stops_early=n_rows > _EARLY_STOPPING_ROWS if self.early_stopping is None else self.early_stopping,
-            overlap=self.overlap,
         )
 
 
 class _Request(NamedTuple):
-    """Asks for the histograms of the ``growing`` trees, each given by its cuts and its open leaves."""
+    """Asks for the histograms of the ``open_leaves`` of the tree that has these ``cuts`` so far."""
 
     sample: Sample
     rules: BoostingRules
     key: int
     prior: float
     new_trees: TreeSum
-    growing: list[tuple[list[Cut], list[int]]]
+    cuts: list[Cut]
+    open_leaves: list[int]
     tried: np.ndarray
 
 
 class _Booster:
-    """The state of one fit between scans."""
+    """The state of one fit between levels. The stored margins include the first ``n_applied`` trees."""
 
     def __init__(self, sample: Sample, rules: BoostingRules, n_trees: int, n_features: int, seed: int):
-        self.sample, self.rules, self.n_trees, self.n_features, self.seed = sample, rules, n_trees, n_features, seed
+        self.sample, self.rules, self.n_trees, self.n_features = sample, rules, n_trees, n_features
         self.scale = 2.0 if rules.loss == "exponential" else 1.0
         self.prior = math.log(sample.class_rows[1] / sample.class_rows[0]) / self.scale
+        self.draws = random.Random(seed)
         self.trees: list[Tree] = []
-        self.growing: list[GrowingTree] = []
-        self.n_cached = 0
+        self.growing: GrowingTree | None = GrowingTree(rules)
+        self.n_applied = 0
         self.losses: list[float] = []
-        self._plant()
 
     def request(self, key: int) -> _Request:
-        """What the next scan has to measure."""
-        features, n_tried = range(self.n_features), self.rules.n_tried
-        draws_of_nodes = [tree.draws for tree in self.growing for _ in tree.open]
-        tried = np.full((len(draws_of_nodes), self.n_features), -1, np.int16)
-        if n_tried == self.n_features:
-            tried[:] = features
-        else:
-            for own, draws in zip(tried, draws_of_nodes):
-                drawn = draws.sample(features, n_tried)
-                own[drawn] = drawn
-        new_trees, growing = TreeSum.of(self.trees[self.n_cached :]), [(tree.cuts, tree.open) for tree in self.growing]
-        return _Request(self.sample, self.rules, key, self.prior, new_trees, growing, tried)
-
-    def update(self, splits: list[tuple], leaf_sums: np.ndarray, set_aside_loss: float) -> None:
-        """Deepen every growing tree by a level, finish the oldest if it has no open leaf, and plant the next."""
-        if self.rules.stops_early and self._has_stalled(set_aside_loss):
-            self.growing = []
+        """What has to be measured for the next level."""
+        tree = self.growing
+        tried = np.full((len(tree.open), self.n_features), -1, np.int16)
+        for own in tried:
+            drawn = self.draws.sample(range(self.n_features), self.rules.n_tried)
+            own[drawn] = drawn
+        return _Request(self.sample, self.rules, key, self.prior, self.new_trees(), tree.cuts, tree.open, tried)
+
+    def new_trees(self) -> TreeSum:
+        """The trees that the stored margins lack."""
+        return TreeSum.of(self.trees[self.n_applied :])
+
+    def update(self, splits: list[tuple], totals: np.ndarray) -> None:
+        """Deepen the tree by a level. If that leaves it no open leaf, finish it and plant the next."""
+        gradient, curvature, set_aside_loss, n_set_aside = totals.tolist()
+        if self.rules.stops_early and self._has_stalled(set_aside_loss / max(n_set_aside, 1)):
+            self.growing = None
             return
-        oldest, remaining = self.growing[0], iter(splits)
-        oldest.set_leaf_sums(leaf_sums)
-        for tree in self.growing:
-            tree.split_open_leaves(remaining)
-        if not oldest.open:
-            self.trees.append(self.growing.pop(0).finished())
-        self._plant()
-
-    def model(self, n_trees: int, edges: np.ndarray) -> BoostedTrees:
-        """The model made of the first ``n_trees`` trees."""
-        return BoostedTrees(edges, TreeSum.of(self.trees[:n_trees]), self.prior, self.scale)
-
-    def _plant(self) -> None:
-        tree_no = len(self.trees) + len(self.growing)
-        if tree_no < self.n_trees and len(self.growing) < self.rules.overlap:
-            self.growing.append(GrowingTree(self.rules, random.Random(f"{self.seed}:{tree_no}")))
+        self.growing.root.gradient, self.growing.root.curvature = gradient, curvature
+        self.growing.split_open_leaves(splits)
+        if not self.growing.open:
+            self.trees.append(self.growing.finished())
+            self.growing = GrowingTree(self.rules) if len(self.trees) < self.n_trees else None
 
     def _has_stalled(self, loss: float) -> bool:
         self.losses[len(self.trees) :] = [loss]
@@ -188,7 +194,7 @@ class _Booster:
         return len(self.losses) > _PATIENCE and min(recent) > self.losses[-_PATIENCE - 1] - _MIN_IMPROVEMENT
 
 
-def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> None:
+def _boost_by_scans(binned: Blocks, boosters: Mapping[int, _Booster], node_bytes: int) -> dict[int, list[Tree]]:
     """Scan until no booster has a tree left to grow."""
 
     def histogram_bytes(request: _Request) -> int:
@@ -196,85 +202,94 @@ def _boost(binned: Blocks, boosters: Sequence[_Booster], node_bytes: int) -> Non
 
     blocks = binned
     try:
-        while running := {key: booster for key, booster in enumerate(boosters) if booster.growing}:
-            if max(len(booster.trees) - booster.n_cached for booster in running.values()) >= TREES_PER_REFRESH:
-                older, blocks = blocks, _with_margins(binned, running)
-                if older is not binned:
-                    older.release()
+        while running := {key: booster for key, booster in boosters.items() if booster.growing}:
+            if max(len(booster.trees) - booster.n_applied for booster in running.values()) >= TREES_PER_CHECKPOINT:
+                older, blocks = blocks, _with_new_margins(blocks, running)
+                older.release()
             requests = {key: booster.request(key) for key, booster in running.items()}
             for key, found in blocks.total(requests, _measure, _add, _find_splits, max_bytes=histogram_bytes).items():
                 running[key].update(*found)
     finally:
         if blocks is not binned:
             blocks.release()
+    return {key: booster.trees for key, booster in boosters.items()}
 
 
-def _with_margins(binned: Blocks, boosters: dict[int, _Booster]) -> Blocks:
-    """The blocks that the boosters learn from, with the margins that each has reached."""
-    so_far: dict[Sample, dict[int, tuple[float, TreeSum]]] = {}
-    for key, booster in boosters.items():
-        so_far.setdefault(booster.sample, {})[key] = booster.prior, TreeSum.of(booster.trees)
-        booster.n_cached = len(booster.trees)
+def _boost_in_task(blocks: Sequence[Block], booster: _Booster) -> list[Tree]:
+    block = {name: np.hstack([own[name] for own in blocks]) for name in ROW_ARRAYS}
+    block["shapes"] = histograms.describe_bins(block["bins"])
+    margins = np.full(len(block["labels"]), booster.prior)
+    while tree := booster.growing:
+        sums, totals = _row_sums(block, booster.new_trees().add_to(margins, block["bins"]), booster.rules)
+        booster.n_applied = len(booster.trees)
+        while booster.growing is tree:
+            request = booster.request(0)
+            booster.update(_best_splits(_open_leaves_histogram(block, sums, request), request), totals)
+    return booster.trees
 
-    def with_margins(block: Block) -> Iterator[Block]:
-        if own := so_far.get(block["sample"]):
-            bins, n_rows = block["bins"], len(block["labels"])
-            margins = {key: trees.add_to(np.full(n_rows, prior), bins) for key, (prior, trees) in own.items()}
-            yield block | {"margins": margins}
 
-    return binned.derive(with_margins)
+def _with_new_margins(blocks: Blocks, boosters: Mapping[int, _Booster]) -> Blocks:
+    """The blocks that the boosters learn from, with each booster's margins advanced by its new trees."""
+    unfold, updates = blocks.unfold, {}
+    for key, booster in boosters.items():
+        updates.setdefault(booster.sample, []).append((key, booster.prior, booster.new_trees()))
+        booster.n_applied = len(booster.trees)
 
+    def advance(block: Block) -> Iterator[Block]:
+        if own := [update for sample, _ in unfold(block, updates) for update in updates[sample]]:
+            yield block | {"margins": {key: _margins(block, key, prior, trees) for key, prior, trees in own}}
 
-def _completed(block: Block) -> Block:
-    """Note how the block's bins are used, and how many copies of which rows early stopping would set aside."""
-    n_aside = np.diff(block["copies"].cumsum(dtype=np.int64) // _SET_ASIDE_ONE_IN, prepend=0)
-    rows = np.flatnonzero(n_aside)
-    return block | {"shapes": histograms.describe_bins(block["bins"]), "set_aside": (rows, n_aside[rows])}
+    return blocks.derive(advance)
 
 
-def _margins(block: Block, request: _Request) -> np.ndarray:
-    bins = block["bins"]
-    cached = block["margins"][request.key].copy() if "margins" in block else np.full(bins.shape[1], request.prior)
-    return request.new_trees.add_to(cached, bins)
+def _margins(block: Block, key: int, prior: float, new_trees: TreeSum) -> np.ndarray:
+    stored = block["margins"][key].copy() if "margins" in block else np.full(len(block["labels"]), prior)
+    return new_trees.add_to(stored, block["bins"])
 
 
-def _measure(block: Block, request: _Request) -> tuple[histograms.Packed, np.ndarray, np.ndarray]:
-    """The histogram of all open leaves, the sums in the oldest growing tree's leaves, and the set-aside rows' loss."""
-    bins, labels, copies = block["bins"], block["labels"], block["copies"].astype(np.float64)
-    margins, signs = _margins(block, request), 2.0 * labels - 1
-    set_aside_loss = np.zeros(2)
-    if request.rules.stops_early:
-        rows, n_aside = block["set_aside"]
-        copies[rows] -= n_aside
-        set_aside_loss[:] = softplus(-signs[rows] * margins[rows]) @ n_aside, n_aside.sum()
-    if request.rules.loss == "exponential":
+def _row_sums(block: Block, margins: np.ndarray, rules: BoostingRules) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's four sums, and the totals of gradient, curvature, set-aside loss and set-aside rows."""
+    labels, copies = block["labels"], block["copies"].astype(np.int64)
+    signs, set_aside = 2.0 * labels - 1, (0.0, 0.0)
+    if rules.stops_early:
+        n_aside = (copies + block["keys"] % _SET_ASIDE_ONE_IN) // _SET_ASIDE_ONE_IN
+        rows = np.flatnonzero(n_aside)
+        set_aside = softplus(-signs[rows] * margins[rows]) @ n_aside[rows], n_aside.sum()
+        copies -= n_aside
+    if rules.loss == "exponential":
         curvature = np.exp(-signs * margins)
         gradient = signs * curvature
     else:
         probability = sigmoid(margins)
         gradient, curvature = labels - probability, probability * (1 - probability)
-    sums = np.stack([1 - labels, labels, gradient, curvature])
+    sums = np.stack([1 - labels, labels, histograms.on_grid(gradient), histograms.on_grid(curvature)])
     sums *= copies
+    return sums, np.array([*sums[2:].sum(axis=1), *set_aside])
 
-    trees, n_open = [], 0
-    for cuts, open_leaves in request.growing:
-        node_of_leaf = np.full(len(cuts) + 1, -1)
-        node_of_leaf[open_leaves] = range(n_open, n_open + len(open_leaves))
-        trees.append((leaves_of(bins, cuts), node_of_leaf))
-        n_open += len(open_leaves)
-    pieces = histograms.measure_together(bins, block["shapes"], trees, request.tried, sums) if n_open else ()
-    oldest_leaves, oldest_nodes = trees[0]
-    leaf_sums = np.stack([np.bincount(oldest_leaves, own, len(oldest_nodes)) for own in sums[2:]])
-    return histograms.packed(histograms.joined(pieces), request.tried), leaf_sums, set_aside_loss
+
+def _open_leaves_histogram(block: Block, sums: np.ndarray, request: _Request) -> histograms.Histogram:
+    node_of_leaf = np.full(len(request.cuts) + 1, -1)
+    node_of_leaf[request.open_leaves] = range(len(request.open_leaves))
+    nodes = node_of_leaf.take(leaves_of(block["bins"], request.cuts))
+    return histograms.joined(histograms.measure_nodes(block["bins"], block["shapes"], nodes, request.tried, sums))
+
+
+def _measure(block: Block, request: _Request) -> tuple[histograms.Packed, np.ndarray]:
+    sums, totals = _row_sums(block, _margins(block, request.key, request.prior, request.new_trees), request.rules)
+    return histograms.packed(_open_leaves_histogram(block, sums, request), request.tried), totals
 
 
 def _add(parts: list[tuple]) -> tuple:
-    measured, leaf_sums, losses = zip(*parts)
-    return histograms.add(measured), sum(leaf_sums), sum(losses)
+    measured, totals = zip(*parts)
+    return histograms.add(measured), sum(totals)
+
+
+def _find_splits(measured: tuple, request: _Request) -> tuple[list[tuple], np.ndarray]:
+    histogram, totals = measured
+    return _best_splits(histograms.unpacked(histogram), request), totals
 
 
-def _find_splits(total: tuple, request: _Request) -> tuple[list[tuple], np.ndarray, float]:
-    (histogram, leaf_sums, (loss, n_set_aside)), rules = total, request.rules
-    splits = histograms.best_splits(histograms.unpacked(histogram), request.tried, rules.criterion, rules.min_leaf_rows)
+def _best_splits(histogram: histograms.Histogram, request: _Request) -> list[tuple]:
+    splits = histograms.best_splits(histogram, request.tried, request.rules.criterion, request.rules.min_leaf_rows)
     columns = splits.feature, splits.cut, splits.gain, splits.left.T, splits.right.T
-    return list(zip(*(column.tolist() for column in columns))), leaf_sums, loss / max(n_set_aside, 1)
+    return list(zip(*(column.tolist() for column in columns)))

@@ -5,7 +5,7 @@ arrays: the occupied *cells* in ascending order, and four sums for each. A cell
 and a bin. The sums are the rows of class 0, the rows of class 1, and then the weights of the two classes for a forest,
 or the gradient and the curvature for boosting.
 
-Between tasks a histogram travels *packed*: as a bitmap of its cells, narrow counts and single-precision amounts.
+Between tasks a histogram travels *packed*: as a bitmap of its cells, narrow counts, and the two other sums.
 """
 
 import math
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-PACKED_CELL_BYTES = 16
+PACKED_CELL_BYTES = 24
 
 Histogram = tuple[np.ndarray, np.ndarray]
 Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -24,7 +24,6 @@ _BINS = 256
 _POSITION_BITS = 28
 _CELLS_AT_ONCE = 8192
 _USUAL_SHARE = 0.6
-_MIN_COHORT_ROWS = 400
 _MIN_CURVATURE = 1e-3
 _TINY = 1e-300
 
@@ -48,6 +47,11 @@ def features_per_split(rule: str, n_features: int) -> int:
     return max({"sqrt": math.isqrt(n_features), "log2": n_features.bit_length() - 1, "all": n_features}[rule], 1)
 
 
+def on_grid(amounts: np.ndarray, bits: int = 30) -> np.ndarray:
+    """Round to multiples of ``2 ** -bits``. Sums of those are exact, in any order, up to ``2 ** (53 - bits)``."""
+    return np.rint(amounts * 2.0**bits) * 2.0**-bits
+
+
 def measure_bagged(
     bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, nodes: np.ndarray, tried: np.ndarray, amounts: np.ndarray
 ) -> Iterator[Histogram]:
@@ -79,41 +83,32 @@ def describe_bins(bins: np.ndarray) -> list[tuple[int, int | None]]:
     return [(len(own), int(own.argmax()) if own.max() > _USUAL_SHARE * bins.shape[1] else None) for own in counts]
 
 
-def measure_together(
-    bins: np.ndarray,
-    shapes: Sequence[tuple[int, int | None]],
-    trees: Sequence[tuple[np.ndarray, np.ndarray]],
-    tried: np.ndarray,
-    sums: np.ndarray,
+def measure_nodes(
+    bins: np.ndarray, shapes: Sequence[tuple[int, int | None]], nodes: np.ndarray, tried: np.ndarray, sums: np.ndarray
 ) -> Iterator[Histogram]:
-    """In pieces, the histogram of several trees that see all rows of a block, each row with the same four ``sums``.
+    """In pieces, the histogram of a block whose rows each lie in one of ``nodes``, or -1, and have four ``sums``.
 
-    A tree is given as each row's leaf and each leaf's node, or -1. ``shapes`` comes from ``describe_bins``, and a
-    feature's place in ``tried`` is its own number. Two things save most of the work: a large *cohort* of rows that
-    share their leaf in every tree is counted once for all trees, and a usual bin holds what the others leave over.
+    ``shapes`` comes from ``describe_bins``, and a feature's place in ``tried`` is its own number. The rows in a usual
+    bin are not counted, since it holds what the other bins leave over.
     """
-    n_nodes = len(tried)
-    cohort, members = _cohorts(trees, n_nodes)
-    n_cohorts = members.shape[1]
-    loose = np.flatnonzero(cohort == n_cohorts)
-    nodes = np.concatenate([node_of_leaf.take(leaves.take(loose)) for leaves, node_of_leaf in trees])
-    loose, nodes = np.tile(loose, len(trees))[nodes >= 0], nodes[nodes >= 0]
-
-    # Each node has a slot for its loose rows, and each cohort has one. The last slot is left out of the result.
-    slots, n_slots = np.concatenate([n_nodes + cohort, nodes]), n_nodes + n_cohorts + 1
-    sums = np.concatenate([sums, sums.take(loose, axis=1)], axis=1)
-    totals = np.stack([np.bincount(slots, values, n_slots) for values in sums])
-    for feature in np.flatnonzero(tried.max(axis=0) >= 0):
-        (n_bins, usual), values = shapes[feature], np.concatenate([bins[feature], bins[feature].take(loose)])
-        counted = slice(None) if usual is None else np.flatnonzero(values != usual)
-        keys = slots[counted] * n_bins
+    n_nodes, features = len(tried), np.flatnonzero(tried.max(axis=0) >= 0)
+    bins = bins[features]
+    if nodes.min() < 0:
+        rows = np.flatnonzero(nodes >= 0)
+        bins, nodes, sums = (values.take(rows, axis=-1) for values in (bins, nodes, sums))
+    totals = None
+    for feature, values in zip(features, bins):
+        n_bins, usual = shapes[feature]
+        skips_usual = usual is not None and totals is not None
+        counted = np.flatnonzero(values != usual) if skips_usual else slice(None)
+        keys = nodes[counted] * n_bins
         keys += values[counted]
-        by_slot = np.array([np.bincount(keys, own[counted], n_slots * n_bins) for own in sums], np.float64)
-        by_slot = by_slot.reshape(4, n_slots, n_bins)
-        if usual is not None:
-            by_slot[:, :, usual] = totals - by_slot.sum(axis=2)
-        by_node = members @ by_slot[:, n_nodes:-1]
-        by_node += by_slot[:, :n_nodes]
+        by_node = np.array([np.bincount(keys, own[counted], n_nodes * n_bins) for own in sums], np.float64)
+        by_node = by_node.reshape(4, n_nodes, n_bins)
+        if skips_usual:
+            by_node[:, :, usual] = totals - by_node.sum(axis=2)
+        elif totals is None:
+            totals = by_node.sum(axis=2)
         occupied = np.flatnonzero((by_node[0] + by_node[1] > 0) & (tried[:, feature, None] >= 0))
         if len(occupied):
             cells = occupied + occupied // n_bins * (_BINS - n_bins) + feature * n_nodes * _BINS
@@ -131,7 +126,7 @@ def packed(histogram: Histogram, tried: np.ndarray) -> Packed:
     cells, sums = histogram
     is_occupied = np.zeros(tried.size * _BINS, bool)
     is_occupied[cells] = True
-    return np.packbits(is_occupied), _narrowed(sums[:2]), sums[2:].astype(np.float32)
+    return np.packbits(is_occupied), _narrowed(sums[:2]), sums[2:]
 
 
 def unpacked(histogram: Packed) -> Histogram:
@@ -151,7 +146,7 @@ def add(parts: Sequence[Packed]) -> Packed:
         places = np.unpackbits(bitmap).view(bool).take(cells).nonzero()[0]
         for total, values in zip((*counts, *amounts), (*own_counts, *own_amounts)):
             np.add.at(total, places, values.astype(total.dtype))
-    return union, _narrowed(counts), amounts.astype(np.float32)
+    return union, _narrowed(counts), amounts
 
 
 def best_splits(histogram: Histogram, tried: np.ndarray, criterion: str, min_leaf_rows: int) -> Splits:
@@ -168,24 +163,6 @@ def best_splits(histogram: Histogram, tried: np.ndarray, criterion: str, min_lea
     return Splits(tried[nodes, place], cut[chosen], gain[chosen], *sides[:, :, chosen], useless)
 
 
-def _cohorts(trees: Sequence[tuple[np.ndarray, np.ndarray]], n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's cohort, and a 0/1 matrix of the nodes that each cohort lies in. Loose rows get the next number."""
-    n_rows = len(trees[0][0])
-    cohort, members = np.zeros(n_rows, np.intp), np.zeros((n_nodes + 1, 1))
-    for leaves, node_of_leaf in trees:
-        n_leaves, n_cohorts = len(node_of_leaf), members.shape[1]
-        kept = np.arange(n_cohorts)
-        if n_leaves > 1:
-            pairs = cohort * n_leaves + leaves
-            sizes = np.bincount(pairs, minlength=(n_cohorts + 1) * n_leaves)
-            kept = np.flatnonzero(sizes[: n_cohorts * n_leaves] >= _MIN_COHORT_ROWS)
-            renumbered = np.full(len(sizes), len(kept))
-            renumbered[kept] = np.arange(len(kept))
-            cohort, members = renumbered.take(pairs), members[:, kept // n_leaves]
-        members[node_of_leaf[kept % n_leaves], np.arange(len(kept))] = 1
-    return cohort, np.ascontiguousarray(members[:-1])
-
-
 def _best_cuts(cells: np.ndarray, sums: np.ndarray, criterion: str, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
     """For each (place, node) among the cells: its number, and the gain, bin and two sides of its best cut."""
     starts, lengths = _runs(cells // _BINS)

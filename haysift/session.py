@@ -10,7 +10,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Training writes a checkpoint every few trees; Spark drops those that nothing refers to any more.
+    # Jobs cut their lineage with checkpoints; Spark drops those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     # Recording the Python call site of every column expression makes plans several times slower to build.

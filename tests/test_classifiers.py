@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
+from haysift.errors import NotConvergedError
 from haysift.learning.linear import LinearSvm, Logistic, PenalisedLinear
 from haysift.learning.mllib import Mllib
 from haysift.learning.pipeline import Experiment, Recipe, TrainedPipeline, Trial
@@ -26,12 +27,13 @@ CLASSIFIERS = {
     "hinge": PenalisedLinear(0.01),
     "vote": NeighbourVote(7),
     "small_vote": NeighbourVote(2),
-    "boosting": GradientBoosting(4, 0.5, overlap=1),
-    "shorter_boosting": GradientBoosting(2, 0.5, overlap=1),
-    "exponential": GradientBoosting(4, 0.5, loss="exponential", overlap=1),
+    "boosting": GradientBoosting(),
+    "shorter_boosting": GradientBoosting(2),
+    "exponential": GradientBoosting(4, 0.5, loss="exponential"),
     "stumps": GradientBoosting(25, 0.3, max_depth=1),
-    "overlapped": GradientBoosting(25, split_features="sqrt"),
-    "leaf_budget": HistogramBoosting(3, 0.3, max_leaves=7, min_leaf_rows=30, overlap=1),
+    "few_features": GradientBoosting(25, split_features="sqrt"),
+    "histogram_boosting": HistogramBoosting(12),
+    "leaf_budget": HistogramBoosting(3, 0.3, max_leaves=7, min_leaf_rows=30),
     "stops_early": HistogramBoosting(100, 0.5, min_leaf_rows=5, early_stopping=True),
     "shallow_forest": RandomForest(30, max_depth=4, min_leaf_rows=25, criterion="entropy"),
     "unsplit_forest": RandomForest(5, min_leaf_rows=N_ROWS, class_weight="balanced_subsample"),
@@ -149,6 +151,11 @@ def test_the_hinge_fit_is_at_least_as_good_as_mllibs(fitted):
     assert model.objective <= objective(other.coefficients.toArray(), other.intercept) + 1e-4
 
 
+def test_a_fit_that_runs_out_of_scans_is_an_error(spark):
+    with pytest.raises(NotConvergedError):
+        Recipe(Logistic(max_scans=2), smote=None).fit(*labelled_frame(spark, FEATURES, LABELS))
+
+
 @pytest.mark.parametrize("name", ["vote", "small_vote"])
 def test_the_vote_is_that_of_the_nearest_rows(fitted, unseen, name):
     scaler, k = fitted[name].scaler, CLASSIFIERS[name].n_neighbours
@@ -162,14 +169,15 @@ def test_the_vote_is_that_of_the_nearest_rows(fitted, unseen, name):
 @pytest.mark.parametrize(
     "name, arguments",
     [
-        ("boosting", (4, 0.5)),
-        ("shorter_boosting", (2, 0.5)),
+        ("boosting", (100, 0.1)),
+        ("shorter_boosting", (2, 0.1)),
+        ("histogram_boosting", (12, 0.1, False, (True, math.inf, 31, 20))),
         ("exponential", (4, 0.5, True)),
         ("leaf_budget", (3, 0.3, False, (True, math.inf, 7, 30))),
         ("stumps", (25, 0.3, False, (False, 1, math.inf, 1))),
     ],
 )
-def test_boosting_without_overlap_is_the_textbook_algorithm(fitted, name, arguments):
+def test_boosting_is_the_textbook_algorithm(fitted, name, arguments):
     assert fitted[name].model.predict(SCALED) == pytest.approx(plain_boosting(*arguments), abs=1e-5)
 
 
@@ -178,7 +186,7 @@ def test_boosting_stops_once_the_rows_set_aside_stop_improving(fitted):
     assert fitted["stops_early"].model.trees.n_cuts.max() == 30
 
 
-@pytest.mark.parametrize("name", ["overlapped", "shallow_forest", "deep_forest"])
+@pytest.mark.parametrize("name", ["few_features", "shallow_forest", "deep_forest"])
 def test_trees_rank_unseen_rows_well(fitted, unseen, name):
     scores = scores_of(fitted[name], unseen)
 

@@ -1,10 +1,14 @@
 import numpy as np
 import pytest
+from pyspark.ml.feature import Imputer, SQLTransformer
+from pyspark.sql import functions as F
 
+from haysift.errors import DataError
 from haysift.learning import selection
 from haysift.learning.linear import Logistic
-from haysift.learning.pipeline import Recipe
+from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.learning.selection import SearchSpace
+from haysift.learning.steps import Preparation, QuartileScaler
 from haysift.learning.vote import NeighbourVote
 from haysift.operators.oversampling import Smote
 from haysift.operators.sampling import stratified_split
@@ -24,7 +28,7 @@ def frame(spark):
 
 @pytest.fixture(scope="module")
 def out_of_fold(frame):
-    return selection.out_of_fold_scores(*frame, RECIPE, n_folds=3).toPandas().sort_values("row_id")
+    return selection.out_of_fold_scores(*frame, RECIPE, folds=3).toPandas().sort_values("row_id")
 
 
 @pytest.mark.parametrize("space", [*PAYMENT_SEARCHES.values(), *CARD_SEARCHES.values()])
@@ -46,7 +50,7 @@ def test_every_row_and_no_synthetic_row_is_scored_out_of_fold(out_of_fold):
 
 
 def test_cross_validation_measures_each_recipe_on_the_same_folds(frame, out_of_fold):
-    validation = selection.cross_validate(*frame, [Recipe(NeighbourVote(3), smote=None), RECIPE], n_folds=3)
+    validation = selection.cross_validate(*frame, [Recipe(NeighbourVote(3), smote=None), RECIPE], folds=3)
 
     assert (validation.n_rows, validation.n_fraud, validation.best("roc_auc")) == (800, 100, 1)
     for fold, own in out_of_fold.groupby("fold"):
@@ -59,12 +63,10 @@ def test_cross_validation_measures_each_recipe_on_the_same_folds(frame, out_of_f
             assert measured[fold].tp == own.label[scores > 0.5].sum()
 
 
-@pytest.mark.parametrize("refit_along_rows", [0, 10**6])
-def test_a_search_refits_its_winner_on_all_rows(frame, monkeypatch, refit_along_rows):
-    monkeypatch.setattr(selection, "_REFIT_ALONG_ROWS", refit_along_rows)
+def test_a_search_refits_its_winner_on_all_rows(frame):
     space = SearchSpace(Logistic, {"smote_k": (3,), "smote_ratio": (0.5,), "c": (1e-6, 1.0)}, 2)
 
-    candidates, validation = selection.random_search(*frame, space, "f1", n_folds=3)
+    candidates, validation = selection.random_search(*frame, space, "f1", folds=3)
 
     assert candidates[validation.best("f1")]["c"] == 1.0
     assert validation.refitted.model.n_rows == 700 + 350
@@ -80,7 +82,7 @@ def test_the_tuned_cutoff_is_the_best_on_the_averaged_fold_curves(frame, out_of_
         cutoffs = np.linspace(own.score.min(), own.score.max(), 100)
         curves.append(np.interp(grid, cutoffs, [f1(own.label, own.score >= cutoff) for cutoff in cutoffs]))
 
-    pipeline = selection.fit_with_tuned_cutoff(*frame, RECIPE, "f1", n_folds=3)
+    pipeline = selection.fit_with_tuned_cutoff(*frame, RECIPE, "f1", folds=3)
 
     assert pipeline.cutoff == pytest.approx(grid[np.mean(curves, axis=0).argmax()])
 
@@ -101,3 +103,61 @@ def test_the_holdout_is_measured_but_influences_neither_model_nor_cutoff(spark,
     for row in stages.values():
         assert (row.n_rows, row.n_fraud, row.tp) == (160, 20, labels[scores >= row.cutoff].sum())
         assert row.roc_auc == pytest.approx(roc_auc(labels, scores))
+
+
+def test_any_column_can_give_the_folds(spark, frame, out_of_fold):
+    (df, spec), names = frame, F.array(F.lit(None), F.lit("april"), F.lit("may"))
+    dealt = spark.createDataFrame(out_of_fold).select(F.col("row_id").alias("id"), names[F.col("fold")].alias("month"))
+    monthly = df.join(dealt, "id")
+
+    scores = selection.out_of_fold_scores(monthly, spec, RECIPE, "month").toPandas().sort_values("row_id")
+    searched = selection.cross_validate(monthly, spec, [RECIPE], "month", refit_by="roc_auc", cutoff_by="f1")
+
+    assert scores.fold.tolist() == [(None, "april", "may")[fold] for fold in out_of_fold.fold]
+    assert scores.score.tolist() == pytest.approx(out_of_fold.score.tolist())
+    assert searched.fold_values == [None, "april", "may"]
+    assert searched.refitted.cutoff == pytest.approx(selection.fit_with_tuned_cutoff(*frame, RECIPE, "f1", 3).cutoff)
+
+
+def test_a_given_fold_may_lack_a_class_but_must_not_be_the_only_one(frame):
+    df, spec = frame
+
+    validation = selection.cross_validate(df.withColumn("own", F.expr("if(id % 8 = 1, 9, id % 3)")), spec, [RECIPE], "own")
+
+    assert [fold.roc_auc is None for fold in validation.folds[0]] == [False, False, False, True]
+    assert validation.mean(0, "roc_auc") > 0.9 and validation.folds[0][3].avg_precision == 0
+    with pytest.raises(DataError, match="two folds"):
+        selection.fit_with_tuned_cutoff(df.withColumn("own", F.lit(1)), spec, RECIPE, folds="own")
+
+
+def test_steps_are_fitted_on_each_folds_training_rows_only(frame):
+    recipe = Recipe(NeighbourVote(3), None, Preparation((QuartileScaler(["x0", "x1"]),), standardise=False))
+
+    scores = selection.out_of_fold_scores(*frame, recipe, folds=2).toPandas().sort_values("row_id")
+
+    for fold, own in scores.groupby("fold"):
+        training = np.flatnonzero(scores.fold != fold)
+        scaled = FEATURES / [*np.ptp(np.quantile(FEATURES[training, :2], [0.25, 0.75], axis=0), axis=0), 1]
+        votes = [LABELS[[id for _, id in nearest(scaled[n], scaled[training], training, 3)]].mean() for n in own.row_id]
+        assert own.score.tolist() == pytest.approx(votes)
+
+
+def test_mllib_steps_run_in_order_and_are_kept_with_the_model(spark, frame, tmp_path):
+    df, spec = frame
+    gappy = df.withColumn("x0", F.expr("if(id < 80, NULL, x0)"))
+    cube = SQLTransformer(statement="SELECT * EXCEPT (x0), x0 * x0 * x0 AS x0 FROM __THIS__")
+    steps = Preparation((Imputer(inputCol="x0", outputCol="x0"), cube))
+    by_hand = FEATURES.copy()
+    by_hand[:, 0] = np.where(np.arange(800) < 80, FEATURES[80:, 0].mean(), FEATURES[:, 0]) ** 3
+    prepared = labelled_frame(spark, by_hand, LABELS)
+
+    Recipe(RECIPE.classifier, RECIPE.smote, steps).fit(gappy, spec).save(spark, str(tmp_path))
+
+    reloaded = TrainedPipeline.load(spark, str(tmp_path))
+    assert scores_of(reloaded, gappy) == pytest.approx(scores_of(RECIPE.fit(*prepared), prepared[0]))
+
+
+def test_a_fit_can_oversample_from_approximate_neighbours(frame):
+    approximate = Recipe(Logistic(), Smote(3, 0.5, recall=0.9)).fit(*frame)
+
+    assert approximate.model.weights == pytest.approx(RECIPE.fit(*frame).model.weights, rel=0.05)

@@ -1,20 +1,26 @@
 """Trees come out the same however their rows are folded, cut into blocks and spread over tasks."""
 
+import pickle
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from haysift.learning import blocks
+from haysift.errors import TooLargeError
+from haysift.learning import blocks, selection
 from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.learning.training import PART, Split, TrainingData
-from haysift.learning.trees import binning, boosting, histograms, subtrees
+from haysift.learning.trees import binning, boosting, edges, forest, histograms, subtrees
+from haysift.learning.trees.bagging import draw_counts
 from haysift.learning.trees.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.trees.forest import RandomForest
-from tests.helpers import labelled_frame, scores_of
+from haysift.operators.oversampling import Smote
+from tests.helpers import assert_same_rows, labelled_frame, scores_of
 
 DRAWS = np.random.default_rng(0)
 FEATURES = np.column_stack([DRAWS.lognormal(size=3000), DRAWS.integers(0, 5, 3000), np.arange(3000) == 1500])
@@ -28,55 +34,116 @@ def frame(spark):
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.integers(0, 10**6), st.integers(1, 5000), st.integers(1, 4))
-def test_trees_measured_together_get_the_histograms_they_would_get_alone(seed, n_rows, n_trees):
+@given(st.integers(0, 10**6), st.integers(1, 5000), st.integers(1, 8))
+def test_a_histogram_has_the_sums_of_every_node_feature_and_bin(seed, n_rows, n_nodes):
     draws = np.random.default_rng(seed)
     mostly_nine = np.where(draws.random(n_rows) < 0.8, 9, draws.integers(0, 30, n_rows))
     bins = np.array([draws.integers(0, 255, n_rows), mostly_nine, np.zeros(n_rows)], np.uint8)
     labels, copies = draws.integers(0, 2, n_rows), draws.integers(0, 4, n_rows)
     sums = np.array([1 - labels, labels, draws.normal(size=n_rows), draws.random(n_rows)]) * copies
-    trees = [(draws.choice(3, n_rows, p=(0.7, 0.2, 0.1)), np.array([2 * no, -1, 2 * no + 1])) for no in range(n_trees)]
-    tried = np.where(draws.random((2 * n_trees, 3)) < 0.7, np.arange(3), -1)
-
-    pieces = histograms.measure_together(bins, histograms.describe_bins(bins), trees, tried, sums)
-    cells, measured = histograms.joined(pieces)
-
-    expected = np.zeros((3, 2 * n_trees, 256, 4))
-    for leaves, node_of_leaf in trees:
-        for feature, values in enumerate(bins):
-            nodes = node_of_leaf[leaves]
-            rows = (nodes >= 0) & (tried[nodes, feature] >= 0)
-            np.add.at(expected[feature], (nodes[rows], values[rows]), sums.T[rows])
+    nodes, tried = draws.integers(-1, n_nodes, n_rows), np.where(draws.random((n_nodes, 3)) < 0.7, np.arange(3), -1)
+
+    cells, measured = histograms.joined(histograms.measure_nodes(bins, histograms.describe_bins(bins), nodes, tried, sums))
+
+    expected = np.zeros((3, n_nodes, 256, 4))
+    for feature, values in enumerate(bins):
+        rows = (nodes >= 0) & (tried[nodes, feature] >= 0)
+        np.add.at(expected[feature], (nodes[rows], values[rows]), sums.T[rows])
     expected = expected.reshape(-1, 4)
     assert cells.tolist() == np.flatnonzero(expected[:, 0] + expected[:, 1]).tolist()
     assert np.allclose(measured.T, expected[cells])
 
 
-def test_copies_are_folded_and_the_rarest_indicator_keeps_its_edge(frame, monkeypatch):
-    monkeypatch.setattr(binning, "_EDGE_SAMPLE_ROWS", 100)
-    df, spec = frame
+@pytest.mark.parametrize("copies", [1, 3, 32, 33, 10**7])
+def test_bootstrap_draws_are_independent_poisson_counts(copies):
+    keys = np.random.default_rng(0).integers(-(2**63), 2**63, 50_000)
+
+    draws = draw_counts(keys, np.full(len(keys), copies), np.arange(2)[:, None])
+
+    assert draws.mean() == pytest.approx(copies, rel=0.02) and draws.var() == pytest.approx(copies, rel=0.03)
+    assert (draws == 0).mean() == pytest.approx(np.exp(-copies), abs=0.005) and abs(np.corrcoef(draws)[0, 1]) < 0.02
+
+
+def test_edges_are_class_balanced_quantiles_of_all_rows_however_those_are_cut(spark):
+    draws, labels = np.random.default_rng(1), (np.arange(30_000) % 30 == 0).astype(int)
+    features = np.column_stack([draws.lognormal(3 * labels), 1.7e9 + draws.normal(size=30_000), draws.normal(labels)])
+    features[0] = 1e12
+    df, spec = labelled_frame(spark, features, labels)
+    found = []
+
+    for block_values in (900, 10**6):
+        with TrainingData(df.withColumn(PART, F.lit(0)), spec, [Split((0,))], [], 0, block_values, False) as data:
+            found.append(edges.learn_edges(data, [0], 20)[0])
+
+    assert (found[0] == found[1]).all()
+    for values, own in zip(features.T, found[0]):
+        shares = np.mean([(values[labels == label, None] < own[:19]).mean(axis=0) for label in (0, 1)], axis=0)
+        assert shares == pytest.approx(np.arange(1, 20) / 20, abs=0.005) and np.isinf(own[19:]).all()
 
-    with TrainingData(df.withColumn(PART, F.lit(0)), spec, [Split((0,))], [None]) as data:
-        sample = data.sample(0, None)
-        with binning.bin_samples(data.blocks, [sample], 3, lambda block: block) as binned:
-            [found] = binned.blocks.total(
-                {0: SimpleNamespace(sample=sample)},
+
+def test_original_rows_are_folded_and_stored_once_for_all_oversamplings(frame):
+    (df, spec), smotes = frame, [None, Smote(3), Smote(5), Smote(5, 0.9)]
+
+    with TrainingData(df.withColumn(PART, F.lit(0)), spec, [Split((0,))], smotes) as data:
+        samples = [data.sample(0, smote) for smote in smotes]
+        with binning.bin_samples(data, samples, 100) as binned:
+            found = binned.blocks.total(
+                {no: SimpleNamespace(sample=sample) for no, sample in enumerate(samples)},
                 lambda block, request: np.bincount(block["labels"], block["copies"], 2),
                 sum,
                 max_bytes=lambda request: 16,
-            ).values()
+            )
+            stored = sum(pickle.loads(block)["copies"].sum() for (block,) in binned.blocks.table.collect())
+
+    assert [tuple(found[no]) for no in range(4)] == [sample.class_rows for sample in samples]
+    assert stored == len(LABELS) + sum(sample.n_synthetic for sample in samples) and len(set(samples)) == 4
+    assert binned.sizes[samples[0]] < 1000 and np.isfinite(binned.edges[0]).sum(axis=1)[1:].tolist() == [4, 1]
+
+
+@pytest.mark.parametrize(
+    "classifier",
+    [
+        GradientBoosting(5, split_features="sqrt"),
+        HistogramBoosting(30, 1.0, max_leaves=4, early_stopping=True),
+        RandomForest(8, class_weight="balanced_subsample"),
+    ],
+)
+def test_a_model_is_the_same_on_another_cluster_and_at_the_sizes_of_a_large_table(spark, frame, monkeypatch, classifier):
+    df, spec = frame
+    as_a_small_table = scores_of(Recipe(classifier).fit(df, spec), df)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 11)
+    monkeypatch.setattr(binning, "BLOCK_VALUES", 4500)
+    monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 0)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(forest, "PARK_ROWS", 400)
+
+    assert scores_of(Recipe(classifier).fit(df.repartition(3), spec), df).tolist() == as_a_small_table.tolist()
+
 
-    assert found.tolist() == np.bincount(LABELS).tolist() and binned.sizes[sample] < 1000
-    assert np.isfinite(binned.edges[0]).sum(axis=1)[1:].tolist() == [4, 1]
+@pytest.mark.parametrize("classifier", [GradientBoosting(5), RandomForest(5, max_depth=4)])
+def test_a_recipe_scores_the_same_alone_and_inside_a_search(frame, classifier):
+    recipe, weaker = Recipe(classifier, Smote(3, 0.8)), Recipe(replace(classifier, n_trees=1, max_depth=1), Smote(7))
+
+    alone = selection.cross_validate(*frame, [recipe], folds=2)
+    together = selection.cross_validate(*frame, [weaker, recipe], folds=2, refit_by="roc_auc")
+
+    assert_same_rows([fold[1:] for fold in together.folds[1]], [fold[1:] for fold in alone.folds[0]], 1e-12)
+    assert scores_of(together.refitted, frame[0]).tolist() == scores_of(recipe.fit(*frame), frame[0]).tolist()
 
 
 def test_boosting_does_not_depend_on_the_blocks(frame, monkeypatch):
     recipe = Recipe(HistogramBoosting(4, max_leaves=6), smote=None)
     in_one_block = scores_of(recipe.fit(*frame), frame[0])
+    monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 0)
     monkeypatch.setattr(binning, "BLOCK_VALUES", 150)
     monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
 
-    assert scores_of(recipe.fit(*frame), frame[0]) == pytest.approx(in_one_block, abs=1e-6)
+    assert scores_of(recipe.fit(*frame), frame[0]).tolist() == in_one_block.tolist()
+
+
+def test_a_forest_stops_at_the_limit_set_for_its_tops(frame):
+    with pytest.raises(TooLargeError, match="max_top_bytes"):
+        Recipe(RandomForest(max_depth=3, max_top_bytes=2000), smote=None).fit(*frame)
 
 
 def test_boosting_is_unchanged_when_every_cached_block_is_lost_between_scans(spark, frame, monkeypatch):
@@ -90,7 +157,8 @@ def test_boosting_is_unchanged_when_every_cached_block_is_lost_between_scans(spa
         return scan(*arguments, **options)
 
     monkeypatch.setattr(blocks.Blocks, "total", scan_after_a_loss)
-    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 0)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
 
     assert scores_of(recipe.fit(*frame), frame[0]).tolist() == undisturbed.tolist()
 
@@ -98,12 +166,13 @@ def test_boosting_is_unchanged_when_every_cached_block_is_lost_between_scans(spa
 def test_a_forest_too_large_to_send_scores_like_one_that_is_sent(spark, frame, monkeypatch, tmp_path):
     recipe = Recipe(RandomForest(12), smote=None)
     sent = recipe.fit(*frame)
-    monkeypatch.setattr(subtrees, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(forest, "PARK_ROWS", 400)
+    monkeypatch.setattr(subtrees, "BROADCAST_BYTES", 40_000)
     recipe.fit(*frame).save(spark, str(tmp_path))
 
     distributed = TrainedPipeline.load(spark, str(tmp_path))
     scores = scores_of(distributed, frame[0])
-    monkeypatch.setattr(subtrees, "PARCEL_BYTES_PER_TASK", 5000)
+    monkeypatch.setattr(subtrees, "VOTES_PER_TASK", 2000)
 
     assert isinstance(distributed.model, subtrees.DeepForestModel) and type(sent.model) is not type(distributed.model)
     assert scores == pytest.approx(scores_of(sent, frame[0]), abs=1e-9) and len(set(scores[:1000])) == 1
