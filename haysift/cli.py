@@ -36,7 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            is_required = parameter.default is inspect.Parameter.empty
+            # Without an output folder of the user's choice, a later run could neither resume nor find a model.
+            is_required = parameter.default is inspect.Parameter.empty or parameter.name == "output_dir"
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=_converter(parameter.annotation),

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haysift.cluster import broadcast_if_small, materialize
+from haysift.cluster import BROADCAST_BYTES, materialize
 from haysift.functions.rates import RATES, rate
 from haysift.functions.values import partition_by, quoted
 from haysift.operators.ordering import running_totals, value_cuts, with_last_step
@@ -96,13 +96,15 @@ def estimate_ranking_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFr
 
     The bins follow the quantiles of each group's fraud scores, and a score equal to a quantile has a bin to itself.
     Order is thus lost only within bins that hold about 1/2048 of the frauds, whatever the scale of the scores. That
-    keeps ``roc_auc`` within 0.0005 and ``avg_precision`` within 0.004 of the exact values.
+    keeps ``roc_auc`` within 0.0005 and ``avg_precision`` within 0.004 of the exact values. Groups that are too
+    many for their bins to be broadcast get the exact values, which no dominant group can slow down.
     """
     shares = ",".join(repr(step / _ESTIMATE_STEPS) for step in range(_ESTIMATE_STEPS + 1))
     quantiles = f"percentile_approx(score, cast(split('{shares}', ',') AS array<double>), {8 * _ESTIMATE_STEPS})"
     edges = materialize(_fraud_edges(scored, groups, f"array_distinct({quantiles})"))
-    edges = broadcast_if_small(edges, edges.count(), 8 * _ESTIMATE_STEPS)
-    steps = _binned_steps(scored, groups, _CLASS_COUNTS, edges, _ESTIMATE_STEPS + 1)
+    if edges.selectExpr("coalesce(sum(8L * size(edges) + 64), 0)").first()[0] > BROADCAST_BYTES:
+        return ranking_metrics(scored, groups)
+    steps = _binned_steps(scored, groups, _CLASS_COUNTS, F.broadcast(edges), _ESTIMATE_STEPS + 1)
     # Between two quantiles, the typical fraud scores above half of the other rows in its bin.
     caught = "frauds_so_far - bin_no % 2 * (frauds - 1) / 2"
     return _areas(steps, groups, f"({caught}) / ({caught} + legits_so_far - bin_no % 2 * legits / 2)")

@@ -6,6 +6,7 @@ rerun leaves the last good output in place. Nothing is ever deleted; superseded
 retention rules. An output folder takes one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -21,8 +22,13 @@ _VERSION = re.compile(r"version-(\d+)")
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """The folder a job writes to: the caller's choice, or else a new one inside the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """The folder a job writes to: the caller's choice, or else a new one inside the shared folder.
+
+    It is logged, as a warning if the caller has no other way to find it again.
+    """
+    folder = chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).log(logging.INFO if chosen else logging.WARNING, "%s writes to %s", job, folder)
+    return folder
 
 
 @contextmanager

@@ -21,10 +21,14 @@ def training_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return PAYMENTS.trainable(read_table(spark, data_dir, "payments_train"))
 
 
-def distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card transactions that a model can learn from, each record once under its lowest ``txn_id``."""
+def distinct_cards(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    """The card transactions that a model can learn from, each record once under its lowest ``txn_id``.
+
+    The ``carried`` columns are those of that transaction.
+    """
     rows = CARDS.trainable(read_table(spark, data_dir, "card_txns"))
-    return materialize(rows.groupBy(*CARD_COLUMNS).agg(F.min("txn_id").alias("txn_id")))
+    of_first = (F.min_by(name, "txn_id").alias(name) for name in carried)
+    return materialize(rows.groupBy(*CARD_COLUMNS).agg(F.min("txn_id").alias("txn_id"), *of_first))
 
 
 def delivered_payment_files(spark: SparkSession, data_dir: str, from_folder: str | None = None) -> DataFrame:

@@ -12,13 +12,14 @@ from haysift.learning.features import FeatureSpec
 from haysift.learning.linear import LinearClassifier, LinearSvm, Logistic, PenalisedLinear
 from haysift.learning.pipeline import Recipe, TrainedPipeline
 from haysift.learning.scorecards import score_with_models
+from haysift.learning.steps import Preparation, QuartileScaler
 from haysift.learning.trees.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.trees.forest import RandomForest
 from haysift.operators.ranking import evaluate
 from haysift.operators.sampling import stratified_split
 from haysift.outputs import current_output, publishing
 from haysift.plans.inputs import CARDS, PAYMENTS, distinct_cards, training_payments
-from haysift.sources.tables import LABEL, read_table
+from haysift.sources.tables import LABEL, read_table, write_table
 
 _WEIGHTS_SCHEMA = "feature string, center double, spread double, weight double, objective double, n_rows bigint"
 
@@ -43,6 +44,12 @@ def hinge_classifier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(distinct_cards(spark, data_dir), CARDS, PenalisedLinear(class_weight="balanced"))
 
 
+def log_loss_classifier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a class-weighted log-loss classifier to the distinct card transactions and return its coefficients."""
+    classifier = PenalisedLinear(loss="log_loss", class_weight="balanced")
+    return _coefficients(distinct_cards(spark, data_dir), CARDS, classifier)
+
+
 def rebalanced_logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train logistic regression on the rebalanced training payments and score the test payments."""
     return _train_and_score(spark, data_dir, Logistic(), "rebalanced_logistic_scores", output_dir)
@@ -60,6 +67,22 @@ def gradient_boosting_scores(
     return _train_and_score(spark, data_dir, GradientBoosting(loss=loss), "gradient_boosting_scores", output_dir)
 
 
+def exponential_boosting_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Boost trees slowly by exponential loss, trying a few features per split, and score the test payments."""
+    classifier = GradientBoosting(learning_rate=0.01, loss="exponential", split_features="sqrt")
+    return _train_and_score(spark, data_dir, classifier, "exponential_boosting_scores", output_dir)
+
+
+def custom_step_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every test payment by a rebalanced logistic model that scales by quartiles and fills in missing numbers."""
+    recipe = Recipe(Logistic(), preparation=Preparation((QuartileScaler(PAYMENTS.numeric),), standardise=False))
+    pipeline = recipe.fit(read_table(spark, data_dir, "payments_train"), PAYMENTS)
+    with publishing(spark, "custom_step_scores", output_dir) as folder:
+        pipeline.save(spark, f"{folder}/model")
+    scored = pipeline.transform(read_table(spark, data_dir, "payments_test"), keep_features=True)
+    return scored.select("txn_id", LABEL, "features", "score", "prediction")
+
+
 def histogram_boosting_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Boost trees with early stopping on four fifths of the distinct card transactions, and score all of them."""
     cards = stratified_split(distinct_cards(spark, data_dir), ["txn_id"], LABEL)
@@ -85,11 +108,35 @@ def tuned_cutoff_predictions(spark: SparkSession, data_dir: str, output_dir: str
     return scored.select("txn_id", LABEL, "score", F.lit(pipeline.cutoff).alias("cutoff"), "prediction")
 
 
-def score_with_saved_model(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
+def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep a logistic model with its tuned cut-off, and classify the later, unlabelled payments with a reloaded copy."""
+    pipeline = selection.fit_with_tuned_cutoff(training_payments(spark, data_dir), PAYMENTS, Recipe(Logistic()))
+    with publishing(spark, "score_with_saved_model", output_dir) as folder:
+        pipeline.save(spark, f"{folder}/model")
+    reloaded = TrainedPipeline.load(spark, f"{folder}/model")
+    scored = reloaded.transform(read_table(spark, data_dir, "payments_later"))
+    return scored.select("txn_id", "score", F.lit(reloaded.cutoff).alias("cutoff"), "prediction")
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep boosted trees, and evaluate a reloaded copy on the labelled test payments. Also writes ``roc_points``."""
+    with publishing(spark, "evaluate_saved_model", output_dir) as folder:
+        Recipe(GradientBoosting()).fit(training_payments(spark, data_dir), PAYMENTS).save(spark, f"{folder}/model")
+        reloaded = TrainedPipeline.load(spark, f"{folder}/model")
+        metrics, roc_points = selection.evaluate_pipeline(reloaded, read_table(spark, data_dir, "payments_test"))
+        write_table(roc_points, f"{folder}/roc_points")
+    return metrics.select("n_rows", "n_fraud", *CONFUSION_CELLS, "f1", "hard_ap", "avg_precision", "roc_auc")
+
+
+def score_table(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
     """Score a Parquet table with the pipeline that a training, search or study job last kept in ``model_dir``."""
-    if (version := current_output(spark, model_dir)) is None:
-        raise DataError(f"no job has finished with {model_dir} as its output folder")
-    return TrainedPipeline.load(spark, f"{version}/model").transform(spark.read.parquet(table))
+    return _kept_pipeline(spark, model_dir).transform(spark.read.parquet(table))
+
+
+def evaluate_table(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
+    """Evaluate the pipeline that was last kept in ``model_dir`` on a labelled Parquet table, without refitting."""
+    metrics, _ = selection.evaluate_pipeline(_kept_pipeline(spark, model_dir), spark.read.parquet(table))
+    return metrics
 
 
 def score_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +157,12 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_model.select("model_id", *zero_without_rows, "roc_auc")
 
 
+def _kept_pipeline(spark: SparkSession, model_dir: str) -> TrainedPipeline:
+    if (version := current_output(spark, model_dir)) is None:
+        raise DataError(f"no job has finished with {model_dir} as its output folder")
+    return TrainedPipeline.load(spark, f"{version}/model")
+
+
 def _coefficients(rows: DataFrame, spec: FeatureSpec, classifier: LinearClassifier) -> DataFrame:
     """One row per standardised feature and one for the intercept, with the objective that the weights attain."""
     pipeline = Recipe(classifier, smote=None).fit(rows, spec)

@@ -102,6 +102,12 @@ def resampled_label_distribution(spark: SparkSession, data_dir: str) -> DataFram
     return resampled_counts(training_payments(spark, data_dir), LABEL, SMOTE_RATIOS).drop("share_before")
 
 
+def card_resampled_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the class counts of the distinct card transactions before and after oversampling them to equal sizes."""
+    records = CARDS.trainable(read_table(spark, data_dir, "card_txns")).select(*CARD_FEATURES, LABEL).distinct()
+    return resampled_counts(records, LABEL, [1.0]).drop("smote_ratio")
+
+
 def scaled_cards(cards: DataFrame) -> DataFrame:
     """Trainable card transactions as examples, standardised by their own means and deviations."""
     encoder, scaler = fit_preparation(cards, CARDS)

@@ -17,12 +17,14 @@ CARD_COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
 CARD_FEATURES = ("time_s", *CARD_COMPONENTS, "amount")
 CARD_COLUMNS = (*CARD_FEATURES, LABEL)
 
-PAYMENT_RECORD = "amount double, hour_of_day int, day_of_week int, merchant_category string, is_fraud int"
+UNLABELLED_PAYMENT = "amount double, hour_of_day int, day_of_week int, merchant_category string"
+PAYMENT_RECORD = f"{UNLABELLED_PAYMENT}, is_fraud int"
 CARD_RECORD = ", ".join(f"{name} double" for name in CARD_FEATURES) + ", is_fraud int"
 
 SCHEMAS = {
     "payments_train": f"txn_id bigint, merchant_id bigint, {PAYMENT_RECORD}",
     "payments_test": f"txn_id bigint, merchant_id bigint, {PAYMENT_RECORD}",
+    "payments_later": f"txn_id bigint, merchant_id bigint, {UNLABELLED_PAYMENT}",
     "card_txns": f"txn_id bigint, merchant_id bigint, {CARD_RECORD}",
     "payment_files": "file_id bigint, file_name string, file_role string, received_at timestamp_ntz, csv_text string",
     "card_archives": "archive_id bigint, file_name string, received_at timestamp_ntz, zip_bytes binary",

@@ -16,6 +16,7 @@ def write_awkward_tables(source, target):
     additions = {
         "payments_train": _payments(["O'Brien \\ `sons`", "😀", "￮", "NA", " two\nlines "]),
         "payments_test": _payments(["O'Brien \\ `sons`", "kiosk", "", '"']),
+        "payments_later": [row[:-1] for row in _payments(["kiosk", " online", "😀"])],
         "card_txns": _cards(),
         "payment_files": _payment_files(),
         "card_archives": _card_archives(),

@@ -5,7 +5,7 @@ import pytest
 
 from haysift.plans import datasets
 from haysift.sources.csv_folders import read_csv
-from haysift.sources.generated import FRAUDULENT, LEGITIMATE, generate_payments
+from haysift.sources.generated import generate_payments
 from haysift.sources.layouts import PAYMENT_CSV
 from haysift.sources.tables import PAYMENT_COLUMNS, read_all_payments
 from tests.helpers import PAYMENT_HEADER, assert_same_rows, published, read_published, rows_of
@@ -17,21 +17,39 @@ def assert_shares(values, expected):
         assert abs((values == value).mean() - share) < 5 * math.sqrt(share * (1 - share) / len(values))
 
 
+def assert_class_habits(payments):
+    categories = ("grocery", "restaurant", "retail", "online", "travel")
+    legitimate = 3.5, 1.2, range(24), (0.30, 0.25, 0.25, 0.15, 0.05)
+    fraudulent = 5.5, 1.5, (0, 1, 2, 3, 4, 5, 23), (0.05, 0.05, 0.10, 0.60, 0.20)
+    for label, (mean, deviation, hours, shares) in enumerate((legitimate, fraudulent)):
+        own = payments[payments.is_fraud == label]
+        log_amount, error = np.log(own.amount), 4 / math.sqrt(len(own))
+        assert log_amount.mean() == pytest.approx(mean, abs=deviation * error)
+        assert log_amount.std() == pytest.approx(deviation, abs=deviation * error)
+        assert max(abs(log_amount.corr(own.hour_of_day)), abs(own.day_of_week.corr(own.hour_of_day))) < error
+        assert_shares(own.hour_of_day, dict.fromkeys(hours, 1 / len(hours)))
+        assert_shares(own.day_of_week, dict.fromkeys(range(7), 1 / 7))
+        assert_shares(own.merchant_category, dict(zip(categories, shares)))
+
+
 def test_generated_classes_follow_their_habits(spark):
     payments = generate_payments(spark, 60_000, 0.2).toPandas()
 
     assert sorted(payments.row_no) == list(range(60_000))
     assert payments.is_fraud.sum() == 12_000
     assert abs(payments.row_no.corr(payments.is_fraud)) < 0.02
-    for label, habits in enumerate((LEGITIMATE, FRAUDULENT)):
-        own = payments[payments.is_fraud == label]
-        log_amount, error = np.log(own.amount), 5 * habits.log_amount_deviation / math.sqrt(len(own))
-        assert log_amount.mean() == pytest.approx(habits.log_amount_mean, abs=error)
-        assert log_amount.std() == pytest.approx(habits.log_amount_deviation, abs=error)
-        assert max(abs(log_amount.corr(own.hour_of_day)), abs(own.day_of_week.corr(own.hour_of_day))) < 0.04
-        assert_shares(own.hour_of_day, dict.fromkeys(habits.hours, 1 / len(habits.hours)))
-        assert_shares(own.day_of_week, dict.fromkeys(range(7), 1 / 7))
-        assert_shares(own.merchant_category, habits.categories)
+    assert_class_habits(payments)
+
+
+def test_a_labelled_dataset_is_as_large_as_both_payment_tables(spark, small_dir):
+    n_rows = read_all_payments(spark, small_dir).count()
+
+    payments = datasets.create_labelled_dataset(spark, small_dir).toPandas()
+
+    assert payments.columns.tolist() == ["row_no", "subset", *PAYMENT_COLUMNS] and not payments.isna().any(axis=None)
+    assert sorted(payments.row_no) == list(range(n_rows)) and payments.is_fraud.sum() == n_rows // 50
+    assert payments.subset.value_counts().to_dict() == {"train": round(0.8 * n_rows), "test": round(0.2 * n_rows)}
+    assert_class_habits(payments)
 
 
 @pytest.mark.parametrize("n_rows, fraud_ratio, n_fraud", [(100, 0.29, 28), (0, 0.5, 0), (7, 1.0, 7), (49, 0.02, 0)])

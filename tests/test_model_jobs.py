@@ -58,7 +58,7 @@ def test_test_payments_are_scored_by_a_model_that_is_kept(spark, small_dir, tmp_
     labelled = result.where("is_fraud IN (0, 1)").toPandas()
     assert roc_auc(labelled.is_fraud, labelled.score) > 0.8
     assert labelled.prediction.tolist() == (labelled.score >= labelled.cutoff).tolist()
-    again = models.score_with_saved_model(spark, str(tmp_path), table_path(small_dir, "payments_test"))
+    again = models.score_table(spark, str(tmp_path), table_path(small_dir, "payments_test"))
     assert_same_rows(*(scored.select("txn_id", "score", "prediction").collect() for scored in (result, again)))
 
 
