@@ -74,17 +74,17 @@ class Blocks:
         return replace(self, table=materialize(changed))
 
     def deal_out(
-        self, jobs: Mapping[int, Any], work: Callable[[list[Block], Any], Any], cost: Callable[[Any], float]
+        self, jobs: Mapping[int, Any], work: Callable[[list[Block], Any], Any], costs: Mapping[int, float]
     ) -> dict[int, Any]:
         """``work(blocks, job)`` for every job, on the blocks of its ``sample``, which must be small enough for a task.
 
-        The jobs are shared among the cores by their ``cost``, and a block travels once to each core that needs it.
+        The jobs are shared among the cores by their ``costs``, and a block travels once to each core that needs it.
         """
         unfold, n_tasks = self.unfold, min(len(jobs), core_count(self.table.sparkSession))
         shares, loads = [[] for _ in range(n_tasks)], np.zeros(n_tasks)
-        for key in sorted(jobs, key=lambda key: -cost(jobs[key])):
+        for key in sorted(jobs, key=costs.get, reverse=True):
             shares[loads.argmin()].append(key)
-            loads[loads.argmin()] += cost(jobs[key])
+            loads[loads.argmin()] += costs[key]
 
         def send(block: Block) -> Batches:
             for task_no, keys in enumerate(shares):
@@ -92,11 +92,10 @@ class Blocks:
                     yield block_row(block).append_column("task_no", pa.array([task_no], pa.int32()))
 
         def work_through(received: pa.Table) -> pa.Table:
-            blocks, task_no = list(_blocks_in(received.to_batches())), received["task_no"][0].as_py()
-            results = (
-                (key, task_no, work([rows for block in blocks for _, rows in unfold(block, [jobs[key].sample])], jobs[key]))
-                for key in shares[task_no]
-            )
+            blocks, task_no, results = list(_blocks_in(received.to_batches())), received["task_no"][0].as_py(), []
+            for key in shares[task_no]:
+                own = [rows for block in blocks for _, rows in unfold(block, [jobs[key].sample])]
+                results.append((key, task_no, work(own, jobs[key])))
             return pa.Table.from_batches([_measurement_rows(results)])
 
         if not jobs:

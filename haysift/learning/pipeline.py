@@ -1,4 +1,4 @@
-"""Recipes (prepare, encode, oversample, classify), the pipelines they train, and experiments that train many at once."""
+"""Recipes (prepare, encode, oversample, classify), the pipelines they train, and experiments that train many."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace

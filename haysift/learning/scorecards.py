@@ -45,7 +45,7 @@ def score_with_models(df: DataFrame, spec: FeatureSpec, models: DataFrame, max_t
 def _model_sql(terms: list[Row], spec: FeatureSpec) -> str:
     model = terms[0]
     # Sorted, so that not even the last bit of a margin depends on the order in which the terms were stored.
-    usable = sorted(term for term in terms if term.feature and all(map(_is_finite, (term.center, term.spread, term.weight))))
+    usable = sorted(filter(_is_usable, terms))
     summands, by_column = [double(model.intercept)], {}
     for term in usable:
         if term.feature in spec.numeric:
@@ -58,8 +58,9 @@ def _model_sql(terms: list[Row], spec: FeatureSpec) -> str:
     return f"struct({model.model_id}L, {model.is_margin}, {cutoff}, {_shallow_sum(summands)})"
 
 
-def _is_finite(value: float | None) -> bool:
-    return value is not None and math.isfinite(value)
+def _is_usable(term: Row) -> bool:
+    numbers = term.center, term.spread, term.weight
+    return term.feature is not None and all(value is not None and math.isfinite(value) for value in numbers)
 
 
 def _category_sql(column: str, terms: list[Row]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from haysift.functions.values import double, finite_or_null, is_labelled, quoted
 from haysift.learning.features import FeatureSpec
-from haysift.operators.statistics import QUARTILES, describe
+from haysift.operators.statistics import describe
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,14 @@ class QuartileScaler(Estimator):
         self.columns = tuple(columns)
 
     def _fit(self, dataset: DataFrame) -> SQLTransformer:
-        quartiles = {name: own for name, *own in describe(dataset, self.columns).select("column_name", *QUARTILES).collect()}
+        quartiles = {row.column_name: row for row in describe(dataset, self.columns).collect()}
 
         def scaled(name: str) -> str:
-            low, median, high = quartiles[name]
-            if median is None:
+            own = quartiles[name]
+            if not own.n_values:
                 return f"0D AS {quoted(name)}"
-            return f"coalesce(({finite_or_null(name)} - {double(median)}) / {double(high - low or 1)}, 0D) AS {quoted(name)}"
+            centred = f"({finite_or_null(name)} - {double(own.q2)})"
+            return f"coalesce({centred} / {double(own.q3 - own.q1 or 1)}, 0D) AS {quoted(name)}"
 
         replaced, values = ", ".join(map(quoted, self.columns)), ", ".join(map(scaled, self.columns))
         return SQLTransformer(statement=f"SELECT * EXCEPT ({replaced}), {values} FROM __THIS__")

@@ -21,7 +21,7 @@ from haysift.learning.base import Classifier, sigmoid, softplus
 from haysift.learning.blocks import Block, Blocks, Sample
 from haysift.learning.training import TrainingData
 from haysift.learning.trees import histograms
-from haysift.learning.trees.binning import ROW_ARRAYS, bin_samples
+from haysift.learning.trees.binning import ROW_ARRAYS, BinnedSamples, bin_samples
 from haysift.learning.trees.boosted_trees import BoostedTrees, BoostingRules, Cut, GrowingTree, Tree, TreeSum, leaves_of
 from haysift.learning.trees.edges import MAX_BINS
 
@@ -54,20 +54,10 @@ class BoostingClassifier(Classifier):
     def fit_all(data: TrainingData, jobs: Sequence[tuple[Sample, "BoostingClassifier"]]) -> list[BoostedTrees]:
         wanted = [((sample, own._rules(sum(sample.class_rows), data.n_features)), own.n_trees) for sample, own in jobs]
         longest = dict(sorted(wanted, key=lambda job: job[1]))
-        runs = sorted(longest)
-        with bin_samples(data, [sample for sample, _ in runs], jobs[0][1].max_bins) as binned:
-            small, large = {}, {}
-            for key, (sample, rules) in enumerate(runs):
-                boosters = small if binned.sizes[sample] * data.n_features <= ONE_TASK_VALUES else large
-                boosters[key] = _Booster(sample, rules, longest[sample, rules], data.n_features, data.seed)
-            node_bytes = binned.most_cells(max(rules.n_tried for _, rules in runs)) * histograms.PACKED_CELL_BYTES
-            trees = _boost_by_scans(binned.blocks, large, node_bytes)
-            trees |= binned.blocks.deal_out(small, _boost_in_task, cost=lambda own: own.n_trees * binned.sizes[own.sample])
-        boosters, models = small | large, []
-        for run, n_trees in wanted:
-            booster, own = boosters[runs.index(run)], TreeSum.of(trees[runs.index(run)][:n_trees])
-            models.append(BoostedTrees(binned.edges[booster.sample.split_no], own, booster.prior, booster.scale))
-        return models
+        boosters = {run: _Booster(*run, n_trees, data.n_features, data.seed) for run, n_trees in longest.items()}
+        with bin_samples(data, [sample for sample, _ in boosters], jobs[0][1].max_bins) as binned:
+            _boost(binned, dict(enumerate(boosters.values())))
+        return [boosters[run].model(n_trees, binned.edges[run[0].split_no]) for run, n_trees in wanted]
 
 
 @dataclass(frozen=True)
@@ -188,13 +178,28 @@ class _Booster:
             self.trees.append(self.growing.finished())
             self.growing = GrowingTree(self.rules) if len(self.trees) < self.n_trees else None
 
+    def model(self, n_trees: int, edges: np.ndarray) -> BoostedTrees:
+        """The model made of the first ``n_trees`` trees."""
+        return BoostedTrees(edges, TreeSum.of(self.trees[:n_trees]), self.prior, self.scale)
+
     def _has_stalled(self, loss: float) -> bool:
         self.losses[len(self.trees) :] = [loss]
         recent = self.losses[-_PATIENCE:]
         return len(self.losses) > _PATIENCE and min(recent) > self.losses[-_PATIENCE - 1] - _MIN_IMPROVEMENT
 
 
-def _boost_by_scans(binned: Blocks, boosters: Mapping[int, _Booster], node_bytes: int) -> dict[int, list[Tree]]:
+def _boost(binned: BinnedSamples, boosters: Mapping[int, _Booster]) -> None:
+    """Grow all trees of all boosters."""
+    n_values = {key: binned.sizes[own.sample] * own.n_features for key, own in boosters.items()}
+    small = {key: own for key, own in boosters.items() if n_values[key] <= ONE_TASK_VALUES}
+    costs = {key: own.n_trees * n_values[key] for key, own in small.items()}
+    for key, trees in binned.blocks.deal_out(small, _boost_in_task, costs).items():
+        boosters[key].trees, boosters[key].growing = trees, None
+    node_bytes = binned.most_cells(max(own.rules.n_tried for own in boosters.values())) * histograms.PACKED_CELL_BYTES
+    _boost_by_scans(binned.blocks, boosters, node_bytes)
+
+
+def _boost_by_scans(binned: Blocks, boosters: Mapping[int, _Booster], node_bytes: int) -> None:
     """Scan until no booster has a tree left to grow."""
 
     def histogram_bytes(request: _Request) -> int:
@@ -212,7 +217,6 @@ def _boost_by_scans(binned: Blocks, boosters: Mapping[int, _Booster], node_bytes
     finally:
         if blocks is not binned:
             blocks.release()
-    return {key: booster.trees for key, booster in boosters.items()}
 
 
 def _boost_in_task(blocks: Sequence[Block], booster: _Booster) -> list[Tree]:

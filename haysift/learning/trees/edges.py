@@ -1,7 +1,7 @@
 """Bin edges at class-balanced quantiles of all original training rows, from a mergeable sketch.
 
 The sketch counts the values of a feature in buckets that agree in their leading bits, and keeps as many bits as fit
-``_MAX_BUCKETS``. Merging only ever joins whole buckets, so the outcome is the same in whatever pieces the rows are read.
+``_MAX_BUCKETS``. Merging only ever joins whole buckets, so the outcome is the same however the rows are cut up.
 """
 
 from collections.abc import Sequence
@@ -32,8 +32,8 @@ def learn_edges(data: TrainingData, split_nos: Sequence[int], max_bins: int) ->
         raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}, not {max_bins}")
     requests = {split_no: _Request(data.sample(split_no, None), max_bins) for split_no in split_nos}
     sketch_bytes = len(data.encoder.spec.numeric) * _MAX_BUCKETS * _BUCKET_BYTES
-    edges = {}
-    for split_no, of_numbers in data.blocks.total(requests, _sketch, _merge, _cuts, max_bytes=lambda _: sketch_bytes).items():
+    found, edges = data.blocks.total(requests, _sketch, _merge, _cuts, max_bytes=lambda request: sketch_bytes), {}
+    for split_no, of_numbers in found.items():
         unscaled, scaler = np.full((data.n_features, MAX_BINS - 1), np.inf), data.scalers[split_no]
         unscaled[len(of_numbers) :, 0] = 0.5
         for row, cuts in zip(unscaled, of_numbers):
@@ -73,11 +73,11 @@ def _compacted(shift: int, lowest: np.ndarray, highest: np.ndarray, counts: np.n
 
 def _cuts(sketches: list[_Buckets], request: _Request) -> list[np.ndarray]:
     """Cuts halfway between buckets, so that each bin holds the same share of the two classes taken together."""
-    cuts = []
+    cuts, quantiles = [], np.arange(1, request.max_bins) / request.max_bins
     for _, lowest, highest, counts in sketches:
         after = np.arange(len(lowest) - 1)
         if len(lowest) > request.max_bins:
             shares = (counts.cumsum(axis=1) / counts.sum(axis=1, keepdims=True)).mean(axis=0)
-            after = np.unique(shares.searchsorted(np.arange(1, request.max_bins) / request.max_bins).clip(max=after[-1]))
+            after = np.unique(shares.searchsorted(quantiles).clip(max=after[-1]))
         cuts.append(highest[after] / 2 + lowest[after + 1] / 2)
     return cuts

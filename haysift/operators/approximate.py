@@ -50,8 +50,8 @@ def approximate_others(
         graph = materialize(_nearest_found(mates if graph is None else mates.union(graph), width))
         return materialize(_nearest_found(_second_neighbours(graph, points, sizes, width).union(graph), width))
 
-    radii, graph = side_by_side(rows.sparkSession, lambda: _probe_radii(points, sizes, k, seed), lambda: improved(None, 0))
-    n_rounds = 1
+    spark, n_rounds = rows.sparkSession, 1
+    radii, graph = side_by_side(spark, lambda: _probe_radii(points, sizes, k, seed), lambda: improved(None, 0))
     while (reached := _recall(graph, radii, k)) < recall:
         if n_rounds >= max_rounds:
             raise NotConvergedError(f"the recall is only {reached:.3f} after {max_rounds} rounds")
@@ -90,10 +90,10 @@ def _second_neighbours(graph: DataFrame, points: DataFrame, sizes: Mapping[int,
         f"coalesce(get(neighbours, {width - 1}).distance, double('inf')) AS radius",
         "explode(array_remove(neighbours.id, id)) AS host",
     )
-    offers = graph.selectExpr("space", "id AS host", "explode(array_remove(neighbours.id, id)) AS id").join(points, _ROW)
+    offers = graph.selectExpr("space", "id AS host", "explode(array_remove(neighbours.id, id)) AS id")
     return salted_cogroup(
         visits.withColumn("group", group),
-        offers.withColumn("group", group),
+        offers.join(points, _ROW).withColumn("group", group),
         "group",
         _compare,
         _FOUND,

@@ -109,7 +109,7 @@ def tuned_cutoff_predictions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a logistic model with its tuned cut-off, and classify the later, unlabelled payments with a reloaded copy."""
+    """Keep a logistic model with its tuned cut-off, and classify later, unlabelled payments with a reloaded copy."""
     pipeline = selection.fit_with_tuned_cutoff(training_payments(spark, data_dir), PAYMENTS, Recipe(Logistic()))
     with publishing(spark, "score_with_saved_model", output_dir) as folder:
         pipeline.save(spark, f"{folder}/model")

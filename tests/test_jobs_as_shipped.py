@@ -43,6 +43,7 @@ HISTOGRAM |= {"max_bins": 255, "early_stopping": None, "max_depth": None}
 OVERSAMPLINGS = {"smote_k": (3, 5, 7), "smote_ratio": (0.2, 0.5, 1.0)}
 LINEAR_OPTIONS = {"fit_intercept": (True, False), "class_weight": ("none", "balanced")}
 LOGISTIC_GRID = {"c": (0.001, 0.01, 0.1, 1.0, 10.0)} | LINEAR_OPTIONS
+VOTE_GRID = {"n_neighbours": (20, 22, 24, 26, 28, 30)}
 SVM_GRID = {"c": (0.001, 0.01, 0.1, 1.0, 10.0, 20.0, 30.0, 40.0), "loss": ("hinge", "squared_hinge")} | LINEAR_OPTIONS
 FOREST_GRID = {"n_trees": (50, 70, 90)} | dict.fromkeys(("max_depth", "min_leaf_rows", "min_split_rows"), (2, 4, 6))
 FOREST_GRID |= {"criterion": ("gini", "entropy", "log_loss"), "split_features": ("sqrt", "log2")}
@@ -51,10 +52,10 @@ BOOSTING_GRID = {"n_trees": (50, 100, 150, 200, 250, 300), "loss": ("log_loss",
 BOOSTING_GRID |= {"criterion": ("friedman_mse", "squared_error"), "split_features": ("sqrt", "log2")}
 PENALTY_GRID = {"alpha": (0.00001, 0.0001, 0.001, 0.01, 0.1, 1.0), "loss": ("hinge", "log_loss")}
 
-# Per search: its dataset and family, what all candidates share, what they draw from, and how many there are.
+# Per search: its family, what all candidates share, what they draw from, and how many there are.
 SEARCHES = {
     "search_payment_logistic": ("logistic", {"kind": "Logistic"}, LOGISTIC_GRID, 20),
-    "search_payment_neighbours": ("neighbours", {"kind": "NeighbourVote"}, {"n_neighbours": (20, 22, 24, 26, 28, 30)}, 20),
+    "search_payment_neighbours": ("neighbours", {"kind": "NeighbourVote"}, VOTE_GRID, 20),
     "search_payment_svm": ("linear_svm", {"kind": "LinearSvm"}, SVM_GRID, 20),
     "search_payment_forest": ("forest", {"kind": "RandomForest"}, FOREST_GRID, 20),
     "search_payment_boosting": ("boosting", BOOSTING | {"learning_rate": 0.01}, BOOSTING_GRID, 20),
@@ -104,11 +105,11 @@ def assert_linear_log_odds(design, scores):
     assert design @ np.linalg.lstsq(design, log_odds)[0] == pytest.approx(log_odds, abs=1e-6)
 
 
-def coefficient_problem(spark, data_dir, job, examples_of):
+def coefficient_problem(result, examples):
     """The reported coefficients and objective, each row's features signed by its class, and its balanced weight."""
-    _, features, labels = examples_of(data_dir)
+    _, features, labels = examples
     schema = "feature string, center double, spread double, weight double, objective double, n_rows bigint"
-    report = as_frame(job(spark, data_dir), schema)
+    report = as_frame(result, schema)
     assert report.center[:-1].tolist() == pytest.approx(features.mean(axis=0)) and set(report.n_rows) == {len(labels)}
     assert report.feature.is_unique and report.feature.iloc[-1] == "intercept"
     signed = np.column_stack([standardised(features), np.ones(len(labels))]) * (2 * labels - 1)[:, None]
@@ -116,7 +117,8 @@ def coefficient_problem(spark, data_dir, job, examples_of):
 
 
 def test_squared_hinge_svm_weights(spark, small_dir):
-    weights, objective, signed, _ = coefficient_problem(spark, small_dir, models.squared_hinge_svm_weights, payment_examples)
+    result = models.squared_hinge_svm_weights(spark, small_dir)
+    weights, objective, signed, _ = coefficient_problem(result, payment_examples(small_dir))
 
     shortfall = np.maximum(1 - signed @ weights, 0)
     slope = weights - 2 * shortfall @ signed
@@ -126,7 +128,8 @@ def test_squared_hinge_svm_weights(spark, small_dir):
 
 
 def test_log_loss_classifier_weights(spark, small_dir):
-    weights, objective, signed, shares = coefficient_problem(spark, small_dir, models.log_loss_classifier_weights, card_examples)
+    result = models.log_loss_classifier_weights(spark, small_dir)
+    weights, objective, signed, shares = coefficient_problem(result, card_examples(small_dir))
     ridge, polished = np.append(np.full(30, 0.0001), 0), weights.copy()
 
     for _ in range(5):
@@ -139,7 +142,8 @@ def test_log_loss_classifier_weights(spark, small_dir):
 
 
 def test_hinge_classifier_weights(spark, small_dir, fits):
-    weights, objective, signed, shares = coefficient_problem(spark, small_dir, models.hinge_classifier_weights, card_examples)
+    result = models.hinge_classifier_weights(spark, small_dir)
+    weights, objective, signed, shares = coefficient_problem(result, card_examples(small_dir))
     ridge, trial, values = np.append(np.full(30, 0.0001), 0), weights.copy(), []
 
     for step in range(1, 3000):
@@ -200,7 +204,8 @@ def test_score_with_saved_model(spark, small_dir, tmp_path, fits):
 
     scored = as_frame(result, "txn_id bigint, score double, cutoff double, prediction int")
     assert_fitted(fits, LOGISTIC | BALANCING)
-    assert scored.txn_id.tolist() == later.txn_id.tolist() and set(scored.cutoff) == {kept_model(spark, tmp_path).cutoff}
+    assert scored.txn_id.tolist() == later.txn_id.tolist()
+    assert set(scored.cutoff) == {kept_model(spark, tmp_path).cutoff}
     assert scored.prediction.tolist() == (scored.score >= scored.cutoff).tolist()
     assert_linear_log_odds(pd.get_dummies(later[[*NUMBERS, "merchant_category"]]).to_numpy(float), scored.score.values)
     on_training_rows = models.evaluate_table(spark, str(tmp_path), table_path(small_dir, "payments_train")).first()
@@ -257,7 +262,8 @@ def test_compare_payment_models(spark, small_dir, fits):
     report = as_frame(result, f"model_family string, n_rows bigint, n_fraud bigint, {means}, ap_rank int")
     families = LOGISTIC, {"kind": "NeighbourVote", "n_neighbours": 5}, SVM, FOREST, BOOSTING
     assert_fitted(fits, *(settings | BALANCING for settings in families))
-    assert set(report.model_family) == {"logistic", "neighbours", "linear_svm", "forest", "boosting"} and len(fits) == 25
+    assert set(report.model_family) == {"logistic", "neighbours", "linear_svm", "forest", "boosting"}
+    assert len(fits) == 5 * 5
     assert report.ap_rank.tolist() == [1, 2, 3, 4, 5] and report.mean_ap.is_monotonic_decreasing
     assert set(zip(report.n_rows, report.n_fraud)) == {(len(labels), labels.sum())} and report.mean_roc_auc.min() >= 0.8
 
@@ -280,8 +286,9 @@ def test_card_final_evaluation(spark, small_dir, tmp_path, fits):
 @pytest.mark.parametrize("name", SEARCHES)
 def test_a_search_fits_what_it_reports_and_keeps_the_best(spark, tiny_dir, tmp_path, fits, name):
     family, shared, grid, n_candidates = SEARCHES[name]
-    spaces, examples_of = (tuning.CARD_SEARCHES, card_examples) if "card" in name else (tuning.PAYMENT_SEARCHES, payment_examples)
-    grid, (_, features, labels) = OVERSAMPLINGS | grid, examples_of(tiny_dir)
+    spaces = tuning.CARD_SEARCHES if "card" in name else tuning.PAYMENT_SEARCHES
+    _, features, labels = card_examples(tiny_dir) if "card" in name else payment_examples(tiny_dir)
+    grid = OVERSAMPLINGS | grid
     types = {bool: "boolean", int: "int", float: "double", str: "string"}
     settings = ", ".join(f"{setting} {types[type(values[0])]}" for setting, values in grid.items())
     outcomes = "n_rows bigint, n_fraud bigint, fold_ap array<double>, mean_ap double, is_best boolean"
@@ -293,7 +300,8 @@ def test_a_search_fits_what_it_reports_and_keeps_the_best(spark, tiny_dir, tmp_p
     assert_fitted(fits, *candidates)
     assert report.candidate_no.tolist() == list(range(1, n_candidates + 1))
     assert set(zip(report.n_rows, report.n_fraud)) == {(len(labels), labels.sum())}
-    assert report.mean_ap.tolist() == pytest.approx(np.stack(report.fold_ap).mean(axis=1)) and report.mean_ap.max() >= 0.3
+    assert report.mean_ap.tolist() == pytest.approx(np.stack(report.fold_ap).mean(axis=1))
+    assert report.mean_ap.max() >= 0.3
     assert report.index[report.is_best].tolist() == [best := report.mean_ap.idxmax()]
     assert_fitted(fits[-1:], candidates[best])
     assert kept_model(spark, tmp_path).scaler.centers == pytest.approx(features.mean(axis=0))
@@ -301,8 +309,8 @@ def test_a_search_fits_what_it_reports_and_keeps_the_best(spark, tiny_dir, tmp_p
 
 def test_tune_on_given_folds(spark, small_dir, tmp_path, fits):
     ids, _, labels = card_examples(small_dir)
-    merchants = pd.read_parquet(table_path(small_dir, "card_txns"), dtype_backend="pyarrow").set_index("txn_id").merchant_id
-    folds = merchants[ids].fillna(0).to_numpy(int) % 5
+    cards = pd.read_parquet(table_path(small_dir, "card_txns"), dtype_backend="pyarrow").set_index("txn_id")
+    folds = cards.merchant_id[ids].fillna(0).to_numpy(int) % 5
     settings = "smote_k int, smote_ratio double, c double, fit_intercept boolean, class_weight string"
     measures = "n_rows bigint, n_fraud bigint, roc_auc double, avg_precision double, f1 double"
 

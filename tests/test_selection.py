@@ -120,9 +120,9 @@ def test_any_column_can_give_the_folds(spark, frame, out_of_fold):
 
 
 def test_a_given_fold_may_lack_a_class_but_must_not_be_the_only_one(frame):
-    df, spec = frame
+    (df, spec), fold = frame, F.expr("if(id % 8 = 1, 9, id % 3)")
 
-    validation = selection.cross_validate(df.withColumn("own", F.expr("if(id % 8 = 1, 9, id % 3)")), spec, [RECIPE], "own")
+    validation = selection.cross_validate(df.withColumn("own", fold), spec, [RECIPE], "own")
 
     assert [fold.roc_auc is None for fold in validation.folds[0]] == [False, False, False, True]
     assert validation.mean(0, "roc_auc") > 0.9 and validation.folds[0][3].avg_precision == 0

@@ -43,7 +43,8 @@ def test_a_histogram_has_the_sums_of_every_node_feature_and_bin(seed, n_rows, n_
     sums = np.array([1 - labels, labels, draws.normal(size=n_rows), draws.random(n_rows)]) * copies
     nodes, tried = draws.integers(-1, n_nodes, n_rows), np.where(draws.random((n_nodes, 3)) < 0.7, np.arange(3), -1)
 
-    cells, measured = histograms.joined(histograms.measure_nodes(bins, histograms.describe_bins(bins), nodes, tried, sums))
+    pieces = histograms.measure_nodes(bins, histograms.describe_bins(bins), nodes, tried, sums)
+    cells, measured = histograms.joined(pieces)
 
     expected = np.zeros((3, n_nodes, 256, 4))
     for feature, values in enumerate(bins):
@@ -108,7 +109,7 @@ def test_original_rows_are_folded_and_stored_once_for_all_oversamplings(frame):
         RandomForest(8, class_weight="balanced_subsample"),
     ],
 )
-def test_a_model_is_the_same_on_another_cluster_and_at_the_sizes_of_a_large_table(spark, frame, monkeypatch, classifier):
+def test_a_model_is_the_same_on_another_cluster_and_when_fitted_as_a_large_one(spark, frame, monkeypatch, classifier):
     df, spec = frame
     as_a_small_table = scores_of(Recipe(classifier).fit(df, spec), df)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 11)

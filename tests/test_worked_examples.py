@@ -74,7 +74,7 @@ def test_errors_by_category(spark, folder_with):
     data_dir = folder_with(
         payments_train=[(no, 1, amount, 1, 1, category, 0) for no, (amount, category) in enumerate(payments)],
         score_log=logged(1, scores) + logged(2, scores) + logged(3, scores),
-        model_runs=[(1, "payments", "a", 1, False, ""), (2, "payments", "a", 2, True, ""), (3, "cards", "a", 1, False, "")],
+        model_runs=[(no, "cards" if no == 3 else "payments", "linear", no, no == 2, "") for no in (1, 2, 3)],
     )
 
     assert_same_rows(
@@ -111,7 +111,8 @@ def test_value_frequencies(spark, folder_with):
 
 
 def test_stored_models(spark, folder_with):
-    terms = [term("amount", 10.0, 4.0, 2.0), term("merchant_category_shop", 0.5, 0.0, -3.0), term("colour", 0.0, 1.0, 9.0)]
+    terms = [term("amount", 10.0, 4.0, 2.0), term("merchant_category_shop", 0.5, 0.0, -3.0)]
+    terms.append(term("colour", 0.0, 1.0, 9.0))
     data_dir = folder_with(
         payments_test=[(1, 1, 13.0, 1, 1, "shop", 0), (2, 1, 9.0, 1, 1, None, None), (3, 1, None, 1, 1, "shop", 1)],
         stored_models=[(1, "margin", True, 0.0, 0.0, terms), (2, "odds", False, math.log(3), 0.8, terms)],
@@ -130,7 +131,8 @@ def test_stored_models(spark, folder_with):
 
 def test_a_stored_model_with_thousands_of_terms(table):
     terms = [term(f"merchant_category_{no}", 0.25, 2.0, float(no)) for no in range(4000)]
-    stored = table([(1, "long", True, 1.0, None, terms + [term("amount", 1.0, 1.0, 0.5)] * 600)], SCHEMAS["stored_models"])
+    terms += [term("amount", 1.0, 1.0, 0.5)] * 600
+    stored = table([(1, "long", True, 1.0, None, terms)], SCHEMAS["stored_models"])
     payments = table([(1, 1, 3.0, 1, 1, "3999", 0), (2, 1, 1.0, 1, 1, "other", 0)], SCHEMAS["payments_test"])
     none_set = 1 - sum(range(4000)) / 8
 
