@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,9 +85,8 @@ class Lookup:
             return from_block(block, by_shard(keys % self.n_shards, keys=keys))
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            found, lengths = pc.index_in(flat(asked["keys"]), pa.array(self.held(shard))), sizes(asked["keys"])
-            values = {name: shard[name].combine_chunks().take(found).fill_null(0) for name in self.columns}
-            lists = {name: as_lists(column, lengths) for name, column in values.items()}
+            found, lengths = pd.Index(self.held(shard)).get_indexer(flat(asked["keys"])), sizes(asked["keys"])
+            lists = {name: as_lists(np.append(shard[name].to_numpy(), 0)[found], lengths) for name in self.columns}
             return pa.table({"block": asked["block"], "shard": asked["shard"]} | lists)
 
         requests = blocks.groupBy("block").applyInArrow(ask, "shard bigint, keys array<bigint>, block bigint")

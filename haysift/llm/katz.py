@@ -32,7 +32,6 @@ ORDER = 2
 MAX_DISCOUNTED = 5
 
 _START = -1
-_NGRAM = ("context", "shorter_context", "word", "count")
 _SETTINGS = "n_shards bigint, n_buckets int, discounted array<array<double>>"
 _SCORES = "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -188,26 +187,26 @@ def _contexts(block: pa.Table, order: int) -> np.ndarray:
 
 def _count_ngrams(tokens: DataFrame, order: int, n_shards: int) -> DataFrame:
     """Count within each block, and then add the blocks up within each shard."""
+    names = ("context", "word", "count", *(["shorter_context"] if order > 2 else []))
 
-    def summed(*columns: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        contexts, _, words, counts = columns
-        keys = _ngram_keys(contexts, words)
+    def summed(columns: dict[str, np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        keys = _ngram_keys(columns["context"], columns["word"])
         by_key = np.argsort(keys)
         distinct, lengths = np.unique(keys, return_counts=True)
         examples = by_key[offsets(lengths)[:-1]]
-        values = (*(column[examples] for column in columns[:-1]), run_sums(counts[by_key], lengths))
-        return distinct % n_shards, dict(zip(_NGRAM, values, strict=True))
+        counts = run_sums(columns["count"][by_key], lengths) if "count" in columns else lengths
+        return distinct % n_shards, {name: counts if name == "count" else columns[name][examples] for name in names}
 
     def count_block(block: pa.Table) -> pa.Table:
-        words = flat(block["ids"])
-        shards, columns = summed(_contexts(block, order), _contexts(block, order - 1), words, np.ones_like(words))
+        contexts = {"context": _contexts(block, order), "shorter_context": _contexts(block, order - 1)}
+        shards, columns = summed(contexts | {"word": flat(block["ids"])})
         return by_shard(shards, **columns)
 
     def add_blocks(parts: pa.Table) -> pa.Table:
-        shards, columns = summed(*(flat(parts[name]) for name in _NGRAM))
+        shards, columns = summed({name: flat(parts[name]) for name in names})
         return pa.table({"shard": shards} | columns)
 
-    arrays, rows = (", ".join(f"{name} {kind}" for name in _NGRAM) for kind in ("array<bigint>", "bigint"))
+    arrays, rows = (", ".join(f"{name} {kind}" for name in names) for kind in ("array<bigint>", "bigint"))
     parts = tokens.select("block", "ids").groupBy("block").applyInArrow(count_block, f"shard bigint, {arrays}")
     shards = parts.repartition(bucket_count(tokens.sparkSession), "shard").groupBy("shard")
     return shards.applyInArrow(add_blocks, f"shard bigint, {rows}")
@@ -219,11 +218,7 @@ def _backoff_weights(ngrams: DataFrame, discounts: Discounts, lower: Level | Uni
     A context whose counts are all too large to be discounted gets one more count in its total, to leave them any.
     """
     if isinstance(lower, Unigrams):
-
-        def word_count(words: pa.Array) -> pa.Array:
-            return pa.array(lower.counts.at(words.to_numpy()))
-
-        ngrams = ngrams.withColumn("lower_count", F.arrow_udf(word_count, "bigint")("word"))
+        ngrams = lower.counts.add_to(ngrams, "word", "lower_count").withColumn("shorter_context", F.lit(0))
     else:
         shorter = lower.ngrams.selectExpr("context AS shorter_context", "word", "count AS lower_count")
         ngrams = ngrams.join(shorter, ["shorter_context", "word"])

@@ -4,10 +4,12 @@ Small numbers make n-grams cheap to shuffle. They also turn a word's count into
 most ``sqrt(2 * tokens)`` steps, so every task can know all word counts without a join.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from haysift.llm.batches import as_lists, offsets
 from haysift.llm.blocks import Lookup, with_replies
 from haysift.llm.storage import Scratch, bucket_count, store
 from haysift.llm.words import Words
-from haysift.operators.ordering import band_by_range, with_row_numbers
+from haysift.operators.ordering import BAND, band_by_range, band_by_value, with_row_numbers
 
 UNKNOWN = 0
 
@@ -51,7 +53,14 @@ class WordCounts:
 
     def at(self, ids: np.ndarray) -> np.ndarray:
         """The count of each word number; 0 for ``UNKNOWN``."""
-        return np.append(0, self.counts)[np.searchsorted(offsets(self.n_words), ids)]
+        codes, distinct = pd.factorize(ids)
+        return np.append(0, self.counts)[np.searchsorted(offsets(self.n_words), distinct)][codes]
+
+    def add_to(self, df: DataFrame, ids: str, name: str) -> DataFrame:
+        """The same for a column of word numbers."""
+        counts = F.from_json(F.lit(json.dumps([0, *self.counts.tolist()])), "array<bigint>")
+        steps = band_by_value(df, ids, (offsets(self.n_words) + 0.5).tolist())
+        return steps.withColumn(name, counts[F.col(BAND)]).drop(BAND)
 
 
 @dataclass(frozen=True)
