@@ -13,14 +13,13 @@ import re
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from tokenizers import Regex, pre_tokenizers
 
@@ -29,14 +28,14 @@ from haysift.llm.batches import BatchFunction, as_lists, as_strings, column_func
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level tokenizers cut a text into the pieces that are encoded apart.
-_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+|[{space}]+(?![^{space}])|[{space}]+"
+_CLASSES = {"letter": r"\p{L}", "digit": r"\p{N}", "space": r"\s"}
 # The bytes that stand for themselves in a tokenizer file. The others are written as code points from 256 up.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# Unicode has letters and digits only in its first four planes.
-_END_OF_SCRIPTS = 0x40000
+# Unicode has these classes only in its first four planes, and most texts use only the first.
+_END_OF_FIRST_PLANE, _END_OF_FOURTH_PLANE = 0x10000, 0x40000
 _NO_TOKEN = -1
-_CACHED_PIECES = 1 << 18
-_CACHED_PAIRS = 1 << 18
+_CACHE_ENTRIES = 1 << 19
 _LONGEST_CACHED = 64
 
 
@@ -78,14 +77,13 @@ class MergeTable:
 class BytePairCodec:
     """A tokenizer: the bytes of each id, its merges, and the added tokens that are matched before all else.
 
-    ``disputed`` has the characters, new in Unicode, that only one of ``regex`` and ``tokenizers`` takes for a letter or
-    a digit. The rare texts that hold one are cut into pieces by the slower ``tokenizers``, so that the ids are its own.
+    The two ``piece_patterns`` cut texts within the first Unicode plane, and, more slowly, any text.
     """
 
     tokens: list[bytes]
     merges: MergeTable
     added: dict[str, int]
-    disputed: frozenset[str]
+    piece_patterns: tuple[str, str]
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "BytePairCodec":
@@ -113,7 +111,7 @@ class BytePairCodec:
             merges.add_merge(ids[left], ids[right], ids[left + right])
         if used_too_early & merges.origin.keys():
             raise ValueError("a merge of this tokenizer uses a token that only a later merge makes")
-        return cls(tokens, merges, added, _disputed_characters())
+        return cls(tokens, merges, added, (_piece_pattern(_END_OF_FIRST_PLANE), _piece_pattern(_END_OF_FOURTH_PLANE)))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length. A null or empty text has none, and equal texts have equal ids."""
@@ -150,16 +148,26 @@ class BytePairCodec:
         """A function from one piece to its ids, as the bytes of 32-bit integers."""
         automaton, lengths = ahocorasick.Automaton(), [len(token) for token in self.tokens]
         for token in self.merges.origin:
-            automaton.add_word(self.tokens[token].decode("latin-1"), token)
+            # Each token remembers which tokens it was found to fit after.
+            automaton.add_word(self.tokens[token].decode("latin-1"), (token, -lengths[token], {}))
         automaton.make_automaton()
-        compatible = lru_cache(_CACHED_PAIRS)(self.merges.compatible)
+        n_tests = count(1)
+
+        def test(before: int, token: int) -> bool:
+            if next(n_tests) % _CACHE_ENTRIES == 0:
+                for _, _, fits_after in automaton.values():
+                    fits_after.clear()
+            return self.merges.compatible(before, token)
 
         def encode_piece(piece: str) -> bytes:
             last_token, n_solved = [_NO_TOKEN], 0
-            for end, token in automaton.iter(piece.encode().decode("latin-1")):
-                if end == n_solved and compatible(last_token[-lengths[token]], token):
-                    last_token.append(token)
-                    n_solved += 1
+            for end, (token, back, fits_after) in automaton.iter(piece.encode().decode("latin-1")):
+                if end == n_solved:
+                    if (fits := fits_after.get(before := last_token[back])) is None:
+                        fits = fits_after[before] = test(before, token)
+                    if fits:
+                        last_token.append(token)
+                        n_solved += 1
             ids = array("i")
             while n_solved:
                 ids.append(token := last_token[n_solved])
@@ -169,24 +177,14 @@ class BytePairCodec:
 
         return encode_piece
 
-    def _splitter(self) -> Callable[[str], list[str]]:
-        quickly, slowly = regex.compile(_PIECE), pre_tokenizers.Split(Regex(_PIECE), "isolated")
-        late_character = re.compile(f"[^\0-{chr(min(map(ord, self.disputed), default=0x110000) - 1)}]")
-
-        def find_pieces(text: str) -> list[str]:
-            if late_character.search(text) and not self.disputed.isdisjoint(text):
-                return [piece for piece, _ in slowly.pre_tokenize_str(text)]
-            return quickly.findall(text)
-
-        return find_pieces
-
     def _encoder(self) -> BatchFunction:
-        find_pieces, pieces = self._splitter(), _PieceCache(self._piece_encoder())
-        longest_first = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
-        around_added = regex.compile(f"({longest_first or '(?!)'})").split
+        pieces, (common, general) = _PieceCache(self._piece_encoder()), map(re.compile, self.piece_patterns)
+        beyond_first_plane = re.compile(f"[^\0-{chr(_END_OF_FIRST_PLANE - 1)}]").search
+        longest_first = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
+        around_added = re.compile(f"({longest_first or '(?!)'})").split
 
         def encode_text(text: str) -> bytes:
-            parts = around_added(text)
+            parts, find_pieces = around_added(text), (general if beyond_first_plane(text) else common).findall
             parts[::2] = (b"".join(map(pieces.__getitem__, find_pieces(plain))) for plain in parts[::2])
             parts[1::2] = (array("i", [self.added[token]]).tobytes() for token in parts[1::2])
             return b"".join(parts)
@@ -217,17 +215,25 @@ class _PieceCache(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._encode_piece(piece)
-        if len(self) >= _CACHED_PIECES:
+        if len(self) >= _CACHE_ENTRIES:
             self.clear()
         if len(piece) <= _LONGEST_CACHED:
             self[piece] = ids
         return ids
 
 
-def _disputed_characters() -> frozenset[str]:
-    characters = "".join(map(chr, (*range(0xD800), *range(0xE000, _END_OF_SCRIPTS))))
-    runs = pre_tokenizers.Split(Regex(r"[^\p{L}\p{N}]+"), "removed").pre_tokenize_str(characters)
-    return frozenset("".join(run for run, _ in runs)) ^ frozenset(regex.findall(r"[\p{L}\p{N}]", characters))
+def _piece_pattern(end: int) -> str:
+    """``_PIECE`` for the code points below ``end``.
+
+    Regular expression engines differ in their version of Unicode, so the classes are spelled out from ``tokenizers``.
+    """
+    characters = "".join(map(chr, (*range(0xD800), 0, *range(0xE000, end))))
+
+    def ranges(name: str) -> str:
+        runs = pre_tokenizers.Split(Regex(f"[^{name}]+"), "removed").pre_tokenize_str(characters)
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
+
+    return _PIECE.format_map({label: ranges(name) for label, name in _CLASSES.items()})
 
 
 def _require_plain_byte_level(config: dict) -> None:
