@@ -12,27 +12,36 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 BatchFunction = Callable[[pa.Array], pa.Array]
 
 
-def column_function(
-    prepare: Callable[[], BatchFunction], return_type: str, max_size: int = 1 << 21, max_rows: int = 1 << 14
-) -> Callable[[Column | str], Column]:
-    """A Spark function of one string or array column. Each task calls ``prepare`` once and applies what it returns.
+def column_function(function: BatchFunction, return_type: str, **limits: int) -> Callable[[Column | str], Column]:
+    """A Spark function of one string or array column. ``function`` sees the column in ``pieces``."""
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(piece) for piece in pieces(batch, **limits)])
+
+    return F.arrow_udf(apply, return_type)
 
-    The function sees at most ``max_rows`` values at a time, and ``max_size`` bytes or elements besides the last one's.
-    """
+
+def prepared_function(
+    prepare: Callable[[], BatchFunction], return_type: str, **limits: int
+) -> Callable[[Column | str], Column]:
+    """Likewise for a function that each task gets by calling ``prepare`` once. It takes a Python worker of its own."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for batch in batches:
-            ends = offsets(sizes(batch))
-            start = 0
-            while start < len(batch):
-                stop = min(int(np.searchsorted(ends, ends[start] + max_size)), start + max_rows, len(batch))
-                yield function(batch[start:stop])
-                start = stop
+        return (function(piece) for batch in batches for piece in pieces(batch, **limits))
 
     return F.arrow_udf(apply, return_type)
 
 
+def pieces(batch: pa.Array, max_size: int = 1 << 21, max_rows: int = 1 << 14) -> Iterator[pa.Array]:
+    """Slices of at most ``max_rows`` values, and of ``max_size`` bytes or elements besides the last value's."""
+    ends, start = offsets(sizes(batch)), 0
+    while start < len(batch):
+        stop = min(int(np.searchsorted(ends, ends[start] + max_size)), start + max_rows, len(batch))
+        yield batch[start:stop]
+        start = stop
+
+
 def sizes(values: ArrowColumn) -> np.ndarray:
     """The bytes of each string, or the elements of each list; 0 for a null."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

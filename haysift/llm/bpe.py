@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Regex, pre_tokenizers
 
-from haysift.llm.batches import BatchFunction, as_lists, as_strings, column_function, sizes
+from haysift.llm.batches import BatchFunction, as_lists, as_strings, prepared_function, sizes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -115,7 +115,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length. A null or empty text has none, and equal texts have equal ids."""
-        return column_function(self._encoder, "array<int>")(text)
+        return prepared_function(self._encoder, "array<int>")(text)
 
     def count(self, text: Column | str) -> Column:
         """The number of ids that ``encode`` gives."""
@@ -124,11 +124,11 @@ class BytePairCodec:
             encode = self._encoder()
             return lambda texts: pa.array(sizes(encode(texts)))
 
-        return column_function(prepare, "bigint")(text)
+        return prepared_function(prepare, "bigint")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Null and unknown ids are skipped, and broken characters become U+FFFD."""
-        return column_function(self._decoder, "string")(ids)
+        return prepared_function(self._decoder, "string")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the ``ids`` of a text and the text ``decoded`` from them, made in one visit to Python."""
@@ -142,7 +142,7 @@ class BytePairCodec:
 
             return both
 
-        return column_function(prepare, "struct<ids: array<int>, decoded: string>")(text)
+        return prepared_function(prepare, "struct<ids: array<int>, decoded: string>")(text)
 
     def _piece_encoder(self) -> Callable[[str], bytes]:
         """A function from one piece to its ids, as the bytes of 32-bit integers."""

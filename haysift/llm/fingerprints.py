@@ -30,7 +30,7 @@ def fingerprint(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = S
         smallest = hashes[places_in_runs(counts) < k] >> np.uint64(1)
         return as_lists(smallest.view(np.int64), np.minimum(counts, k))
 
-    return column_function(lambda: sketch, "array<bigint>")(text)
+    return column_function(sketch, "array<bigint>")(text)
 
 
 def merge(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:

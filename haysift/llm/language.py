@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haysift.cluster import collect_bounded, core_count, materialize, small_table
-from haysift.llm.batches import BatchFunction, as_lists, as_strings, column_function, flat, sizes
+from haysift.llm.batches import BatchFunction, as_lists, as_strings, column_function, flat, prepared_function, sizes
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -72,7 +72,7 @@ class LanguageIdentifier:
             vectors = landmarks.unit_vectors()
             return lambda texts: pa.array(list(landmarks.kernels(as_strings(texts), vectors).astype(np.float32)))
 
-        kernel_row = column_function(prepare, "array<float>", **_BATCH)("text").alias("kernels")
+        kernel_row = prepared_function(prepare, "array<float>", **_BATCH)("text").alias("kernels")
         rows = examples.select("place", "lang", kernel_row).toArrow()
         rows = rows.sort_by([("place", "ascending"), ("lang", "ascending")])
         kernels = flat(rows["kernels"]).reshape(len(rows), -1).astype(float)
@@ -106,7 +106,7 @@ class LanguageIdentifier:
 
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        return column_function(prepare, "struct<lang: string, score: double>", **_BATCH)(text)
+        return prepared_function(prepare, "struct<lang: string, score: double>", **_BATCH)(text)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, with all their columns, whose text is in a known language with at least this score.
@@ -155,7 +155,7 @@ def _landmarks(examples: DataFrame, n_landmarks: int) -> Landmarks:
         return as_lists(np.nonzero(present)[1].astype(np.int32), present.sum(axis=1))
 
     first = examples.orderBy("place", "lang").limit(n_landmarks)
-    slots = column_function(lambda: occupied, "array<int>", **_BATCH)("text").alias("slots")
+    slots = column_function(occupied, "array<int>", **_BATCH)("text").alias("slots")
     rows = first.select("place", "lang", slots).toArrow().sort_by([("place", "ascending"), ("lang", "ascending")])
     used, places = np.unique(flat(rows["slots"]), return_inverse=True)
     present = np.zeros((len(used), len(rows)), bool)

@@ -59,7 +59,7 @@ def secret_spans(text: Column | str) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(text) for text in as_strings(texts)], _SPANS)
 
-    return column_function(lambda: scan, "array<struct<kind: string, start: int, end: int>>")(text)
+    return column_function(scan, "array<struct<kind: string, start: int, end: int>>")(text)
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -69,7 +69,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
         found = ((text, find_secrets(text)) for text in as_strings(texts))
         return pa.array([_replace(text, spans, placeholder) if spans else None for text, spans in found], pa.string())
 
-    return docs.withColumn("text", F.coalesce(column_function(lambda: redact, "string")("text"), "text"))
+    return docs.withColumn("text", F.coalesce(column_function(redact, "string")("text"), "text"))
 
 
 def find_secrets(text: str) -> list[Span]:
