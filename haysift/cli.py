@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
@@ -16,22 +17,22 @@ from haysift.streaming import jobs as streams
 _JOB_MODULES = (datasets, ingestion, exploration, preparation, similarity, models, tuning, studies, score_log, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start from a session."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if next(iter(inspect.signature(function).parameters)) == "spark"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="haysift", description="Find rare events in very large tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -50,10 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path, checkpoint_dir = jobs()[options.pop("job")], options.pop("result"), options.pop("checkpoint_dir")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run the job of ``modules`` that is named on the command line."""
+    options = vars(build_parser(modules).parse_args(arguments))
+    job = jobs(modules)[options.pop("job")]
+    result_path, checkpoint_dir = options.pop("result"), options.pop("checkpoint_dir")
     spark = build_session(settings={CHECKPOINT_SETTING: checkpoint_dir} if checkpoint_dir else None)
     try:
         result = job(spark, **options)
