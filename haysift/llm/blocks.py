@@ -50,7 +50,9 @@ def with_replies(
     blocks: DataFrame, replies: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``function`` to the rows of each block and the rows of ``replies`` that name that block."""
-    return blocks.groupBy("block").cogroup(replies.toDF(*replies.columns).groupBy("block")).applyInArrow(function, schema)
+    # Renaming gives the replies columns of their own, in case they stem from the blocks.
+    replies = replies.toDF(*replies.columns)
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(function, schema)
 
 
 def by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.Table:

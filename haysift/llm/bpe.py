@@ -28,7 +28,10 @@ from haysift.llm.batches import BatchFunction, as_lists, as_strings, prepared_fu
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level tokenizers cut a text into the pieces that are encoded apart.
-_PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+|[{space}]+(?![^{space}])|[{space}]+"
+_PIECE = (
+    "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+    "|[{space}]+(?![^{space}])|[{space}]+"
+)
 _CLASSES = {"letter": r"\p{L}", "digit": r"\p{N}", "space": r"\s"}
 # The bytes that stand for themselves in a tokenizer file. The others are written as code points from 256 up.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -57,7 +60,7 @@ class MergeTable:
             self.rank[left, right] = len(self.rank)
 
     def compatible(self, left: int, right: int) -> bool:
-        """Undo the merges on both sides of the seam, latest first, and see that none across it would have come first."""
+        """Undo the merges on both sides of the seam, latest first, and see that none across it comes earlier."""
         if left == _NO_TOKEN:
             return True
         undone = math.inf
@@ -227,7 +230,7 @@ def _piece_pattern(end: int) -> str:
 
     Regular expression engines differ in their version of Unicode, so the classes are spelled out from ``tokenizers``.
     """
-    characters = "".join(map(chr, (*range(0xD800), 0, *range(0xE000, end))))
+    characters = "".join(map(chr, (*range(0xD800), *range(0xE000, end))))
 
     def ranges(name: str) -> str:
         runs = pre_tokenizers.Split(Regex(f"[^{name}]+"), "removed").pre_tokenize_str(characters)

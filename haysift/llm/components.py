@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edges = edges.select(F.col("a").alias("high"), F.col("b").alias("low"))
     for step in cycle((_large_star, _small_star)):
         edges = scratch.table(edges.mapInArrow(_contract_batches, "high bigint, low bigint").distinct())
-        ends = edges.selectExpr("inline(array(struct(high AS node, low, 1 AS down), struct(low AS node, low, 0 AS down)))")
+        ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
         # In a forest of stars, a node either has only larger neighbours, or has one neighbour in all.
-        settled = (F.max("down") == 0) | (F.count("*") == 1)
+        settled = F.every(F.col("node") == F.col("low")) | (F.count("*") == 1)
         nodes = scratch.table(ends.groupBy("node").agg(F.min("low").alias("root"), settled.alias("settled")))
         if nodes.where("NOT settled").isEmpty():
             return nodes.select("node", "root")

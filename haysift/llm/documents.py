@@ -1,13 +1,19 @@
 """What the operators need of a table of documents, whose ids may be null or repeated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haysift.cluster import broadcast_if_small, materialize
+from haysift.sources.tables import table_path
 
 _KEY_BYTES = 64
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of a data folder, with whatever columns it has."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Only ``doc_id``, ``text`` and ``more``, so that no other column can clash with a working name."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)

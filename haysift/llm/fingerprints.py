@@ -66,8 +66,8 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     It is null if ``whole`` is so much larger that its fingerprint covers no hash of ``part``.
     """
     covered = F.when(F.size(whole) < k, _LARGEST_HASH).otherwise(F.get(whole, k - 1))
-    sample = F.filter(part, lambda value: value <= covered)
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(sample)))
+    sample, shared = F.filter(part, lambda value: value <= covered), F.array_intersect(part, whole)
+    return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(F.size(shared), F.size(sample)))
 
 
 def distinct_shingles(sketch: Column, k: int = SKETCH_SIZE) -> Column:

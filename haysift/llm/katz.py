@@ -231,7 +231,8 @@ def _backoff_weights(ngrams: DataFrame, discounts: Discounts, lower: Level | Uni
     if isinstance(lower, Unigrams):
         sums = sums.withColumn("lower_total", F.lit(lower.total))
     else:
-        sums = sums.join(lower.contexts.selectExpr("context AS shorter_context", "total AS lower_total"), "shorter_context")
+        totals = lower.contexts.selectExpr("context AS shorter_context", "total AS lower_total")
+        sums = sums.join(totals, "shorter_context")
     sums = sums.withColumn("total", F.expr("count + int(freed = 0)"))
     unseen, lower_unseen = "(total - count + freed) / total", "(lower_total - lower_count + lower_freed) / lower_total"
     return sums.selectExpr("context", "total", f"log10({unseen}) - log10({lower_unseen}) AS log_backoff")

@@ -140,7 +140,8 @@ def _examples(docs: DataFrame, quota: int, max_languages: int) -> DataFrame:
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     labelled = labelled.withColumn("ticket", F.pmod(F.xxhash64("text"), F.lit(_TICKETS)) / _TICKETS)
-    counts = collect_bounded(labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")), max_languages, "languages")
+    n_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("ticket"))
+    counts = collect_bounded(n_texts, max_languages, "languages")
     # A generous first cut leaves so few texts of each language that one task can rank them.
     cuts = small_table(spark, [(lang, (1.5 * quota + 50) / n) for lang, n in counts], "lang string, cut double")
     drawn = labelled.join(F.broadcast(cuts), "lang").where("ticket < cut").distinct()

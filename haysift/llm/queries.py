@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from haysift.llm.bpe import BytePairCodec
 from haysift.llm.decontamination import Decontaminator
+from haysift.llm.documents import read_corpus_table
+from haysift.llm.fingerprints import distinct_shingles, fingerprint
 from haysift.llm.jaccard import JaccardJoin
 from haysift.llm.katz import fit_and_score
 from haysift.llm.language import LanguageIdentifier
@@ -19,12 +21,6 @@ from haysift.llm.substrings import remove_repeated_passages
 from haysift.llm.token_counts import length_profile
 from haysift.llm.warc import ContentArchive, header_field, page_id_of, page_records
 from haysift.outputs import publishing
-from haysift.sources.tables import table_path
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of the data folder, with whatever columns it has."""
-    return spark.read.parquet(table_path(data_dir, name))
 
 
 def statement(job: str) -> str:
@@ -32,6 +28,12 @@ def statement(job: str) -> str:
     return (files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and estimate how many distinct shingles it has."""
+    sketched = read_corpus_table(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+    return sketched.withColumn("distinct_shingles", distinct_shingles(F.col("fingerprint")))
+
+
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a backoff language model that learns from six sevenths of them."""
     scores = fit_and_score(read_corpus_table(spark, data_dir), trains=~_in_fold(2, n_folds=7))

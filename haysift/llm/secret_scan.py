@@ -27,7 +27,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _ENCODED_RUN = re.compile(r"(?<![\w+/.-])[\w+/.-]{32}", re.A)
-_HEX_CANDIDATE = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
+_HEX_CANDIDATE = re.compile(r"(?:[0-9a-fA-F]{2}){32,}+")
 # A line break may also be written as backslash and n, as it is inside a JSON string.
 _BREAK = r"(?:\s|\\[rn])"
 _BASE64_HEAD = re.compile(r"(?:(?<![A-Za-z0-9+/\\])|(?<=\\n))[A-Za-z0-9][\w+/-]{31}", re.A)

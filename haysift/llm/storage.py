@@ -70,7 +70,7 @@ def read_bucketed(spark: SparkSession, path: str, bucket_by: str, n_buckets: int
 
 @contextmanager
 def _passing_table_name(spark: SparkSession) -> Iterator[str]:
-    """Spark learns of buckets only through its catalog. A DataFrame keeps them, and the files stay, without the name."""
+    """Spark learns of buckets only through its catalog. DataFrames and files outlive the name that they had there."""
     name = f"haysift_{uuid.uuid4().hex}"
     try:
         yield name

@@ -20,7 +20,7 @@ WINDOW_WORDS = 20
 
 _SECOND_SEED = 1 << 32
 _SUSPECTS = "block bigint, row_id bigint, doc_id bigint, start array<int>, high array<bigint>, low array<bigint>"
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, kept_text string"
+_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start int, end int>>, kept_text string"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, cells_per_byte: float = 3.0) -> DataFrame:

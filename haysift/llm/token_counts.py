@@ -39,7 +39,7 @@ def length_profile(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def length_quantiles(profile: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share``, the smallest ``n_tokens`` that so large a share of the documents fits in; null without any."""
+    """For each ``share``, the fewest ``n_tokens`` that this share of the documents fits in; null without any."""
     answers = (
         F.struct(
             F.lit(float(share)).alias("share"),

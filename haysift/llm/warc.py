@@ -1,8 +1,8 @@
 """WARC records of crawled pages, and an archive that stores each payload once.
 
 A table of records has three columns. ``head`` is every byte before the payload: the WARC header and any HTTP header.
-``payload`` is the full content, and ``elided`` says that the record leaves it out, as a revisit record does. The archive
-keeps the heads as they are and the payloads by their SHA-256, and a join gives the records back byte for byte.
+``payload`` is the full content, and ``elided`` says that the record leaves it out, as a revisit record does. The
+archive keeps the heads as they are and the payloads by their SHA-256, and a join gives the records back byte for byte.
 """
 
 from dataclasses import dataclass

@@ -12,13 +12,15 @@ LEAKED = prose(1, 30)
 def run_on(spark, rows, folder):
     docs = documents(spark, [(*row, None, len(row[1] or "")) for row in rows], schema=SCHEMA)
     docs.write.parquet(str(folder / "documents.parquet"))
-    documents(spark, [(0, LEAKED)], schema="item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = documents(spark, [(0, LEAKED)], schema="item_id bigint, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return docs, corpus_pipeline.run(spark, str(folder), str(folder / "out"))
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     # The password is made up for the test.
-    rows = [(1, prose(2, 100), "en"), (2, with_substitutions(prose(2, 100), {50}), "en"), (3, None, "en"), (4, "12", None)]
+    rows = [(1, prose(2, 100), "en"), (2, with_substitutions(prose(2, 100), {50}), "en")]
+    rows += [(3, None, "en"), (4, "12", None)]
     rows += [(5, f"{prose(3, 80)} {LEAKED}", "en"), (6, f"{prose(4, 50)} password=madeup123", None), (7, "", "en")]
     rows += [(8, prose(5, 60_000), "en"), (8, prose(5, 60_000), "en"), (None, prose(6, 40), "en")]
 

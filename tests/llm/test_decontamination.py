@@ -11,8 +11,8 @@ from haysift.llm.queries import benchmark_overlaps
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_substitutions
 
-ITEMS = [(1, prose(1, 13)), (2, prose(2, 40)), (3, prose(3, 8)), (4, prose(4, 5)), (5, None), (6, ""), (7, prose(1, 13))]
-ITEMS += [ITEMS[1]]
+ITEMS = [(1, prose(1, 13)), (2, prose(2, 40)), (3, prose(3, 8)), (4, prose(4, 5)), (5, None), (6, "")]
+ITEMS += [(7, prose(1, 13)), ITEMS[1]]
 
 
 def benchmark(spark, items):

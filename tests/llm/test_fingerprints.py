@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haysift.llm import fingerprints
+from haysift import cli
+from haysift.llm import fingerprints, queries
 from haysift.llm.fingerprints import fingerprint
 from tests.llm.corpus import ODD_TEXTS, documents, prose, shingles_of
 
@@ -73,3 +74,11 @@ def test_an_empty_table_has_no_fingerprints(spark):
     empty = documents(spark, []).withColumn("fingerprint", fingerprint("text"))
 
     assert empty.collect() == fingerprints.merge_parts(empty, "key").collect() == []
+
+
+def test_the_job_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "a b c d e f"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    cli.main(["document_fingerprints", "--data-dir", str(tmp_path), "--result", f"{tmp_path}/result"], [queries])
+
+    assert dict(spark.read.parquet(f"{tmp_path}/result").drop("fingerprint").collect()) == {1: 2, 2: 0}

@@ -29,7 +29,8 @@ def model(spark):
 
 
 def verdicts(table, model, texts):
-    return [tuple(row[0]) for row in table([(text,) for text in texts], "text string").select(model.predict("text")).collect()]
+    rows = table([(text,) for text in texts], "text string")
+    return [tuple(verdict) for (verdict,) in rows.select(model.predict("text")).collect()]
 
 
 def test_the_kernel_counts_the_shared_ngrams_of_all_lengths():

@@ -46,14 +46,16 @@ def web_token(header, signature_size):
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
+FRAGMENTS = ["Token", "api_key", "toKen", "=", ": ", "'", "AKIA", "ABC123", "0fa1" * 4, "😀", " "]
 RSA = der(0x30, der(2, b"\0"), *(der(2, noise(60 + no)) for no in range(8)))
 ED25519_ALGORITHM = der(0x30, der(6, bytes.fromhex("2b6570")))
+OPENSSH_HEADER = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1"
 KEYS = {
     "rsa": RSA,
     "ed25519": der(0x30, der(2, b"\0"), ED25519_ALGORITHM, der(4, der(4, noise(32)))),
     "curve": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8))), der(0xA1, der(3, noise(66)))),
     "encrypted": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, noise(144))),
-    "openssh": b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1" + ssh_strings(noise(51), noise(136)),
+    "openssh": OPENSSH_HEADER + ssh_strings(noise(51), noise(136)),
 }
 NOT_KEYS = {
     "public": der(0x30, ED25519_ALGORITHM, der(3, noise(33))),
@@ -83,7 +85,7 @@ def found(text, kind):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(["Token", "api_key", "toKen", "=", ": ", "'", "AKIA", "ABC123", "0fa1" * 4, "😀", " "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_the_patterns_are_always_reported(pieces):
     assert find_secrets("".join(pieces)) == plain_pattern_spans("".join(pieces))
 
@@ -92,7 +94,8 @@ def test_the_patterns_are_always_reported(pieces):
 def test_a_key_is_confirmed_in_every_encoding(name):
     key = KEYS[name]
     written = [b64(key), key.hex(), key.hex().upper(), armoured(key), armoured(key, "\r\n  "), armoured(key, "\\n")]
-    written += [b64(armoured(key).encode()), "\n".join(textwrap.wrap(b64(key), 40)), base64.urlsafe_b64encode(key).decode()]
+    written += [b64(armoured(key).encode()), "\n".join(textwrap.wrap(b64(key), 40))]
+    written += [base64.urlsafe_b64encode(key).decode()]
 
     assert found("é " + "\nand then\n".join(written) + " after", "private_key") == written
 
@@ -135,7 +138,8 @@ def test_scanning_and_redacting_keep_every_row(spark):
 def test_the_job_lists_and_counts_the_findings(spark, small_dir):
     def row(doc_id, spans):
         listed, kinds = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans), [span[0] for span in spans]
-        return doc_id, *map(kinds.count, ("assign", "access", "hex")), hashlib.sha256(listed.encode()).hexdigest(), listed
+        counts = map(kinds.count, ("assign", "access", "hex"))
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     docs = pd.read_parquet(f"{small_dir}/documents.parquet")
 

@@ -39,8 +39,8 @@ def raw(records):
 
 def test_the_job_describes_each_page_as_it_was_read_back(spark, tmp_path):
     def row(page_id, html):
-        payload, revisits = (html or "").encode(), html == LARGE and page_id != 9
-        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 9) if revisits else ("response", None))
+        payload, role = (html or "").encode(), ("revisit", 9) if html == LARGE and page_id != 9 else ("response", None)
+        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *role
 
     pages(spark).write.parquet(str(tmp_path / "pages.parquet"))
 
@@ -63,19 +63,22 @@ def test_payloads_are_stored_once_and_records_come_back_byte_for_byte(spark, tmp
 
 def test_files_from_other_tools_survive_the_archive(spark, tmp_path):
     def record(kind, content_type, block):
-        header = f"WARC/1.0\r\nwarc-type:  {kind}\r\ncontent-type: {content_type}\r\ncontent-length: {len(block)}\r\n\r\n"
-        return header.encode() + block + b"\r\n\r\n"
+        header = f"WARC/1.0\r\nwarc-type:  {kind}\r\ncontent-type: {content_type}\r\ncontent-length: {len(block)}"
+        return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
     image = bytes(range(256))
-    originals = [record("warcinfo", "application/warc-fields", b"a: b\r\n\r\nc"), record("resource", "image/png", image)]
-    originals += [record("response", "application/http", b"HTTP/1.0 200 OK\r\nX: \xff%d\r\n\r\n" % no + image) for no in (1, 2)]
+    originals = [record("warcinfo", "application/warc-fields", b"a: b\r\n\r\nc")]
+    originals.append(record("resource", "image/png", image))
+    for no in (1, 2):
+        originals.append(record("response", "application/http", b"HTTP/1.0 200 OK\r\nX: \xff%d\r\n\r\n" % no + image))
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, originals)))
 
     archive = ContentArchive.write(read_warc_files(spark, str(tmp_path / "crawl.warc.gz")), str(tmp_path / "archive"))
     write_warc_files(archive.records(), str(tmp_path / "files"), records_per_file=1)
 
     assert archive.payloads.count() == 2
-    assert sorted(filter(None, (file.read_bytes() for file in (tmp_path / "files").glob("part-*")))) == sorted(originals)
+    written = (file.read_bytes() for file in (tmp_path / "files").glob("part-*"))
+    assert sorted(filter(None, written)) == sorted(originals)
 
 
 def test_damage_is_reported(spark, tmp_path):
