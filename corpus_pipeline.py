@@ -4,17 +4,20 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the columns that they were given, whatever those are called. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haysift.llm.bpe import BytePairCodec
 from haysift.llm.decontamination import Decontaminator
+from haysift.llm.documents import read_corpus_table
 from haysift.llm.jaccard import JaccardJoin
 from haysift.llm.language import LanguageIdentifier
-from haysift.llm.queries import read_corpus_table
 from haysift.llm.secret_scan import redact_secrets
 from haysift.llm.storage import store
 from haysift.outputs import publishing
+from haysift.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for name, stage in STAGES:
             docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output-dir", required=True, help="where to keep the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir).show()
