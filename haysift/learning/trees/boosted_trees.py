@@ -3,6 +3,7 @@
 import heapq
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -76,10 +77,15 @@ class BoostingRules(NamedTuple):
 
 @dataclass(slots=True)
 class _Node:
-    """A node's sums and, once it has been measured and is no longer open, its best split."""
+    """A node's sums and, once it has been measured and is no longer open, its best split.
+
+    ``parent_no`` is the place that its parent had among the open leaves.
+    """
 
     depth: int
     is_open: bool
+    parent_no: int = 0
+    n_rows: float = 0.0
     gradient: float = 0.0
     curvature: float = 0.0
     gain: float = 0.0
@@ -101,20 +107,32 @@ class GrowingTree:
 
     def split_open_leaves(self, splits: Iterable[tuple]) -> None:
         """Take one (feature, cut, gain, left sums, right sums) from ``splits`` for each open leaf."""
-        for leaf_no, (feature, cut, gain, *sides) in zip(self.open, splits):
+        for place, (leaf_no, (feature, cut, gain, *sides)) in enumerate(zip(self.open, splits)):
             node = self.leaves[leaf_no]
             node.is_open, node.feature, node.cut, node.gain = False, feature, cut, gain
             if gain > 0:
-                node.children = [self._child(node.depth + 1, *sums) for sums in sides]
+                node.children = [self._child(node.depth + 1, place, sums) for sums in sides]
         self._lay_out()
 
+    def open_siblings(self, min_rows: int) -> np.ndarray:
+        """The places of parent, smaller and larger leaf, for each two open siblings of which one has ``min_rows``."""
+        nodes = sorted((self.leaves[no].parent_no, self.leaves[no].n_rows, place) for place, no in enumerate(self.open))
+        pairs = [
+            (parent, smaller, larger)
+            for (parent, _, smaller), (other_parent, n_rows, larger) in pairwise(nodes)
+            if parent == other_parent and n_rows >= min_rows
+        ]
+        return np.array(pairs, np.intp).reshape(-1, 3).T
+
     def finished(self) -> Tree:
         """The tree, with a shrunken Newton step as each leaf's value."""
         return self.cuts, [self.rules.learning_rate * leaf.gradient / max(leaf.curvature, 1e-9) for leaf in self.leaves]
 
-    def _child(self, depth: int, negatives: float, positives: float, gradient: float, curvature: float) -> _Node:
-        is_mixed, is_large = min(negatives, positives) > 0, negatives + positives >= 2 * self.rules.min_leaf_rows
-        return _Node(depth, is_mixed and is_large and depth < self.rules.max_depth, gradient, curvature)
+    def _child(self, depth: int, parent_no: int, sums: Sequence[float]) -> _Node:
+        negatives, positives, gradient, curvature = sums
+        is_mixed, n_rows = min(negatives, positives) > 0, negatives + positives
+        is_open = is_mixed and n_rows >= 2 * self.rules.min_leaf_rows and depth < self.rules.max_depth
+        return _Node(depth, is_open, parent_no, n_rows, gradient, curvature)
 
     def _lay_out(self) -> None:
         """Spend the budget of leaves on the known splits, the highest gain first."""

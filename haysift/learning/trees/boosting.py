@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from haysift.cluster import BROADCAST_BYTES
 from haysift.learning.base import Classifier, sigmoid, softplus
 from haysift.learning.blocks import Block, Blocks, Sample
 from haysift.learning.training import TrainingData
@@ -30,6 +31,9 @@ TREES_PER_CHECKPOINT = 16
 # The most bins, one per distinct row and feature, of a sample whose models are finished by one task each.
 ONE_TASK_VALUES = 8_000_000
 
+# From this many rows on, a leaf's histogram is cheaper to get as its parent's less its sibling's than to measure.
+SUBTRACTED_ROWS = 8192
+
 # Early stopping: above this many rows, a tenth is set aside until so many trees in a row fail to lower its loss.
 _EARLY_STOPPING_ROWS = 10_000
 _SET_ASIDE_ONE_IN = 10
@@ -128,7 +132,10 @@ class HistogramBoosting(BoostingClassifier):
 
 
 class _Request(NamedTuple):
-    """Asks for the histograms of the ``open_leaves`` of the tree that has these ``cuts`` so far."""
+    """Asks for the histograms of the ``open_leaves`` of the tree that has these ``cuts`` so far.
+
+    The larger of two ``siblings`` is not measured, but derived from ``parents``: the last level's histogram and size.
+    """
 
     sample: Sample
     rules: BoostingRules
@@ -138,6 +145,9 @@ class _Request(NamedTuple):
     cuts: list[Cut]
     open_leaves: list[int]
     tried: np.ndarray
+    parents: tuple[histograms.Histogram, int] | None
+    siblings: np.ndarray
+    keeps_histogram: bool
 
 
 class _Booster:
@@ -151,28 +161,33 @@ class _Booster:
         self.trees: list[Tree] = []
         self.growing: GrowingTree | None = GrowingTree(rules)
         self.n_applied = 0
+        self.parents: tuple[histograms.Histogram, int] | None = None
         self.losses: list[float] = []
 
-    def request(self, key: int) -> _Request:
-        """What has to be measured for the next level."""
+    def request(self, key: int, has_room: bool) -> _Request:
+        """What to measure for the next level. If there is room, its histogram is kept for the level after it."""
         tree = self.growing
         tried = np.full((len(tree.open), self.n_features), -1, np.int16)
         for own in tried:
             drawn = self.draws.sample(range(self.n_features), self.rules.n_tried)
             own[drawn] = drawn
-        return _Request(self.sample, self.rules, key, self.prior, self.new_trees(), tree.cuts, tree.open, tried)
+        siblings = tree.open_siblings(SUBTRACTED_ROWS) if self.parents else np.zeros((3, 0), np.intp)
+        level = tree.cuts, tree.open, tried, self.parents if siblings.size else None, siblings
+        keeps_histogram = has_room and self.rules.n_tried == self.n_features
+        return _Request(self.sample, self.rules, key, self.prior, self.new_trees(), *level, keeps_histogram)
 
     def new_trees(self) -> TreeSum:
         """The trees that the stored margins lack."""
         return TreeSum.of(self.trees[self.n_applied :])
 
-    def update(self, splits: list[tuple], totals: np.ndarray) -> None:
+    def update(self, splits: list[tuple], histogram: histograms.Histogram | None, totals: np.ndarray) -> None:
         """Deepen the tree by a level. If that leaves it no open leaf, finish it and plant the next."""
         gradient, curvature, set_aside_loss, n_set_aside = totals.tolist()
         if self.rules.stops_early and self._has_stalled(set_aside_loss / max(n_set_aside, 1)):
             self.growing = None
             return
         self.growing.root.gradient, self.growing.root.curvature = gradient, curvature
+        self.parents = histogram and (histogram, len(splits))
         self.growing.split_open_leaves(splits)
         if not self.growing.open:
             self.trees.append(self.growing.finished())
@@ -211,7 +226,8 @@ def _boost_by_scans(binned: Blocks, boosters: Mapping[int, _Booster], node_bytes
             if max(len(booster.trees) - booster.n_applied for booster in running.values()) >= TREES_PER_CHECKPOINT:
                 older, blocks = blocks, _with_new_margins(blocks, running)
                 older.release()
-            requests = {key: booster.request(key) for key, booster in running.items()}
+            has_room = sum(len(own.growing.open) for own in running.values()) * node_bytes <= BROADCAST_BYTES / 2
+            requests = {key: booster.request(key, has_room) for key, booster in running.items()}
             for key, found in blocks.total(requests, _measure, _add, _find_splits, max_bytes=histogram_bytes).items():
                 running[key].update(*found)
     finally:
@@ -227,8 +243,8 @@ def _boost_in_task(blocks: Sequence[Block], booster: _Booster) -> list[Tree]:
         sums, totals = _row_sums(block, booster.new_trees().add_to(margins, block["bins"]), booster.rules)
         booster.n_applied = len(booster.trees)
         while booster.growing is tree:
-            request = booster.request(0)
-            booster.update(_best_splits(_open_leaves_histogram(block, sums, request), request), totals)
+            request = booster.request(0, has_room=True)
+            booster.update(*_best_splits(_open_leaves_histogram(block, sums, request), request), totals)
     return booster.trees
 
 
@@ -274,6 +290,7 @@ def _row_sums(block: Block, margins: np.ndarray, rules: BoostingRules) -> tuple[
 def _open_leaves_histogram(block: Block, sums: np.ndarray, request: _Request) -> histograms.Histogram:
     node_of_leaf = np.full(len(request.cuts) + 1, -1)
     node_of_leaf[request.open_leaves] = range(len(request.open_leaves))
+    node_of_leaf[np.isin(node_of_leaf, request.siblings[2])] = -1
     nodes = node_of_leaf.take(leaves_of(block["bins"], request.cuts))
     return histograms.joined(histograms.measure_nodes(block["bins"], block["shapes"], nodes, request.tried, sums))
 
@@ -288,12 +305,15 @@ def _add(parts: list[tuple]) -> tuple:
     return histograms.add(measured), sum(totals)
 
 
-def _find_splits(measured: tuple, request: _Request) -> tuple[list[tuple], np.ndarray]:
+def _find_splits(measured: tuple, request: _Request) -> tuple:
     histogram, totals = measured
-    return _best_splits(histograms.unpacked(histogram), request), totals
+    return *_best_splits(histograms.unpacked(histogram), request), totals
 
 
-def _best_splits(histogram: histograms.Histogram, request: _Request) -> list[tuple]:
+def _best_splits(histogram: histograms.Histogram, request: _Request) -> tuple[list[tuple], histograms.Histogram | None]:
+    """The best split of each open leaf, and the histogram of them all if it is to be kept."""
+    if request.parents:
+        histogram = histograms.with_larger_siblings(histogram, len(request.tried), *request.parents, request.siblings)
     splits = histograms.best_splits(histogram, request.tried, request.rules.criterion, request.rules.min_leaf_rows)
     columns = splits.feature, splits.cut, splits.gain, splits.left.T, splits.right.T
-    return list(zip(*(column.tolist() for column in columns)))
+    return list(zip(*(column.tolist() for column in columns))), histogram if request.keeps_histogram else None

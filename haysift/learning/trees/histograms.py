@@ -115,6 +115,31 @@ def measure_nodes(
             yield cells, by_node.reshape(4, -1).take(occupied, axis=1)
 
 
+def with_larger_siblings(
+    measured: Histogram, n_nodes: int, parents: Histogram, n_parents: int, siblings: np.ndarray
+) -> Histogram:
+    """Add what each parent has beyond its smaller child. ``siblings`` has the parents, the smaller and the larger."""
+    parent_nos, smaller, larger = siblings
+
+    def moved_to_larger(histogram: Histogram, n_before: int, nodes: np.ndarray) -> Histogram:
+        (cells, sums), target = histogram, np.full(n_before, -1)
+        target[nodes] = larger
+        place, node = np.divmod(cells // _BINS, n_before)
+        kept = np.flatnonzero(target.take(node) >= 0)
+        return ((place * n_nodes + target.take(node)) * _BINS + cells % _BINS).take(kept), sums.take(kept, axis=1)
+
+    cells, sums = moved_to_larger(parents, n_parents, parent_nos)
+    shared, of_smaller = moved_to_larger(measured, n_nodes, smaller)
+    position = np.empty(cells.max() + 1, np.intp)
+    position[cells] = np.arange(len(cells))
+    for own, taken in zip(sums, of_smaller):
+        own[position[shared]] -= taken
+    cells, sums = np.concatenate([measured[0], cells]), np.hstack([measured[1], sums])
+    occupied = np.flatnonzero(sums[0] + sums[1] > 0)
+    occupied = occupied.take(np.argsort(cells.take(occupied), kind="stable"))
+    return cells.take(occupied), sums.take(occupied, axis=1)
+
+
 def joined(pieces: Iterable[Histogram]) -> Histogram:
     """One histogram from pieces that cover separate ranges of cells."""
     cells, sums = zip((np.zeros(0, np.intp), np.zeros((4, 0))), *sorted(pieces, key=lambda piece: piece[0][0]))

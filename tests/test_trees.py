@@ -116,6 +116,7 @@ def test_a_model_is_the_same_on_another_cluster_and_when_fitted_as_a_large_one(s
     monkeypatch.setattr(binning, "BLOCK_VALUES", 4500)
     monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 0)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "SUBTRACTED_ROWS", 0)
     monkeypatch.setattr(forest, "PARK_ROWS", 400)
 
     assert scores_of(Recipe(classifier).fit(df.repartition(3), spec), df).tolist() == as_a_small_table.tolist()
