@@ -12,7 +12,7 @@ from haysift.plans import exploration, ingestion
 from haysift.plans.inputs import card_lines, payment_lines
 from haysift.sources.deliveries import LINES_PER_PIECE, accepted_records, quarantined
 from haysift.sources.record_table import RecordTable
-from haysift.sources.tables import CARD_COLUMNS
+from haysift.sources.tables import CARD_COLUMNS, PAYMENT_COLUMNS
 from haysift.statements import statement
 from tests.helpers import (
     CARD_HEADER,
@@ -115,10 +115,13 @@ def test_files_load_from_a_folder_and_a_rerun_leaves_the_same_tables(spark, tmp_
 
     for _ in range(2):
         ingestion.load_payment_files(spark, "", output, from_folder=str(inbox))
-    by_role = {role: read_published(spark, output, f"payments/file_role={role}") for role in ("train", "test")}
-    assert rows_of(by_role["train"].drop("file_id")) == [(2, 1.5, 2, 3, "café", 0)]
-    assert rows_of(by_role["test"].drop("file_id")) == [(2, 2.5, 4, 5, "online", 1)]
-    assert rows_of(read_published(spark, output, "quarantine").drop("file_id")) == [(3, "wrong_field_count", "bad")]
+    train, test, quarantine = (
+        read_published(spark, output, f"lines/verdict={part}")
+        for part in ("accepted/file_role=train", "accepted/file_role=test", "quarantined")
+    )
+    assert rows_of(train.select("line_no", *PAYMENT_COLUMNS)) == [(2, 1.5, 2, 3, "café", 0)]
+    assert rows_of(test.select("line_no", *PAYMENT_COLUMNS)) == [(2, 2.5, 4, 5, "online", 1)]
+    assert rows_of(quarantine.select("line_no", "reject_reason", "line")) == [(3, "wrong_field_count", "bad")]
 
     cards = ingestion.load_card_archives(spark, "", from_folder=str(inbox))
     assert rows_of(cards.select("line_no", "time_s", "n_copies")) == [(2, 7.0, 2)]

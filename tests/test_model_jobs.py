@@ -111,5 +111,6 @@ def test_a_study_goes_from_the_deliveries_to_a_kept_model(spark, small_dir, tmp_
     kept = TrainedPipeline.load(spark, published(spark, tmp_path, "model"))
     assert (default.cutoff, tuned.cutoff) == (0.5, kept.cutoff)
     assert read_published(spark, tmp_path, "best_settings").count() == len(families)
-    for table in ("quarantine", "class_counts", "roc_points", "holdout_metrics"):
+    quarantine = "quarantine" if study is studies.card_model_study else "lines/verdict=quarantined"
+    for table in (quarantine, "class_counts", "roc_points", "holdout_metrics"):
         assert not read_published(spark, tmp_path, table).isEmpty()
