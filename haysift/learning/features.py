@@ -191,10 +191,10 @@ class FeatureSummary:
         numeric: Sequence[str],
         categorical: Sequence[str] = (),
         by: Sequence[str] = (),
-        n_groups: int = 1,
+        max_groups: int = 48,
         max_levels: int = MAX_LEVELS,
     ) -> "FeatureSummary":
-        """Summarise ``df`` per combination of the ``by`` columns, of which there are at most ``n_groups``."""
+        """Summarise ``df`` per combination of the ``by`` columns, of which there are at most ``max_groups``."""
         cells = [("''", finite_or_null(name)) for name in numeric]
         cells += [(f"nvl(string({name}), '')", f"nvl2({name}, 1D, NULL)") for name in map(quoted, categorical)]
         long_form = array_of(f"struct({level} AS level, {value} AS value)" for level, value in cells)
@@ -210,7 +210,7 @@ class FeatureSummary:
                 F.expr("max(cell.value) AS highest"),
             )
         )
-        most_entries = n_groups * (len(numeric) + len(categorical) * (max_levels + 1))
+        most_entries = max_groups * (len(numeric) + len(categorical) * (max_levels + 1))
         result = cls(numeric, categorical, collect_bounded(summary, most_entries, "levels in all groups together"))
         for column in categorical:
             if len(result._level_counts(column)) > max_levels:
