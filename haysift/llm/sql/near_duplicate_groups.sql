@@ -3,14 +3,17 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[start:start + 4], ' ')
-        FOR start IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)
-    ]) AS shingles
-    FROM split
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM placed QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
 ), links AS (
     SELECT a.doc_id, b.doc_id AS other_id
     FROM members a JOIN members b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
@@ -21,5 +24,5 @@ WITH RECURSIVE split AS (
     UNION
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, size AS n_shingles, component_id
+FROM sizes JOIN (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
