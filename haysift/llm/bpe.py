@@ -117,7 +117,10 @@ class BytePairCodec:
         return cls(tokens, merges, added, (_piece_pattern(_END_OF_FIRST_PLANE), _piece_pattern(_END_OF_FOURTH_PLANE)))
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text of any length. A null or empty text has none, and equal texts have equal ids."""
+        """The ids of a whole text of any length. A null or empty text has none, and equal texts have equal ids.
+
+        No other column or row matters, so repeated rows stay repeated and an empty table stays empty.
+        """
         return prepared_function(self._encoder, "array<int>")(text)
 
     def count(self, text: Column | str) -> Column:

@@ -26,6 +26,8 @@ class Decontaminator:
     An item shorter than a window must occur whole and unchanged, and one shorter than two blocks (6 words by default)
     is too common a phrase to count. Null and empty texts, on either side, match nothing. The benchmark's seeds are
     broadcast if they fit ``broadcast_bytes``; a larger benchmark is joined by shuffle, with the same result.
+    Texts count whole at any length, ids may be null, and other columns play no part. An empty benchmark contaminates
+    nothing, and an empty table of documents gives no rows.
     """
 
     window: int = 13

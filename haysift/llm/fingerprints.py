@@ -22,7 +22,8 @@ def fingerprint(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = S
     """The fingerprint of a whole text of any length, with A to Z in lower case.
 
     A text shorter than a shingle is one shingle. A null, empty or blank text has the empty fingerprint. The result
-    depends on the text alone, so repeated rows get equal ones.
+    depends on the text alone, so repeated rows get equal ones, other columns do not matter, and an empty table gets
+    no fingerprints.
     """
 
     def sketch(texts: pa.Array) -> pa.Array:

@@ -41,6 +41,7 @@ class JaccardJoin:
     A to Z count as lower case. A text shorter than a shingle is one shingle. A null, empty or blank text has an empty
     set and is linked with nothing. Every input row is a document, also if its id is null or repeated. ``n_orders`` and
     ``tile_size``, the most sets of one token that meet in a task from either side, affect only the work.
+    Texts count whole at any length, other columns play no part, and an empty table gives no rows.
     """
 
     threshold: float = 0.75

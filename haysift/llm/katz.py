@@ -132,6 +132,7 @@ class KatzModel:
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under add-one word counts, for
         comparison. Both are finite. A null or empty text is just the end token. A model that learned from nothing knows
         no token and gives 0. ``train_tokens`` repeats the number of tokens that the model learned from.
+        Texts may be of any length, other columns are ignored, and an empty table gives no rows.
         """
         with Scratch(docs.sparkSession, "katz") as scratch:
             with Scratch(docs.sparkSession, "katz-texts") as brief:

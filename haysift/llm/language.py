@@ -86,7 +86,8 @@ class LanguageIdentifier:
         """A struct of the ``lang`` of a whole text and a ``score``: its share of all positive regression outputs.
 
         A tie goes to the language that sorts first. A text that is null or has no letter is ``UNDETERMINED`` with score
-        0, and so is every text if the model knows no language.
+        0, and so is every text if the model knows no language. Texts may be of any length. No other column or row
+        matters, so repeated rows agree and an empty table stays empty.
         """
 
         def prepare() -> BatchFunction:

@@ -53,7 +53,8 @@ class Span(NamedTuple):
 def secret_spans(text: Column | str) -> Column:
     """An array of the ``kind``, ``start`` and ``end`` of every finding in a whole text of any length.
 
-    They are ordered by start and then as in ``KINDS``, and may overlap if their kinds differ. A null text has none.
+    They are ordered by start and then as in ``KINDS``, and may overlap if their kinds differ. A null or empty text has
+    none. No other column or row matters, so repeated rows agree and an empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -32,7 +32,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, cells_
     Returns a row for each input row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of word positions
     (from 0, end exclusive) and ``kept_text``, the other words joined by single spaces. A null text has no words. A null
     id comes before all others. Rows that share an id are separate documents, in the order in which they are read, so
-    of two identical rows one keeps its words. The result reads tables that stay in the shared folder.
+    of two identical rows one keeps its words. Texts count whole at any length, other columns are ignored, and an empty
+    table gives no rows. The result reads tables that stay in the shared folder.
     """
     spark = docs.sparkSession
     lasting = Scratch(spark, "deduplicated-passages")

@@ -20,6 +20,7 @@ def length_profile(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     ``n_docs`` documents have exactly that many tokens, ``docs_over`` have more, and ``share_within`` is the share that
     has no more. Cutting every document at the limit keeps ``truncated_tokens`` of the ``total_tokens`` in all
     ``total_docs``. Every row counts, repeated or not, and a null text has length 0. An empty table gives no rows.
+    Only ``text`` is read, whole and at any length.
     """
     histogram = materialize(docs.select(codec.count("text").alias("length")).groupBy("length").count())
     longest = histogram.agg(F.coalesce(F.max("length"), F.lit(-1))).first()[0]

@@ -30,7 +30,8 @@ def page_records(
 
     Among pages with the same payload of ``smallest_revisited`` bytes or more, the largest id gets the response and the
     others revisit it. Rows that share that id are all responses, and a null id counts as the smallest. Null HTML is
-    empty, a null URL is ``about:blank``, and line breaks and spaces in a URL are percent-encoded.
+    empty, a null URL is ``about:blank``, and line breaks and spaces in a URL are percent-encoded. Pages are
+    kept whole at any length, and an empty table gives no records.
     """
     uri = F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
     for character in "\r\n ":
