@@ -156,7 +156,8 @@ def _landmarks(examples: DataFrame, n_landmarks: int) -> Landmarks:
         present = ngram_presence(as_strings(texts))
         return as_lists(np.nonzero(present)[1].astype(np.int32), present.sum(axis=1))
 
-    first = examples.orderBy("place", "lang").limit(n_landmarks)
+    # Otherwise Spark moves the Python function between sort and limit, and the limit takes the rows that arrive first.
+    first = materialize(examples.orderBy("place", "lang").limit(n_landmarks))
     slots = column_function(occupied, "array<int>", **_BATCH)("text").alias("slots")
     rows = first.select("place", "lang", slots).toArrow().sort_by([("place", "ascending"), ("lang", "ascending")])
     used, places = np.unique(flat(rows["slots"]), return_inverse=True)
