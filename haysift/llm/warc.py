@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import broadcast_if_small, materialize
+from haysift.cluster import BROADCAST_BYTES, materialize
 from haysift.errors import DataError
+from haysift.llm.joins import salted_join
 from haysift.llm.storage import store
 from haysift.outputs import is_complete, mark_complete
 
@@ -45,7 +46,10 @@ def page_records(
     copies = pages.where(F.length("payload") >= smallest_revisited).groupBy("sha256")
     originals = copies.agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("n_copies"))
     originals = materialize(originals.where("n_copies > 1"))
-    pages = pages.join(broadcast_if_small(originals, originals.count(), _ORIGINAL_BYTES), "sha256", "left")
+    if originals.count() * _ORIGINAL_BYTES <= BROADCAST_BYTES:
+        pages = pages.join(F.broadcast(originals), "sha256", "left")
+    else:
+        pages = salted_join(pages, originals, "sha256", "record_id", "left")
 
     revisits = F.expr("original IS NOT NULL AND NOT page_id <=> original.page_id")
     http = _header(
@@ -112,10 +116,14 @@ class ContentArchive:
         return cls(spark.read.parquet(f"{folder}/heads"), spark.read.parquet(f"{folder}/payloads"))
 
     def records(self) -> DataFrame:
-        """The records as they were written. Reading a payload that is missing or fails its digest is an error."""
+        """The records as they were written. Reading a payload that is missing or fails its digest is an error.
+
+        A payload is verified once, however many records have it, and those of a dominant one are shared among tasks.
+        """
+        intact = self.payloads.where(F.sha2("payload", 256) == F.col("sha256"))
         damaged = F.raise_error(F.concat(F.lit("missing or damaged payload "), "sha256"))
-        payload = F.when(F.sha2("payload", 256) == F.col("sha256"), F.col("payload")).otherwise(damaged)
-        return self.heads.join(self.payloads, "sha256", "left").select("head", payload.alias("payload"), "elided")
+        joined = salted_join(self.heads, intact, "sha256", "head", "left")
+        return joined.select("head", F.coalesce("payload", damaged).alias("payload"), "elided")
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:

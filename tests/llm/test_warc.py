@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haysift.errors import DataError
+from haysift.llm import warc
 from haysift.llm.queries import archived_pages
 from haysift.llm.warc import ContentArchive, header_field, page_records, record_bytes
 from haysift.llm.warc_files import read_warc_files, write_warc_files
@@ -47,6 +48,16 @@ def test_the_job_describes_each_page_as_it_was_read_back(spark, tmp_path):
     assert_same_rows(archived_pages(spark, str(tmp_path)).collect(), [row(page_id, html) for page_id, _, html in PAGES])
 
 
+def test_a_payload_that_half_of_the_pages_share_is_archived_without_a_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BROADCAST_BYTES", 0)
+    rows = [(no, None, LARGE if no % 2 else f"page {no}") for no in range(6000)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+
+    found = archived_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "refers_to").collect()
+
+    assert sorted(found) == [(no, len(html.encode()), 5999 if no % 2 and no < 5999 else None) for no, _, html in rows]
+
+
 def test_payloads_are_stored_once_and_records_come_back_byte_for_byte(spark, tmp_path):
     records = page_records(pages(spark))
     ContentArchive.write(records, str(tmp_path / "archive"))
