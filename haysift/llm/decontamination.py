@@ -4,6 +4,9 @@ A window with ``k`` substitutions is cut into ``k + 2`` blocks, of which at leas
 hashes two blocks at a fixed distance and ignores the words between them, so ``k + 1`` masks miss no such window. The
 hashes of the documents are joined with those of the benchmark, and the words around each hit are compared one by one.
 Everything runs as built-in SQL functions. Words are runs of letters, marks and digits, in lower case.
+
+A stock phrase can be a seed of thousands of items, so a hit is not laid against all that have its seed. Its window is
+looked up by ``k + 1`` *combs*, masks that take every ``k + 1``-th word, of which at least one is untouched as well.
 """
 
 from dataclasses import dataclass
@@ -12,11 +15,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haysift.cluster import BROADCAST_BYTES, broadcast_if_small, materialize
+from haysift.cluster import BROADCAST_BYTES, materialize
 from haysift.llm.documents import document_key, filter_by_keys, ids_and_texts
+from haysift.llm.joins import salted_join
 
 _TOKENS = r"transform(regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0), word -> xxhash64(word)) AS tokens"
 _SEED_BYTES = 16
+# The share of the documents in which frequent seeds are looked for. It steers a shuffle, and no result depends on it.
+_SKEW_SAMPLE = 0.01
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,7 @@ class Decontaminator:
         ``n_overlap_words`` counts the words inside matching windows, and ``item_ids`` lists the items that they come
         from. A window that several items contain is put down to the one with the smallest ``item_id``.
         """
-        matches = self._matches(docs, benchmark)
+        matches = self._matches(docs, benchmark).distinct()
         words = matches.selectExpr("key", "item_id", "explode(sequence(start, start + length - 1)) AS position")
         found = words.groupBy("key").agg(
             F.size(F.collect_set("position")).cast("bigint").alias("n_overlap_words"),
@@ -75,18 +81,29 @@ class Decontaminator:
         places = (first + step for first in (0, distance * self._block) for step in range(self._block))
         return f"xxhash64({distance}, {', '.join(f'get({tokens}, {start} + {place})' for place in places)})"
 
-    def _index(self, benchmark: DataFrame) -> DataFrame:
-        """Each distinct ``passage`` of the benchmark with the ``seed`` of each pair of its blocks and its ``lead``."""
+    def _combs(self, words: str) -> str:
+        """SQL for a row with each ``comb`` of the words of a window."""
+        stride = self.substitutions + 1
+        teeth = (", ".join(f"get({words}, {at})" for at in range(no, self.window, stride)) for no in range(stride))
+        combs = ", ".join(f"xxhash64({no}, size({words}), {own})" for no, own in enumerate(teeth))
+        return f"explode(array({combs})) AS comb"
+
+    def _passages(self, benchmark: DataFrame) -> DataFrame:
+        """Each distinct window of the benchmark as a ``passage``, with the smallest ``item_id`` that has it."""
         items = benchmark.select("item_id", F.col("text").cast("string")).selectExpr("item_id", _TOKENS)
         starts = f"explode(sequence(1, greatest(size(tokens) - {self.window - 1}, 1))) AS start"
         windows = items.selectExpr("*", starts).selectExpr("item_id", f"slice(tokens, start, {self.window}) AS passage")
-        passages = windows.groupBy("passage").agg(F.min("item_id").alias("item_id"))
+        return windows.groupBy("passage").agg(F.min("item_id").alias("item_id"))
+
+    def _alignments(self, passages: DataFrame) -> DataFrame:
+        """Each ``seed`` of the benchmark with the few ways it lies in passages: after ``lead`` of ``length`` words."""
         seeds = ", ".join(
             f"struct({self._seed('passage', str(first * self._block), second - first)} AS seed,"
             f" {first * self._block} AS lead, {(second + 1) * self._block} AS seed_end)"
             for first, second in combinations(range(self._n_blocks), 2)
         )
-        return passages.selectExpr("*", f"inline(array({seeds}))").where("seed_end <= size(passage)").drop("seed_end")
+        seeded = passages.selectExpr("size(passage) AS length", f"inline(array({seeds}))")
+        return seeded.where("seed_end <= length").select("seed", "lead", "length").distinct()
 
     def _probes(self, docs: DataFrame) -> DataFrame:
         """The ``seed`` of every mask at every ``position``, with the words ``nearby`` that a window on it can cover."""
@@ -103,25 +120,38 @@ class Decontaminator:
         """The most words of a window that can lie before a seed."""
         return (self._n_blocks - 2) * self._block
 
-    def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The ``key``, ``start``, ``length`` and ``item_id`` of the matching windows, each at least once."""
-        docs, index = ids_and_texts(docs), materialize(self._index(benchmark))
-        seeds = materialize(index.select("seed").distinct())
+    def _seeded_windows(self, docs: DataFrame, alignments: DataFrame) -> DataFrame:
+        """The ``key``, ``start``, ``length`` and ``words`` of the windows that share a seed with a passage."""
+        seeds = materialize(alignments.select("seed").distinct())
         if seeds.count() * _SEED_BYTES <= self.broadcast_bytes:
             seeds = F.broadcast(seeds)
         else:
             # Shuffle bare hashes first, so that nearby words travel only for the few documents that have a hit.
-            suspects = self._probes(docs).join(seeds, "seed", "left_semi").select("key").distinct()
+            probes, some = (self._probes(own).select("key", "seed") for own in (docs, docs.sample(_SKEW_SAMPLE, 0)))
+            suspects = salted_join(probes, seeds, "seed", "key", similar=some).select("key").distinct()
             docs = filter_by_keys(docs, suspects, keep=True)
         hits = self._probes(docs).join(seeds, "seed", "left_semi")
-        aligned = hits.join(broadcast_if_small(index, index.count(), 8 * self.window + 64), "seed")
-        agreeing = " + ".join(
-            f"coalesce(int(get(passage, {step}) = nearby[{self._longest_lead + step} - lead]), 0)"
-            for step in range(self.window)
-        )
-        windows = aligned.selectExpr("*", "position - lead AS start", "size(passage) AS length")
-        verified = windows.where(
-            "start >= 0 AND start + length <= n_words"
-            f" AND {agreeing} >= if(length = {self.window}, {self.window - self.substitutions}, length)"
+        aligned = self._looked_up(hits, alignments, "seed", 2 * _SEED_BYTES).selectExpr("*", "position - lead AS start")
+        return aligned.where("start >= 0 AND start + length <= n_words").selectExpr(
+            "key", "start", "length", f"slice(nearby, {self._longest_lead + 1} - lead, length) AS words"
         )
+
+    def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """The ``key``, ``start``, ``length`` and ``item_id`` of the matching windows, each at least once."""
+        agreeing = " + ".join(f"coalesce(int(get(passage, {at}) = get(words, {at})), 0)" for at in range(self.window))
+        needed = f"if(length = {self.window}, {self.window - self.substitutions}, length)"
+        verified = self._candidates(docs, benchmark).where(f"{agreeing} >= {needed}")
         return verified.select("key", "start", "length", "item_id")
+
+    def _candidates(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """The seeded windows, each with the passages that share one of its combs."""
+        passages = materialize(self._passages(benchmark))
+        windows = self._seeded_windows(ids_and_texts(docs), materialize(self._alignments(passages)))
+        index = passages.selectExpr("*", self._combs("passage"))
+        return self._looked_up(windows.selectExpr("*", self._combs("words")), index, "comb", 8 * self.window + 64)
+
+    def _looked_up(self, hits: DataFrame, index: DataFrame, by: str, entry_bytes: int) -> DataFrame:
+        """Join hits with an index of the benchmark: in place if it is small, else by a shuffle that splits hot keys."""
+        if index.count() * entry_bytes <= self.broadcast_bytes:
+            return hits.join(F.broadcast(index), by)
+        return salted_join(materialize(hits.distinct()), index, by, "key")

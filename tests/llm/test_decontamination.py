@@ -63,6 +63,18 @@ def test_the_report_is_that_of_trying_every_alignment(spark, settings):
     assert_same_rows(found.collect(), plain_report(rows, ITEMS, **rule))
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    def with_phrase(owner):
+        return "which one of the following best " + " ".join(f"{owner}x{place}" for place in range(9))
+
+    items = [(no, with_phrase(f"item{no}")) for no in range(300)]
+    rows = [(-1, with_substitutions(items[42][1], {7, 8})), *((no, with_phrase(f"doc{no}")) for no in range(3000))]
+    tables = documents(spark, rows), benchmark(spark, items)
+
+    assert Decontaminator()._candidates(*tables).count() < 10
+    assert Decontaminator().report(*tables).where("contaminated").collect() == [(-1, True, 15, [42])]
+
+
 def test_only_contaminated_rows_go_even_if_they_share_an_id(spark):
     docs = documents(spark, [(1, prose(2, 40)), (1, "clean"), (1, "clean"), (None, prose(1, 13)), (None, None)])
 
