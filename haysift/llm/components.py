@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-A node's neighbours are only ever aggregated or joined, never gathered, so a giant component is spread like any other.
+A node's neighbours are aggregated or joined in slices, never gathered, so a giant component is spread like any other.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haysift.llm.joins import salted_join
 from haysift.llm.storage import Scratch
 
 _EDGES_AT_ONCE = 1 << 20
@@ -35,12 +36,13 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to the smallest node that it knows."""
-    return edges.join(nodes, F.col("low") == F.col("node")).selectExpr("high", "root AS low")
+    joined = salted_join(edges, nodes.selectExpr("node AS low", "root"), "low", "high")
+    return joined.selectExpr("high", "root AS low")
 
 
 def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
-    joined = edges.join(nodes, F.col("high") == F.col("node"))
+    joined = salted_join(edges, nodes.selectExpr("node AS high", "root"), "high", "low")
     return joined.selectExpr("if(low = root, high, low) AS high", "root AS low")
 
 

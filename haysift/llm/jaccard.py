@@ -2,7 +2,7 @@
 
 Two sets that overlap enough must share a token among their first few, whichever way all tokens are ordered. Candidates
 come from the prefixes under the rarest-first order. They must also share a prefix token under each further order
-before their overlap is counted. Shingles are compared by their 64-bit hashes.
+before their whole sets are fetched and compared. Shingles are compared by their 64-bit hashes.
 
 Rarity is read from a count-min sketch. A shingle that the sketch has seen once is in no other set, so it comes first in
 every order and is only counted, not stored. Most documents have nothing else in their prefix and drop out at once.
@@ -24,6 +24,7 @@ from haysift.llm.blocks import store_blocks, with_replies
 from haysift.llm.components import connected_components
 from haysift.llm.count_min import CountMin
 from haysift.llm.documents import document_key, filter_by_keys
+from haysift.llm.joins import salted_join
 from haysift.llm.storage import Scratch
 from haysift.llm.words import SHINGLE_WORDS, Words, scramble
 
@@ -88,7 +89,7 @@ class JaccardJoin:
             links = self._verified(candidates, sets, scratch).selectExpr(
                 "least(a_id, b_id) AS doc_id", "greatest(a_id, b_id) AS other_id", "similarity"
             )
-            members = rows.join(sets.select("digest", "leader"), "digest", "left").selectExpr(
+            members = salted_join(rows, sets.select("digest", "leader"), "digest", "key", "left").selectExpr(
                 "key.doc_id", "coalesce(leader, key).doc_id AS representative_id"
             )
             return materialize(links), materialize(members)
@@ -112,8 +113,9 @@ class JaccardJoin:
         merged = connected_components(bridges.selectExpr("a_root AS a", "b_root AS b"), scratch)
         sets = scratch.table(_with_roots(sets.select("digest", "leader", "root"), merged))
         leaders = scratch.table(sets.groupBy("root").agg(_first_key("leader").alias("leader")))
-        led = sets.select("digest", "root").join(leaders, "root")
-        return rows.join(led, "digest", "left").select("key", "size", F.coalesce("leader", "key").alias("leader"))
+        led_sets = salted_join(sets.select("digest", "root"), leaders, "root", "digest")
+        led_rows = salted_join(rows, led_sets, "digest", "key", "left")
+        return led_rows.select("key", "size", F.coalesce("leader", "key").alias("leader"))
 
     def _distinct_sets(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """All rows with the ``digest`` of their set, and once each the sets that share enough to have a partner."""
@@ -173,7 +175,8 @@ class JaccardJoin:
         postings = self._postings(sets)
         hub = F.max(F.struct(F.col("reach") / F.col("size"), "set_id", "size", "reach")).alias("b")
         hubs = scratch.table(postings.groupBy("token").agg(hub, F.count("*").alias("n")).where("n > 1"))
-        pairs = postings.select("token", F.struct("set_id", "size", "reach").alias("a")).join(hubs, "token")
+        holders = postings.select("token", F.struct("set_id", "size", "reach").alias("a"))
+        pairs = salted_join(holders, hubs, "token", "a")
         pairs = pairs.where("a.set_id != b.set_id AND a.size <= b.reach AND b.size <= a.reach")
         return pairs.selectExpr("least(a.set_id, b.set_id) AS a", "greatest(a.set_id, b.set_id) AS b")
 
@@ -188,7 +191,7 @@ class JaccardJoin:
             F.ceil(F.sum("n") / self.tile_size).alias("n_columns"),
             F.struct(*extremes).alias("best"),
         )
-        contested = postings.join(scratch.table(tokens.where("n_rows > 0")), "token")
+        contested = salted_join(postings, scratch.table(tokens.where("n_rows > 0")), "token", "set_id")
         contested = scratch.table(contested.where("reach >= best.size AND size <= best.reach").drop("best"))
 
         def tiled(members: DataFrame, side: str, own: str, other: str) -> DataFrame:
@@ -205,29 +208,35 @@ class JaccardJoin:
         ordered = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         return ordered.selectExpr("a.set_id AS a", "b.set_id AS b", "a.root AS a_root", "b.root AS b_root")
 
+    def _passing_all_orders(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` whose prefixes meet under each order after the first, too. Only prefixes travel."""
+        prefixes = sets.select("set_id", F.slice("prefixes", 2, self.n_orders).alias("prefixes"))
+        filters = (f"arrays_overlap(a_prefixes[{order}], b_prefixes[{order}])" for order in range(self.n_orders - 1))
+        return _with_both_sets(pairs, prefixes).where(" AND ".join(filters)).select(*pairs.columns)
+
     def _verified(self, candidates: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """The candidates ``(a, b)`` that pass the filters of the other orders and then prove similar enough."""
         above, below = self._ratio
-        # Joins of stored tables are the kind that Spark splits when one set is in very many pairs.
         pairs = scratch.table(candidates.distinct())
-        for side in "ab":
-            contents = sets.selectExpr(
-                f"set_id AS {side}",
-                f"leader.doc_id AS {side}_id",
-                f"size AS {side}_size",
-                f"tokens AS {side}_tokens",
-                f"slice(prefixes, 2, {self.n_orders}) AS {side}_prefixes",
-            )
-            pairs = pairs.join(contents, side)
-        filters = (f"arrays_overlap(a_prefixes[{order}], b_prefixes[{order}])" for order in range(self.n_orders - 1))
-        overlap = f"if({' AND '.join(filters) or 'true'}, size(array_intersect(a_tokens, b_tokens)), 0L)"
-        linked = pairs.withColumn("overlap", F.expr(overlap))
-        linked = linked.where(f"overlap * {above + below} >= {above} * (a_size + b_size)")
+        if self.n_orders > 1:
+            pairs = scratch.table(self._passing_all_orders(pairs, sets))
+        compared = _with_both_sets(pairs, sets.selectExpr("set_id", "leader.doc_id AS id", "size", "tokens"))
+        compared = compared.withColumn("overlap", F.expr("bigint(size(array_intersect(a_tokens, b_tokens)))"))
+        linked = compared.where(f"overlap * {above + below} >= {above} * (a_size + b_size)")
         return linked.selectExpr(
             *candidates.columns, "a_id", "b_id", "overlap / (a_size + b_size - overlap) AS similarity"
         )
 
 
+def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the columns of the sets ``a`` and ``b`` to stored pairs, each under its side's name as in ``a_size``."""
+    joined = pairs
+    for side, other in ("ab", "ba"):
+        own = sets.toDF(*(side if name == "set_id" else f"{side}_{name}" for name in sets.columns))
+        joined = salted_join(joined, own, side, other, similar=pairs)
+    return joined
+
+
 def _token_order(tokens: np.ndarray, frequencies: np.ndarray, number: int) -> np.ndarray:
     """Order 0 is by frequency and then by hash, which is how the tokens come. The others are random permutations."""
     return np.argsort(frequencies, kind="stable") if number == 0 else np.argsort(scramble(tokens, number))
@@ -240,5 +249,5 @@ def _first_key(name: str) -> Column:
 
 def _with_roots(sets: DataFrame, components: DataFrame) -> DataFrame:
     """Move each ``root`` on to the root of its component."""
-    joined = sets.join(components.toDF("root", "new_root"), "root", "left")
+    joined = salted_join(sets, components.toDF("root", "new_root"), "root", "digest", "left")
     return joined.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")

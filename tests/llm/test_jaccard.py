@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from haysift.llm import blocks, components, jaccard
+from haysift.llm import blocks, components, jaccard, joins
 from haysift.llm.components import connected_components
 from haysift.llm.jaccard import JaccardJoin
 from haysift.llm.storage import Scratch
@@ -49,7 +49,9 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     assert_same_rows(found, [(row[0], len(shingles_of(row[1])), own) for row, own in zip(rows, plain_groups(rows))])
 
 
-def test_small_blocks_and_tiles_and_a_crowded_sketch_change_nothing(spark, monkeypatch):
+def test_small_blocks_tiles_and_slices_and_a_crowded_sketch_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(joins, "shuffle_width", lambda session: 200)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 4000)
     monkeypatch.setattr(jaccard, "_SKETCH_CELLS_PER_BYTE", 0.02)
     rows = awkward_rows()
@@ -93,6 +95,7 @@ def test_an_empty_table_has_no_groups_and_a_bad_threshold_is_refused(spark):
 
 def test_components_are_found_without_help_from_edges_that_share_a_task(spark, table, monkeypatch):
     monkeypatch.setattr(components, "_contract_batches", lambda batches: batches)
+    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
     path = random.Random(0).sample(range(40), 40)
     edges = [(max(pair), min(pair)) for pair in [*pairwise(path), *((99, leaf) for leaf in range(50, 70))]]
 
