@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from haysift.cluster import materialize, small_table
 from haysift.llm.batches import flat, offsets, run_sums, sizes
 from haysift.llm.blocks import Lookup, by_shard, store_blocks, with_replies
+from haysift.llm.joins import salted_join
 from haysift.llm.storage import Scratch, bucket_count, read_bucketed, store
 from haysift.llm.vocabulary import Vocabulary, WordCounts, store_sharded
 from haysift.llm.words import scramble
@@ -217,12 +218,14 @@ def _backoff_weights(ngrams: DataFrame, discounts: Discounts, lower: Level | Uni
     """Per context: the mass left for its unseen words, over the mass that the shorter context gives those words.
 
     A context whose counts are all too large to be discounted gets one more count in its total, to leave them any.
+    A stock phrase ends a great many longer n-grams, so the joins with the shorter ones are salted.
     """
     if isinstance(lower, Unigrams):
         ngrams = lower.counts.add_to(ngrams, "word", "lower_count").withColumn("shorter_context", F.lit(0))
     else:
-        shorter = lower.ngrams.selectExpr("context AS shorter_context", "word", "count AS lower_count")
-        ngrams = ngrams.join(shorter, ["shorter_context", "word"])
+        shorter = lower.ngrams.selectExpr("struct(context, word) AS ending", "count AS lower_count")
+        ngrams = ngrams.selectExpr("*", "struct(shorter_context AS context, word) AS ending")
+        ngrams = salted_join(ngrams, shorter, "ending", "context")
     sums = ngrams.groupBy("context", "shorter_context").agg(
         F.sum("count").alias("count"),
         F.sum(discounts.taken_from(F.col("count"))).alias("freed"),
@@ -233,7 +236,7 @@ def _backoff_weights(ngrams: DataFrame, discounts: Discounts, lower: Level | Uni
         sums = sums.withColumn("lower_total", F.lit(lower.total))
     else:
         totals = lower.contexts.selectExpr("context AS shorter_context", "total AS lower_total")
-        sums = sums.join(totals, "shorter_context")
+        sums = salted_join(materialize(sums), totals, "shorter_context", "context")
     sums = sums.withColumn("total", F.expr("count + int(freed = 0)"))
     unseen, lower_unseen = "(total - count + freed) / total", "(lower_total - lower_count + lower_freed) / lower_total"
     return sums.selectExpr("context", "total", f"log10({unseen}) - log10({lower_unseen}) AS log_backoff")

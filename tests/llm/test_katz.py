@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from haysift.llm import blocks
+from haysift.llm import blocks, joins
 from haysift.llm.katz import Discounts, KatzModel, fit_and_score
 from haysift.llm.queries import katz_scores
 from tests.helpers import assert_same_rows
@@ -76,6 +76,17 @@ def test_scores_are_those_of_the_plain_model(spark, monkeypatch, order):
     assert_same_rows(found.collect(), [(doc_id, *plain.report(text)) for doc_id, text in rows], 1e-7)
 
 
+def test_a_phrase_that_ends_a_large_share_of_all_trigrams(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 10)
+    rows = [(no, f"first{no} stock phrase") for no in range(600)]
+    plain = PlainKatz([text for doc_id, text in rows if doc_id % 4], 3)
+    rows.append((0, "first1 stock first2 phrase stock"))
+
+    found = fit_and_score(documents(spark, rows), F.col("doc_id") % 4 != 0, order=3).drop("trains")
+
+    assert_same_rows(found.collect(), [(doc_id, *plain.report(text)) for doc_id, text in rows], 1e-7)
+
+
 def test_a_reloaded_model_gives_all_texts_together_a_probability_of_one(spark, tmp_path):
     training = ["", "", "", "a", "a", "b", "b", "a b", "b a", "a a b"] * 2 + ["b b", "a b a"] + ["b"] * 30
     KatzModel.fit(documents(spark, list(enumerate(training))), str(tmp_path / "model"), order=3)
