@@ -124,13 +124,13 @@ class Decontaminator:
         """The ``key``, ``start``, ``length`` and ``words`` of the windows that share a seed with a passage."""
         seeds = materialize(alignments.select("seed").distinct())
         if seeds.count() * _SEED_BYTES <= self.broadcast_bytes:
-            seeds = F.broadcast(seeds)
+            hits = self._probes(docs).join(F.broadcast(seeds), "seed", "left_semi")
         else:
             # Shuffle bare hashes first, so that nearby words travel only for the few documents that have a hit.
             probes, some = (self._probes(own).select("key", "seed") for own in (docs, docs.sample(_SKEW_SAMPLE, 0)))
             suspects = salted_join(probes, seeds, "seed", "key", similar=some).select("key").distinct()
-            docs = filter_by_keys(docs, suspects, keep=True)
-        hits = self._probes(docs).join(seeds, "seed", "left_semi")
+            suspected_docs = materialize(filter_by_keys(docs, suspects, keep=True))
+            hits = salted_join(self._probes(suspected_docs), seeds, "seed", "key")
         aligned = self._looked_up(hits, alignments, "seed", 2 * _SEED_BYTES).selectExpr("*", "position - lead AS start")
         return aligned.where("start >= 0 AND start + length <= n_words").selectExpr(
             "key", "start", "length", f"slice(nearby, {self._longest_lead + 1} - lead, length) AS words"

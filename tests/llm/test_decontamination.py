@@ -75,6 +75,14 @@ def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
     assert Decontaminator().report(*tables).where("contaminated").collect() == [(-1, True, 15, [42])]
 
 
+def test_a_passage_in_half_of_the_documents_is_found_without_a_broadcast(spark):
+    rows = [(no, ITEMS[2][1] if no % 2 else f"clean {no}") for no in range(3000)]
+
+    found = Decontaminator(broadcast_bytes=0).report(documents(spark, rows), benchmark(spark, ITEMS))
+
+    assert_same_rows(found.collect(), plain_report(rows, ITEMS))
+
+
 def test_only_contaminated_rows_go_even_if_they_share_an_id(spark):
     docs = documents(spark, [(1, prose(2, 40)), (1, "clean"), (1, "clean"), (None, prose(1, 13)), (None, None)])
 
