@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haysift.cluster import BROADCAST_BYTES, materialize
+from haysift.cluster import BROADCAST_BYTES, broadcast_if_small, materialize
 from haysift.errors import DataError
 from haysift.llm.joins import salted_join
 from haysift.llm.storage import store
@@ -70,6 +70,26 @@ def page_records(
     return pages.select(head.alias("head"), "payload", revisits.alias("elided"))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit without a payload that of the record which it refers to, and mark it as ``elided``.
+
+    No record changes its bytes in a file. A revisit stays as it is if its original is absent or has no payload, or if
+    records with that id differ in theirs. ``records`` is scanned several times, so it should be a stored table.
+    """
+    is_bare_revisit = (F.lower(header_field("WARC-Type")) == "revisit") & (F.length("payload") == 0)
+    refers_to = F.when(is_bare_revisit, F.sha2(header_field("WARC-Refers-To"), 256))
+    records = records.select("head", "payload", "elided", refers_to.alias("original"))
+    revisits, others = records.where("original IS NOT NULL"), records.where("original IS NULL").drop("original")
+
+    wanted = materialize(revisits.select("original").distinct())
+    own_id = F.sha2(header_field("WARC-Record-ID"), 256).alias("original")
+    offered = others.where("length(payload) > 0").select(own_id, "payload")
+    offered = offered.join(broadcast_if_small(wanted, wanted.count(), _ORIGINAL_BYTES), "original", "left_semi")
+    agreed = F.when(F.min("payload") == F.max("payload"), F.min("payload")).alias("full")
+    joined = salted_join(revisits, offered.groupBy("original").agg(agreed), "original", "head", "left")
+    return others.union(joined.select("head", F.coalesce("full", "payload"), F.col("elided") | F.isnotnull("full")))
+
+
 def record_bytes(end: str = RECORD_END) -> Column:
     """Each row of a table of records as it stands in a WARC file."""
     return F.concat("head", F.when(F.col("elided"), F.lit(b"")).otherwise(F.col("payload")), F.lit(end.encode()))

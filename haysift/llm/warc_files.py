@@ -29,7 +29,8 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzipped WARC files of up to 2 GiB, each file read by one task.
 
-    A payload is what the record itself holds, so that of a revisit is empty. A malformed file is an error.
+    A payload is what the record itself holds, so that of a revisit is empty until ``warc.resolve_revisits`` fills it
+    in. A malformed file is an error.
     """
 
     def parse(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

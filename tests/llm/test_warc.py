@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haysift.errors import DataError
 from haysift.llm import warc
 from haysift.llm.queries import archived_pages
-from haysift.llm.warc import ContentArchive, header_field, page_records, record_bytes
+from haysift.llm.warc import ContentArchive, header_field, page_records, record_bytes, resolve_revisits
 from haysift.llm.warc_files import read_warc_files, write_warc_files
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents
@@ -72,6 +72,28 @@ def test_payloads_are_stored_once_and_records_come_back_byte_for_byte(spark, tmp
     assert {"about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20revisit"} < uris
 
 
+def test_revisits_in_files_get_the_payload_of_their_original_back(spark, tmp_path):
+    records = page_records(pages(spark, [*PAGES[:-1], *((-no, None, LARGE) for no in range(10, 3000))]))
+    write_warc_files(records, str(tmp_path / "files"))
+
+    resolved = resolve_revisits(read_warc_files(spark, str(tmp_path / "files")))
+
+    assert_same_rows(resolved.collect(), records.collect())
+
+
+def test_a_revisit_without_a_clear_original_stays_as_it_is(table):
+    def record(kind, field, record_id, payload=b""):
+        return f"WARC/1.1\r\nWARC-Type: {kind}\r\n{field}: {record_id}\r\n\r\n".encode(), payload, False
+
+    rows = [record("response", "WARC-Record-ID", "<twice>", payload) for payload in (b"one", b"other")]
+    rows += [record("revisit", "WARC-Refers-To", record_id) for record_id in ("<twice>", "<absent>", "")]
+    rows += [record("revisit", "WARC-Refers-To", "<twice>", b"own"), (None, None, None)]
+    records = table(rows, "head binary, payload binary, elided boolean")
+
+    assert_same_rows(resolve_revisits(records).collect(), rows)
+    assert resolve_revisits(records.limit(0)).collect() == []
+
+
 def test_files_from_other_tools_survive_the_archive(spark, tmp_path):
     def record(kind, content_type, block):
         header = f"WARC/1.0\r\nwarc-type:  {kind}\r\ncontent-type: {content_type}\r\ncontent-length: {len(block)}"
