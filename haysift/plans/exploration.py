@@ -13,7 +13,7 @@ from haysift.operators import profile
 from haysift.operators.duplicates import duplicate_summary, record_counts
 from haysift.operators.statistics import STATISTICS, describe, estimate_quartiles
 from haysift.outputs import publishing
-from haysift.plans.inputs import card_lines, delivered_card_archives, delivered_payment_files, payment_lines
+from haysift.plans.inputs import card_lines, delivered_card_archives, delivered_payment_lines
 from haysift.sources.deliveries import accepted_records
 from haysift.sources.layouts import CARD_CSV, PAYMENT_CSV, CsvLayout
 from haysift.sources.tables import (
@@ -43,7 +43,7 @@ def explore_payment_files(
 
     Their ``first_rows`` and ``column_types`` are written to the output folder.
     """
-    records = _as_delivered(payment_lines(delivered_payment_files(spark, data_dir, from_folder)), PAYMENT_CSV)
+    records = _as_delivered(delivered_payment_lines(spark, data_dir, from_folder), PAYMENT_CSV)
     sizes = (
         record_counts(records, ["file_role", *PAYMENT_CSV.header])
         .groupBy("file_role")

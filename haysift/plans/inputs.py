@@ -7,7 +7,7 @@ from haysift.cluster import materialize
 from haysift.functions.values import is_finite, is_labelled
 from haysift.learning.features import FeatureSpec
 from haysift.sources.archives import archive_pieces
-from haysift.sources.csv_folders import card_archives_in, payment_files_in
+from haysift.sources.csv_folders import card_archives_in, payment_pieces_in
 from haysift.sources.deliveries import check_lines, text_pieces
 from haysift.sources.layouts import CARD_CSV, PAYMENT_CSV
 from haysift.sources.tables import CARD_COLUMNS, CARD_FEATURES, LABEL, PAYMENT_CATEGORY, PAYMENT_NUMBERS, read_table
@@ -31,9 +31,16 @@ def distinct_cards(spark: SparkSession, data_dir: str, *carried: str) -> DataFra
     return materialize(rows.groupBy(*CARD_COLUMNS).agg(F.min("txn_id").alias("txn_id"), *of_first))
 
 
-def delivered_payment_files(spark: SparkSession, data_dir: str, from_folder: str | None = None) -> DataFrame:
-    """The payment CSV files in the ``payment_files`` table, or else those under ``from_folder``."""
-    return payment_files_in(spark, from_folder) if from_folder else read_table(spark, data_dir, "payment_files")
+def delivered_payment_pieces(spark: SparkSession, data_dir: str, from_folder: str | None = None) -> DataFrame:
+    """The pieces of the CSV files in the ``payment_files`` table, or else of those under ``from_folder``."""
+    if from_folder:
+        return payment_pieces_in(spark, from_folder)
+    return _payment_pieces(read_table(spark, data_dir, "payment_files"))
+
+
+def delivered_payment_lines(spark: SparkSession, data_dir: str, from_folder: str | None = None) -> DataFrame:
+    """The checked lines of those files."""
+    return check_lines(delivered_payment_pieces(spark, data_dir, from_folder), PAYMENT_CSV)
 
 
 def delivered_card_archives(spark: SparkSession, data_dir: str, from_folder: str | None = None) -> DataFrame:
@@ -43,7 +50,7 @@ def delivered_card_archives(spark: SparkSession, data_dir: str, from_folder: str
 
 def payment_lines(files: DataFrame) -> DataFrame:
     """The checked lines of payment files, by ``file_id``, ``file_role`` and ``line_no``."""
-    return check_lines(text_pieces(files, "csv_text", ["file_id", "file_role"]), PAYMENT_CSV)
+    return check_lines(_payment_pieces(files), PAYMENT_CSV)
 
 
 def card_lines(archives: DataFrame) -> DataFrame:
@@ -58,3 +65,7 @@ def measurable_scores(log: DataFrame, *columns: str) -> DataFrame:
     """
     measurable = log.where(f"{is_finite('score')} AND {is_labelled(LABEL)}")
     return measurable.selectExpr("run_id", "txn_id", f"{LABEL} AS label", "score", *columns)
+
+
+def _payment_pieces(files: DataFrame) -> DataFrame:
+    return text_pieces(files, "csv_text", ["file_id", "file_role"])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from haysift.plans import exploration, ingestion
-from haysift.plans.inputs import card_lines, payment_lines
+from haysift.plans.inputs import card_lines, delivered_payment_lines, payment_lines
 from haysift.sources.deliveries import LINES_PER_PIECE, accepted_records, quarantined
 from haysift.sources.record_table import RecordTable
 from haysift.sources.tables import CARD_COLUMNS, PAYMENT_COLUMNS
@@ -127,6 +127,34 @@ def test_files_load_from_a_folder_and_a_rerun_leaves_the_same_tables(spark, tmp_
     assert rows_of(cards.select("line_no", "time_s", "n_copies")) == [(2, 7.0, 2)]
 
 
+@pytest.mark.parametrize("split_bytes", [29, 1 << 20])
+def test_files_that_tasks_share_give_the_lines_of_whole_files(spark, table, tmp_path, split_bytes):
+    body = [f"{no}.5,2,3,{'é' * (no % 3 * 20)},0" if no % 4 else "" for no in range(12)] + ["a\rb", "1,2,3,a,0\r\r"]
+    texts = {"train": "\ufeff" + "\r\n".join([PAYMENT_HEADER, *body, "1,2,3,a,1"]), "test": "\n".join(["a;b", *body])}
+    for role, text in texts.items():
+        (tmp_path / f"{role} 1.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+
+    found = delivered_payment_lines(session, "", str(tmp_path))
+
+    expected = payment_lines(table([(0, *file) for file in texts.items()], FILES))
+    assert_same_rows(rows_of(found.drop("file_id")), rows_of(expected.drop("file_id")))
+    assert (found.rdd.getNumPartitions() > len(texts)) == (split_bytes == 29)
+
+
+def test_a_file_that_is_not_text_is_rejected_whole_and_an_empty_folder_has_no_lines(spark, tmp_path):
+    assert delivered_payment_lines(spark, "", str(tmp_path)).isEmpty()
+    (tmp_path / "train.csv").write_bytes(f"{PAYMENT_HEADER}\n1,2,3,a,0\n".encode() + b"caf\xe9\r\n")
+    (tmp_path / "test.csv").write_text("a,b\n1,x\n")
+
+    lines = delivered_payment_lines(spark, "", str(tmp_path)).select("file_role", "line_no", "reject_reason")
+    types = ingestion.infer_csv_column_types(spark, "", str(tmp_path)).select("column_name", "inferred_type")
+
+    assert sorted(rows_of(lines)) == [("test", 1, "wrong_header"), ("train", 1, "not_utf8")]
+    assert sorted(rows_of(types)) == [("a", "integer"), ("b", "string")]
+
+
 def test_archive_jobs_agree_with_the_standard_library(spark, awkward_dir, tmp_path):
     lines = list(read_archives(awkward_dir))
     firsts = {record: (archive_id, line_no) for archive_id, line_no, record in reversed(lines)}
