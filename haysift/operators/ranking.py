@@ -75,6 +75,26 @@ def precision_recall_curve(scored: DataFrame, groups: Sequence[str], similar: Da
     )
 
 
+def cutoffs_for_budgets(
+    scored: DataFrame, groups: Sequence[str], per_thousand: Sequence[int], similar: DataFrame | None = None
+) -> DataFrame:
+    """Per group and budget: the lowest ``cutoff`` that flags at most ``per_thousand`` of its rows, and what it catches.
+
+    If even the rows with the highest score are too many, none is flagged; cut-off and precision are then null.
+    """
+    steps = _score_steps(scored, groups, _CLASS_COUNTS, similar)
+    budgeted = steps.withColumn("per_thousand", F.explode(F.lit(list(per_thousand))))
+    affordable = "FILTER (WHERE 1000 * (frauds_so_far + legits_so_far) <= per_thousand * (frauds_total + legits_total))"
+    reached = budgeted.groupBy(*groups, "per_thousand").agg(
+        F.expr(f"min(score) {affordable} AS cutoff"),
+        F.expr(f"coalesce(max(frauds_so_far + legits_so_far) {affordable}, 0) AS n_flagged"),
+        F.expr(f"coalesce(max(frauds_so_far) {affordable}, 0) AS tp"),
+        F.expr("max(frauds_total) AS n_fraud"),
+    )
+    rates = ("try_divide(tp, n_flagged) AS fraud_precision", "try_divide(tp, n_fraud) AS fraud_recall")
+    return reached.selectExpr("*", *rates).drop("n_fraud")
+
+
 def thin_roc_curve(curve: DataFrame, groups: Sequence[str], max_points: int = 1000) -> DataFrame:
     """At most ``max_points`` points of each ``roc_curve`` that has both classes, its two ends among them.
 

@@ -10,6 +10,7 @@ from haysift.cluster import materialize, side_by_side, small_table
 from haysift.functions.rates import class_counts
 from haysift.functions.values import class_name, finite_or_null
 from haysift.operators import profile
+from haysift.operators.drift import magnitude_bin, population_stability
 from haysift.operators.duplicates import duplicate_summary, record_counts
 from haysift.operators.statistics import STATISTICS, describe, estimate_quartiles
 from haysift.outputs import publishing
@@ -164,6 +165,13 @@ def card_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature of the later payments has moved from the training payments, before scoring them."""
+    by_value = {name: name for name in ("hour_of_day", "day_of_week", PAYMENT_CATEGORY)}
+    training, later = (read_table(spark, data_dir, name) for name in ("payments_train", "payments_later"))
+    return population_stability(training, later, {"amount": magnitude_bin("amount"), **by_value})
+
+
 def amount_profile_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every merchant's payments: fraud rate and exact summary statistics of the amounts."""
     payments = read_all_payments(spark, data_dir).where("merchant_id IS NOT NULL")

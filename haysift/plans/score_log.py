@@ -16,6 +16,7 @@ from haysift.plans.inputs import measurable_scores
 from haysift.sources.tables import PAYMENT_CATEGORY, read_table
 
 FOLDS_PER_RUN = 5
+REVIEWS_PER_THOUSAND = (1, 10, 50, 100)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +125,29 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_cutoffs(_fold_scores(spark, data_dir), ["run_id"])
 
 
+def review_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each run's cut-off, precision and recall for a team that can review 0.1, 1, 5 or 10 percent of its rows."""
+    scores = _scores(spark, data_dir)
+    return ranking.cutoffs_for_budgets(scores, ["run_id"], REVIEWS_PER_THOUSAND, _log(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Compare each run's probabilities with how often such rows are fraud, since oversampling inflates them.
+
+    The bins cut 0 to 1 into equal parts, and a stray score beyond them counts in the nearest. Empty bins and runs that
+    give margins are left out.
+    """
+    runs = read_table(spark, data_dir, "model_runs").where("NOT is_margin")
+    bin_no = F.expr(f"int(least(greatest(score * {n_bins}, 0), {n_bins - 1})) AS bin_no")
+    binned = _scores(spark, data_dir).join(runs, "run_id", "left_semi").groupBy("run_id", bin_no)
+    return binned.agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(label) AS n_fraud"),
+        F.expr("avg(score) AS mean_score"),
+        F.expr("avg(label) AS fraud_rate"),
+    )
+
+
 def with_default_prediction(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """The scores of the given runs, each with its ``prediction`` at the default cut-off."""
     prediction = default_prediction(F.col("score"), F.col("is_margin"))

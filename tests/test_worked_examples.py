@@ -68,6 +68,50 @@ def test_precision_recall_points(spark, folder_with):
     assert_same_rows(points.collect(), [(1, 1, 0.9, 1, 1, 1.0, 1 / 3), (1, 2, 0.0, 5, 3, 0.6, 1.0)])
 
 
+def test_a_review_budget_takes_tied_scores_whole_or_not_at_all(spark, folder_with):
+    scores = [(1, 0.9), (0, 0.8), (1, 0.7), *[(1, 0.6), (0, 0.6)] * 2, *[(0, 0.1)] * 93]
+    log = logged(1, [scores]) * 2 + logged(2, [[(0, 0.5)]])
+
+    assert_same_rows(
+        score_log.review_budgets(spark, folder_with(score_log=log)).collect(),
+        [
+            (1, 1, None, 0, 0, None, 0.0),
+            (1, 10, 0.9, 1, 1, 1.0, 0.25),
+            (1, 50, 0.7, 3, 2, 2 / 3, 0.5),
+            (1, 100, 0.6, 7, 4, 4 / 7, 1.0),
+            *((2, budget, None, 0, 0, None, None) for budget in (1, 10, 50, 100)),
+        ],
+    )
+
+
+def test_score_calibration(spark, folder_with):
+    scores = [(0, 0.0), (0, 0.05), (1, 0.1), (0, 0.9), (1, 1.0), (1, None), (-1, 0.5)]
+    log = logged(1, [scores]) * 2 + logged(2, [scores]) + logged(3, [[(0, -2.0), (1, 1e300)]])
+    runs = [(no, "cards", "linear", no, no == 2, None) for no in (1, 2, 3)]
+
+    found = score_log.score_calibration(spark, folder_with(score_log=log, model_runs=runs)).collect()
+
+    strays = [(3, 0, 1, 0, -2.0, 0.0), (3, 9, 1, 1, 1e300, 1.0)]
+    assert_same_rows(found, [(1, 0, 2, 0, 0.025, 0.0), (1, 1, 1, 1, 0.1, 1.0), (1, 9, 2, 1, 0.95, 0.5), *strays])
+
+
+def test_payment_drift(spark, folder_with):
+    training = [(no, 1, 10.0, hour, 1, "shop", 0) for no, hour in enumerate([1, 1, 1, None])]
+    later = [(no, 1, 12.0, hour, 1, "Shop") for no, hour in enumerate([1, None, None, None])]
+
+    found = exploration.payment_drift(spark, folder_with(payments_train=training, payments_later=later)).collect()
+
+    # With half a row added, the two hours have shares of 0.7 and 0.3, and the two categories of 0.9 and 0.1.
+    moved = [("hour_of_day", 4, 4, 0.8 * math.log(7 / 3), 0.0), ("merchant_category", 4, 4, 1.6 * math.log(9), 1.0)]
+    assert_same_rows(found, [("amount", 4, 4, 0.0, 0.0), ("day_of_week", 4, 4, 0.0, 0.0), *moved])
+
+
+def test_an_empty_batch_has_no_drift_to_measure(spark, folder_with):
+    data_dir = folder_with(payments_train=[(1, 1, math.inf, 1, 1, None, 0)], payments_later=[])
+
+    assert [row[1:] for row in exploration.payment_drift(spark, data_dir).collect()] == [(1, 0, None, None)] * 4
+
+
 def test_errors_by_category(spark, folder_with):
     payments = [(10.0, "shop"), (30.0, "shop"), (math.nan, "shop"), (5.0, "shop"), (7.0, "Shop"), (9.0, None)]
     scores = [[(1, 0.5), (1, 0.2), (1, -1.0), (0, 0.6), (0, 0.0), (1, 0.9), (1, 0.9)]]
