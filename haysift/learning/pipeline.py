@@ -65,6 +65,10 @@ class Recipe:
     smote: Smote | None = Smote()
     preparation: Preparation = Preparation()
 
+    def with_recall(self, recall: float) -> "Recipe":
+        """The same recipe, oversampling from neighbours of which only this share need be the nearest."""
+        return replace(self, smote=self.smote and replace(self.smote, recall=recall))
+
     def fit(self, df: DataFrame, spec: FeatureSpec, seed: int = DEFAULT_SEED) -> TrainedPipeline:
         """Train on all trainable rows of ``df``."""
         rows = df.withColumn(PART, F.lit(0))

@@ -37,12 +37,20 @@ MAX_FOLDS = 1000
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The values to try for ``smote_k``, ``smote_ratio`` and the arguments of ``classifier``."""
+    """The values to try for ``smote_k``, ``smote_ratio`` and the arguments of ``classifier``.
+
+    All candidates share the ``preparation``, and the ``recall`` of their oversampling.
+    """
 
     classifier: Callable[..., Classifier]
     values: Mapping[str, Sequence[Any]]
     n_candidates: int
     preparation: Preparation = Preparation()
+    recall: float = 1.0
+
+    def with_recall(self, recall: float) -> "SearchSpace":
+        """The same space, oversampling from neighbours of which only this share need be the nearest."""
+        return replace(self, recall=recall)
 
     def draw(self, seed: int = DEFAULT_SEED) -> list[dict[str, Any]]:
         """``n_candidates`` distinct settings, or all there are, without listing the whole grid."""
@@ -60,7 +68,7 @@ class SearchSpace:
         """The recipe with the given settings."""
         smote = {name.removeprefix("smote_"): value for name, value in settings.items() if name.startswith("smote_")}
         own = {name: value for name, value in settings.items() if not name.startswith("smote_")}
-        return Recipe(self.classifier(**own), Smote(**smote), self.preparation)
+        return Recipe(self.classifier(**own), Smote(**smote, recall=self.recall), self.preparation)
 
 
 @dataclass(frozen=True)

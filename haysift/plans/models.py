@@ -1,4 +1,7 @@
-"""Jobs that fit one model, or apply stored ones. Those that train a pipeline keep it in ``model``."""
+"""Jobs that fit one model, or apply stored ones. Those that train a pipeline keep it in ``model``.
+
+With a ``recall`` below 1, the card jobs oversample from approximate neighbours, as ``Smote`` describes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,18 +86,20 @@ def custom_step_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     return scored.select("txn_id", LABEL, "features", "score", "prediction")
 
 
-def histogram_boosting_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def histogram_boosting_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float = 1.0
+) -> DataFrame:
     """Boost trees with early stopping on four fifths of the distinct card transactions, and score all of them."""
     cards = stratified_split(distinct_cards(spark, data_dir), ["txn_id"], LABEL)
-    pipeline = Recipe(HistogramBoosting()).fit(cards.where("subset = 'train'"), CARDS)
+    pipeline = Recipe(HistogramBoosting()).with_recall(recall).fit(cards.where("subset = 'train'"), CARDS)
     with publishing(spark, "histogram_boosting_scores", output_dir) as folder:
         pipeline.save(spark, f"{folder}/model")
     return pipeline.transform(cards).selectExpr("txn_id", LABEL, "subset = 'test' AS in_test", "score", "prediction")
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, recall: float = 1.0) -> DataFrame:
     """Give every distinct card transaction a score from a logistic model that never saw it."""
-    recipe = Recipe(Logistic(class_weight="balanced"))
+    recipe = Recipe(Logistic(class_weight="balanced")).with_recall(recall)
     scores = selection.out_of_fold_scores(distinct_cards(spark, data_dir), CARDS, recipe)
     return scores.selectExpr("row_id AS txn_id", f"label AS {LABEL}", "fold", "score")
 

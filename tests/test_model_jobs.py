@@ -5,9 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from haysift.learning.pipeline import Recipe, TrainedPipeline
+from haysift.cli import jobs
+from haysift.learning.pipeline import Experiment, Recipe, TrainedPipeline
 from haysift.learning.trees.boosting import GradientBoosting, HistogramBoosting
 from haysift.learning.trees.forest import RandomForest
+from haysift.operators import oversampling
 from haysift.plans import models, studies, tuning
 from haysift.sources.tables import table_path
 from haysift.statements import statement
@@ -82,6 +84,43 @@ def test_a_comparison_ranks_its_families(spark, small_dir, smaller_models):
     assert report.mean_roc_auc.min() > 0.85
 
 
+def test_card_scores_from_approximate_neighbours_are_as_good(spark, small_dir, monkeypatch):
+    exact = models.out_of_fold_scores(spark, small_dir).toPandas()
+    monkeypatch.delattr(oversampling, "nearest_others")
+
+    rough = models.out_of_fold_scores(spark, small_dir, recall=0.9).toPandas()
+
+    assert sorted(rough.txn_id) == sorted(exact.txn_id)
+    assert roc_auc(rough.is_fraud, rough.score) == pytest.approx(roc_auc(exact.is_fraud, exact.score), abs=0.01)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "histogram_boosting_scores",
+        "compare_card_models",
+        "search_card_logistic",
+        "search_card_linear",
+        "search_card_boosting",
+        "tune_on_given_folds",
+        "card_final_evaluation",
+        "card_model_study",
+    ],
+)
+def test_a_card_job_hands_its_recall_to_every_oversampling(spark, tiny_dir, monkeypatch, name):
+    recalls = set()
+
+    def stop_before_training(experiment, df, spec, splits, smotes, *_):
+        recalls.update(smote.recall for smote in smotes)
+        raise InterruptedError
+
+    monkeypatch.setattr(Experiment, "__init__", stop_before_training)
+    with pytest.raises(InterruptedError):
+        jobs()[name](spark, tiny_dir, recall=0.8)
+
+    assert recalls == {0.8}
+
+
 def test_the_final_evaluation_measures_both_stages_on_one_holdout(spark, small_dir):
     scorable = statement("scorable_payments")
     _, [(n_test,)] = run_sql(
