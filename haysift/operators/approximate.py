@@ -1,34 +1,44 @@
-"""An approximate nearest-neighbour self-join for many dimensions, in which a round costs the same for every row.
+"""An approximate nearest-neighbour self-join for many dimensions, by an inverted file (Sivic and Zisserman, 2003).
 
-A round cuts the space by a few trees, each along randomly rotated axes, and compares a row only with the few hundred
-that share its leaf. The row then meets the neighbours of its neighbours (Dong, Charikar and Li, 2011). Rounds are added
-until some probe rows, whose exact neighbours are known, show the wanted recall.
+Every row is filed in the list of its nearest centre, and is compared only with the rows of the few lists nearest to it.
+Only the centres come from a bounded sample. How many lists a row must visit for the wanted recall is read off some
+probe rows, whose exact neighbours are known, so one round is usually enough. Lists are kept in shards of bounded size,
+and a row travels to a shard once, however many lists it visits there.
 
 Rows have the columns that ``neighbours`` describes.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haysift.cluster import core_count, materialize, side_by_side
+from haysift.cluster import core_count, materialize, side_by_side, small_table
 from haysift.errors import NotConvergedError
 from haysift.functions.draws import DEFAULT_SEED, Draws
-from haysift.operators.arrays import from_matrix, grouped_positions, to_lists, to_matrix
-from haysift.operators.neighbours import NeighbourIndex, space_sizes
-from haysift.operators.skew import salted_cogroup
+from haysift.operators import parcels
+from haysift.operators.arrays import first_copies, from_matrix, grouped_positions, to_lists, to_matrix
+from haysift.operators.cells import nearest_in_cell, nearest_in_tiles
+from haysift.operators.centres import Lists, nearest_centres
+from haysift.operators.neighbours import space_sizes
 
-TREES_PER_ROUND = 4
 N_PROBES = 500
 
-# A row keeps this many times as many neighbours as it needs, which are the way to further ones.
-_SURPLUS = 3
-_HOSTS_PER_GROUP = 4096
-_VISITS_PER_TASK = 500_000
-_PAIRS_AT_ONCE = 4096
+# The most lists in one space and in all spaces together, and the rows that are sampled to place each one's centre.
+MAX_LISTS = (16_384, 131_072)
+SAMPLED_PER_LIST = 32
+
+# How many values, one per row and feature, a task takes of a shard's rows, and again of their visitors.
+SHARD_VALUES = 16_000_000
+
+_FEWEST_LIST_ROWS = 256
+_FEWEST_VISITED = 3
+_FEWEST_VISITORS = 8192
+_VISITS_AT_ONCE = 4_000_000
 _ROW = ["space", "id"]
 _FOUND = "space int, id bigint, neighbours array<struct<distance: double, id: bigint>>"
 
@@ -39,101 +49,148 @@ def approximate_others(
     """Each row with ``k`` near other rows at their true distances, in the form that ``nearest_others`` gives.
 
     A share ``recall`` of them, as measured on ``N_PROBES`` random rows, is no farther than the true ``k``-th nearest.
-    It is an error if ``max_rounds`` do not get there.
+    A round that falls short is repeated with twice the lists. It is an error if ``max_rounds`` do not get there.
     """
-    rows = materialize(rows)
-    points = rows.select(F.col("space").cast("int"), F.col("id").cast("bigint"), "features")
-    sizes, width = space_sizes(points), _SURPLUS * k + 1
-
-    def improved(graph: DataFrame | None, round_no: int) -> DataFrame:
-        mates = _leaf_mates(points, sizes, width, [seed % 2**64, round_no])
-        graph = materialize(_nearest_found(mates if graph is None else mates.union(graph), width))
-        return materialize(_nearest_found(_second_neighbours(graph, points, sizes, width).union(graph), width))
-
-    spark, n_rounds = rows.sparkSession, 1
-    radii, graph = side_by_side(spark, lambda: _probe_radii(points, sizes, k, seed), lambda: improved(None, 0))
-    while (reached := _recall(graph, radii, k)) < recall:
+    spark, rows = rows.sparkSession, materialize(rows)
+    points = rows.selectExpr("int(space) AS space", "bigint(id) AS id", "cast(features AS array<double>) AS features")
+    sizes = space_sizes(points)
+    truth, lists = side_by_side(spark, lambda: _probe_pairs(points, k, seed), lambda: _lists(points, sizes, k, seed))
+    radii = truth.groupBy(*_ROW).agg(F.expr("max(distance) AS radius")).where("radius > 0")
+    n_visited = _lists_needed(truth.join(radii, _ROW).where("other != id").toArrow(), lists, recall)
+    n_rounds = 1
+    while (reached := _recall(graph := materialize(_search(points, lists, n_visited, k + 1)), radii, k)) < recall:
         if n_rounds >= max_rounds:
             raise NotConvergedError(f"the recall is only {reached:.3f} after {max_rounds} rounds")
-        graph = improved(graph, n_rounds)
-        n_rounds += 1
-    return _with_columns(graph, rows, k)
-
-
-def _leaf_mates(points: DataFrame, sizes: Mapping[int, int], width: int, seed: list[int]) -> DataFrame:
-    """For each tree and row, the nearest rows in its leaf. Each tree is a space of its own in one index."""
-
-    @F.arrow_udf("array<double>")
-    def rotated(trees: pa.Array, features: pa.Array) -> pa.Array:
-        matrix = to_matrix(features).copy()
-        for tree, own in grouped_positions(trees.to_numpy()).items():
-            axes, _ = np.linalg.qr(np.random.default_rng([*seed, tree]).normal(size=(matrix.shape[1],) * 2))
-            # Unlike a matrix product, this keeps equal rows equal to the last bit.
-            matrix[own] = np.einsum("ij,jk->ik", matrix[own], axes)
-        return from_matrix(matrix)
-
-    copies = points.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES_PER_ROUND - 1))))
-    space = (F.col("space") * TREES_PER_ROUND + F.col("tree")).alias("space")
-    forest = copies.select(space, "id", rotated("tree", "features").alias("features"))
-    tree_sizes = {own * TREES_PER_ROUND + tree: size for own, size in sizes.items() for tree in range(TREES_PER_ROUND)}
-    found = NeighbourIndex(forest, width, tree_sizes).search(forest, reach=0, n_queries=max(sizes.values(), default=0))
-    return found.selectExpr(f"int(space DIV {TREES_PER_ROUND}) AS space", "id", "neighbours")
-
-
-def _second_neighbours(graph: DataFrame, points: DataFrame, sizes: Mapping[int, int], width: int) -> DataFrame:
-    """Each row visits its neighbours, and keeps those of their neighbours that are nearer than its farthest."""
-    n_rows = sum(sizes.values())
-    group = F.pmod(F.xxhash64("host"), F.lit(max(n_rows // _HOSTS_PER_GROUP, core_count(graph.sparkSession))))
-    visits = graph.join(points, _ROW).selectExpr(
-        *_ROW,
-        "features",
-        f"coalesce(get(neighbours, {width - 1}).distance, double('inf')) AS radius",
-        "explode(array_remove(neighbours.id, id)) AS host",
-    )
-    offers = graph.selectExpr("space", "id AS host", "explode(array_remove(neighbours.id, id)) AS id")
-    return salted_cogroup(
-        visits.withColumn("group", group),
-        offers.join(points, _ROW).withColumn("group", group),
-        "group",
-        _compare,
-        _FOUND,
-        salt=F.xxhash64("id"),
-        max_load=_VISITS_PER_TASK,
-        known_load=n_rows * width,
-    )
+        n_visited, n_rounds = 2 * n_visited, n_rounds + 1
+    return _with_columns(graph.selectExpr(*_ROW, f"{_others(k)} AS neighbours"), rows)
 
 
-def _compare(visits: pa.Table, offers: pa.Table) -> pa.Table:
-    """Measure each visitor against the few rows that its host has to offer."""
-    numbered = (
-        side.select(["space", "host"]).append_column(name, pa.array(np.arange(len(side), dtype=np.int32)))
-        for side, name in ((visits, "visit"), (offers, "offer"))
-    )
-    pairs = pa.Table.join(*numbered, ["space", "host"], join_type="inner", use_threads=False).sort_by("visit")
-    visit, offer, distance = pairs["visit"].to_numpy(), pairs["offer"].to_numpy(), np.empty(len(pairs))
-    if len(pairs):
-        visitors, offered = to_matrix(visits["features"]), to_matrix(offers["features"])
-        for part in (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(pairs), _PAIRS_AT_ONCE)):
-            difference = visitors.take(visit[part], axis=0) - offered.take(offer[part], axis=0)
-            distance[part] = np.sqrt(np.einsum("ij,ij->i", difference, difference))
-    nearer = np.flatnonzero(distance < visits["radius"].to_numpy()[visit])
-    found = pa.StructArray.from_arrays([distance[nearer], offers["id"].to_numpy()[offer[nearer]]], ["distance", "id"])
-    return visits.select(_ROW).append_column("neighbours", to_lists(found, visit[nearer], len(visits)))
+def _by_space(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    return ((space, rows.take(own)) for space, own in grouped_positions(rows["space"].to_numpy()).items())
+
 
+def _without_spare_copies(points: pa.Table, width: int) -> pa.Table:
+    is_kept = first_copies(to_matrix(points["features"]), points["id"].to_numpy(), width)
+    return points if is_kept.all() else points.filter(is_kept)
 
-def _nearest_found(found: DataFrame, width: int) -> DataFrame:
-    """Merge each row's few lists of neighbours into one of the ``width`` nearest, each once."""
-    merged = found.groupBy(*_ROW).agg(F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("all"))
-    listed = merged.selectExpr("*", "all.id AS ids")
-    nearest = f"transform(slice(array_distinct(ids), 1, {width}), other -> all[int(array_position(ids, other)) - 1])"
-    return listed.selectExpr(*_ROW, f"{nearest} AS neighbours")
 
+def _lists(points: DataFrame, sizes: Mapping[int, int], k: int, seed: int) -> dict[int, Lists]:
+    """The lists of each space, each of which has ``k`` others to offer to its rows."""
+    most, list_rows = min(MAX_LISTS[0], MAX_LISTS[1] // max(len(sizes), 1)), max(_FEWEST_LIST_ROWS, 8 * k)
+    n_lists = {space: max(min(size // list_rows, 3 * math.isqrt(size), most), 1) for space, size in sizes.items()}
+    shares = [(space, max(SAMPLED_PER_LIST, 4 * k) * n_lists[space] / size) for space, size in sizes.items()]
 
-def _probe_radii(points: DataFrame, sizes: Mapping[int, int], k: int, seed: int) -> DataFrame:
-    """The exact distance from each probe row to its ``k``-th nearest other row, unless that is a mere copy."""
-    probes = points.orderBy(Draws(_ROW, seed).bits("probe")).limit(N_PROBES)
-    found = NeighbourIndex(points, k + 1, sizes).search(probes, n_queries=N_PROBES)
-    return materialize(found.selectExpr(*_ROW, "array_max(neighbours.distance) AS radius").where("radius > 0"))
+    def fit(sample: pa.Table) -> pa.Table:
+        space, features = sample["space"][0].as_py(), to_matrix(sample.sort_by("ticket")["features"])
+        own = Lists.around(features, sizes[space], n_lists[space], k + 1, max(SHARD_VALUES // features.shape[1], 1))
+        columns = {"centre": from_matrix(own.centres), "size": own.sizes, "shard": own.shards}
+        return pa.table({"space": sample["space"][: len(own.sizes)], "list_no": np.arange(len(own.sizes)), **columns})
+
+    fitted = (
+        points.join(F.broadcast(small_table(points.sparkSession, shares, "space int, share double")), "space")
+        .withColumn("ticket", Draws(_ROW, seed).uniform("centres"))
+        .where("ticket < share")
+        .groupBy("space")
+        .applyInArrow(fit, "space int, list_no bigint, centre array<double>, size double, shard bigint")
+    )
+    return {
+        space: Lists(to_matrix(own["centre"]), own["size"].to_numpy(), own["shard"].to_numpy())
+        for space, own in _by_space(fitted.toArrow().sort_by("list_no"))
+    }
+
+
+def _probe_pairs(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """Each probe row beside each of its exact ``k + 1`` nearest rows, which are searched for where they lie."""
+    probes = materialize(points.orderBy(Draws(_ROW, seed).bits("probe")).limit(N_PROBES))
+    of_space = dict(_by_space(probes.toArrow()))
+
+    def nearest_in_lot(lot: pa.Table) -> Iterator[pa.Table]:
+        for space, own in _by_space(lot):
+            if space in of_space:
+                asking, own = of_space[space], _without_spare_copies(own, k + 1).sort_by("id")
+                queries, offered, ones = to_matrix(asking["features"]), to_matrix(own["features"]), np.ones(len(asking))
+                query, point, distance = nearest_in_cell(queries, ones * np.inf, ones, offered, k + 1)
+                found = {"distance": distance, "other": own["id"].take(point), "point": from_matrix(offered[point])}
+                yield pa.table({name: asking[name].take(query) for name in _ROW} | found)
+
+    schema = "space int, id bigint, distance double, other bigint, point array<double>"
+    place = F.expr("row_number() OVER (PARTITION BY space, id ORDER BY distance, other)")
+    pairs = parcels.map_rows(points, nearest_in_lot, schema).withColumn("place", place).where(f"place <= {k + 1}")
+    return materialize(pairs.join(F.broadcast(probes), _ROW))
+
+
+def _lists_needed(pairs: pa.Table, lists: Mapping[int, Lists], recall: float) -> int:
+    """How many lists hold that share of the probes' true neighbours, and two standard errors more."""
+    needed = []
+    for space, own in _by_space(pairs):
+        centres = lists[space].centres
+        in_order = nearest_centres(to_matrix(own["features"]), centres, len(centres))
+        needed.extend((in_order == nearest_centres(to_matrix(own["point"]), centres)).argmax(axis=1) + 1)
+    if not needed:
+        return _FEWEST_VISITED
+    share = min(recall + 2 * math.sqrt(max(recall * (1 - recall), 0) / len(needed)), 1)
+    return max(int(np.quantile(needed, share, method="higher")), _FEWEST_VISITED)
+
+
+def _search(points: DataFrame, lists: Mapping[int, Lists], n_visited: int, width: int) -> DataFrame:
+    """Each row with the ``width`` nearest rows in its ``n_visited`` nearest lists."""
+    if not lists:
+        return small_table(points.sparkSession, [], _FOUND)
+    shared = points.sparkSession.sparkContext.broadcast({space: tuple(own) for space, own in lists.items()})
+    loads = [own.visitors(n_visited) for own in lists.values()]
+    first_shard = dict(zip(lists, accumulate(map(len, loads), initial=0)))
+    # A shard with many visitors is served by several tasks, each with a copy of its rows.
+    loads, n_features = np.concatenate(loads), max(own.centres.shape[1] for own in lists.values())
+    max_load = min(max(loads.sum() / core_count(points.sparkSession), _FEWEST_VISITORS), SHARD_VALUES / n_features)
+    n_tasks = np.maximum(np.rint(loads / max_load), 1).astype(np.int64)
+    first_task = n_tasks.cumsum() - n_tasks
+
+    def send(lot: pa.Table) -> Iterator[pa.Table]:
+        for space, rows in _by_space(lot):
+            own, step = Lists(*shared.value[space]), max(_VISITS_AT_ONCE // n_visited, 1)
+            for part in (rows.slice(start, step) for start in range(0, len(rows), step)):
+                visited = nearest_centres(to_matrix(part["features"]), own.centres, n_visited)
+                filed = _without_spare_copies(part.append_column("list_no", [visited[:, 0]]), width)
+                shards, home = own.shards[visited], own.shards[filed["list_no"].to_numpy()]
+                for shard, pairs in grouped_positions(shards.astype(visited.dtype).ravel()).items():
+                    visitors, visitor = np.unique(pairs // visited.shape[1], return_inverse=True)
+                    lists_there = to_lists(visited.take(pairs), visitor, len(visitors))
+                    visits, no = part.take(visitors).append_column("list_nos", lists_there), first_shard[space] + shard
+                    tasks = first_task[no] + np.arange(n_tasks[no])
+                    yield _addressed(parcels.wrap(visits, tasks[visitors % len(tasks)]), is_visit=True)
+                    offered = _addressed(parcels.wrap(filed.filter(home == shard), 0), is_visit=False)
+                    yield from (offered.set_column(0, "key", [np.full(len(offered), task)]) for task in tasks)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answers((parcels.unpacked(content) for batch in batches for content in batch["content"]), width)
+
+    sent = parcels.map_rows(points, send, f"{parcels.PARCEL_SCHEMA}, is_visit boolean")
+    found = sent.repartitionById(int(n_tasks.sum()), F.col("key").cast("int")).sortWithinPartitions("is_visit")
+    nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {width}) AS neighbours"
+    return found.mapInArrow(answer, _FOUND).groupBy(*_ROW).agg(F.expr(nearest))
+
+
+def _addressed(wrapped: pa.Table, is_visit: bool) -> pa.Table:
+    return wrapped.append_column("is_visit", [np.full(len(wrapped), is_visit)])
+
+
+def _answers(received: Iterator[pa.Table], width: int) -> Iterator[pa.RecordBatch]:
+    """Take in the rows of a shard, and answer the visitors that follow them lot by lot."""
+    tiles = {}
+    for is_visit, tables in groupby(received, lambda table: "list_nos" in table.column_names):
+        if not is_visit:
+            shard = pa.concat_tables(tables).sort_by("id")
+            features, ids = to_matrix(shard["features"]), shard["id"].to_numpy()
+            tiles = {
+                list_no: own[first_copies(features[own], ids[own], width)]
+                for list_no, own in grouped_positions(shard["list_no"].to_numpy()).items()
+            }
+        for visits in parcels.in_lots(tables if tiles else []):
+            wanted = visits["list_nos"].combine_chunks()
+            pairs = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
+            visit, point, distance = nearest_in_tiles(to_matrix(visits["features"]), *pairs, features, tiles, width)
+            found = to_lists(pa.StructArray.from_arrays([distance, ids[point]], ["distance", "id"]), visit, len(visits))
+            yield from visits.select(_ROW).append_column("neighbours", found).to_batches()
 
 
 def _others(k: int) -> str:
@@ -145,13 +202,12 @@ def _recall(graph: DataFrame, radii: DataFrame, k: int) -> float:
     return pairs.selectExpr("coalesce(avg(int(distance <= radius * (1 + 1e-9))), 1D)").first()[0]
 
 
-def _with_columns(graph: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    """Fetch the further columns of rows and neighbours, and measure the distances anew without any rotation."""
-    carried = [name for name in rows.columns if name not in (*_ROW, "features")]
-    others = rows.select("space", F.col("id").alias("_other"), F.struct("id", "features", *carried).alias("_row"))
-    pairs = graph.selectExpr(*_ROW, f"explode({_others(k)}.id) AS _other").join(others, ["space", "_other"])
-    gathered = rows.join(pairs.groupBy(*_ROW).agg(F.collect_list("_row").alias("_rows")), _ROW, "left")
-    distance = "sqrt(aggregate(zip_with(features, other.features, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x))"
-    fields = ", ".join([f"{distance} AS distance", *(f"other.{name} AS {name}" for name in ("id", *carried))])
-    neighbours = f"coalesce(sort_array(transform(_rows, other -> struct({fields}))), array()) AS neighbours"
-    return gathered.selectExpr(*_ROW, *carried, neighbours)
+def _with_columns(graph: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fetch the further columns of rows and neighbours."""
+    if not (carried := [name for name in rows.columns if name not in (*_ROW, "features")]):
+        return graph
+    others = rows.select("space", F.col("id").alias("_other"), *carried)
+    pairs = graph.selectExpr(*_ROW, "inline(neighbours) AS (distance, _other)").join(others, ["space", "_other"])
+    neighbours = F.sort_array(F.collect_list(F.struct("distance", F.col("_other").alias("id"), *carried)))
+    gathered = rows.join(pairs.groupBy(*_ROW).agg(neighbours.alias("neighbours")), _ROW, "left")
+    return gathered.selectExpr(*_ROW, *carried, "coalesce(neighbours, array()) AS neighbours")

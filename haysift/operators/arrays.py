@@ -53,3 +53,18 @@ def scrambled(keys: np.ndarray, seed: int) -> np.ndarray:
     bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
     return bits ^ bits >> 31
+
+
+def first_copies(matrix: np.ndarray, ids: np.ndarray, n_copies: int, *kinds: np.ndarray) -> np.ndarray:
+    """Whether each row is among the first ``n_copies``, by id, of the identical rows of the same integer ``kinds``."""
+    bits = matrix.astype(np.float64, copy=False).view(np.uint64)
+    hashes = (bits ^ bits >> 32) @ (scrambled(np.arange(bits.shape[1]), 1) | 1)
+    for kind in kinds:
+        hashes = scrambled(hashes, 0) + kind.astype(np.uint64)
+    in_order, is_first = np.sort(hashes), np.ones(len(matrix), bool)
+    frequent = np.unique(in_order[n_copies:][in_order[n_copies:] == in_order[:-n_copies]])
+    if len(rows := np.flatnonzero(np.isin(hashes, frequent))):
+        rows = rows[np.lexsort((ids[rows], hashes[rows]))]
+        values = np.column_stack([bits[rows], *(kind[rows].astype(np.uint64) for kind in kinds)])
+        is_first[rows] = places_in_runs(np.append(0, (values[1:] != values[:-1]).any(axis=1).cumsum())) < n_copies
+    return is_first

@@ -126,15 +126,18 @@ def nearest_in_cell(
 
     Ties go to the earlier point. Tiles beyond ``reach`` times the distance found so far are skipped; 1 is exact.
     """
-    cells = Cells.around(points, max(_TILE_ROWS, 4 * k), k)
-    tiles = grouped_positions(cells.home(points))
-    home = cells.home(queries)
+    # Inside a cell most indicators are constant, and no tile is cut along those.
+    axes = np.flatnonzero((points != points[0]).any(axis=0))
+    varying, asked = points.take(axes, axis=1), queries.take(axes, axis=1)
+    cells = Cells.around(varying, max(_TILE_ROWS, 4 * k), k) if len(axes) else Cells.uncut(1)
+    tiles = grouped_positions(cells.home(varying))
+    home = cells.home(asked)
     found = []
     for chunk in np.array_split(np.argsort(home), -(-len(queries) // _QUERIES_AT_ONCE)):
         search = _TileSearch(queries[chunk], radius[chunk], points, k)
         for tile, asking in grouped_positions(home[chunk]).items():
             search.scan(asking, tiles[tile])
-        query, tile_of_pair, _ = cells.near(queries[chunk], within_reach(np.sqrt(search.limit), reach[chunk]))
+        query, tile_of_pair, _ = cells.near(asked[chunk], within_reach(np.sqrt(search.limit), reach[chunk]))
         for tile, pairs in grouped_positions(tile_of_pair).items():
             search.scan(query[pairs], tiles[tile])
         query, point, distance = search.result()
@@ -144,6 +147,21 @@ def nearest_in_cell(
     return query[order], point[order], distance[order]
 
 
+def nearest_in_tiles(
+    queries: np.ndarray, query: np.ndarray, tile: np.ndarray, points: np.ndarray, tiles: dict[int, np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Likewise, among the ``tiles`` of points that each query is paired with.
+
+    The pairs of ``query`` and ``tile`` are sorted by query, and each query's most promising tile comes first.
+    """
+    search, is_first = _TileSearch(queries, np.full(len(queries), np.inf), points, k), places_in_runs(query) == 0
+    for asking, asked in ((query[is_first], tile[is_first]), (query[~is_first], tile[~is_first])):
+        for number, pairs in grouped_positions(asked).items():
+            if number in tiles:
+                search.scan(asking[pairs], tiles[number])
+    return search.result() if search.candidates else (query[:0], query[:0], np.zeros(0))
+
+
 def within_reach(radius: np.ndarray, reach: np.ndarray) -> np.ndarray:
     """That share of each radius; no reach leaves nothing even of an infinite one."""
     return np.where(reach > 0, radius, 0) * reach

@@ -8,6 +8,7 @@ from haysift.operators.approximate import approximate_others
 from haysift.operators.cells import Cells, nearest_in_cell
 from haysift.operators.neighbours import NeighbourIndex, nearest_neighbours, nearest_others
 from haysift.plans.similarity import approx_card_neighbours
+from tests.disk import bytes_written
 from tests.helpers import assert_same_rows, card_examples, nearest, standardised
 
 POINTS = "space int, id bigint, features array<double>"
@@ -156,3 +157,20 @@ def test_every_card_gets_five_near_neighbours_at_their_true_distance(spark, requ
         assert row.distance == pytest.approx(np.linalg.norm(scaled[row.txn_id] - scaled[row.neighbour_id]))
     ratios = np.array([row.distance / radius[row.txn_id] for row in pairs])
     assert (ratios <= 1 + 1e-9).mean() >= 0.88 and (ratios <= 1.5).mean() >= 0.99
+
+
+def test_the_approximate_join_writes_only_a_few_copies_of_its_rows(spark, table):
+    points = clustered_points(6000)
+    rows = table(as_rows(points), POINTS)
+
+    n_bytes, found = bytes_written(spark, lambda: approximate_others(rows, 5).collect())
+
+    assert n_bytes < 8 * points.nbytes and [len(row.neighbours) for row in found] == [5] * len(points)
+
+
+def test_the_approximate_join_finds_the_same_neighbours_in_many_shards(table, monkeypatch):
+    rows = table(as_rows(clustered_points(4000)), POINTS)
+    in_one_shard = approximate_others(rows, 5).collect()
+    monkeypatch.setattr("haysift.operators.approximate.SHARD_VALUES", 40_000)
+
+    assert_same_rows(approximate_others(rows, 5).collect(), in_one_shard)
