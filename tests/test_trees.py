@@ -179,3 +179,21 @@ def test_a_forest_too_large_to_send_scores_like_one_that_is_sent(spark, frame, m
     assert isinstance(distributed.model, subtrees.DeepForestModel) and type(sent.model) is not type(distributed.model)
     assert scores == pytest.approx(scores_of(sent, frame[0]), abs=1e-9) and len(set(scores[:1000])) == 1
     assert scores_of(distributed, frame[0]).tolist() == scores.tolist()
+
+
+def test_a_scan_works_out_gradients_only_for_the_rows_of_open_leaves(monkeypatch):
+    bins, labels, ones = np.arange(200, dtype=np.uint8)[None], np.arange(200) % 2, np.ones(200, np.int64)
+    block = {"bins": bins, "shapes": histograms.describe_bins(bins), "labels": labels, "keys": ones, "copies": ones}
+    request = SimpleNamespace(key=0, prior=0.0, new_trees=boosting.TreeSum.of([]), cuts=[(0, 0, 149)], open_leaves=[1])
+    request.rules = HistogramBoosting()._rules(200, 1)
+    request.tried, request.siblings = np.zeros((1, 1), np.int16), np.zeros((3, 0), np.intp)
+    n_rows, row_sums = [], boosting._row_sums
+
+    def counting_row_sums(rows, margins, rules):
+        n_rows.append(len(margins))
+        return row_sums(rows, margins, rules)
+
+    monkeypatch.setattr(boosting, "_row_sums", counting_row_sums)
+    boosting._measure(block, request)
+
+    assert n_rows == [50]
