@@ -174,3 +174,14 @@ def test_the_approximate_join_finds_the_same_neighbours_in_many_shards(table, mo
     monkeypatch.setattr("haysift.operators.approximate.SHARD_VALUES", 40_000)
 
     assert_same_rows(approximate_others(rows, 5).collect(), in_one_shard)
+
+
+def test_the_exact_join_writes_less_than_one_plain_copy_of_points_with_indicators(spark, table):
+    draws = np.random.default_rng(8)
+    points = np.column_stack([draws.lognormal(size=20_000), 5 * np.eye(24)[draws.integers(24, size=20_000)]])
+    queries, rows = (table(as_rows(own), POINTS) for own in (points[:100], points))
+
+    n_bytes, found = bytes_written(spark, lambda: NeighbourIndex(rows, 5, cell_rows=500).search(queries).collect())
+
+    assert n_bytes < points.nbytes
+    assert_same_rows(found, [(0, no, nearest(points[no], points, np.arange(len(points)), 5)) for no in range(100)])
