@@ -185,3 +185,13 @@ def test_the_exact_join_writes_less_than_one_plain_copy_of_points_with_indicator
 
     assert n_bytes < points.nbytes
     assert_same_rows(found, [(0, no, nearest(points[no], points, np.arange(len(points)), 5)) for no in range(100)])
+
+
+def test_a_search_can_keep_only_one_field_of_the_neighbours(table):
+    points, queries = awkward_points(9, 3000), awkward_points(10, 200)
+    index = NeighbourIndex(table(as_rows(points), POINTS).selectExpr("*", "int(id % 7) AS label"), 6, cell_rows=30)
+
+    found = index.search(table(as_rows(queries), POINTS), only="label")
+
+    labels = ([id % 7 for _, id in nearest(query, points, np.arange(len(points)), 6)] for query in queries)
+    assert_same_rows(found.collect(), [(0, number, own) for number, own in enumerate(labels)])
