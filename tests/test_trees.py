@@ -197,3 +197,18 @@ def test_a_scan_works_out_gradients_only_for_the_rows_of_open_leaves(monkeypatch
     boosting._measure(block, request)
 
     assert n_rows == [50]
+
+
+def test_the_grids_of_blocks_add_up_to_the_histogram_of_all_their_rows():
+    draws = np.random.default_rng(2)
+    bins = np.array([draws.integers(0, 255, 900), draws.integers(0, 9, 900), draws.random(900) < 0.1], np.uint8)
+    labels, nodes, tried = draws.integers(0, 2, 900), draws.integers(-1, 2, 900), np.array([[0, -1, 2], [-1, -1, 2]])
+    sums = np.array([1 - labels, labels, *histograms.on_grid(draws.random((2, 900)))])
+
+    grid = sum(
+        histograms.measure_grid(bins[:, own], histograms.describe_bins(bins[:, own]), nodes[own], tried, sums[:, own])
+        for own in np.split(np.arange(900), [1, 400])
+    )
+
+    whole = histograms.joined(histograms.measure_nodes(bins, histograms.describe_bins(bins), nodes, tried, sums))
+    assert all(map(np.array_equal, histograms.occupied_cells(grid, tried), whole))
