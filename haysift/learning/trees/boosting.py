@@ -13,7 +13,7 @@ import random
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import iadd
 from typing import NamedTuple
 
@@ -36,12 +36,19 @@ ONE_TASK_VALUES = 8_000_000
 # From this many rows on, a leaf's histogram is cheaper to get as its parent's less its sibling's than to measure.
 SUBTRACTED_ROWS = 8192
 
+# Between scans a parent's histogram is collected and sent out again, so the leaf must also hold this share of all rows.
+# That leaves about ten such parents in a tree, however many rows there are.
+SUBTRACTED_SHARE = 1 / 8
+
 # Early stopping: above this many rows, a tenth is set aside until so many trees in a row fail to lower its loss.
 _EARLY_STOPPING_ROWS = 10_000
 _SET_ASIDE_ONE_IN = 10
 _PATIENCE = 10
 _MIN_IMPROVEMENT = 1e-7
 
+# The histogram of some of the last level's open leaves, and how many were open.
+_Parents = tuple[histograms.Histogram, int] | None
+
 
 class BoostingClassifier(Classifier):
     """Common ground of the boosted classifiers. They split each feature between up to ``max_bins`` quantile bins."""
@@ -136,7 +143,8 @@ class HistogramBoosting(BoostingClassifier):
 class _Request(NamedTuple):
     """Asks for the histograms of the ``open_leaves`` of the tree that has these ``cuts`` so far.
 
-    The larger of two ``siblings`` is not measured, but derived from ``parents``: the last level's histogram and size.
+    The larger of two ``siblings`` is not measured, but derived from its parent. To that end, the histogram of a leaf is
+    kept if one of its children gets ``subtracted_rows`` or more.
     """
 
     sample: Sample
@@ -147,9 +155,8 @@ class _Request(NamedTuple):
     cuts: list[Cut]
     open_leaves: list[int]
     tried: np.ndarray
-    parents: tuple[histograms.Histogram, int] | None
     siblings: np.ndarray
-    keeps_histogram: bool
+    subtracted_rows: float
 
 
 class _Booster:
@@ -163,26 +170,26 @@ class _Booster:
         self.trees: list[Tree] = []
         self.growing: GrowingTree | None = GrowingTree(rules)
         self.n_applied = 0
-        self.parents: tuple[histograms.Histogram, int] | None = None
+        self.subtracted_rows = math.inf
         self.losses: list[float] = []
 
-    def request(self, key: int, has_room: bool) -> _Request:
-        """What to measure for the next level. If there is room, its histogram is kept for the level after it."""
+    def request(self, key: int, subtracted_rows: float) -> _Request:
+        """What to measure for the next level. In the level after it, leaves from that size on will be derived."""
         tree = self.growing
         tried = np.full((len(tree.open), self.n_features), -1, np.int16)
         for own in tried:
             drawn = self.draws.sample(range(self.n_features), self.rules.n_tried)
             own[drawn] = drawn
-        siblings = tree.open_siblings(SUBTRACTED_ROWS) if self.parents else np.zeros((3, 0), np.intp)
-        level = tree.cuts, tree.open, tried, self.parents if siblings.size else None, siblings
-        keeps_histogram = has_room and self.rules.n_tried == self.n_features
-        return _Request(self.sample, self.rules, key, self.prior, self.new_trees(), *level, keeps_histogram)
+        level = tree.cuts, tree.open, tried, tree.open_siblings(self.subtracted_rows)
+        is_last_level = all(tree.leaves[no].depth + 1 >= self.rules.max_depth for no in tree.open)
+        self.subtracted_rows = math.inf if is_last_level or self.rules.n_tried < self.n_features else subtracted_rows
+        return _Request(self.sample, self.rules, key, self.prior, self.new_trees(), *level, self.subtracted_rows)
 
     def new_trees(self) -> TreeSum:
         """The trees that the stored margins lack."""
         return TreeSum.of(self.trees[self.n_applied :])
 
-    def update(self, splits: list[tuple], histogram: histograms.Histogram | None, totals: np.ndarray) -> None:
+    def update(self, splits: list[tuple], totals: np.ndarray) -> None:
         """Deepen the tree by a level. If that leaves it no open leaf, finish it and plant the next.
 
         The ``totals`` cover all rows, and are used, only at the root.
@@ -193,7 +200,6 @@ class _Booster:
                 self.growing = None
                 return
             self.growing.root.gradient, self.growing.root.curvature = gradient, curvature
-        self.parents = histogram and (histogram, len(splits))
         self.growing.split_open_leaves(splits)
         if not self.growing.open:
             self.trees.append(self.growing.finished())
@@ -223,21 +229,27 @@ def _boost(binned: BinnedSamples, boosters: Mapping[int, _Booster]) -> None:
 def _boost_by_scans(binned: Blocks, boosters: Mapping[int, _Booster], node_bytes: int) -> None:
     """Scan until no booster has a tree left to grow."""
 
-    def histogram_bytes(request: _Request) -> int:
-        return node_bytes * (len(request.tried) + 1)
+    def fit_bytes(request: _Request) -> int:
+        """A bound on all histograms of a fit, since what is little to collect once is not for thousands of scans."""
+        return node_bytes * boosters[request.key].n_trees * 2 ** min(request.rules.max_depth, 32)
 
-    blocks = binned
+    blocks, parents = binned, {}
     try:
         while running := {key: booster for key, booster in boosters.items() if booster.growing}:
             if max(len(booster.trees) - booster.n_applied for booster in running.values()) >= TREES_PER_CHECKPOINT:
                 older, blocks = blocks, _with_new_margins(blocks, running)
                 older.release()
-            has_room = sum(len(own.growing.open) for own in running.values()) * node_bytes <= BROADCAST_BYTES / 2
-            requests = {key: booster.request(key, has_room) for key, booster in running.items()}
-            in_task = _add_grids, _pack
-            found = blocks.total(requests, _measure, _add, _find_splits, max_bytes=histogram_bytes, in_task=in_task)
-            for key, own in found.items():
-                running[key].update(*own)
+            n_kept = sum(min(len(own.growing.open), 1 / SUBTRACTED_SHARE) for own in running.values())
+            share = SUBTRACTED_SHARE if n_kept * node_bytes <= BROADCAST_BYTES else math.inf
+            requests = {
+                key: booster.request(key, max(SUBTRACTED_ROWS, share * sum(booster.sample.class_rows)))
+                for key, booster in running.items()
+            }
+            finish = partial(_find_splits, {key: parents[key] for key, own in requests.items() if own.siblings.size})
+            found = blocks.total(requests, _measure, _add, finish, max_bytes=fit_bytes, in_task=(_add_grids, _pack))
+            for key, (splits, kept, totals) in found.items():
+                running[key].update(splits, totals)
+                parents[key] = kept
     finally:
         if blocks is not binned:
             blocks.release()
@@ -249,10 +261,11 @@ def _boost_in_task(blocks: Sequence[Block], booster: _Booster) -> list[Tree]:
     margins = np.full(len(block["labels"]), booster.prior)
     while tree := booster.growing:
         sums, totals = _row_sums(block, booster.new_trees().add_to(margins, block["bins"]), booster.rules)
-        booster.n_applied = len(booster.trees)
+        booster.n_applied, parents = len(booster.trees), None
         while booster.growing is tree:
-            request = booster.request(0, has_room=True)
-            booster.update(*_best_splits(_open_leaves_histogram(block, sums, request), request), totals)
+            request = booster.request(0, SUBTRACTED_ROWS)
+            splits, parents = _best_splits(_open_leaves_histogram(block, sums, request), parents, request)
+            booster.update(splits, totals)
     return booster.trees
 
 
@@ -338,15 +351,20 @@ def _add(parts: list[tuple]) -> tuple:
     return histograms.add(measured), sum(totals)
 
 
-def _find_splits(measured: tuple, request: _Request) -> tuple:
-    histogram, totals = measured
-    return *_best_splits(histograms.unpacked(histogram), request), totals
+def _find_splits(parents: Mapping[int, tuple[histograms.Deflated, int]], measured: tuple, request: _Request) -> tuple:
+    (histogram, totals), own = measured, parents.get(request.key)
+    splits, kept = _best_splits(histograms.unpacked(histogram), own and (histograms.inflated(own[0]), own[1]), request)
+    return splits, kept and (histograms.deflated(kept[0]), kept[1]), totals
 
 
-def _best_splits(histogram: histograms.Histogram, request: _Request) -> tuple[list[tuple], histograms.Histogram | None]:
-    """The best split of each open leaf, and the histogram of them all if it is to be kept."""
-    if request.parents:
-        histogram = histograms.with_larger_siblings(histogram, len(request.tried), *request.parents, request.siblings)
+def _best_splits(histogram: histograms.Histogram, parents: _Parents, request: _Request) -> tuple[list[tuple], _Parents]:
+    """The best split of each open leaf, and the parents for the next level."""
+    n_nodes = len(request.tried)
+    if request.siblings.size:
+        histogram = histograms.with_larger_siblings(histogram, n_nodes, *parents, request.siblings)
     splits = histograms.best_splits(histogram, request.tried, request.rules.criterion, request.rules.min_leaf_rows)
+    class_rows = np.stack([splits.left[:2], splits.right[:2]])
+    is_kept = (class_rows.sum(axis=1).max(axis=0) >= request.subtracted_rows) & (class_rows > 0).all(axis=(0, 1))
+    kept = (histograms.of_nodes(histogram, is_kept), n_nodes) if is_kept.any() else None
     columns = splits.feature, splits.cut, splits.gain, splits.left.T, splits.right.T
-    return list(zip(*(column.tolist() for column in columns))), histogram if request.keeps_histogram else None
+    return list(zip(*(column.tolist() for column in columns))), kept

@@ -14,11 +14,13 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 PACKED_CELL_BYTES = 24
 
 Histogram = tuple[np.ndarray, np.ndarray]
 Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
+Deflated = tuple[int, bytes]
 
 _BINS = 256
 _POSITION_BITS = 28
@@ -160,6 +162,13 @@ def with_larger_siblings(
     return cells.take(occupied), sums.take(occupied, axis=1)
 
 
+def of_nodes(histogram: Histogram, is_wanted: np.ndarray) -> Histogram:
+    """The cells of those nodes that are wanted."""
+    cells, sums = histogram
+    kept = np.flatnonzero(is_wanted.take(cells // _BINS % len(is_wanted)))
+    return cells.take(kept), sums.take(kept, axis=1)
+
+
 def joined(pieces: Iterable[Histogram]) -> Histogram:
     """One histogram from pieces that cover separate ranges of cells."""
     cells, sums = zip((np.zeros(0, np.intp), np.zeros((4, 0))), *sorted(pieces, key=lambda piece: piece[0][0]))
@@ -180,6 +189,21 @@ def unpacked(histogram: Packed) -> Histogram:
     return np.unpackbits(bitmap).view(bool).nonzero()[0], np.concatenate([counts, amounts], dtype=np.float64)
 
 
+def deflated(histogram: Histogram) -> Deflated:
+    """The histogram without loss in about half its packed size. Bytes of the same significance compress well."""
+    cells, sums = histogram
+    planes = np.vstack([np.diff(cells, prepend=0), sums]).ravel().view(np.uint8).reshape(-1, 8).T
+    return planes.size, pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def inflated(histogram: Deflated) -> Histogram:
+    """The inverse of ``deflated``."""
+    n_bytes, content = histogram
+    planes = np.frombuffer(pa.decompress(content, n_bytes, "zstd"), np.uint8).reshape(8, -1)
+    values = np.ascontiguousarray(planes.T).view(np.float64).reshape(5, -1)
+    return values[0].cumsum().astype(np.intp), values[1:]
+
+
 def add(parts: Sequence[Packed]) -> Packed:
     """The sum of histograms of the same nodes."""
     if len(parts) == 1:

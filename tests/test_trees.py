@@ -212,3 +212,19 @@ def test_the_grids_of_blocks_add_up_to_the_histogram_of_all_their_rows():
 
     whole = histograms.joined(histograms.measure_nodes(bins, histograms.describe_bins(bins), nodes, tried, sums))
     assert all(map(np.array_equal, histograms.occupied_cells(grid, tried), whole))
+
+
+def test_the_histograms_of_deep_trees_are_added_up_only_inside_tasks(frame, monkeypatch):
+    recipe, add = Recipe(HistogramBoosting(2, max_leaves=8), smote=None), histograms.add
+    in_one_task = scores_of(recipe.fit(*frame), frame[0])
+
+    def add_inside_a_task(parts):
+        assert SparkContext._active_spark_context is None
+        return add(parts)
+
+    monkeypatch.setattr(histograms, "add", add_inside_a_task)
+    monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 0)
+    monkeypatch.setattr(boosting, "SUBTRACTED_ROWS", 0)
+    monkeypatch.setattr(binning, "BLOCK_VALUES", 1500)
+
+    assert scores_of(recipe.fit(*frame), frame[0]).tolist() == in_one_task.tolist()
