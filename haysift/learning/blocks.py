@@ -115,7 +115,7 @@ class Blocks:
         add: Callable[[list], Any],
         finish: Callable[[Any, Any], Any] = lambda total, request: total,
         *,
-        max_bytes: Callable[[Any], int],
+        max_bytes: Callable[[Any], float],
         in_task: tuple[Callable[[list], Any], Callable[[Any, Any], Any]] | None = None,
     ) -> dict[int, Any]:
         """In one scan, ``finish(add([measure(rows, request), ...]), request)`` for every request.

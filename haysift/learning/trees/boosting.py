@@ -4,10 +4,12 @@ A scan deepens the current tree of every model by one level, from histograms tha
 few trees the rows' margins are brought up to date in a checkpoint; newer trees travel with each scan.
 
 A scan has a fixed cost, which on a sample of a few megabytes dwarfs the work. The models of such samples are dealt out
-to the cores instead, each to be finished by one task. Gradients are added without rounding, so both ways give the same
-trees.
+to the cores instead, each to be finished by one task. Of a larger sample, the rows in a tree's open leaves are sent to a
+task once they have become that few, and it grows the remaining levels. Gradients are added without rounding, so all
+ways give the same trees.
 """
 
+import copy
 import math
 import random
 from abc import abstractmethod
@@ -30,7 +32,7 @@ from haysift.learning.trees.edges import MAX_BINS
 
 TREES_PER_CHECKPOINT = 16
 
-# The most bins, one per distinct row and feature, of a sample whose models are finished by one task each.
+# The most bins, one per distinct row and feature, of a sample or of open leaves that one task finishes.
 ONE_TASK_VALUES = 8_000_000
 
 # From this many rows on, a leaf's histogram is cheaper to get as its parent's less its sibling's than to measure.
@@ -159,6 +161,14 @@ class _Request(NamedTuple):
     subtracted_rows: float
 
 
+class _TailRequest(NamedTuple):
+    """Asks for the splits of a ``level`` and of all levels below it, as a copy of the ``booster`` would find them."""
+
+    sample: Sample
+    level: _Request
+    booster: "_Booster"
+
+
 class _Booster:
     """The state of one fit between levels. The stored margins include the first ``n_applied`` trees."""
 
@@ -185,6 +195,18 @@ class _Booster:
         self.subtracted_rows = math.inf if is_last_level or self.rules.n_tried < self.n_features else subtracted_rows
         return _Request(self.sample, self.rules, key, self.prior, self.new_trees(), *level, self.subtracted_rows)
 
+    def tail_request(self, key: int) -> _TailRequest | None:
+        """A request for the rest of the tree, if that saves scans and the rows in its open leaves fit one task."""
+        tree, rules = self.growing, self.rules
+        leaves = [tree.leaves[no] for no in tree.open]
+        is_small = tree.cuts and sum(leaf.n_rows for leaf in leaves) * self.n_features <= ONE_TASK_VALUES
+        if not is_small or leaves[0].depth + 1 >= rules.max_depth or rules.n_tried < self.n_features:
+            return None
+        self.subtracted_rows = math.inf
+        helper = copy.copy(self)
+        helper.trees = []
+        return _TailRequest(self.sample, self.request(key, math.inf), helper)
+
     def new_trees(self) -> TreeSum:
         """The trees that the stored margins lack."""
         return TreeSum.of(self.trees[self.n_applied :])
@@ -229,8 +251,10 @@ def _boost(binned: BinnedSamples, boosters: Mapping[int, _Booster]) -> None:
 def _boost_by_scans(binned: Blocks, boosters: Mapping[int, _Booster], node_bytes: int) -> None:
     """Scan until no booster has a tree left to grow."""
 
-    def fit_bytes(request: _Request) -> int:
+    def fit_bytes(request: _Request | _TailRequest) -> float:
         """A bound on all histograms of a fit, since what is little to collect once is not for thousands of scans."""
+        if isinstance(request, _TailRequest):
+            return math.inf
         return node_bytes * boosters[request.key].n_trees * 2 ** min(request.rules.max_depth, 32)
 
     blocks, parents = binned, {}
@@ -239,36 +263,54 @@ def _boost_by_scans(binned: Blocks, boosters: Mapping[int, _Booster], node_bytes
             if max(len(booster.trees) - booster.n_applied for booster in running.values()) >= TREES_PER_CHECKPOINT:
                 older, blocks = blocks, _with_new_margins(blocks, running)
                 older.release()
+            # The root costs the most, so trees start together: no scan then waits for the tasks of a single model.
+            running = {key: booster for key, booster in running.items() if booster.growing.cuts} or running
             n_kept = sum(min(len(own.growing.open), 1 / SUBTRACTED_SHARE) for own in running.values())
             share = SUBTRACTED_SHARE if n_kept * node_bytes <= BROADCAST_BYTES else math.inf
-            requests = {
+            tails = {key: request for key, booster in running.items() if (request := booster.tail_request(key))}
+            levels = {
                 key: booster.request(key, max(SUBTRACTED_ROWS, share * sum(booster.sample.class_rows)))
                 for key, booster in running.items()
+                if key not in tails
             }
-            finish = partial(_find_splits, {key: parents[key] for key, own in requests.items() if own.siblings.size})
-            found = blocks.total(requests, _measure, _add, finish, max_bytes=fit_bytes, in_task=(_add_grids, _pack))
-            for key, (splits, kept, totals) in found.items():
-                running[key].update(splits, totals)
+            finish = partial(_find_splits, {key: parents[key] for key, own in levels.items() if own.siblings.size})
+            found = blocks.total(levels | tails, _measure, _add, finish, max_bytes=fit_bytes, in_task=(_pile_up, _pack))
+            for key, (splits_by_level, kept, totals) in found.items():
                 parents[key] = kept
+                for splits in splits_by_level:
+                    running[key].update(splits, totals)
     finally:
         if blocks is not binned:
             blocks.release()
 
 
 def _boost_in_task(blocks: Sequence[Block], booster: _Booster) -> list[Tree]:
-    block = {name: np.hstack([own[name] for own in blocks]) for name in ROW_ARRAYS}
-    block["shapes"] = histograms.describe_bins(block["bins"])
+    block = _as_one_block(blocks, ROW_ARRAYS)
     margins = np.full(len(block["labels"]), booster.prior)
-    while tree := booster.growing:
-        sums, totals = _row_sums(block, booster.new_trees().add_to(margins, block["bins"]), booster.rules)
-        booster.n_applied, parents = len(booster.trees), None
-        while booster.growing is tree:
-            request = booster.request(0, SUBTRACTED_ROWS)
-            splits, parents = _best_splits(_open_leaves_histogram(block, sums, request), parents, request)
-            booster.update(splits, totals)
+    while booster.growing:
+        booster.new_trees().add_to(margins, block["bins"])
+        booster.n_applied = len(booster.trees)
+        _finish_tree(block, margins, booster)
     return booster.trees
 
 
+def _as_one_block(blocks: Sequence[Block], names: Sequence[str]) -> Block:
+    block = {name: np.hstack([own[name] for own in blocks]) for name in names}
+    return block | {"shapes": histograms.describe_bins(block["bins"])}
+
+
+def _finish_tree(block: Block, margins: np.ndarray, booster: _Booster) -> list[list[tuple]]:
+    """Grow the current tree to its end from a block with all rows of its open leaves. Returns each level's splits."""
+    sums, totals = _row_sums(block, margins, booster.rules)
+    tree, parents, levels = booster.growing, None, []
+    while booster.growing is tree:
+        request = booster.request(0, SUBTRACTED_ROWS)
+        splits, parents = _best_splits(_open_leaves_histogram(block, sums, request), parents, request)
+        booster.update(splits, totals)
+        levels.append(splits)
+    return levels
+
+
 def _with_new_margins(blocks: Blocks, boosters: Mapping[int, _Booster]) -> Blocks:
     """The blocks that the boosters learn from, with each booster's margins advanced by its new trees."""
     unfold, updates = blocks.unfold, {}
@@ -327,34 +369,50 @@ def _open_leaves_histogram(block: Block, sums: np.ndarray, request: _Request) ->
     return histograms.joined(histograms.measure_nodes(block["bins"], block["shapes"], nodes, request.tried, sums))
 
 
-def _measure(block: Block, request: _Request) -> tuple[np.ndarray, np.ndarray]:
-    """The grid and the totals of the rows in the measured leaves. No other row needs a margin or a gradient."""
-    nodes = _measured_nodes(block, request)
+def _measure(block: Block, request: _Request | _TailRequest) -> tuple[np.ndarray | list[Block], np.ndarray]:
+    """The grid and the totals of the rows in the measured leaves, or for a tail those rows themselves.
+
+    No other row needs a margin or a gradient.
+    """
+    level = request.level if isinstance(request, _TailRequest) else request
+    nodes = _measured_nodes(block, level)
     if nodes.min() < 0:
         rows = np.flatnonzero(nodes >= 0)
-        block, nodes = _some_rows(block, rows, request.key), nodes.take(rows)
-    sums, totals = _row_sums(block, _margins(block, request.key, request.prior, request.new_trees), request.rules)
-    return histograms.measure_grid(block["bins"], block["shapes"], nodes, request.tried, sums), totals
+        block, nodes = _some_rows(block, rows, level.key), nodes.take(rows)
+    margins = _margins(block, level.key, level.prior, level.new_trees)
+    if level is not request:
+        return [{name: block[name] for name in ROW_ARRAYS} | {"margins": margins}], np.zeros(4)
+    sums, totals = _row_sums(block, margins, level.rules)
+    return histograms.measure_grid(block["bins"], block["shapes"], nodes, level.tried, sums), totals
 
 
-def _add_grids(parts: list[tuple]) -> tuple:
+def _pile_up(parts: list[tuple]) -> tuple:
     return tuple(reduce(iadd, terms) for terms in zip(*parts))
 
 
-def _pack(measured: tuple, request: _Request) -> tuple[histograms.Packed, np.ndarray]:
+def _pack(measured: tuple, request: _Request | _TailRequest) -> tuple:
+    if isinstance(request, _TailRequest):
+        return measured
     grid, totals = measured
     return histograms.packed(histograms.occupied_cells(grid, request.tried), request.tried), totals
 
 
 def _add(parts: list[tuple]) -> tuple:
     measured, totals = zip(*parts)
-    return histograms.add(measured), sum(totals)
-
-
-def _find_splits(parents: Mapping[int, tuple[histograms.Deflated, int]], measured: tuple, request: _Request) -> tuple:
-    (histogram, totals), own = measured, parents.get(request.key)
-    splits, kept = _best_splits(histograms.unpacked(histogram), own and (histograms.inflated(own[0]), own[1]), request)
-    return splits, kept and (histograms.deflated(kept[0]), kept[1]), totals
+    return _pile_up(parts) if isinstance(measured[0], list) else (histograms.add(measured), sum(totals))
+
+
+def _find_splits(
+    parents: Mapping[int, tuple[histograms.Deflated, int]], measured: tuple, request: _Request | _TailRequest
+) -> tuple:
+    """The splits of each level that was asked for, the parents for the level after those, and the totals."""
+    content, totals = measured
+    if isinstance(request, _TailRequest):
+        block = _as_one_block(content, [*ROW_ARRAYS, "margins"])
+        return _finish_tree(block, block["margins"], request.booster), None, totals
+    own = parents.get(request.key)
+    splits, kept = _best_splits(histograms.unpacked(content), own and (histograms.inflated(own[0]), own[1]), request)
+    return [splits], kept and (histograms.deflated(kept[0]), kept[1]), totals
 
 
 def _best_splits(histogram: histograms.Histogram, parents: _Parents, request: _Request) -> tuple[list[tuple], _Parents]:

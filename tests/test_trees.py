@@ -228,3 +228,21 @@ def test_the_histograms_of_deep_trees_are_added_up_only_inside_tasks(frame, monk
     monkeypatch.setattr(binning, "BLOCK_VALUES", 1500)
 
     assert scores_of(recipe.fit(*frame), frame[0]).tolist() == in_one_task.tolist()
+
+
+def test_the_last_levels_of_a_tree_take_one_scan_and_come_out_the_same(frame, monkeypatch):
+    recipe, scan, n_scans, scores = Recipe(HistogramBoosting(3, min_leaf_rows=5)), blocks.Blocks.total, [], []
+
+    def counted_scan(*arguments, **options):
+        n_scans[-1] += 1
+        return scan(*arguments, **options)
+
+    monkeypatch.setattr(blocks.Blocks, "total", counted_scan)
+    monkeypatch.setattr(binning, "BLOCK_VALUES", 600)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    for one_task_values in (0, 2400):
+        monkeypatch.setattr(boosting, "ONE_TASK_VALUES", one_task_values)
+        n_scans.append(0)
+        scores.append(scores_of(recipe.fit(*frame), frame[0]).tolist())
+
+    assert scores[0] == scores[1] and 6 < n_scans[1] < n_scans[0]
