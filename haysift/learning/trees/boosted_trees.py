@@ -153,10 +153,8 @@ class GrowingTree:
 def leaves_of(bins: np.ndarray, cuts: Sequence[Cut] | np.ndarray) -> np.ndarray:
     """The leaf of each row. Leaf numbers only ever rise, so a move is a maximum, which needs no branching."""
     leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(cuts) + 1))
-    from_leaves, features, thresholds = np.array(cuts, np.intp).reshape(-1, 3).T
-    is_above = bins[features] > thresholds.astype(np.uint8)[:, None]
-    to_leaves = is_above.view(np.uint8) * np.arange(1, len(cuts) + 1, dtype=leaves.dtype)[:, None]
-    for from_leaf, to_leaf in zip(from_leaves.astype(leaves.dtype), to_leaves):
-        to_leaf *= (leaves == from_leaf).view(np.uint8)
-        np.maximum(leaves, to_leaf, out=leaves)
+    for new_leaf, (leaf, feature, threshold) in enumerate(np.asarray(cuts).tolist(), start=1):
+        moves = bins[feature] > threshold
+        moves &= leaves == leaf
+        np.maximum(leaves, moves.view(np.uint8) * leaves.dtype.type(new_leaf), out=leaves)
     return leaves

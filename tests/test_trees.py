@@ -1,6 +1,7 @@
 """Trees come out the same however their rows are folded, cut into blocks and spread over tasks."""
 
 import pickle
+import tracemalloc
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -246,3 +247,15 @@ def test_the_last_levels_of_a_tree_take_one_scan_and_come_out_the_same(frame, mo
         scores.append(scores_of(recipe.fit(*frame), frame[0]).tolist())
 
     assert scores[0] == scores[1] and 6 < n_scans[1] < n_scans[0]
+
+
+def test_rows_are_led_through_a_tree_without_an_array_per_cut():
+    bins = np.random.default_rng(3).integers(0, 255, (1, 100_000), np.uint8)
+    cuts = [(leaf, 0, 8 * leaf + 7) for leaf in range(31)]
+
+    tracemalloc.start()
+    leaves = boosting.leaves_of(bins, cuts)
+    _, most_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert (leaves == bins[0] // 8).all() and most_bytes < 6 * bins.size
