@@ -46,3 +46,14 @@ def test_a_search_with_many_frauds_writes_few_bytes_per_probability(spark, frame
     n_bytes, validation = bytes_written(spark, lambda: selection.cross_validate(*frame, recipes, folds=2))
 
     assert validation.n_rows == N_ROWS and n_bytes < 40 * N_ROWS * len(recipes)
+
+
+def test_a_search_with_many_frauds_writes_few_bytes_per_margin_and_keeps_its_ties(spark, frame, monkeypatch):
+    recipes = [Recipe(linear.LinearSvm(max_scans=max_scans), smote=None) for max_scans in (50, 60, 70, 80)]
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_FRAUDS", 0)
+    monkeypatch.setattr(tallies, "SCORES_PER_MARK", 8)
+
+    n_bytes, validation = bytes_written(spark, lambda: selection.cross_validate(*frame, recipes, folds=2))
+
+    assert n_bytes < 40 * N_ROWS * len(recipes)
+    assert len({validation.mean(no, "avg_precision") for no in range(len(recipes))}) == 1
