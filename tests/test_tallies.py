@@ -5,6 +5,7 @@ import pytest
 
 from haysift.learning import linear, selection
 from haysift.learning.pipeline import Recipe
+from haysift.learning.vote import NeighbourVote
 from haysift.operators import parcels, ranking, tallies
 from tests.disk import bytes_written
 from tests.helpers import assert_same_rows, labelled_frame
@@ -57,3 +58,13 @@ def test_a_search_with_many_frauds_writes_few_bytes_per_margin_and_keeps_its_tie
 
     assert n_bytes < 40 * N_ROWS * len(recipes)
     assert len({validation.mean(no, "avg_precision") for no in range(len(recipes))}) == 1
+
+
+def test_votes_and_linear_models_are_compared_without_storing_lists_of_neighbours(spark, frame, monkeypatch):
+    recipes = [Recipe(own, smote=None) for own in (NeighbourVote(30), NeighbourVote(20), linear.Logistic())]
+    monkeypatch.setattr("haysift.operators.neighbours._UNCUT_ROWS", 100)
+
+    n_bytes, validation = bytes_written(spark, lambda: selection.cross_validate(*frame, recipes, folds=2))
+
+    assert n_bytes < 30 * 16 * N_ROWS
+    assert [sum(fold.n_rows for fold in own) for own in validation.folds] == [N_ROWS] * len(recipes)
