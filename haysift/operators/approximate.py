@@ -36,7 +36,7 @@ SAMPLED_PER_LIST = 32
 SHARD_VALUES = 16_000_000
 
 _FEWEST_LIST_ROWS = 256
-_FEWEST_VISITED = 3
+_FEWEST_VISITED = 8
 _FEWEST_VISITORS = 8192
 _VISITS_AT_ONCE = 4_000_000
 _ROW = ["space", "id"]
