@@ -183,7 +183,7 @@ def test_the_exact_join_writes_less_than_one_plain_copy_of_points_with_indicator
 
     n_bytes, found = bytes_written(spark, lambda: NeighbourIndex(rows, 5, cell_rows=500).search(queries).collect())
 
-    assert n_bytes < points.nbytes
+    assert n_bytes < points.nbytes / 8
     assert_same_rows(found, [(0, no, nearest(points[no], points, np.arange(len(points)), 5)) for no in range(100)])
 
 
