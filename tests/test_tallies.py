@@ -40,6 +40,25 @@ def test_tallies_give_the_same_metrics_as_the_rows_in_any_number_of_bands(table,
     assert_same_rows(found.collect(), expected.collect(), 1e-12)
 
 
+def test_tallies_tell_apart_extreme_scores_and_those_that_differ_in_their_last_bit(table):
+    sizes = [0.0, 5e-324, 1e-300, 1.0, float(np.nextafter(1, 2)), 1.7e308]
+    scores = sorted(sign * size for size in sizes for sign in (1, -1))
+    rows = [(0, score, no % 2, int(score > 0)) for no, score in enumerate(scores) for _ in range(1 + 30 * no)]
+    scored = table(rows, "no int, score double, label int, prediction int").coalesce(1)
+
+    assert_same_rows(ranking.evaluate_models(scored, "no").collect(), ranking.evaluate(scored, ["no"]).collect(), 1e-12)
+
+
+def test_margins_take_few_bytes_even_when_they_are_cut_into_many_bands(spark, monkeypatch):
+    n_rows, columns = 100_000, ("0 AS no", "randn(1) AS score", "int(rand(2) < 0.02) AS label", "0 AS prediction")
+    scored = spark.range(0, n_rows, 1, 4).selectExpr(*columns)
+    monkeypatch.setattr(tallies, "MARKS_PER_BAND", 1)
+
+    n_bytes, [found] = bytes_written(spark, lambda: ranking.evaluate_models(scored, "no").collect())
+
+    assert found.n_rows == n_rows and n_bytes < 13 * n_rows
+
+
 def test_a_search_with_many_frauds_writes_few_bytes_per_probability(spark, frame, monkeypatch):
     recipes = [Recipe(linear.Logistic(c), smote=None) for c in (0.01, 0.1, 1.0, 10.0)]
     monkeypatch.setattr(ranking, "MAX_BROADCAST_FRAUDS", 0)
